@@ -99,14 +99,17 @@ def approx_frequent_tags(tags: DataFrame, min_share: float = 0.01) -> DataFrame:
     """
     reported_share = 0.75 * min_share
     most_reported = math.ceil(1 / reported_share)
-    summarize = f"approx_top_k_accumulate(tag, {_TRACKED_TAGS})"
-    merge = f"approx_top_k_estimate(approx_top_k_combine(summary, {_TRACKED_TAGS}), {most_reported})"
+    summary = F.expr(f"approx_top_k_accumulate(tag, {_TRACKED_TAGS})")
+    merged = f"approx_top_k_combine(summary, {_TRACKED_TAGS})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {most_reported})")
     return (
         non_empty_tags(tags)
         .withColumn("merging_task", F.pmod(F.spark_partition_id(), _MERGING_TASKS))
         .groupBy("merging_task")
-        .agg(F.count("*").alias("uses"), F.expr(summarize).alias("summary"))
-        .agg(F.sum("uses").alias("uses"), F.expr(merge).alias("leaders"))
+        .agg(F.count("*").alias("uses"), summary.alias("summary"))
+        # Spark cannot merge zero summaries. With a constant key, no tags give no group.
+        .groupBy(F.lit("all tags"))
+        .agg(F.sum("uses").alias("uses"), leaders.alias("leaders"))
         .select("uses", F.inline("leaders").alias("tag", "approx_uses"))
         .where(F.col("approx_uses") >= F.col("uses") * reported_share)
         .drop("uses")

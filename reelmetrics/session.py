@@ -16,6 +16,11 @@ SESSION_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With these two, code compiled for one iteration or micro-batch serves all later ones.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Every aggregate and sort of every task starts by clearing a page, by default of up to 64 MB.
+    "spark.buffer.pageSize": "4m",
 }
 
 

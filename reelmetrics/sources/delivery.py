@@ -8,6 +8,8 @@ from reelmetrics.sources import files
 from reelmetrics.sources.tables import SCHEMAS, read_table
 
 FILE_NAMES = ("ratings", "tags", "movies")
+# Spark's CSV reader fails on a line with more fields than it has room for, by default 20,480.
+_MAX_FIELDS = 1_000_000
 
 # The raw all-string rows of each delivered file, by file name.
 Delivery = dict[str, DataFrame]
@@ -23,7 +25,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Header lines are ordinary rows, surplus fields are dropped, missing and empty fields are null,
     and inside quotes a backslash escapes. Only blank lines are skipped.
     """
-    return spark.read.csv(path, schema=schema, header=False, mode="PERMISSIVE")
+    return spark.read.csv(path, schema=schema, header=False, maxColumns=_MAX_FIELDS)
 
 
 def read_csv_delivery(spark: SparkSession, delivery_dir: str) -> Delivery:

@@ -75,8 +75,9 @@ def test_activity_percentiles(spark, busy_dir):
 def test_frequent_tags_despite_a_long_tail(spark, busy_dir):
     uses = Counter(sql(busy_dir, "SELECT tag FROM movie_tags WHERE tag <> ''").column(0).to_pylist())
     estimated = dict(rows_of(estimates.approx_frequent_tags(spark, busy_dir)))
+    all_uses = uses.total()
     assert len(uses) > 20_000
-    assert {tag for tag, count in uses.items() if count >= 0.01 * uses.total()} <= set(estimated)
+    assert {tag for tag, count in uses.items() if count >= 0.01 * all_uses} <= set(estimated)
     for tag, estimate in estimated.items():
-        assert uses[tag] >= 0.005 * uses.total()
-        assert abs(estimate - uses[tag]) <= 0.001 * uses.total()
+        assert uses[tag] >= 0.005 * all_uses
+        assert abs(estimate - uses[tag]) <= 0.001 * all_uses
