@@ -40,13 +40,13 @@ def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
     examples = tagged.where(trains).select("movie_id", F.explode("genres").alias("label"))
     targets = tagged.where(~trains).select("movie_id", "movie_role")
 
-    priors = examples.groupBy("label").agg(F.log(F.count("*")).alias("log_prior"))
+    priors = materialize(examples.groupBy("label").agg(F.log(F.count("*")).alias("log_prior")))
     # A genre without evidence scores its prior, so only the most common of those can still win.
     default = total(priors, F.max(F.struct(F.col("log_prior").alias("score"), "label")))
     score = (F.col("log_prior") + F.col("evidence")).alias("score")
     best = (
         _evidence(pairs, examples, targets)
-        .join(F.broadcast(priors), "label")
+        .join(priors, "label")
         .groupBy("movie_id")
         .agg(F.max(F.struct(score, "label")).alias("best"))
     )
@@ -86,7 +86,7 @@ def predict_score_band(tags: DataFrame, ratings: DataFrame) -> DataFrame:
 def _evidence(pairs: DataFrame, examples: DataFrame, targets: DataFrame) -> DataFrame:
     """Per target movie and label, the log-likelihood that its tags add to the label's prior.
 
-    ``examples`` has ``movie_id, label``, with labels from a small vocabulary such as the genres.
+    ``pairs`` has ``movie_id, tag`` and ``examples`` has ``movie_id, label``.
     """
     by_movie, by_tag = Spread.of(pairs, "movie_id"), Spread.of(pairs, "tag")
     counts = materialize(by_movie.join(pairs, examples).groupBy("tag", "label").count())
@@ -96,7 +96,7 @@ def _evidence(pairs: DataFrame, examples: DataFrame, targets: DataFrame) -> Data
     in_general = F.col("tag_uses") / total(counts, F.sum("count"))
     weight = F.log1p(_LABEL_WEIGHT * within_label / ((1 - _LABEL_WEIGHT) * in_general))
     weights = (
-        counts.join(F.broadcast(of_label), "label")
+        spread_join(counts, of_label, "label")
         .join(of_tag, "tag")
         .select("tag", "label", weight.alias("weight"))
     )

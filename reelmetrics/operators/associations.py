@@ -54,7 +54,7 @@ def neighbour_recommendations(
     )
     liked = rated.where(F.col("rating") >= HIGH_SCORE).drop("rating")
     candidates = (
-        spread_join(liked, nearest, "movie_id")
+        spread_join(liked, materialize(nearest), "movie_id")
         .groupBy("user_id", F.col("similar_movie_id").alias("movie_id"))
         .agg((F.sum("units") / unit).alias("score"), F.count("*").alias("source_count"))
         .join(rated, ["user_id", "movie_id"], "left_anti")

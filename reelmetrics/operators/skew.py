@@ -6,7 +6,8 @@ keys are salted over several slices, and only those keys' lookup rows are copied
 """
 
 import math
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,12 +29,12 @@ _SLICES_PER_PARTITION = 4
 class Spread:
     """The hot values of a join key and the number of slices that each is divided into.
 
-    It decides only where rows are joined: any spread gives the same result.
+    ``hot_hashes`` lists the hashes of the hot keys by their number of slices. A spread decides only
+    where rows are joined: any spread gives the same result.
     """
 
     key_types: dict[str, str]
-    hot_hashes: tuple[int, ...] = ()
-    slices: int = 1
+    hot_hashes: dict[int, list[int]] = field(default_factory=dict)
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Spread":
@@ -56,13 +57,13 @@ class Spread:
             .orderBy(F.desc("seen"))
             .take(_MAX_HOT_KEYS)
         )
-        if not hottest:
-            return cls(key_types)
-        slices = min(
-            math.ceil(hottest[0].seen / sampled_rows),
-            settings.shuffle_partitions(spark) * _SLICES_PER_PARTITION,
-        )
-        return cls(key_types, tuple(row.key_hash for row in hottest), slices)
+        most_slices = settings.shuffle_partitions(spark) * _SLICES_PER_PARTITION
+        hot_hashes = defaultdict(list)
+        for key_hash, seen in hottest:
+            # Powers of two keep the sets that a row is looked up in to a handful.
+            slices = 2 ** math.ceil(math.log2(seen / sampled_rows))
+            hot_hashes[min(slices, most_slices)].append(key_hash)
+        return cls(key_types, dict(hot_hashes))
 
     @property
     def join_columns(self) -> list[str]:
@@ -73,13 +74,13 @@ class Spread:
         """Whether the key is hot; ``columns`` name the key where it goes by other names."""
         if not self.hot_hashes:
             return F.lit(False)
-        typed = zip(columns or self.key_types, self.key_types.values())
-        key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in typed))
-        return key_hash.isin(*self.hot_hashes)
+        every_hash = [each for hashes in self.hot_hashes.values() for each in hashes]
+        return self._key_hash(*columns).isin(every_hash)
 
     def slice_by(self, *salt: Column | str) -> Column:
         """A slice number: drawn from ``salt`` for a hot key, 0 for any other."""
-        return F.when(self.is_hot(), F.pmod(F.xxhash64(*salt), self.slices)).otherwise(0).cast("int")
+        drawn = F.pmod(F.xxhash64(*salt), self._slices_of_hot_key())
+        return F.when(self.is_hot(), drawn).otherwise(0).cast("int")
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put every row of the large side in one slice.
@@ -92,10 +93,10 @@ class Spread:
         return rows.withColumn(SLICE, self.slice_by(F.spark_partition_id(), *rows.columns))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Copy the lookup rows of hot keys to every slice."""
+        """Copy the lookup rows of hot keys to each of their slices."""
         if not self.hot_hashes:
             return lookup
-        last_slice = F.when(self.is_hot(), self.slices - 1).otherwise(0)
+        last_slice = F.when(self.is_hot(), self._slices_of_hot_key() - 1).otherwise(0)
         return lookup.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last_slice)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -104,6 +105,15 @@ class Spread:
             raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
         return self.scatter(rows).join(self.replicate(lookup), self.join_columns, how).drop(SLICE)
 
+    def _key_hash(self, *columns: str) -> Column:
+        typed = zip(columns or self.key_types, self.key_types.values())
+        return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in typed))
+
+    def _slices_of_hot_key(self) -> Column:
+        key_hash = self._key_hash()
+        cases = [F.when(key_hash.isin(hashes), count) for count, hashes in self.hot_hashes.items()]
+        return F.coalesce(*cases, F.lit(1))
+
 
 def spread_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join a table that may be skewed on ``keys`` with a lookup that has few rows per key."""
