@@ -1,8 +1,8 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Every node merges into the node of its neighbourhood that has the smallest hash. The graph shrinks by
-a constant factor each time, so even a long chain takes a logarithmic number of steps, and a hub only
-ever takes part in aggregations and sliced joins.
+Every node merges into the node of its neighbourhood that has the smallest hash. Each new hash
+function shrinks the graph by a constant factor, so even a long chain takes a logarithmic number of
+steps, and a hub only ever takes part in aggregations and sliced joins.
 """
 
 from pyspark.sql import DataFrame
@@ -13,6 +13,10 @@ from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import Spread, spread_join
 from reelmetrics.sources.scratch import materialize, materialize_and_count
 
+# After one step a hub has the smallest hash far and wide. Keeping the hash function for a second
+# step lets it absorb all its neighbours, where a new one would let it absorb half of them.
+_STEPS_PER_HASH = 2
+
 
 def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """Every linked user and movie with its component, named by its smallest movie, and its size.
@@ -52,7 +56,8 @@ def connected_roots(edges: DataFrame) -> DataFrame:
         return edges.toDF("node", "root")
     merges = []
     while edge_count:
-        merges.append(materialize(_smallest_neighbours(edges, seed=len(merges))))
+        seed = len(merges) // _STEPS_PER_HASH
+        merges.append(materialize(_smallest_neighbours(edges, seed)))
         edges, edge_count = materialize_and_count(_contract(edges, merges[-1]))
     roots = merges.pop()
     for earlier in reversed(merges):
@@ -61,6 +66,7 @@ def connected_roots(edges: DataFrame) -> DataFrame:
 
 
 def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """``node, root``: the root has the smallest hash among the node and its neighbours."""
     hash_a, hash_b = (F.xxhash64(F.lit(seed), end) for end in "ab")
     smaller_end = F.when(hash_a < hash_b, F.col("a")).otherwise(F.col("b"))
     return (
@@ -71,6 +77,7 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges that remain between the roots of ``merge``."""
     moved = edges
     for end in "ab":
         moved = Spread.of(edges, end).join(moved, merge.toDF(end, f"root_{end}"))
@@ -78,6 +85,7 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
+    """Each edge once, and none from a node to itself."""
     return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import Bipartite, bipartite
-from reelmetrics.models.learning import cluster, factorize, with_unit_length
+from reelmetrics.models.factorization import factorize
+from reelmetrics.models.learning import cluster, with_unit_length
 from reelmetrics.operators.ratings import liked_pairs
 from reelmetrics.operators.relational import union_all
 from reelmetrics.sources.scratch import materialize, materialize_and_count

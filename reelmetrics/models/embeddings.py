@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import MAX_RATING
-from reelmetrics.models.learning import factorize, with_unit_length
+from reelmetrics.models.factorization import factorize
+from reelmetrics.models.learning import with_unit_length
 from reelmetrics.models.topics import weighted_tags
 from reelmetrics.operators.ratings import pair_ratings
 from reelmetrics.operators.relational import union_all

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.text import UNKNOWN_TAG, title_key
-from reelmetrics.models.learning import factorize
+from reelmetrics.models.factorization import factorize
 from reelmetrics.operators.relational import not_null, top_per_group, total
 from reelmetrics.operators.skew import Spread
 from reelmetrics.sources.scratch import materialize
