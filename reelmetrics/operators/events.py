@@ -1,4 +1,4 @@
-"""The rules of the live rating feed, shared by the streaming and the batch jobs that read it."""
+"""The rules of the live feeds, shared by the streaming and the batch jobs that read them."""
 
 from datetime import timedelta
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.instants import micros, micros_between, utc_day
 from reelmetrics.functions.scores import MAX_RATING, MIN_RATING
 
+LATE_AFTER = timedelta(hours=1)
 _REQUIRED_FIELDS = ("user_id", "movie_id", "rated_at", "rating")
 
 
@@ -25,15 +26,23 @@ def valid_events(events: DataFrame) -> DataFrame:
 
 
 def invalid_events(events: DataFrame) -> DataFrame:
+    """The rating events that cannot be used, each with its ``reason``."""
     return events.withColumn("reason", event_fault()).where(F.col("reason").isNotNull())
 
 
+def is_complete_tag_event() -> Column:
+    """Whether a tag event says who tagged what and when. The tag itself may be missing."""
+    return F.isnotnull("user_id") & F.isnotnull("movie_id") & F.isnotnull("tagged_at")
+
+
 def rating_day() -> Column:
+    """The UTC date on which the user rated."""
     return utc_day("rated_at").alias("rating_day")
 
 
-def is_late(tolerance: timedelta = timedelta(hours=1)) -> Column:
-    return (micros_between("rated_at", "received_at") > micros(tolerance)).alias("is_late")
+def is_late(happened_at: str = "rated_at") -> Column:
+    """Whether the site got an event more than ``LATE_AFTER`` after the user entered it."""
+    return (micros_between(happened_at, "received_at") > micros(LATE_AFTER)).alias("is_late")
 
 
 def newest_rating() -> Column:

@@ -1,4 +1,4 @@
-"""Merging new rows into stored tables. ``row_status`` tells what happened to each row."""
+"""What a delivery or a feed changes in a stored table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,39 +7,33 @@ from reelmetrics.operators.cleaning import clean_movies
 from reelmetrics.operators.events import newest_rating, valid_events
 from reelmetrics.operators.movies import movie_totals
 from reelmetrics.operators.relational import not_null
-from reelmetrics.operators.skew import Spread, spread_join
+from reelmetrics.operators.skew import spread_join
 from reelmetrics.sources.scratch import materialize
 
 
-def replace_by_key(stored: DataFrame, incoming: DataFrame, *keys: str) -> DataFrame:
-    """Let incoming rows replace all stored rows of their key. Null keys match nothing.
+def delivered_listings(raw_movies: DataFrame) -> DataFrame:
+    """The cleaned listings that can enter the catalog: those with an id, exact repeats once."""
+    return not_null(clean_movies(raw_movies), "movie_id").distinct()
 
-    The stored table is only ever matched against the incoming keys, so it is not shuffled at all
+
+def newest_ratings(events: DataFrame) -> DataFrame:
+    """One row per user and movie, with the rating of their newest valid event."""
+    return valid_events(events).groupBy("user_id", "movie_id").agg(newest_rating())
+
+
+def with_row_status(incoming: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """Mark each incoming row as ``updated`` if its key is in ``stored``, else as ``inserted``.
+
+    The stored keys are only matched against the incoming ones, so they are not shuffled at all
     while Spark finds those small enough to broadcast.
     """
     incoming = materialize(incoming)
-    incoming_keys = incoming.select(*keys).distinct()
-    spread = Spread.of(stored, *keys)
-    kept = spread.join(stored, incoming_keys, "left_anti").withColumn("row_status", F.lit("kept"))
-    replaced_keys = (
-        spread.join(stored.select(*keys), incoming_keys, "left_semi")
+    known_keys = (
+        spread_join(stored.select(*keys), incoming.select(*keys).distinct(), *keys, how="left_semi")
         .distinct()
         .withColumn("row_status", F.lit("updated"))
     )
-    entering = spread_join(incoming, replaced_keys, *keys, how="left")
-    return kept.unionByName(entering.fillna("inserted", "row_status"))
-
-
-def merge_catalog(movies: DataFrame, raw_movies: DataFrame) -> DataFrame:
-    """Clean delivered listings and let them replace those of the same movie."""
-    delivered = not_null(clean_movies(raw_movies), "movie_id").distinct()
-    return replace_by_key(movies.select(delivered.columns), delivered, "movie_id")
-
-
-def merge_ratings(ratings: DataFrame, events: DataFrame) -> DataFrame:
-    """Let each user's newest valid event for a movie replace their stored ratings of it."""
-    newest = valid_events(events).groupBy("user_id", "movie_id").agg(newest_rating())
-    return replace_by_key(ratings.select(newest.columns), newest, "user_id", "movie_id")
+    return spread_join(incoming, known_keys, *keys, how="left").fillna("inserted", "row_status")
 
 
 def fold_into_totals(totals: DataFrame, new_ratings: DataFrame) -> DataFrame:

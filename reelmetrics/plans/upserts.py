@@ -1,8 +1,7 @@
 """Jobs that bring a stored table up to date.
 
-Each starts its table from the data folder on the first run and adds one version per merge, so a stop
-at any point leaves the old table or the new one. Versions are whole snapshots: the analyses scan
-these tables many times per merge and should read plain Parquet.
+Each starts its table from the data folder on the first run and commits one version per merge, so a
+stop at any point leaves the old table or the new one.
 """
 
 import hashlib
@@ -11,8 +10,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmetrics.operators import merges
 from reelmetrics.operators.cleaning import clean_ratings
-from reelmetrics.operators.merges import fold_into_totals, merge_catalog, merge_ratings
 from reelmetrics.operators.movies import movie_totals
 from reelmetrics.operators.ratings import mean_rating
 from reelmetrics.sources import files
@@ -22,24 +21,27 @@ from reelmetrics.sources.versioned import VersionedTable
 logger = logging.getLogger(__name__)
 
 _TOTALS_SCHEMA = (
-    "movie_id bigint, rating_count bigint, rating_sum double, new_count bigint, previous_mean double"
+    "movie_id bigint, rating_count bigint, rating_sum double, "
+    "new_count bigint, previous_mean double"
 )
 
 
 def upsert_catalog(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Merge the listings in ``movies_raw`` into the stored catalog and return the catalog."""
-    table = _started_from(spark, data_dir, store_dir, "movies")
-    merged = merge_catalog(table.read(), read_table(spark, data_dir, "movies_raw"))
-    table.replace(merged, table.next_number())
-    return table.read()
+    """Let the listings in ``movies_raw`` replace those of the same movie, and return the catalog.
+
+    The catalog is joined far more often than it is merged into, so every merge leaves a snapshot.
+    """
+    table = _started_from(spark, data_dir, store_dir, "movies", key=["movie_id"], max_changes=1)
+    return _merge(table, merges.delivered_listings(read_table(spark, data_dir, "movies_raw")))
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
-    """Apply ``rating_events`` to the stored ratings and return the ratings."""
-    table = _started_from(spark, data_dir, store_dir, "ratings")
-    merged = merge_ratings(table.read(), read_table(spark, data_dir, "rating_events"))
-    table.replace(merged, table.next_number())
-    return table.read()
+    """Apply ``rating_events`` to the stored ratings and return the ratings.
+
+    A merge writes only the ratings that the feed sets, however large the table is.
+    """
+    table = _started_from(spark, data_dir, store_dir, "ratings", key=["user_id", "movie_id"])
+    return _merge(table, merges.newest_ratings(read_table(spark, data_dir, "rating_events")))
 
 
 def update_movie_stats(
@@ -51,29 +53,44 @@ def update_movie_stats(
     without one, by its content; that mark is committed together with the new totals.
     """
     table = VersionedTable(spark, files.child(store_dir, "movie_totals"), _TOTALS_SCHEMA)
-    if not table.versions():
+    if not table.versions:
+        nothing_new = {"new_count": F.lit(0), "previous_mean": mean_rating()}
         totals = movie_totals(read_table(spark, data_dir, "ratings"))
-        table.replace(totals.withColumns({"new_count": F.lit(0), "previous_mean": mean_rating()}), 0)
+        table.replace(totals.withColumns(nothing_new), 0)
 
     delivery = read_table(spark, data_dir, "ratings_raw")
     label = hashlib.sha256((delivery_id or _content_id(delivery)).encode()).hexdigest()[:32]
-    if any(version.label == label for version in table.versions()):
+    if any(version.label == label for version in table.versions):
         logger.info("This delivery has been counted already.")
     else:
-        folded = fold_into_totals(table.read(), clean_ratings(delivery))
+        folded = merges.fold_into_totals(table.read(), clean_ratings(delivery))
         table.replace(folded, table.next_number(), label)
     return table.read().select(
         "movie_id", "rating_count", "new_count", "previous_mean", mean_rating()
     )
 
 
-def _started_from(spark: SparkSession, data_dir: str, store_dir: str, name: str) -> VersionedTable:
-    table = VersionedTable(spark, files.child(store_dir, name), f"{SCHEMAS[name]}, row_status string")
-    if not table.versions():
-        table.replace(read_table(spark, data_dir, name).withColumn("row_status", F.lit("kept")), 0)
+def _started_from(
+    spark: SparkSession, data_dir: str, store_dir: str, name: str, **table_options
+) -> VersionedTable:
+    """The stored table, each of whose rows notes the merge that brought it and how it entered."""
+    schema = f"{SCHEMAS[name]}, row_status string, merged_in int"
+    table = VersionedTable(spark, files.child(store_dir, name), schema, **table_options)
+    if not table.versions:
+        origin = {"row_status": F.lit("kept"), "merged_in": F.lit(0)}
+        table.replace(read_table(spark, data_dir, name).withColumns(origin), 0)
     return table
 
 
+def _merge(table: VersionedTable, incoming: DataFrame) -> DataFrame:
+    """Commit the incoming rows; return the table, with what this merge did as ``row_status``."""
+    number = table.next_number()
+    marked = merges.with_row_status(incoming, table.read(), *table.key)
+    table.upsert(marked.withColumn("merged_in", F.lit(number)), number)
+    status = F.when(F.col("merged_in") == number, F.col("row_status")).otherwise("kept")
+    return table.read().withColumn("row_status", status).drop("merged_in")
+
+
 def _content_id(rows: DataFrame) -> str:
     """A checksum of the rows that does not depend on their order or on the files holding them."""
     row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))

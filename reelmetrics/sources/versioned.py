@@ -6,6 +6,7 @@ keys. Committing a version number a second time does nothing, which lets a resta
 last step. A table has one writer at a time.
 """
 
+import bisect
 import posixpath
 from collections.abc import Sequence
 from functools import reduce
@@ -23,17 +24,28 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 
 class Version(NamedTuple):
+    """One commit; its ``name`` is that of its folder and of its marker."""
+
     number: int
     kind: str
     label: str = ""
 
+    @classmethod
+    def named(cls, name: str) -> "Version":
+        number, *rest = name.split("-", 2)
+        return cls(int(number), *rest)
+
     @property
     def name(self) -> str:
         return "-".join(filter(None, [f"{self.number:010d}", self.kind, self.label]))
 
 
 class VersionedTable:
-    """The table at ``path``. After ``max_changes`` sets of changes it is rewritten as a snapshot."""
+    """The table at ``path``. Once it has ``max_changes`` sets of changes, it gets a new snapshot.
+
+    ``versions`` has, oldest first, those that were there when the table was opened and those
+    committed through this object. Open it again to see what another process has committed since.
+    """
 
     def __init__(
         self,
@@ -41,33 +53,37 @@ class VersionedTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
-        max_changes: int = 32,
+        max_changes: int = 16,
     ):
+        markers = files.list_files(spark, files.child(path, "_commits"))
+        self.versions = sorted(Version.named(posixpath.basename(each.path)) for each in markers)
         self.key = list(key)
         self._spark = spark
         self._path = path
         self._schema = schema
         self._max_changes = max_changes
 
-    def versions(self) -> list[Version]:
-        """The committed versions, oldest first."""
-        markers = files.list_files(self._spark, files.child(self._path, "_commits"))
-        names = (posixpath.basename(marker.path).split("-", 2) for marker in markers)
-        return sorted(Version(int(number), *rest) for number, *rest in names)
-
     def next_number(self) -> int:
-        return max((version.number + 1 for version in self.versions()), default=0)
+        return self.versions[-1].number + 1 if self.versions else 0
+
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those that the table had before the given version number.
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table had before the given version number."""
+        ``among`` has the wanted values of some key columns. Those rows are picked before versions
+        are reconciled, so looking up a few keys does not shuffle a large table.
+        """
         live = self._live_versions(before)
         if not live:
             return empty_table(self._spark, self._schema)
-        base, *changes = (self._read_version(version) for version in live)
-        if changes:
-            log = reduce(DataFrame.union, changes)
-            base = self._apply(base, log) if self.key else base.union(log)
-        return _present_rows(base)
+        base, changes = self._scan(live[:1], among), live[1:]
+        if not changes:
+            return _present_rows(base)
+        log = self._scan(changes, among)
+        if self.key:
+            same_key = [base[column].eqNullSafe(log[column]) for column in self.key]
+            base = base.join(log, same_key, "left_anti")
+            log = self._newest_per_key(log) if len(changes) > 1 else log
+        return _present_rows(base.union(log))
 
     def replace(self, rows: DataFrame, number: int, label: str = "") -> None:
         """Commit ``rows`` as the whole table. ``label`` can record what this version took in."""
@@ -86,33 +102,42 @@ class VersionedTable:
         self._commit(changes, version)
         if len(self._live_versions(number + 1)) > self._max_changes:
             self.replace(self.read(number + 1), number)
-        return _present_rows(self._read_version(version))
+        return _present_rows(self._scan([version]))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a restart needs, for a retention job to remove."""
         needed = self._live_versions(before=self.next_number() - 1)
-        return [self._folder(old) for old in self.versions() if needed and old < needed[0]]
+        return [self._folder(old) for old in self.versions if needed and old < needed[0]]
 
     def _live_versions(self, before: int | None) -> list[Version]:
-        versions = [each for each in self.versions() if before is None or each.number < before]
+        versions = [each for each in self.versions if before is None or each.number < before]
         snapshots = [place for place, each in enumerate(versions) if each.kind == _SNAPSHOT]
         return versions[max(snapshots, default=0) :]
 
     def _commit(self, rows: DataFrame, version: Version) -> None:
+        if version in self.versions:
+            return
         marker = files.child(self._path, "_commits", version.name)
-        if not files.exists(self._spark, marker):
-            rows.write.parquet(self._folder(version), mode="overwrite", compression="snappy")
-            files.write_text(self._spark, marker, "")
-
-    def _apply(self, base: DataFrame, log: DataFrame) -> DataFrame:
-        newest = F.max("_number").over(Window.partitionBy(*self.key))
-        latest = log.withColumn("_newest", newest).where("_number = _newest").drop("_newest")
-        same_key = [base[column].eqNullSafe(log[column]) for column in self.key]
-        return base.join(log, same_key, "left_anti").union(latest)
+        if files.exists(self._spark, marker):
+            raise RuntimeError(f"Another job has committed {marker} since the table was opened.")
+        rows.write.parquet(self._folder(version), mode="overwrite", compression="snappy")
+        files.write_text(self._spark, marker, "")
+        bisect.insort(self.versions, version)
 
-    def _read_version(self, version: Version) -> DataFrame:
+    def _scan(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
         reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
-        return reader.parquet(self._folder(version)).withColumn("_number", F.lit(version.number))
+        parts = [
+            reader.parquet(self._folder(version)).withColumn("_number", F.lit(version.number))
+            for version in versions
+        ]
+        rows = reduce(DataFrame.union, parts)
+        if among is None:
+            return rows
+        return rows.join(among, among.columns, "left_semi").select(rows.columns)
+
+    def _newest_per_key(self, log: DataFrame) -> DataFrame:
+        newest = F.max("_number").over(Window.partitionBy(*self.key))
+        return log.withColumn("_newest", newest).where("_number = _newest").drop("_newest")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self._schema))

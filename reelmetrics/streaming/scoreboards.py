@@ -35,15 +35,12 @@ class RatingDistribution(StreamJob):
         return self.table("rating_distribution", "rating float, rating_count bigint, pct double")
 
     def sinks(self) -> dict[str, DataStreamWriter]:
-        sink = table_sink(self.live_ratings(), self.counts, self._count, self._publish)
-        return {"rating_distribution": sink}
+        counts = rating_counts(self.live_ratings())
+        return {"rating_distribution": table_sink(counts, self.counts, then=self._publish)}
 
     def result(self) -> DataFrame:
         return self.distribution.read()
 
-    def _count(self, events: DataFrame, number: int) -> DataFrame:
-        return added_to(self.counts, rating_counts(events), number)
-
     def _publish(self, _changed: DataFrame, number: int) -> None:
         self.distribution.replace(with_rating_shares(self.counts.read()), number)
 
@@ -61,7 +58,7 @@ class TopRatedMovies(StreamJob):
         return self.table("top_rated_movies", schema)
 
     def sinks(self) -> dict[str, DataStreamWriter]:
-        if not self.leaders.versions():
+        if not self.leaders.versions:
             self._publish(self.totals.upsert(movie_totals(self.stored("ratings")), 0), 0)
         sink = table_sink(self.live_ratings(), self.totals, self._count, self._publish)
         return {"top_rated_movies": sink}
@@ -107,13 +104,12 @@ class CurrentMovieRatings(StreamJob):
 
     def _rescore(self, changed: DataFrame, number: int) -> None:
         """Move each movie by the difference its changed ratings make, whatever its audience."""
-        before = self.current.read(before=number).toDF(
-            "user_id", "movie_id", "old_rating", "old_event_count"
-        )
+        key = self.current.key
+        before = self.current.read(before=number, among=changed.select(key))
         new_raters = F.count_if(F.isnull("old_rating"))
         new_events = F.sum(F.col("event_count") - F.zeroifnull("old_event_count"))
         differences = (
-            changed.join(before, ["user_id", "movie_id"], "left")
+            changed.join(before.toDF(*key, "old_rating", "old_event_count"), key, "left")
             .groupBy("movie_id")
             .agg(
                 new_raters.alias("rater_count"),
@@ -165,7 +161,8 @@ class TrendingMovies(StreamJob):
     @cached_property
     def lists(self) -> VersionedTable:
         schema = (
-            "last_day date, movie_rank int, movie_id bigint, rating_count bigint, mean_rating double"
+            "last_day date, movie_rank int, movie_id bigint, "
+            "rating_count bigint, mean_rating double"
         )
         return self.table("trending_movies", schema, "last_day")
 

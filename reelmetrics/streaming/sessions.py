@@ -48,7 +48,8 @@ class RatingSessions(StreamJob):
     def _update(self, arrived: DataFrame, number: int) -> None:
         """Rewrite the sessions that new events fall into. Time bounds keep old files unread."""
         earliest = total(arrived, shifted(F.min("rated_at"), -SESSION_GAP))
-        reachable = self.sessions.read(before=number).where(F.col("last_rated_at") >= earliest)
+        stored = self.sessions.read(before=number, among=arrived.select("user_id").distinct())
+        reachable = stored.where(F.col("last_rated_at") >= earliest)
         changed = _changed_spans(arrived, reachable).persist()
         try:
             recent = F.col("rated_at") >= total(changed, F.min("first_rated_at"))
@@ -86,8 +87,9 @@ def _session_figures(events: DataFrame, spans: DataFrame) -> DataFrame:
     """Count the events of each span; they find it by their user and half hour."""
     slots = F.sequence(*(time_slot(end, SESSION_GAP) for end in _SPAN[1:]))
     slotted = events.withColumn("slot", time_slot("rated_at", SESSION_GAP))
+    covered = spans.select(*_SPAN, F.explode(slots).alias("slot"))
     return (
-        spread_join(slotted, spans.select(*_SPAN, F.explode(slots).alias("slot")), "user_id", "slot")
+        spread_join(slotted, covered, "user_id", "slot")
         .groupBy(*_SPAN)
         .agg(
             F.count("*").alias("rating_count"),

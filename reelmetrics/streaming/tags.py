@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics.functions.instants import micros, micros_between, shifted, time_slot
 from reelmetrics.functions.text import tidy_tag
-from reelmetrics.operators.events import valid_events
+from reelmetrics.operators.events import is_complete_tag_event, valid_events
 from reelmetrics.operators.movies import movie_rating_stats
 from reelmetrics.operators.relational import not_null, total, union_all
 from reelmetrics.operators.skew import spread_join
@@ -50,7 +50,7 @@ class TagRatingPreference(StreamJob):
         return self.table("tag_rating_preference", schema, "tag")
 
     def sinks(self) -> dict[str, DataStreamWriter]:
-        if not self.preference.versions():
+        if not self.preference.versions:
             self.means.replace(movie_rating_stats(self.stored("ratings")), 0)
             stored_pairs = rated_movie_tags(self.stored("movie_tags"), self.means.read())
             self._publish(self.pairs.upsert(stored_pairs, 0), 0)
@@ -63,11 +63,9 @@ class TagRatingPreference(StreamJob):
         return self.preference.read()
 
     def _unseen(self, tags: DataFrame, number: int) -> DataFrame:
-        return (
-            tag_sets(tags)
-            .join(self.pairs.read(before=number), ["movie_id", "tag"], "left_anti")
-            .join(self.means.read(), "movie_id")
-        )
+        offered = tag_sets(tags)
+        known = self.pairs.read(before=number, among=offered)
+        return offered.join(known, offered.columns, "left_anti").join(self.means.read(), "movie_id")
 
     def _publish(self, new_pairs: DataFrame, number: int) -> None:
         changed = self.totals.upsert(added_to(self.totals, tag_totals(new_pairs), number), number)
@@ -99,7 +97,7 @@ class TagsWithRatings(StreamJob):
         return self.table("tags_with_ratings", schema, "tag_event_id", "rating_event_id")
 
     def sinks(self) -> dict[str, DataStreamWriter]:
-        tags = not_null(self.feed("tag_events"), "user_id", "movie_id", "tagged_at")
+        tags = self.feed("tag_events").where(is_complete_tag_event())
         ratings = valid_events(self.feed("rating_events"))
         both = union_all(
             feed.withColumnRenamed(time, "happened_at").withColumn("is_tag", F.lit(is_tag))
@@ -122,7 +120,7 @@ class TagsWithRatings(StreamJob):
                 .join(found.select("tag_event_id").distinct(), "tag_event_id", "left_anti")
             )
             withdrawn = (
-                found.where("NOT tag_is_new")
+                found.where("tag_is_past")
                 .selectExpr("tag_event_id", "CAST(NULL AS bigint) AS rating_event_id")
                 .distinct()
             )
@@ -134,29 +132,36 @@ class TagsWithRatings(StreamJob):
 def _new_matches(arrived: DataFrame, past: DataFrame) -> DataFrame:
     """The matching tags and ratings of which at least one has just arrived.
 
+    One side of either join is part of the batch, so past events never meet each other again.
+    """
+    of_new_tags = _matches(tags_in=arrived, ratings_in=past.union(arrived))
+    of_past_tags = _matches(tags_in=past, ratings_in=arrived)
+    return union_all([of_new_tags, of_past_tags.withColumn("tag_is_past", F.lit(True))])
+
+
+def _matches(tags_in: DataFrame, ratings_in: DataFrame) -> DataFrame:
+    """The tags of one set of events beside their matching ratings in another.
+
     A tag's two hours overlap two fixed two-hour slots. With the slot in the join key, a user who
     keeps returning to one movie is not compared with their whole history.
     """
-    events = past.withColumn("is_new", F.lit(False)).union(arrived.withColumn("is_new", F.lit(True)))
     slot_length = 2 * MATCH_TOLERANCE
     first_slot = time_slot(shifted("happened_at", -MATCH_TOLERANCE), slot_length)
-    tags = events.where("is_tag").select(
+    tags = tags_in.where("is_tag").select(
         "user_id",
         "movie_id",
         F.explode(F.array(first_slot, first_slot + 1)).alias("slot"),
-        "tag",
         F.col("event_id").alias("tag_event_id"),
         F.col("happened_at").alias("tagged_at"),
-        F.col("is_new").alias("tag_is_new"),
-    )
-    ratings = (
-        events.where("NOT is_tag")
-        .drop("tag")
-        .withColumnRenamed("event_id", "rating_event_id")
-        .withColumn("slot", time_slot("happened_at", slot_length))
+        "tag",
     )
-    return (
-        spread_join(ratings, tags, "user_id", "movie_id", "slot")
-        .where("is_new OR tag_is_new")
-        .where(F.abs(micros_between("tagged_at", "happened_at")) <= micros(MATCH_TOLERANCE))
+    ratings = ratings_in.where("NOT is_tag").select(
+        "user_id",
+        "movie_id",
+        time_slot("happened_at", slot_length).alias("slot"),
+        F.col("event_id").alias("rating_event_id"),
+        F.col("happened_at").alias("rated_at"),
+        "rating",
     )
+    is_near = F.abs(micros_between("tagged_at", "rated_at")) <= micros(MATCH_TOLERANCE)
+    return spread_join(ratings, tags, "user_id", "movie_id", "slot").where(is_near)

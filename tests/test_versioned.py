@@ -27,7 +27,7 @@ def test_upserts_and_deletes_match_a_dictionary_across_compactions(spark, tmp_pa
         history.append(rows_of((*key, value) for key, value in expected.items()))
         assert rows_of(versioned.read()) == history[-1]
     assert rows_of(versioned.read(before=7)) == history[6]
-    assert [each.number for each in versioned.versions() if each.kind == "snapshot"] == [3, 6]
+    assert [each.number for each in versioned.versions if each.kind == "snapshot"] == [3, 6]
 
     needed = {*versioned.read().inputFiles(), *versioned.read(before=7).inputFiles()}
     obsolete = versioned.obsolete_folders()
