@@ -1,12 +1,14 @@
-"""Faults in the stored tables that distort the reports: broken keys, repeats, split spellings."""
+"""Faults in the data that distort the reports: broken keys, repeats, split spellings, delays."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelmetrics.functions.instants import micros_between, utc_day
 from reelmetrics.functions.text import spelling_key, title_key
+from reelmetrics.operators.events import event_fault, is_complete_tag_event, is_late
 from reelmetrics.operators.movies import movie_totals
-from reelmetrics.operators.ratings import identified
-from reelmetrics.operators.relational import not_null, union_all
+from reelmetrics.operators.ratings import identified, rating_distribution
+from reelmetrics.operators.relational import most_frequent, not_null, union_all
 from reelmetrics.operators.skew import Spread
 
 
@@ -60,8 +62,8 @@ def repeated_ratings(ratings: DataFrame) -> DataFrame:
 
 def duplicate_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Titles that, apart from case and spacing, stand under several ids, with each id's ratings."""
-    listings = not_null(movies, "movie_id").select(title_key("title").alias("title_key"), "movie_id")
-    titles = listings.distinct()
+    listings = not_null(movies, "movie_id").withColumn("title_key", title_key("title"))
+    titles = listings.select("title_key", "movie_id").distinct()
     shared_titles = (
         titles.groupBy("title_key").agg(F.count("*").alias("id_count")).where(F.col("id_count") > 1)
     )
@@ -74,25 +76,65 @@ def duplicate_titles(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def tag_spelling_variants(tags: DataFrame) -> DataFrame:
-    """Map tags that differ only in case or spacing to the most used spelling among them."""
-    uses = tags.withColumn("spelling_key", spelling_key("tag")).where(F.col("spelling_key") != "")
-    spellings = (
-        tags.groupBy("tag")
-        .agg(F.count("*").alias("use_count"))
-        .withColumn("spelling_key", spelling_key("tag"))
-    )
+def spelling_variants(rows: DataFrame, text: str) -> DataFrame:
+    """Map values that differ only in case or spacing to the most used spelling among them.
+
+    ``rows`` has a ``movie_id`` and the column named by ``text``, such as a tag or a genre.
+    """
+    key = spelling_key(text).alias("spelling_key")
+    uses = rows.select("movie_id", key).where(F.col("spelling_key") != "")
+    spellings = rows.groupBy(text).agg(F.count("*").alias("use_count"), key)
     preferred = (
         spellings.groupBy("spelling_key")
         .agg(
             F.count("*").alias("spelling_count"),
-            F.min_by("tag", F.struct(-F.col("use_count"), "tag")).alias("preferred_tag"),
+            most_frequent(text, "use_count").alias(f"preferred_{text}"),
         )
         .where(F.col("spelling_count") > 1)
     )
-    reach = uses.groupBy("spelling_key").agg(F.count_distinct("movie_id").alias("group_movie_count"))
+    reach = uses.groupBy("spelling_key").agg(
+        F.count_distinct("movie_id").alias("group_movie_count")
+    )
     return (
         Spread.of(uses, "spelling_key")
         .join(spellings, preferred.join(reach, "spelling_key"))
-        .select("tag", "preferred_tag", "use_count", "group_movie_count")
+        .select(text, f"preferred_{text}", "use_count", "group_movie_count")
+    )
+
+
+def rating_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The distributions of two sets of ratings side by side, and the shift in percentage points."""
+    old = rating_distribution(stored).toDF("rating", "stored_count", "stored_pct")
+    new = rating_distribution(delivered).toDF("rating", "delivered_count", "delivered_pct")
+    shift = F.round(F.col("delivered_pct") - F.col("stored_pct"), 2)
+    return old.join(new, "rating", "full").fillna(0).withColumn("pct_shift", shift)
+
+
+def feed_audit(rating_events: DataFrame, tag_events: DataFrame) -> DataFrame:
+    """Per feed and UTC day of arrival: events, redeliveries, and those invalid, late or early.
+
+    An early event is stamped after its arrival, which points to a wrong clock.
+    """
+    return union_all(
+        [
+            _daily_faults("ratings", rating_events, "rated_at", event_fault().isNull()),
+            _daily_faults("tags", tag_events, "tagged_at", is_complete_tag_event()),
+        ]
+    )
+
+
+def _daily_faults(feed: str, events: DataFrame, happened_at: str, is_valid: Column) -> DataFrame:
+    delay = micros_between(happened_at, "received_at")
+    return (
+        events.groupBy("event_id", happened_at, "received_at", is_valid.alias("is_valid"))
+        .agg(F.count("*").alias("deliveries"))
+        .groupBy(F.lit(feed).alias("feed"), utc_day("received_at").alias("received_day"))
+        .agg(
+            F.count("*").alias("event_count"),
+            F.sum(F.col("deliveries") - 1).alias("redelivery_count"),
+            F.count_if(~F.col("is_valid")).alias("invalid_count"),
+            F.count_if(is_late(happened_at)).alias("late_count"),
+            F.count_if(delay < 0).alias("early_count"),
+            (F.max(delay) / 1e6).alias("max_delay_seconds"),
+        )
     )

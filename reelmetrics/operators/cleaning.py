@@ -83,6 +83,27 @@ def cleaning_audit(delivery: Delivery) -> DataFrame:
     )
 
 
+def required_fields(delivery: Delivery) -> DataFrame:
+    """Per file and field, the rows in which it is filled and in which it is blank.
+
+    A blank costs the row where the field ``is_required``, and gets a placeholder elsewhere.
+    """
+
+    def counted(name: str, field: str) -> Column:
+        return F.struct(
+            F.lit(name).alias("table_name"),
+            F.lit(field).alias("field_name"),
+            F.lit(field in REQUIRED_FIELDS[name]).alias("is_required"),
+            F.count_if(~is_blank(field)).alias("filled_rows"),
+            F.count_if(is_blank(field)).alias("blank_rows"),
+        )
+
+    return union_all(
+        raw.agg(F.array(*(counted(name, field) for field in raw.columns)).alias("fields"))
+        for name, raw in delivery.items()
+    ).select(F.inline("fields"))
+
+
 def id_parsing_audit(delivery: Delivery) -> DataFrame:
     """The raw ids that cleaning changes or cannot read, with what they become and how often."""
     raw_ids = union_all(

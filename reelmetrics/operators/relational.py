@@ -26,6 +26,11 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(" AND ".join(f"{column} IS NOT NULL" for column in columns))
 
 
+def most_frequent(value: str, count: str) -> Column:
+    """The aggregate that picks the ``value`` with the highest ``count``; ties go to the smaller."""
+    return F.min_by(value, F.struct(-F.col(count), value))
+
+
 def top_per_group(
     rows: DataFrame, group: str, order: Order, count: int, rank: str = "place"
 ) -> DataFrame:

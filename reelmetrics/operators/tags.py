@@ -4,10 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import hundredths, mean_of_hundredths, score_band
+from reelmetrics.operators.catalog import genre_mentions
 from reelmetrics.operators.movies import movie_rating_stats, movies_by_score
 from reelmetrics.operators.ratings import identified, pair_ratings, rating_totals, summed_totals
 from reelmetrics.operators.relational import not_null, top_per_group, total, union_all
-from reelmetrics.operators.skew import Spread
+from reelmetrics.operators.skew import Spread, spread_join
+from reelmetrics.sources.scratch import materialize
 
 # The number of movies from which a tag is common enough to report on.
 MIN_MOVIES = 10
@@ -133,6 +135,33 @@ def movie_tag_relevance(tags: DataFrame, count: int = 5) -> DataFrame:
     )
 
 
+def genre_tag_profiles(tags: DataFrame, movies: DataFrame, count: int = 10) -> DataFrame:
+    """Each genre's most telling tags: those on the most of its movies beyond the expected number.
+
+    Expected is the tag's share of all tagged movies, applied to the genre's tagged movies. ``lift``
+    is the actual number divided by that.
+    """
+    pairs = materialize(tag_sets(tags))
+    tagged, genres = pairs.select("movie_id").distinct(), genre_mentions(movies)
+    counts = materialize(
+        spread_join(pairs, genres, "movie_id")
+        .groupBy("genre", "tag")
+        .agg(F.count("*").alias("movie_count"))
+    )
+    of_genre = tagged.join(genres, "movie_id").groupBy("genre").agg(F.count("*").alias("in_genre"))
+    of_tag = pairs.groupBy("tag").agg(F.count("*").alias("with_tag"))
+    actual, expected = F.col("movie_count"), F.col("expected")
+    telling = (
+        spread_join(counts, of_genre, "genre")
+        .join(of_tag, "tag")
+        .withColumn("expected", F.col("with_tag") * F.col("in_genre") / total(tagged, F.count("*")))
+        .where(actual > expected)
+    )
+    return top_per_group(telling, "genre", [expected - actual, "tag"], count, "tag_rank").select(
+        "genre", "tag_rank", "tag", "movie_count", (actual / expected).alias("lift")
+    )
+
+
 def tagger_rating_preference(
     tags: DataFrame, ratings: DataFrame, min_movies: int = MIN_MOVIES
 ) -> DataFrame:

@@ -1,15 +1,19 @@
-"""Checks of the stored tables for faults that distort the reports."""
+"""Checks of the stored tables, deliveries and feeds for faults that distort the reports."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.operators import audits
-from reelmetrics.queries.sql_parts import MOVIE_STATS
+from reelmetrics.operators.catalog import movie_genres
+from reelmetrics.operators.cleaning import clean_ratings
+from reelmetrics.queries.cleaning import CLEAN_RATINGS_SQL
+from reelmetrics.queries.sql_parts import GENRE_ROWS, MOVIE_STATS, rounded
 from reelmetrics.sources.tables import read_table, read_tables
 
 
 def catalog_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movie ids that the catalog lacks or lists more than once, with their ratings and tags."""
-    return audits.catalog_key_audit(*read_tables(spark, data_dir, "movies", "ratings", "movie_tags"))
+    tables = read_tables(spark, data_dir, "movies", "ratings", "movie_tags")
+    return audits.catalog_key_audit(*tables)
 
 
 CATALOG_KEY_AUDIT_SQL = """
@@ -55,7 +59,8 @@ WITH lowered AS (
     FROM movies WHERE movie_id IS NOT NULL
 ),
 keyed AS (
-    SELECT DISTINCT trim(regexp_replace(title, '[[:space:]]+', ' ', 'g'), ' ') AS title_key, movie_id
+    SELECT DISTINCT movie_id,
+           trim(regexp_replace(title, '[[:space:]]+', ' ', 'g'), ' ') AS title_key
     FROM lowered
 )
 SELECT title_key, movie_id, count(*) OVER (PARTITION BY title_key) AS id_count,
@@ -64,21 +69,90 @@ FROM keyed LEFT JOIN {MOVIE_STATS} USING (movie_id) QUALIFY id_count >= 2
 """
 
 
+def _spelling_variants_sql(rows: str, text: str) -> str:
+    return f"""
+    WITH keyed AS (
+        SELECT *, regexp_replace(lower({text}), '[[:space:]]', '', 'g') AS bare FROM {rows}
+    ),
+    spellings AS (
+        SELECT bare, {text}, count(*) AS use_count FROM keyed WHERE bare <> '' GROUP BY ALL
+    ),
+    variants AS (
+        SELECT bare, count(DISTINCT movie_id) AS group_movie_count
+        FROM keyed GROUP BY bare HAVING count(DISTINCT {text}) >= 2
+    )
+    SELECT {text}, first({text}) OVER most_used_first AS preferred_{text},
+           use_count, group_movie_count
+    FROM spellings JOIN variants USING (bare)
+    WINDOW most_used_first AS (PARTITION BY bare ORDER BY use_count DESC, {text})
+    """
+
+
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tags that differ only in case or spacing, mapped to their most used spelling."""
-    return audits.tag_spelling_variants(read_table(spark, data_dir, "movie_tags"))
+    return audits.spelling_variants(read_table(spark, data_dir, "movie_tags"), "tag")
+
+
+TAG_SPELLING_VARIANTS_SQL = _spelling_variants_sql("movie_tags", "tag")
+
+
+def genre_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genres that differ only in case or spacing, which the genre reports count apart."""
+    return audits.spelling_variants(movie_genres(read_table(spark, data_dir, "movies")), "genre")
+
+
+GENRE_SPELLING_VARIANTS_SQL = _spelling_variants_sql(GENRE_ROWS, "genre")
+
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare delivered rating values with the stored ones, to catch a changed scale in time."""
+    stored, delivered = read_tables(spark, data_dir, "ratings", "ratings_raw")
+    return audits.rating_drift(stored, clean_ratings(delivered))
 
-TAG_SPELLING_VARIANTS_SQL = """
-WITH keyed AS (
-    SELECT *, regexp_replace(lower(tag), '[[:space:]]', '', 'g') AS bare FROM movie_tags
+
+DELIVERY_DRIFT_SQL = f"""
+WITH counts AS (
+    SELECT rating, count(*) FILTER (NOT is_new) AS stored_count,
+           count(*) FILTER (is_new) AS delivered_count
+    FROM (
+        SELECT rating, false AS is_new FROM ratings
+        UNION ALL SELECT rating, true FROM ({CLEAN_RATINGS_SQL})
+    )
+    GROUP BY rating
 ),
-spellings AS (SELECT bare, tag, count(*) AS use_count FROM keyed WHERE bare <> '' GROUP BY ALL),
-variants AS (
-    SELECT bare, count(DISTINCT movie_id) AS group_movie_count
-    FROM keyed GROUP BY bare HAVING count(DISTINCT tag) >= 2
+totals AS (
+    SELECT greatest(sum(stored_count), 1) AS all_old, greatest(sum(delivered_count), 1) AS all_new
+    FROM counts
+)
+SELECT rating, stored_count, {rounded("stored_count / all_old * 100")} AS stored_pct,
+       delivered_count, {rounded("delivered_count / all_new * 100")} AS delivered_pct,
+       {rounded("delivered_pct - stored_pct")} AS pct_shift
+FROM counts, totals
+"""
+
+
+def feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's daily health: how many events came twice, invalid, late or before their time."""
+    return audits.feed_audit(*read_tables(spark, data_dir, "rating_events", "tag_events"))
+
+
+FEED_AUDIT_SQL = """
+WITH deliveries AS (
+    SELECT 'ratings' AS feed, *, epoch_us(received_at) - epoch_us(rated_at) AS delay,
+           coalesce(rating BETWEEN 0 AND 5, false) AS has_value
+    FROM rating_events
+    UNION ALL BY NAME
+    SELECT 'tags' AS feed, *, epoch_us(received_at) - epoch_us(tagged_at) AS delay,
+           true AS has_value
+    FROM tag_events
 )
-SELECT tag, first(tag) OVER (PARTITION BY bare ORDER BY use_count DESC, tag) AS preferred_tag,
-       use_count, group_movie_count
-FROM spellings JOIN variants USING (bare)
+SELECT feed, make_timestamp(epoch_us(received_at))::DATE AS received_day,
+       count(DISTINCT event_id) AS event_count, count(*) - event_count AS redelivery_count,
+       count(DISTINCT event_id)
+           FILTER (user_id IS NULL OR movie_id IS NULL OR delay IS NULL OR NOT has_value)
+           AS invalid_count,
+       count(DISTINCT event_id) FILTER (delay > 3600e6) AS late_count,
+       count(DISTINCT event_id) FILTER (delay < 0) AS early_count,
+       max(delay) / 1e6 AS max_delay_seconds
+FROM deliveries GROUP BY feed, received_day
 """

@@ -135,6 +135,28 @@ GROUP BY names.table_name
 """
 
 
+def required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each delivered field is blank, and whether that costs the row."""
+    return cleaning.required_fields(read_split_delivery(spark, data_dir))
+
+
+REQUIRED_FIELDS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, '{field}' AS field_name,
+           '{field}' NOT IN ('tag', 'genres') AS is_required,
+           count(*) FILTER (NOT {blank(field)}) AS filled_rows,
+           count(*) FILTER ({blank(field)}) AS blank_rows
+    FROM {name}_raw
+    """
+    for name, fields in [
+        ("ratings", ["user_id", "movie_id", "rating"]),
+        ("tags", ["user_id", "movie_id", "tag"]),
+        ("movies", ["movie_id", "title", "genres"]),
+    ]
+    for field in fields
+)
+
+
 def id_parsing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ids that cleaning silently changes or turns into null, with what they become."""
     return cleaning.id_parsing_audit(read_split_delivery(spark, data_dir))

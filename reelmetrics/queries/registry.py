@@ -16,6 +16,7 @@ from reelmetrics.queries import (
     similarity,
     streams,
     tags,
+    trends,
     upserts,
     users,
 )
@@ -26,6 +27,7 @@ _AREAS = (
     movies,
     users,
     tags,
+    trends,
     audits,
     upserts,
     streams,

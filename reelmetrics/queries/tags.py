@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from reelmetrics.operators import tags
 from reelmetrics.plans.datasets import publish_dataset
 from reelmetrics.queries.movies import movie_rating_stats
-from reelmetrics.queries.sql_parts import IDENTIFIED_RATINGS, MOVIE_STATS, TAG_SETS, rounded
+from reelmetrics.queries.sql_parts import (
+    GENRE_SETS,
+    IDENTIFIED_RATINGS,
+    MOVIE_STATS,
+    TAG_SETS,
+    rounded,
+)
 from reelmetrics.sources.scratch import output_folder
 from reelmetrics.sources.tables import read_table, read_tables
 
@@ -126,6 +132,30 @@ FROM scored QUALIFY tag_rank <= 5
 """
 
 
+def genre_tag_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten tags that most set each genre's movies apart from the rest."""
+    return tags.genre_tag_profiles(*read_tables(spark, data_dir, "movie_tags", "movies"))
+
+
+GENRE_TAG_PROFILES_SQL = f"""
+WITH tagged AS (SELECT *, count(*) OVER (PARTITION BY tag) AS with_tag FROM {TAG_SETS}),
+described AS (
+    SELECT *, count(DISTINCT movie_id) OVER (PARTITION BY genre) AS in_genre
+    FROM tagged JOIN {GENRE_SETS} USING (movie_id)
+),
+counts AS (
+    SELECT genre, tag, count(*) AS movie_count,
+           with_tag * in_genre / (SELECT count(DISTINCT movie_id) FROM tagged) AS expected
+    FROM described GROUP BY genre, tag, with_tag, in_genre
+)
+SELECT genre, (row_number() OVER most_telling_first)::INTEGER AS tag_rank, tag, movie_count,
+       movie_count / expected AS lift
+FROM counts WHERE movie_count > expected
+WINDOW most_telling_first AS (PARTITION BY genre ORDER BY movie_count - expected DESC, tag)
+QUALIFY tag_rank <= 10
+"""
+
+
 def tagger_rating_preference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag, how the taggers themselves rated the movies they tagged, and how everyone did."""
     return tags.tagger_rating_preference(*read_tables(spark, data_dir, "movie_tags", "ratings"))
