@@ -13,8 +13,9 @@ HOT_KEY_ROWS = "spark.reelmetrics.hotKeyRows"
 MAX_LIST_LENGTH = "spark.reelmetrics.maxListLength"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Narrow rows that one task can hash in about 200 MB.
-ROWS_PER_TASK = 2_000_000
+# The narrow rows that are worth starting a task for, and those that it can hash in about 200 MB.
+_LEAST_ROWS_PER_TASK = 100_000
+_MOST_ROWS_PER_TASK = 2_000_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -32,8 +33,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def task_count(spark: SparkSession, rows: float) -> int:
-    """Enough tasks to use every core and to keep each task's share of ``rows`` in memory."""
-    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+    """A task for each core that ``rows`` can keep busy, or more if memory calls for it."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _LEAST_ROWS_PER_TASK))
+    return max(2, busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK))
 
 
 @contextmanager
