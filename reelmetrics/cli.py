@@ -25,6 +25,7 @@ _STREAM_OPTIONS = ("interval", "files_per_batch", "state_partitions", "horizon")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command in ``arguments``, by default those of the process."""
     parser = _parser()
     args = parser.parse_args(arguments)
     if args.command == "list":
@@ -58,7 +59,7 @@ def _parser() -> argparse.ArgumentParser:
         _add_job_arguments(commands.add_parser(name, help=_summary(stage)))
     commands.add_parser("list", help="List the queries that `run` knows.")
 
-    run = commands.add_parser("run", help="Run one query on a folder of tables and store its result.")
+    run = commands.add_parser("run", help="Run a query on a folder of tables and store its result.")
     run.add_argument("name", type=_query_name, help="the query; see `list`")
     _add_job_arguments(run)
     streams = run.add_argument_group("streaming jobs")

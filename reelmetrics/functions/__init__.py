@@ -1 +1 @@
-"""Column expressions. All are built-in Spark functions and behave alike with ANSI mode on or off."""
+"""Column expressions from built-in functions; they behave alike with ANSI mode on or off."""

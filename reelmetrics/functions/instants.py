@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 
 def micros(span: timedelta) -> int:
+    """A span in whole microseconds."""
     return span // timedelta(microseconds=1)
 
 
 def micros_between(earlier: Column | str, later: Column | str) -> Column:
+    """The microseconds from one instant to another; negative if ``later`` comes first."""
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
 def shifted(instant: Column | str, span: timedelta) -> Column:
+    """An instant moved by elapsed time, whatever the local clocks do meanwhile."""
     return F.timestamp_micros(F.unix_micros(instant) + micros(span))
 
 
@@ -24,4 +27,5 @@ def time_slot(instant: Column | str, length: timedelta) -> Column:
 
 
 def utc_day(instant: str) -> Column:
+    """The date of an instant in UTC."""
     return F.date_from_unix_date(time_slot(instant, timedelta(days=1)).cast("int"))

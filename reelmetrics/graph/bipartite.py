@@ -12,8 +12,8 @@ from reelmetrics.operators.skew import SLICE, Spread
 class Bipartite:
     """Edges cached once per side, partitioned by that side's key, with hot nodes in slices.
 
-    A step then shuffles one row per node and never the edges. The cache is only a copy: what is lost
-    with an executor is rebuilt from the edge table.
+    A step then shuffles one row per node and never the edges. The cache is only a copy: what is
+    lost with an executor is rebuilt from the edge table.
     """
 
     def __init__(self, edges: DataFrame, keys: tuple[str, str]):
@@ -40,8 +40,8 @@ def bipartite(
 ) -> Iterator[Bipartite]:
     """Prepare a stored table of edges for iteration. Materialize results before leaving the block.
 
-    Inside the block the session's shuffles all have one partition count, sized to the edges, so that
-    each step's output lines up with the cached edges of the next.
+    Inside the block the session's shuffles all have one partition count, sized to the edges, so
+    that each step's output lines up with the cached edges of the next.
     """
     spark = edges.sparkSession
     options = {

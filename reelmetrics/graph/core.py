@@ -15,8 +15,8 @@ _MAX_SWEEPS_PER_JOB = 8
 def core_audience_ratings(ratings: DataFrame, min_links: int = MIN_RATINGS) -> DataFrame:
     """The core's movies, with their mean by core users and by all users.
 
-    The core is the largest set of users and movies in which each has at least ``min_links`` distinct
-    partners.
+    The core is the largest set of users and movies in which each has at least ``min_links``
+    distinct partners.
     """
     pairs = materialize(rating_totals(identified(ratings), "user_id", "movie_id"))
     core_users = _core_users(pairs.select("user_id", "movie_id"), min_links)
@@ -42,7 +42,7 @@ def _core_users(edges: DataFrame, min_links: int) -> DataFrame:
     The longer a cascade of removals lasts, the more sweeps run between two checks.
     """
     users, count = materialize_and_count(_well_linked(edges, "user_id", min_links))
-    with bipartite(edges) as graph:
+    with bipartite(materialize(spread_join(edges, users, "user_id", how="left_semi"))) as graph:
         done, previous_count = 0, None
         while count and count != previous_count:
             sweeps = min(1 + done // 3, _MAX_SWEEPS_PER_JOB)

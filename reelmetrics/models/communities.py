@@ -1,7 +1,7 @@
 """Communities of users and movies with far more likes inside than chance would give.
 
-Movies start in clusters of their factorized audiences. Users and movies then take turns to move to the
-community in which they have the most likes beyond the expected number, which never lowers the
+Movies start in clusters of their factorized audiences. Users and movies then take turns to move to
+the community in which they have the most likes beyond the expected number, which never lowers the
 bipartite modularity (Barber, Phys. Rev. E 76, 2007). Unlike plain label propagation, this keeps a
 blockbuster from pulling everyone into one community.
 """

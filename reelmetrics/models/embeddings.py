@@ -13,7 +13,11 @@ from reelmetrics.sources.scratch import materialize
 
 
 def movie_embeddings(
-    ratings: DataFrame, tags: DataFrame, rank: int = 16, iterations: int = 8, tag_weight: float = 0.5
+    ratings: DataFrame,
+    tags: DataFrame,
+    rank: int = 16,
+    iterations: int = 8,
+    tag_weight: float = 0.5,
 ) -> DataFrame:
     """``movie_id, rater_count, tag_count, embedding``, for every movie with a rater or a real tag.
 

@@ -14,7 +14,7 @@ from reelmetrics.sources.scratch import materialize
 
 
 class Segmentation(NamedTuple):
-    """``members`` has ``user_id, movie_count, segment``; ``mixes`` each segment's size and genres."""
+    """``members`` has ``user_id, movie_count, segment``; ``mixes`` has segment sizes and genres."""
 
     members: DataFrame
     mixes: DataFrame

@@ -1,8 +1,8 @@
 """What each common tag by itself says about a movie's mean rating: a ridge regression.
 
-The minimum is unique, and both solvers find it. A small vocabulary is solved in one pass through the
-normal equations. A larger one is solved by conjugate gradients on tables, so that nothing the size of
-the vocabulary has to fit on one machine.
+The minimum is unique, and both solvers find it. A small vocabulary is solved in one pass through
+the normal equations. A larger one is solved by conjugate gradients on tables, so that nothing the
+size of the vocabulary has to fit on one machine.
 """
 
 from pyspark.ml.feature import CountVectorizerModel
@@ -127,7 +127,7 @@ def _conjugate_gradients(graph: Bipartite, state: DataFrame) -> DataFrame:
 
 
 def _with_image(graph: Bipartite, state: DataFrame) -> DataFrame:
-    """Set ``image`` to the penalized Gram matrix times ``direction``, without forming the matrix."""
+    """Set ``image`` to the penalized Gram matrix times ``direction``, without forming it."""
     per_movie = (
         graph.along_edges(state.select("tag", "direction"), "tag")
         .groupBy("movie_id")

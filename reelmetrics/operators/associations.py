@@ -8,13 +8,15 @@ from reelmetrics.operators.cooccurrence import cooccurrence
 from reelmetrics.operators.movies import MIN_RATINGS
 from reelmetrics.operators.ratings import liked_pairs, pair_ratings
 from reelmetrics.operators.relational import top_per_group, total
-from reelmetrics.operators.skew import spread_join
+from reelmetrics.operators.skew import Spread, spread_join
 from reelmetrics.operators.tags import MIN_MOVIES, tag_sets
 from reelmetrics.sources.scratch import materialize
 
 NEIGHBOURS = 10
 MIN_COMMON_RATERS = 5
 _SIMILARITY_DECIMALS = 6
+# Similarities are added up as whole numbers, so that a sum does not depend on the order of rows.
+_SIMILARITY_UNITS = 10**_SIMILARITY_DECIMALS
 
 
 def tag_cooccurrence(tags: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
@@ -46,24 +48,27 @@ def neighbour_recommendations(
 ) -> DataFrame:
     """For each user, the unrated movies with the largest summed similarity to those they like."""
     rated = materialize(pair_ratings(ratings))
-    unit = 10**_SIMILARITY_DECIMALS
-    nearest = _neighbours(rated, neighbours, min_common_raters).select(
-        "movie_id",
-        "similar_movie_id",
-        F.rint(F.col("similarity_score") * unit).cast("long").alias("units"),
-    )
-    liked = rated.where(F.col("rating") >= HIGH_SCORE).drop("rating")
-    candidates = (
-        spread_join(liked, materialize(nearest), "movie_id")
-        .groupBy("user_id", F.col("similar_movie_id").alias("movie_id"))
-        .agg((F.sum("units") / unit).alias("score"), F.count("*").alias("source_count"))
-        .join(rated, ["user_id", "movie_id"], "left_anti")
+    units = F.rint(F.col("similarity_score") * _SIMILARITY_UNITS).cast("int").alias("units")
+    nearest = (
+        _neighbours(rated, neighbours, min_common_raters)
+        .groupBy("movie_id")
+        .agg(F.collect_list(F.struct("similar_movie_id", units)).alias("near"))
+        .selectExpr("movie_id", "near.similar_movie_id AS near_ids", "near.units AS near_units")
     )
-    order = [F.desc("score"), "movie_id"]
-    return top_per_group(candidates, "user_id", order, count, "movie_rank").select(
-        "user_id", "movie_rank", "movie_id", "score", "source_count"
+    is_liked = F.col("rating") >= HIGH_SCORE
+    suggesting = spread_join(rated, materialize(nearest), "movie_id", how="left").select(
+        "user_id",
+        "movie_id",
+        *(F.when(is_liked, F.col(name)).alias(name) for name in ("near_ids", "near_units")),
     )
 
+    def best_candidates(rows: DataFrame) -> DataFrame:
+        order = [F.desc("score"), "movie_id"]
+        ranked = top_per_group(_unrated_neighbours(rows), "user_id", order, count, "movie_rank")
+        return ranked.select("user_id", "movie_rank", "movie_id", "score", "source_count")
+
+    return Spread.of(rated, "user_id").per_key(suggesting, best_candidates)
+
 
 def movies_liked_together(ratings: DataFrame, min_users: int = MIN_RATINGS) -> DataFrame:
     """All sets of two or three movies that at least ``min_users`` users like, with their lift.
@@ -110,6 +115,26 @@ def movies_liked_together(ratings: DataFrame, min_users: int = MIN_RATINGS) -> D
     )
 
 
+def _unrated_neighbours(suggesting: DataFrame) -> DataFrame:
+    """Add up, per user and movie, the similarities with which the user's ratings suggest it.
+
+    Each rating also names its own movie, without a similarity. That marks the movie as rated in the
+    same aggregation, and saves a join with all ratings.
+    """
+    named = F.array_append(F.coalesce("near_ids", F.array()), F.col("movie_id"))
+    units = F.get("near_units", "place")
+    return (
+        suggesting.select("user_id", "near_units", F.posexplode(named).alias("place", "movie_id"))
+        .groupBy("user_id", "movie_id")
+        .agg(
+            (F.sum(units) / _SIMILARITY_UNITS).alias("score"),
+            F.count("*").alias("source_count"),
+            F.bool_or(units.isNull()).alias("is_rated"),
+        )
+        .where("NOT is_rated")
+    )
+
+
 def _liked_pairs_by_base(likes: DataFrame, pairs: DataFrame) -> DataFrame:
     """One basket per like, holding the frequent pairs based on its movie that the user likes."""
     extensions = pairs.select(
@@ -124,6 +149,7 @@ def _liked_pairs_by_base(likes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFrame:
+    """:func:`similar_movies` from a stored table with one rating per user and movie."""
     entries = rated.toDF("basket", "item", "weight")
     squares = F.sum(F.col("weight") * F.col("weight")).alias("squares")
     movies = _frequent_items(entries, min_common_raters, squares).where(F.col("squares") > 0)
@@ -136,9 +162,8 @@ def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFra
         cooccurrence(entries, movies, min_common_raters)
         .withColumn("similarity_score", F.round(cosine, _SIMILARITY_DECIMALS))
         .where(F.col("similarity_score") > 0)
-        .select(
-            F.inline(F.array(*both_ways)), F.col("shared").alias("common_raters"), "similarity_score"
-        )
+        .withColumnRenamed("shared", "common_raters")
+        .select(F.inline(F.array(*both_ways)), "common_raters", "similarity_score")
     )
     order = [F.desc("similarity_score"), "similar_movie_id"]
     return top_per_group(partners, "movie_id", order, count, "neighbour_rank").select(
@@ -147,6 +172,7 @@ def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFra
 
 
 def _frequent_items(entries: DataFrame, min_baskets: int, *measures: Column) -> DataFrame:
+    """The items in enough ``baskets`` to share ``min_baskets`` of them with another."""
     return (
         entries.groupBy("item")
         .agg(F.count("*").alias("baskets"), *measures)

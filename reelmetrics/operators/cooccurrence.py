@@ -1,16 +1,17 @@
 """Exactly the pairs of items that share at least a given number of baskets.
 
-This is the product of the sparse basket-by-item matrix with itself, computed row by row: the part of
-each basket that follows an item is sent to that item's task, which tallies the item's partners and
-lets out only those that reach the threshold. The many rare pairs are never shuffled or stored.
+This is the product of the sparse basket-by-item matrix with itself, computed row by row: the part
+of each basket that follows an item is sent to that item's task, which tallies the item's partners
+and lets out only those that reach the threshold. The many rare pairs are never shuffled or stored.
 
 Two kinds of skew get their own treatment, and neither loses a pair:
 
 * A *hot item* sorts last in every basket, so its pairs are tallied by its partners' tasks. Pairs of
   two hot items are tallied in slices and added up.
 * A *huge basket*, say of an account that rated the whole catalog, is not paired out. Each item sets
-  aside up to ``min_shared - 1`` of its huge baskets. They alone cannot lift a pair to the threshold,
-  so every qualifying pair still turns up, and their share is then looked up for those pairs only.
+  aside up to ``min_shared - 1`` of its huge baskets. They alone cannot lift a pair to the
+  threshold, so every qualifying pair still turns up, and their share is then looked up for those
+  pairs only.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,17 +61,19 @@ def _partner_lists(entries: DataFrame, by_item: Spread) -> DataFrame:
     """Each entry of an ordinary basket, with the list of entries that sort after it."""
     fields = _entry_fields(entries)
     entry = F.struct(by_item.is_hot().alias("is_hot"), *fields)
-    place = F.col("place")
+    place, size = F.col("place"), F.size("items")
     return (
-        entries.groupBy("basket")
+        # Lists gain nothing from partial aggregation, so plain rows are shuffled instead.
+        entries.repartition("basket")
+        .groupBy("basket")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select("basket", *(F.col(f"entries.{field}").alias(f"{field}s") for field in fields))
         .select("*", F.posexplode("items").alias("place", "item"))
-        .where(place < F.size("items") - 1)
+        .where(place < size - 1)
         .select(
             "basket",
             *(F.get(f"{field}s", place).alias(field) for field in fields),
-            *(F.slice(f"{field}s", place + 2, F.size("items")).alias(f"{field}s") for field in fields),
+            *(F.slice(f"{field}s", place + 2, size).alias(f"{field}s") for field in fields),
         )
     )
 
@@ -155,6 +158,7 @@ def _pairs_with_huge_baskets(
 
 
 def _look_up(pairs: DataFrame, side: str, lookup: DataFrame, by_item: Spread) -> DataFrame:
+    """Join each pair with the rows of ``lookup`` for its item on the given side."""
     return by_item.join(pairs.withColumn("item", F.col(f"item_{side}")), lookup).drop("item")
 
 

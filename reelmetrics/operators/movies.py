@@ -19,13 +19,14 @@ def movie_totals(ratings: DataFrame) -> DataFrame:
 
 
 def stats_from_totals(totals: DataFrame) -> DataFrame:
+    """:func:`movie_rating_stats` from rows of :func:`movie_totals`."""
     return totals.select("movie_id", "rating_count", mean_rating()).withColumn(
         "avg_rating", F.round("mean_rating", 2)
     )
 
 
 def movie_rating_stats(ratings: DataFrame) -> DataFrame:
-    """Per movie id, null included: ``rating_count``, ``mean_rating`` and, rounded, ``avg_rating``."""
+    """Per movie id, null included: ``rating_count, mean_rating`` and, rounded, ``avg_rating``."""
     return stats_from_totals(rating_totals(ratings, "movie_id"))
 
 
@@ -64,7 +65,7 @@ def weighted_movie_ranking(ratings: DataFrame, prior_ratings: int = MIN_RATINGS)
     weighted = (F.col("rating_sum") + prior_ratings * overall_mean) / (
         F.col("rating_count") + prior_ratings
     )
-    scored = totals.select("movie_id", "rating_count", F.round(weighted, 6).alias("weighted_rating"))
+    scored = totals.withColumn("weighted_rating", F.round(weighted, 6)).drop("rating_sum")
     return number_rows(scored.orderBy(F.desc("weighted_rating"), "movie_id"), "movie_rank")
 
 

@@ -45,10 +45,12 @@ def liked_pairs(ratings: DataFrame) -> DataFrame:
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
+    """How often each rating value is given."""
     return ratings.groupBy("rating").agg(F.count("*").alias("rating_count"))
 
 
 def with_rating_shares(counts: DataFrame) -> DataFrame:
+    """Add ``pct``, its percentage of all ratings, to each row of :func:`rating_counts`."""
     all_ratings = total(counts, F.sum("rating_count"))
     return counts.withColumn("pct", percent(F.col("rating_count"), all_ratings))
 

@@ -1,10 +1,10 @@
 """All pairs of sets whose Jaccard index reaches a threshold, without comparing all sets.
 
-Every set lists its tokens from the rarest to the most common. Two similar sets can each skip only so
-many tokens before they reach a common one, so a set need only be filed under its first few tokens
-(prefix filtering). Where a token is so common that many sets would be filed together, the signature
-is lengthened by the second common token, then the third, and so on. Sets that meet under a signature
-must pass a size, a position and a bitmap test before their tokens are compared.
+Every set lists its tokens from the rarest to the most common. Two similar sets can each skip only
+so many tokens before they reach a common one, so a set need only be filed under its first few
+tokens (prefix filtering). Where a token is so common that many sets would be filed together, the
+signature is lengthened by the second common token, then the third, and so on. Sets that meet under
+a signature must pass a size, a position and a bitmap test before their tokens are compared.
 
 No step loses a pair. Copies of one set are searched for once, and a set too large for an array is
 cut into pieces by token hash: if two sets are similar, so are at least two matching pieces.
@@ -32,13 +32,17 @@ _BITMAP_WORDS = ("bits_0", "bits_1", "bits_2", "bits_3")
 _SLACK = 1e-9
 
 
-def lookalike_users(ratings: DataFrame, min_movies: int = 10, min_jaccard: float = 0.5) -> DataFrame:
+def lookalike_users(
+    ratings: DataFrame, min_movies: int = 10, min_jaccard: float = 0.5
+) -> DataFrame:
     """Pairs of users who rated largely the same movies, such as copied accounts."""
     pairs = similar_sets(rated_pairs(ratings), min_movies, min_jaccard)
     return pairs.toDF("user_a", "user_b", "shared_movies", "jaccard")
 
 
-def similar_tagged_movies(tags: DataFrame, min_tags: int = 5, min_jaccard: float = 0.5) -> DataFrame:
+def similar_tagged_movies(
+    tags: DataFrame, min_tags: int = 5, min_jaccard: float = 0.5
+) -> DataFrame:
     """Pairs of movies described by largely the same tags."""
     pairs = similar_sets(tag_sets(tags), min_tags, min_jaccard)
     return pairs.toDF("movie_a", "movie_b", "shared_tags", "jaccard")
@@ -119,44 +123,55 @@ def _signatures(pieces: DataFrame, set_count: int, min_size: int, min_jaccard: f
     """
     least_overlap = math.ceil(2 * min_size * min_jaccard / (1 + min_jaccard) - _SLACK)
     longest = max(1, min(_MAX_SIGNATURE_TOKENS, least_overlap))
-    size, place = F.size("tokens"), F.col("place")
+    size = F.size("tokens")
     runs = pieces.withColumns(
         {
             "size": size,
+            # The most tokens that the piece can have and a similar one lack.
             "may_skip": F.floor(size * (1 - min_jaccard) + _SLACK).cast("int"),
+            # The longest signatures of the piece, and of its largest possible partner.
             "own_length": _signature_length(size, longest, min_jaccard),
             "partner_length": _signature_length(size / min_jaccard + _SLACK, longest, min_jaccard),
             "signature": F.xxhash64("level", "piece"),
+            # The number of sets expected to hold all tokens of the signature so far.
             "crowd": F.lit(float(set_count)),
             "skipped": F.lit(0),
             "is_growing": F.lit(True),
             "is_final": F.lit(False),
         }
     )
-    as_it_is = F.array(F.lit(0))
     for length in range(1, longest + 1):
-        next_places = F.sequence(F.col("skipped") + length, F.col("may_skip") + length)
-        choices = (
-            F.when(~F.col("is_growing"), as_it_is)
-            .when(F.col("partner_length") < length, F.concat(as_it_is, next_places))
-            .otherwise(next_places)
-        )
-        crowd = F.col("crowd") * F.get("shares", place - 1)
-        grows_on = (crowd > _CROWD) & (F.col("own_length") > length)
-        lengthened = {
-            "signature": F.xxhash64("signature", F.get("tokens", place - 1)),
-            "crowd": crowd,
-            "skipped": place - length,
-            "is_final": ~grows_on,
-        }
-        runs = runs.withColumn("place", F.explode(choices)).withColumns(
-            {name: F.when(place > 0, new).otherwise(F.col(name)) for name, new in lengthened.items()}
-            | {"is_growing": (place > 0) & grows_on}
-        )
+        runs = _lengthen(runs, length)
     kept = ["owner", "set_size", "own_level", "size", "skipped", "is_final", *_BITMAP_WORDS]
     return runs.select("signature", *kept)
 
 
+def _lengthen(runs: DataFrame, length: int) -> DataFrame:
+    """Give each growing run one row per token that could come next, making it ``length`` long.
+
+    That token's ``place`` counts from 1. Place 0 leaves the run as it is.
+    """
+    place, as_it_is = F.col("place"), F.array(F.lit(0))
+    next_places = F.sequence(F.col("skipped") + length, F.col("may_skip") + length)
+    choices = (
+        F.when(~F.col("is_growing"), as_it_is)
+        .when(F.col("partner_length") < length, F.concat(as_it_is, next_places))
+        .otherwise(next_places)
+    )
+    crowd = F.col("crowd") * F.get("shares", place - 1)
+    grows_on = (crowd > _CROWD) & (F.col("own_length") > length)
+    longer = {
+        "signature": F.xxhash64("signature", F.get("tokens", place - 1)),
+        "crowd": crowd,
+        "skipped": place - length,
+        "is_final": ~grows_on,
+    }
+    return runs.withColumn("place", F.explode(choices)).withColumns(
+        {name: F.when(place > 0, new).otherwise(F.col(name)) for name, new in longer.items()}
+        | {"is_growing": (place > 0) & grows_on}
+    )
+
+
 def _signature_length(size: Column, longest: int, min_jaccard: float) -> Column:
     """The most tokens in a signature of a piece of ``size``; pieces of a cut set use one."""
     allowed = F.lit(1)
@@ -177,9 +192,11 @@ def _candidates(signatures: DataFrame, min_jaccard: float) -> DataFrame:
     def side(rows: DataFrame, suffix: str) -> DataFrame:
         return rows.withColumnsRenamed({name: f"{name}_{suffix}" for name in rows.columns[1:]})
 
+    # Two similar pieces have at least this share of the sum of their sizes in common.
     overlap_share = min_jaccard / (1 + min_jaccard) - _SLACK
+    size = F.col("size")
     larger = signatures.where("is_final")
-    smaller = signatures.where(F.col("size") - F.col("skipped") >= F.col("size") * 2 * overlap_share)
+    smaller = signatures.where(size - F.col("skipped") >= size * 2 * overlap_share)
     both_sizes = F.col("size_a") + F.col("size_b")
     differing_bits = sum(
         F.bit_count(F.col(f"{word}_a").bitwiseXOR(F.col(f"{word}_b"))) for word in _BITMAP_WORDS

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large part of the rows.
+"""Joins and groupings that stay balanced when one key holds a large part of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Most joins
 here look up an aggregate, such as a movie's mean, and do not have that shape. So the rows of hot
@@ -7,6 +7,7 @@ keys are salted over several slices, and only those keys' lookup rows are copied
 
 import math
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -105,6 +106,16 @@ class Spread:
             raise ValueError(f"A {how} join would return the copies of unmatched lookup rows.")
         return self.scatter(rows).join(self.replicate(lookup), self.join_columns, how).drop(SLICE)
 
+    def per_key(self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply ``compute``, all of whose groupings and windows include the key.
+
+        The rows of an ordinary key are shuffled once, before ``compute`` can multiply them, and all
+        its steps reuse that shuffle. Those of a hot key are never brought together: there each step
+        pre-aggregates and shuffles on its own, finer columns.
+        """
+        ordinary = compute(rows.where(~self.is_hot()).repartition(*self.key_types))
+        return ordinary.union(compute(rows.where(self.is_hot()))) if self.hot_hashes else ordinary
+
     def _key_hash(self, *columns: str) -> Column:
         typed = zip(columns or self.key_types, self.key_types.values())
         return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in typed))

@@ -1,4 +1,4 @@
-"""What tags say about movies and their scores. Tags are compared exactly; empty ones never count."""
+"""What tags say about movies and scores. Tags are compared exactly; empty ones never count."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from reelmetrics.functions.scores import hundredths, mean_of_hundredths, score_band
 from reelmetrics.operators.catalog import genre_mentions
 from reelmetrics.operators.movies import movie_rating_stats, movies_by_score
-from reelmetrics.operators.ratings import identified, pair_ratings, rating_totals, summed_totals
+from reelmetrics.operators.ratings import (
+    identified,
+    mean_rating,
+    pair_ratings,
+    rating_totals,
+    summed_totals,
+)
 from reelmetrics.operators.relational import not_null, top_per_group, total, union_all
 from reelmetrics.operators.skew import Spread, spread_join
 from reelmetrics.sources.scratch import materialize
@@ -16,6 +22,7 @@ MIN_MOVIES = 10
 
 
 def non_empty_tags(tags: DataFrame) -> DataFrame:
+    """The rows whose tag has any character left after cleaning, if only a space."""
     return tags.where(F.col("tag") != "")
 
 
@@ -30,9 +37,18 @@ def tag_sets(tags: DataFrame) -> DataFrame:
 
 
 def leading_tags(tags: DataFrame, count: int) -> DataFrame:
-    """Each movie's most applied tags, as ``movie_id, tag``; ties go to the smaller tag."""
+    """One row per movie, with its ``count`` most applied ``tags``; ties go to the smaller tag."""
     uses = non_empty_tags(not_null(tags, "movie_id")).groupBy("movie_id", "tag").count()
-    return top_per_group(uses, "movie_id", [F.desc("count"), "tag"], count).select("movie_id", "tag")
+    return (
+        top_per_group(uses, "movie_id", [F.desc("count"), "tag"], count)
+        .groupBy("movie_id")
+        .agg(F.collect_list("tag").alias("tags"))
+    )
+
+
+def tags_with_stats(tags: DataFrame, stats: DataFrame) -> DataFrame:
+    """:func:`distinct_movie_tags` beside the movie's rating statistics, null if it has none."""
+    return Spread.of(tags, "movie_id").join(distinct_movie_tags(tags), stats, "left")
 
 
 def rated_movie_tags(tags: DataFrame, stats: DataFrame) -> DataFrame:
@@ -59,6 +75,7 @@ def tag_totals(rated_tags: DataFrame) -> DataFrame:
 
 
 def preference_from_totals(totals: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
+    """``tag, avg_rating, movie_count`` for the common tags among rows of :func:`tag_totals`."""
     mean = mean_of_hundredths(F.col("hundredths"), F.col("movie_count"))
     return totals.where(F.col("movie_count") >= min_movies).select(
         "tag", mean.alias("avg_rating"), "movie_count"
@@ -74,20 +91,20 @@ def tag_rating_preference(rated_tags: DataFrame, min_movies: int = MIN_MOVIES) -
     return preference.withColumn("row_count", F.col("movie_count"))
 
 
-def tag_audit(tags: DataFrame, stats: DataFrame, rated_tags: DataFrame) -> DataFrame:
-    """The row counts of both inputs of :func:`rated_movie_tags` and of its result."""
-    stages = {
-        "distinct_movie_tags": distinct_movie_tags(tags),
-        "rated_movies": stats,
-        "rated_movie_tags": rated_tags,
-    }
+def tag_audit(described_tags: DataFrame, stats: DataFrame) -> DataFrame:
+    """The rows of :func:`tags_with_stats`, the rated movies, and the rows that found one."""
+    pair_counts = described_tags.agg(
+        F.count("*").alias("distinct_movie_tags"), F.count("rating_count").alias("rated_movie_tags")
+    )
     return union_all(
-        rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count"))
-        for stage, rows in stages.items()
+        counts.unpivot([], counts.columns, "stage", "row_count")
+        for counts in (pair_counts, stats.agg(F.count("*").alias("rated_movies")))
     )
 
 
-def tag_score_contrast(tags: DataFrame, stats: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
+def tag_score_contrast(
+    tags: DataFrame, stats: DataFrame, min_movies: int = MIN_MOVIES
+) -> DataFrame:
     """Per common tag, the odds of finding it on a high-scoring rather than a low-scoring movie.
 
     Half a movie is added to every count, which keeps the ratio finite for one-sided tags.
@@ -122,15 +139,15 @@ def movie_tag_relevance(tags: DataFrame, count: int = 5) -> DataFrame:
         .agg(F.count_distinct("user_id").alias("tagger_count"))
     )
     all_movies = total(taggers, F.count_distinct("movie_id"))
-    rarity = (
-        taggers.groupBy("tag").count().select("tag", F.log(all_movies / F.col("count")).alias("idf"))
-    )
+    idf = F.log(all_movies / F.col("count")).alias("idf")
+    rarity = taggers.groupBy("tag").count().select("tag", idf)
     scored = (
         Spread.of(tags, "tag")
         .join(taggers, rarity)
         .withColumn("relevance", F.round(F.col("tagger_count") * F.col("idf"), 6))
     )
-    return top_per_group(scored, "movie_id", [F.desc("relevance"), "tag"], count, "tag_rank").select(
+    order = [F.desc("relevance"), "tag"]
+    return top_per_group(scored, "movie_id", order, count, "tag_rank").select(
         "movie_id", "tag_rank", "tag", "tagger_count", "relevance"
     )
 
@@ -189,19 +206,27 @@ def tagger_rating_preference(
 
 
 def user_tag_preference(
-    ratings: DataFrame, tags: DataFrame, count: int = 3, tags_per_movie: int = 5, min_movies: int = 3
+    ratings: DataFrame,
+    tags: DataFrame,
+    count: int = 3,
+    tags_per_movie: int = 5,
+    min_movies: int = 3,
 ) -> DataFrame:
     """Each user's favourite tags, by their mean rating of the movies that a tag leads on."""
-    rated = rating_totals(identified(ratings), "user_id", "movie_id")
-    candidates = (
-        Spread.of(ratings, "movie_id")
-        .join(rated, leading_tags(tags, tags_per_movie))
-        .groupBy("user_id", "tag")
-        .agg(F.count("*").alias("movie_count"), *summed_totals())
-        .where(F.col("movie_count") >= min_movies)
-        .withColumn("avg_rating", F.round(F.col("rating_sum") / F.col("rating_count"), 2))
-    )
-    order = [F.desc("avg_rating"), F.desc("movie_count"), "tag"]
-    return top_per_group(candidates, "user_id", order, count, "tag_rank").select(
-        "user_id", "tag_rank", "tag", "avg_rating", "movie_count"
-    )
+
+    def favourites(rated: DataFrame) -> DataFrame:
+        candidates = (
+            rated.withColumn("tag", F.explode("tags"))
+            .groupBy("user_id", "tag")
+            .agg(F.count("*").alias("movie_count"), *summed_totals())
+            .where(F.col("movie_count") >= min_movies)
+            .withColumn("avg_rating", F.round(mean_rating(), 2))
+        )
+        order = [F.desc("avg_rating"), F.desc("movie_count"), "tag"]
+        return top_per_group(candidates, "user_id", order, count, "tag_rank").select(
+            "user_id", "tag_rank", "tag", "avg_rating", "movie_count"
+        )
+
+    pairs = rating_totals(identified(ratings), "user_id", "movie_id")
+    described = Spread.of(ratings, "movie_id").join(pairs, leading_tags(tags, tags_per_movie))
+    return Spread.of(identified(ratings), "user_id").per_key(described, favourites)

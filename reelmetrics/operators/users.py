@@ -1,6 +1,7 @@
-"""How much users rate, and what. Where a function takes ``activity``, that is :func:`user_activity`.
+"""How much users rate, and what.
 
-All ratings without a user count as one user with a null id.
+All ratings without a user count as one user with a null id. Where a function takes ``activity``,
+that is :func:`user_activity`.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +13,7 @@ from reelmetrics.operators.skew import spread_join
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
+    """The ``rating_count`` of every ``user_id``."""
     return ratings.groupBy("user_id").agg(F.count("*").alias("rating_count"))
 
 
@@ -68,7 +70,8 @@ def top_user_genre_preference(
 ) -> DataFrame:
     """:func:`user_genre_counts` of the most active users; the null user takes a place but no row.
 
-    Their ratings are picked and counted first, so at most ``count`` rows per movie meet the catalog.
+    Their ratings are picked and counted first, so at most ``count`` rows per movie meet the
+    catalog.
     """
     chosen = top_active_users(activity, count).select("user_id")
     return (

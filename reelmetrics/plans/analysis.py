@@ -9,11 +9,11 @@ from reelmetrics.operators.catalog import genre_distribution
 from reelmetrics.operators.consistency import consistency_distribution, user_genre_consistency
 from reelmetrics.operators.movies import movie_rating_stats, top_rated_movies
 from reelmetrics.operators.ratings import rating_distribution
-from reelmetrics.operators.relational import union_all
+from reelmetrics.operators.relational import not_null, union_all
 from reelmetrics.operators.tags import (
-    rated_movie_tags,
     tag_audit,
     tag_rating_preference,
+    tags_with_stats,
     top_band_tags,
 )
 from reelmetrics.operators.users import (
@@ -90,14 +90,15 @@ class _Analysis:
 
     def movie_reports(self) -> Published:
         stats = materialize(movie_rating_stats(self._ratings))
-        rated_tags = materialize(rated_movie_tags(self._tags, stats))
+        described_tags = materialize(tags_with_stats(self._tags, stats))
+        rated_tags = not_null(described_tags, "mean_rating")
         published = self._publish(
             top_rated_movies=top_rated_movies(stats, self._movies),
             high_score_tags=top_band_tags(rated_tags, "high"),
             low_score_tags=top_band_tags(rated_tags, "low"),
             tag_rating_preference=tag_rating_preference(rated_tags),
         )
-        logger.info("tag audit: %s", dict(tag_audit(self._tags, stats, rated_tags).collect()))
+        logger.info("tag audit: %s", dict(tag_audit(described_tags, stats).collect()))
         return published
 
     def _publish(self, **reports: DataFrame) -> Published:

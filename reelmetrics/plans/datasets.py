@@ -1,5 +1,6 @@
-"""The eleven published datasets: the interface between the analysis and whoever reads its results."""
+"""The eleven published datasets: the interface between the analysis and its readers."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ class Dataset:
 
     schema: str
     control: str
-    order: dict = field(default_factory=dict)
+    order: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
 
 DATASETS = {

@@ -24,8 +24,8 @@ _CLEANING = {
 def preprocess(spark: SparkSession, delivery_dir: str, tables_dir: str) -> DataFrame:
     """Clean a CSV delivery into the tables ``ratings``, ``movie_tags`` and ``movies``.
 
-    Each file is parsed once and counted on the way. Returns, per file, the rows read and stored, the
-    stored rows with an unreadable id, and the distinct movies.
+    Each file is parsed once and counted on the way. Returns, per file, the rows read and stored,
+    the stored rows with an unreadable id, and the distinct movies.
     """
     delivery = read_csv_delivery(spark, delivery_dir)
 

@@ -1,6 +1,6 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
 Those that store something also take ``output_dir``; without it they write to a new folder below
-``spark.checkpoint.dir``. Where SQL can state a result, a ``*_SQL`` constant beside the function does so
-in DuckDB's dialect, as plainly as possible, and the tests hold the function to it.
+``spark.checkpoint.dir``. Where SQL can state a result, a ``*_SQL`` constant beside the function
+does so in DuckDB's dialect, as plainly as possible, and the tests hold the function to it.
 """

@@ -28,7 +28,8 @@ WITH counts AS (
     WHERE movie_id IS NOT NULL GROUP BY movie_id
 )
 SELECT movie_id,
-       CASE versions WHEN 0 THEN 'unlisted' WHEN 1 THEN 'repeated' ELSE 'conflicting' END AS problem,
+       CASE versions WHEN 0 THEN 'unlisted' WHEN 1 THEN 'repeated' ELSE 'conflicting' END
+           AS problem,
        listing_count, rating_count, tag_count
 FROM counts WHERE listing_count <> 1
 """

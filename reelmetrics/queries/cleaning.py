@@ -64,7 +64,8 @@ def clean_tags(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 TIDY_TAG = (
-    f"if({blank('tag')}, 'unknown', regexp_replace(trim(tag, ' '), '[^[:alnum:][:space:]]', '', 'g'))"
+    f"if({blank('tag')}, 'unknown', "
+    "regexp_replace(trim(tag, ' '), '[^[:alnum:][:space:]]', '', 'g'))"
 )
 
 CLEAN_TAGS_SQL = f"""

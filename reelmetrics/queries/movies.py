@@ -157,7 +157,7 @@ FROM members JOIN ratings USING (movie_id) GROUP BY ALL
 
 
 def movie_rating_spread(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How divided each movie's audience is: quartiles, deviation, shares of high and low ratings."""
+    """How divided each movie's audience is: quartiles, deviation, high and low shares."""
     return movies.movie_rating_spread(read_table(spark, data_dir, "ratings"))
 
 

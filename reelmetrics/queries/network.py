@@ -53,7 +53,9 @@ _PAGERANK_STEPS = ",".join(
 MOVIE_PAGERANK_SQL = f"""
 WITH edges AS (SELECT 'u' || user_id AS source, 'm' || movie_id AS target FROM {LIKES}),
 arcs AS (SELECT source, target FROM edges UNION ALL SELECT target, source FROM edges),
-scores_0 AS (SELECT source AS node, count(*) AS degree, 1::DOUBLE AS score FROM arcs GROUP BY source),
+scores_0 AS (
+    SELECT source AS node, count(*) AS degree, 1::DOUBLE AS score FROM arcs GROUP BY source
+),
 {_PAGERANK_STEPS}
 SELECT node[2:]::BIGINT AS movie_id, degree AS liker_count, score FROM scores_10 WHERE node[1] = 'm'
 """

@@ -7,6 +7,7 @@ def rounded(value: str, decimals: int = 2) -> str:
 
 
 def blank(value: str) -> str:
+    """Whether a text is null, empty or only spaces."""
     return f"(coalesce(trim({value}, ' '), '') = '')"
 
 
@@ -23,7 +24,9 @@ TITLES = r"""(
     FROM movies WHERE movie_id IS NOT NULL GROUP BY movie_id
 )"""
 
-TAG_SETS = "(SELECT DISTINCT movie_id, tag FROM movie_tags WHERE movie_id IS NOT NULL AND tag <> '')"
+TAG_SETS = """(
+    SELECT DISTINCT movie_id, tag FROM movie_tags WHERE movie_id IS NOT NULL AND tag <> ''
+)"""
 
 IDENTIFIED_RATINGS = "(SELECT * FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL)"
 

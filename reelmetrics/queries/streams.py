@@ -1,7 +1,8 @@
 """The streaming jobs, run until they have caught up with their feeds.
 
 Give the same ``output_dir`` again to go on with the files that have arrived since. ``options`` are
-those of :class:`~reelmetrics.streaming.job.StreamOptions`; with an ``interval`` a job keeps running.
+those of :class:`~reelmetrics.streaming.job.StreamOptions`; with an ``interval`` a job keeps
+running.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -147,7 +148,7 @@ FROM visits GROUP BY user_id, visit
 def stream_tag_rating_preference(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, **options
 ) -> DataFrame:
-    """Clean live tags, add them to the stored ones, and keep each tag's rating preference current."""
+    """Clean live tags, add them to the stored ones, and keep each tag's mean rating current."""
     return TagRatingPreference(spark, data_dir, output_folder(spark, output_dir), **options).run()
 
 

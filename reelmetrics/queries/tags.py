@@ -27,7 +27,8 @@ def _rated_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 _RATED_TAGS = f"{TAG_SETS} JOIN {MOVIE_STATS} USING (movie_id)"
 
 _TAG_USES = """(
-    SELECT DISTINCT * FROM movie_tags WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag <> ''
+    SELECT DISTINCT * FROM movie_tags
+    WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND tag <> ''
 )"""
 
 
@@ -81,7 +82,7 @@ FROM {_RATED_TAGS} GROUP BY tag HAVING movie_count >= 10
 def tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows enter the tag preference analysis, and how many find a rated movie."""
     movie_tags, stats = _tags_and_stats(spark, data_dir)
-    return tags.tag_audit(movie_tags, stats, tags.rated_movie_tags(movie_tags, stats))
+    return tags.tag_audit(tags.tags_with_stats(movie_tags, stats), stats)
 
 
 TAG_AUDIT_SQL = f"""
@@ -124,11 +125,12 @@ WITH counts AS (
            (SELECT count(DISTINCT movie_id) FROM {_TAG_USES}) AS all_movies
     FROM {_TAG_USES} GROUP BY movie_id, tag
 ),
-scored AS (SELECT *, {rounded("tagger_count * ln(all_movies / carriers)", 6)} AS relevance FROM counts)
-SELECT movie_id,
-       (row_number() OVER (PARTITION BY movie_id ORDER BY relevance DESC, tag))::INTEGER AS tag_rank,
-       tag, tagger_count, relevance
-FROM scored QUALIFY tag_rank <= 5
+scored AS (
+    SELECT *, {rounded("tagger_count * ln(all_movies / carriers)", 6)} AS relevance FROM counts
+)
+SELECT movie_id, (row_number() OVER best_first)::INTEGER AS tag_rank, tag, tagger_count, relevance
+FROM scored WINDOW best_first AS (PARTITION BY movie_id ORDER BY relevance DESC, tag)
+QUALIFY tag_rank <= 5
 """
 
 

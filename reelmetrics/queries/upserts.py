@@ -1,4 +1,4 @@
-"""Bringing stored tables up to date. Give the same ``output_dir`` again to go on from the last run."""
+"""Bringing stored tables up to date. The same ``output_dir`` again goes on from the last run."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from reelmetrics.sources.scratch import output_folder
 def upsert_movie_catalog(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge delivered listings into the stored catalog, replacing known movies and adding new ones."""
+    """Merge delivered listings into the catalog, replacing known movies and adding new ones."""
     return upserts.upsert_catalog(spark, data_dir, output_folder(spark, output_dir))
 
 

@@ -29,6 +29,7 @@ def max_list_length(spark: SparkSession) -> int:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 

@@ -16,6 +16,7 @@ Delivery = dict[str, DataFrame]
 
 
 def csv_path(delivery_dir: str, name: str) -> str:
+    """Where a delivery has the named file; a folder of parts may stand in its place."""
     return files.child(delivery_dir, f"{name}.csv")
 
 
@@ -29,6 +30,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def read_csv_delivery(spark: SparkSession, delivery_dir: str) -> Delivery:
+    """The three files of a delivery, each as three text columns."""
     return {
         name: read_raw_csv(spark, csv_path(delivery_dir, name), SCHEMAS[f"{name}_raw"])
         for name in FILE_NAMES

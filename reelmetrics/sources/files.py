@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 class FileInfo(NamedTuple):
+    """A file's URI, its size in bytes and its time of change in epoch milliseconds."""
+
     path: str
     size: int
     modified: int
@@ -19,11 +21,13 @@ def child(folder: str, *names: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, rather than a folder or nothing, at ``path``."""
     system, location = _locate(spark, path)
     return system.isFile(location)
 
@@ -67,6 +71,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file in place of any that is there."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:

@@ -4,6 +4,7 @@ A written table outlives any executor, cuts the lineage of what follows and tell
 true size.
 """
 
+import logging
 import tempfile
 import uuid
 
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 
 from reelmetrics.sources import files
 
+logger = logging.getLogger(__name__)
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -29,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for results, or else a new one in the shared folder."""
-    return chosen or files.child(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+    folder = chosen or files.child(shared_folder(spark), f"output-{uuid.uuid4().hex}")
+    logger.info("Results go to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -48,5 +53,6 @@ def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFr
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and count the rows while they are written."""
     stored, measured = materialize_and_measure(rows, rows_written=F.count("*"))
     return stored, measured["rows_written"]

@@ -27,6 +27,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder has the named table."""
     return files.child(data_dir, f"{name}.parquet")
 
 
@@ -36,6 +37,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Scan several known tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 

@@ -73,7 +73,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def run(self) -> DataFrame:
-        """Run until all streams end, and return the result. If one fails, the others are stopped."""
+        """Run until all streams end, and return the result. A failure stops all of them."""
         queries = []
         try:
             for name, sink in self.sinks().items():

@@ -1,6 +1,7 @@
 """Jobs that only ever add rows. Spark's file sink logs its files, which makes that exactly-once."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics.operators.cleaning import clean_ratings
@@ -8,6 +9,8 @@ from reelmetrics.operators.events import invalid_events, is_late, rating_day
 from reelmetrics.sources.tables import table_path
 from reelmetrics.streaming.job import StreamJob
 
+_IDS_PER_FILE = 2_000_000
+
 
 class CleanRatings(StreamJob):
     """Clean raw rating files as they arrive and append them to the table ``ratings``."""
@@ -28,6 +31,9 @@ class RatingArchive(StreamJob):
         archived = self.live_ratings().select(
             "event_id", "user_id", "movie_id", "rating", rating_day(), is_late()
         )
+        # One task per day and range of ids writes far fewer files than every task for every day.
+        # As ids are unique by now, it also divides a day of any size.
+        archived = archived.repartition("rating_day", F.floor(F.col("event_id") / _IDS_PER_FILE))
         rejected = self.without_redeliveries(invalid_events(self.feed("rating_events")))
         archive = _append(archived, table_path(self.output_dir, "archive"))
         return {

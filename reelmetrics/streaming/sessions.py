@@ -2,8 +2,8 @@
 
 Spark's own session windows need a watermark, which would drop late events, and gather all of a
 user's events in one task. Here a batch is first reduced to one span per user and half hour, since
-events that close always share a session. Only spans and stored sessions are put in order, so even the
-busiest account brings at most 48 spans a day to its task.
+events that close always share a session. Only spans and stored sessions are put in order, so even
+the busiest account brings at most 48 spans a day to its task.
 """
 
 from datetime import timedelta

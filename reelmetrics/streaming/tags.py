@@ -29,7 +29,8 @@ class TagRatingPreference(StreamJob):
     """How well each common tag's movies are rated, as cleaned live tags add to the stored ones.
 
     Only a tag that is new to its movie changes anything. The table of known pairs thus absorbs
-    redeliveries too, and the stream needs no state. Movie means are fixed when the job first starts.
+    redeliveries too, and the stream needs no state. Movie means are fixed when the job first
+    starts.
     """
 
     @cached_property
@@ -75,8 +76,8 @@ class TagRatingPreference(StreamJob):
 class TagsWithRatings(StreamJob):
     """Each live tag with the ratings that its user gave its movie within an hour either way.
 
-    A tag without a match is written at once with null rating columns, and that row is withdrawn if a
-    match turns up, however late. A join of two streams would have to hold both feeds in its state
+    A tag without a match is written at once with null rating columns, and that row is withdrawn if
+    a match turns up, however late. A join of two streams would have to hold both feeds in its state
     for that; here past events lie in a Parquet log, read only around the times of the new ones.
     """
 

@@ -13,10 +13,9 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     session = open_session(
         {
-            "spark.master": "local[4]",
+            # Four threads, and a second attempt for a task that fails.
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny jobs never repay the JVM's optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": 4,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -49,7 +48,7 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small tables take the paths of huge ones: hot keys, cut lists, no automatic broadcast."""
+    """Make small tables take the paths of huge ones: hot keys, cut lists, shuffled joins."""
     options = {
         settings.HOT_KEY_ROWS: 60,
         settings.MAX_LIST_LENGTH: 24,

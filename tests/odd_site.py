@@ -1,4 +1,4 @@
-"""A small site with every kind of odd row. All of it, corrupted text too, is made up for the tests."""
+"""A small site with every kind of odd row. All of it, corrupted text too, is made up for tests."""
 
 import random
 from datetime import datetime, timedelta, timezone
@@ -83,7 +83,7 @@ def _csv_lines(raw: dict[str, list[tuple]]) -> list[tuple]:
 
 
 def _events(chance: random.Random, count: int, values: list) -> list[tuple]:
-    """Events on a ten-minute grid, so that many gaps are exactly 30 or 60 minutes; some come twice."""
+    """Events on a ten-minute grid, so many gaps are exactly 30 or 60 minutes; some come twice."""
     events = []
     for event_id in range(count):
         moment = START + timedelta(

@@ -23,7 +23,10 @@ def test_a_stage_reads_one_folder_and_writes_another(spark, tmp_path, capsys):
 
 @pytest.mark.parametrize(
     ("name", "stored"),
-    [("top_genres", "top_genres.parquet/*.parquet"), ("top_active_users", "top_active_users/*.csv")],
+    [
+        ("top_genres", "top_genres.parquet/*.parquet"),
+        ("top_active_users", "top_active_users/*.csv"),
+    ],
 )
 def test_a_query_stores_its_result_in_the_output_folder(spark, small_dir, tmp_path, name, stored):
     main(["run", name, small_dir, str(tmp_path)])

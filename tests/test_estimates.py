@@ -26,7 +26,8 @@ def busy_dir(tmp_path_factory) -> str:
         add_file(folder, "ratings", [(n % 70_000, long_tailed(), 3.0) for n in numbers])
         add_file(folder, "movie_tags", [(1, 1, f"tag {long_tailed()}") for _ in numbers])
         days = {n: START + timedelta(days=chance.choice([1, 2, 7, 8, 28, 29, 70])) for n in numbers}
-        add_file(folder, "rating_events", [(n, n % 50_000, 1, 3.0, days[n], START) for n in numbers])
+        events = [(n, n % 50_000, 1, 3.0, days[n], START) for n in numbers]
+        add_file(folder, "rating_events", events)
     return write_tables(folder, **odd_site())
 
 
@@ -69,11 +70,12 @@ def test_activity_percentiles(spark, busy_dir):
         counts = sorted(sql(busy_dir, exact).column(0).to_pylist())
         slack, place = 0.001 * len(counts) + 1, len(counts) * level / 100
         assert subject_count == len(counts) and value in counts
-        assert bisect_left(counts, value) + 1 - slack <= place <= bisect_right(counts, value) + slack
+        first, last = bisect_left(counts, value) + 1, bisect_right(counts, value)
+        assert first - slack <= place <= last + slack
 
 
 def test_frequent_tags_despite_a_long_tail(spark, busy_dir):
-    uses = Counter(sql(busy_dir, "SELECT tag FROM movie_tags WHERE tag <> ''").column(0).to_pylist())
+    uses = Counter(sql(busy_dir, "SELECT tag FROM movie_tags WHERE tag <> ''")["tag"].to_pylist())
     estimated = dict(rows_of(estimates.approx_frequent_tags(spark, busy_dir)))
     all_uses = uses.total()
     assert len(uses) > 20_000

@@ -36,7 +36,7 @@ def published_rows(folder) -> list[dict]:
     return [row for part in parts for row in csv.DictReader(part.read_text("utf-8").split("\n"))]
 
 
-def test_analysis_publishes_ordered_datasets_and_logs_its_checks(spark, small_dir, tmp_path, caplog):
+def test_analysis_publishes_ordered_datasets_and_logs_checks(spark, small_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "reelmetrics"):
         manifest = rows_of(analysis.analyze(spark, small_dir, str(tmp_path)))
     assert "preference coverage" in caplog.text and "rated_movie_tags" in caplog.text
@@ -109,7 +109,8 @@ def test_a_stopped_merge_leaves_the_old_catalog_and_merging_twice_changes_nothin
     spark, tmp_path, monkeypatch
 ):
     stored = [(1, "Old", "War"), (1, "Older", "War"), (2, "Stays", ""), (None, "No id", "")]
-    delivered = [("1", "New", "Sci-Fi"), ("1", "New", "SciFi"), ("3", "Added", None), ("x", "T", "")]
+    delivered = [("1", "New", "Sci-Fi"), ("1", "New", "SciFi"), ("3", "Added", None)]
+    delivered += [("x", "T", "")]
     nothing_new = write_tables(tmp_path / "first", movies=stored)
     data, store = write_tables(tmp_path / "second", movies_raw=delivered), str(tmp_path / "store")
     before = rows_of(upserts.upsert_catalog(spark, nothing_new, store))
@@ -132,7 +133,8 @@ def test_a_stopped_merge_leaves_the_old_catalog_and_merging_twice_changes_nothin
 
 def test_the_newest_valid_event_replaces_all_stored_ratings_of_its_pair(spark, tmp_path):
     later = START + timedelta(seconds=1)
-    events = [(9, 1, 1, 1.0, START, later), (2, 1, 1, 2.0, later, START), (3, 1, 1, 3.0, later, START)]
+    events = [(9, 1, 1, 1.0, START, later), (2, 1, 1, 2.0, later, START)]
+    events += [(3, 1, 1, 3.0, later, START)]
     events += [(4, 1, 1, 7.0, later, later), (5, 1, 1, float("nan"), later, later)]
     data = write_tables(tmp_path, ratings=[(1, 1, 5.0), (1, 1, 4.0)], rating_events=events)
     for _ in range(2):
@@ -140,6 +142,22 @@ def test_the_newest_valid_event_replaces_all_stored_ratings_of_its_pair(spark, t
         assert rows_of(merged) == [(1, 1, 3.0, "updated")]
 
 
+def test_a_merge_writes_only_its_own_ratings_and_keeps_earlier_ones(spark, tmp_path):
+    stored, store = [(user, 1, 3.0) for user in [None, *range(50)]], tmp_path / "store"
+    for number, users in enumerate([(1, 60), (60, 61)]):
+        events = [(user, user, 1, float(number), START, START) for user in users]
+        data = write_tables(tmp_path / str(number), ratings=stored, rating_events=events)
+        merged = upserts.upsert_ratings(spark, data, str(store))
+    assert merged.count() == 53
+    assert rows_of(merged.where("rating != 3")) == [
+        (1, 1, 0.0, "kept"),
+        (60, 1, 1.0, "updated"),
+        (61, 1, 1.0, "inserted"),
+    ]
+    versions = sorted(store.glob("ratings/0*"))
+    assert [spark.read.parquet(str(version)).count() for version in versions] == [51, 2, 2]
+
+
 def test_a_delivery_counts_once_and_old_ratings_are_read_once(spark, tmp_path, monkeypatch):
     store, delivery = str(tmp_path / "store"), [("1", "1", "2"), ("x", "2", "5"), ("1", "1", "9")]
 

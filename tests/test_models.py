@@ -17,6 +17,7 @@ from reelmetrics.models import (
     tastes,
     topics,
 )
+from reelmetrics.models.factorization import factorize
 from reelmetrics.queries import models
 from reelmetrics.queries.sql_parts import GENRE_SETS, IDENTIFIED_RATINGS, MOVIE_STATS, TAG_SETS
 from reelmetrics.sources.tables import read_table, read_tables
@@ -51,6 +52,16 @@ def camps_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("camps"), ratings=ratings, movie_tags=tags)
 
 
+@pytest.mark.parametrize("extreme", [2**31 - 1, 2**31], ids=["hashed", "numbered"])
+def test_factors_come_back_under_their_own_keys(spark, extreme):
+    sizes = {-(2**31): 0.5, -1: 1.0, 0: 1.5, extreme: 2.0}
+    cells = [(user, movie, sizes[user] * sizes[movie]) for user in sizes for movie in sizes]
+    sides = factorize(table(spark, "ratings", cells), 1, maxIter=2, regParam=1e-6)
+    users, movies = (dict(rows_of(side)) for side in sides)
+    products = [(user, movie, users[user][0] * movies[movie][0]) for user, movie, _ in cells]
+    assert_same_rows(products, cells, tolerance=1e-2)
+
+
 def test_predicted_ratings_beat_movie_means(spark, medium_dir, tmp_path):
     predicted = models.predict_ratings(spark, medium_dir, str(tmp_path)).toPandas()
     pairs = frame(medium_dir, PAIRS)
@@ -65,7 +76,7 @@ def test_predicted_ratings_beat_movie_means(spark, medium_dir, tmp_path):
     assert (predicted.well_known == (known[0] & known[1])).all()
     scored = predicted[predicted.well_known]
     movie_means = scored.movie_id.map(training.groupby("movie_id").rating.mean())
-    errors = [rmse(guess - scored.actual_rating) for guess in (scored.predicted_rating, movie_means)]
+    errors = [rmse(each - scored.actual_rating) for each in (scored.predicted_rating, movie_means)]
     assert errors[0] < 0.8 * errors[1]
     reported = spark.read.parquet(str(tmp_path / "prediction_errors.parquet"))
     assert_same_rows(reported, [(len(scored), *errors)])
@@ -101,7 +112,8 @@ def test_recommendations_are_complete_new_good_and_personal(spark, medium_dir):
     assert lists.merge(pairs).empty
     means = frame(medium_dir, f"FROM {MOVIE_STATS}").set_index("movie_id").mean_rating
     assert lists.movie_id.map(means).mean() > means[eligible].mean() + 0.5
-    orders = {pair for each in by_user.movie_id.agg(list) for pair in itertools.combinations(each, 2)}
+    listed = by_user.movie_id.agg(list)
+    orders = {pair for each in listed for pair in itertools.combinations(each, 2)}
     assert any((b, a) in orders for a, b in orders)
 
 
@@ -120,7 +132,7 @@ def test_users_who_exhaust_the_shortlist_still_get_their_best_unrated_movies(spa
 
     found = recommendations.best_unrated(
         from_rows([(user, user % 2, 1.0) for user in seen], "user_id", "profile", "user_bias"),
-        from_rows([(*key, value) for key, value in appeal.items()], "profile", "movie_id", "appeal"),
+        from_rows([(*key, appeal[key]) for key in appeal], "profile", "movie_id", "appeal"),
         from_rows([(user, movie) for user in seen for movie in seen[user]], "user_id", "movie_id"),
         count=3,
         depth=8,

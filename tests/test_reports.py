@@ -1,7 +1,10 @@
 """Hand-computed cases for the finer points of the reports: ties, null ids, repeats, rounding."""
 
-from reelmetrics.operators import catalog, consistency, movies, tags, users
+from datetime import date, timedelta
+
+from reelmetrics.operators import audits, catalog, consistency, movies, tags, trends, users
 from reelmetrics.operators.ratings import rating_distribution
+from tests.odd_site import START
 from tests.support import assert_same_rows, rows_of, table
 
 
@@ -29,7 +32,8 @@ def test_the_null_user_takes_a_top_place_but_gets_no_preferences(spark):
 
 def test_the_top_decile_may_end_among_tied_users_and_has_at_least_one(spark):
     def contribution(counts):
-        return rows_of(users.top_decile_contribution(users.user_activity(ratings_by(spark, counts))))
+        activity = users.user_activity(ratings_by(spark, counts))
+        return rows_of(users.top_decile_contribution(activity))
 
     assert contribution({0: 10} | dict.fromkeys(range(1, 39), 2)) == [(3, 16.28)]
     assert contribution({1: 3, 2: 1}) == [(1, 75.0)]
@@ -94,3 +98,41 @@ def test_subtotals_count_a_movie_with_two_genres_once(spark):
             ("decade", None, 1990, 1, 2, 3.0),
         ],
     )
+
+
+def test_a_tag_found_everywhere_characterizes_no_genre(spark):
+    listings = table(spark, "movies", [(1, "A", "War|War"), (1, "A", "War"), (2, "B", "Drama")])
+    applied = [(1, movie, "good") for movie in (1, 2, 3, 4)] + [(1, 1, "tanks")] * 2
+    profiles = tags.genre_tag_profiles(table(spark, "movie_tags", applied), listings)
+    assert rows_of(profiles) == [("War", 1, "tanks", 1, 4.0)]
+
+
+def test_a_cohort_is_the_week_of_the_first_valid_rating(spark):
+    visits = [(1, 0, 3.0), (1, 1, 3.0), (1, 2, 3.0), (2, 1, 3.0), (3, 0, 9.0), (3, 2, 3.0)]
+    events = [
+        (number, user, 1, rating, START + timedelta(days=days_after_saturday), START)
+        for number, (user, days_after_saturday, rating) in enumerate(visits)
+    ]
+    assert rows_of(trends.rater_retention(table(spark, "rating_events", events))) == [
+        (date(2024, 3, 4), 0, 2, 1.0),
+        (date(2024, 3, 4), 1, 1, 0.5),
+        (date(2024, 3, 11), 0, 1, 1.0),
+    ]
+
+
+def test_a_newcomer_rises_and_a_blockbuster_at_its_usual_pace_does_not(spark):
+    events = [(number, 1, 1 if number < 5 else 2, 5.0, START, START) for number in range(7)]
+    ratings = table(spark, "ratings", [(1, 1, 3.0)])
+    rising = trends.rising_movies(table(spark, "rating_events", events * 2), ratings)
+    assert rows_of(rising) == [(START.date(), 1, 2, 2, 2.0, 5.0, None)]
+
+
+def test_the_feed_audit_counts_each_faulty_event_once(spark):
+    late = (1, 1, 1, 3.0, START - timedelta(hours=2), START)
+    early_and_invalid = (2, None, 1, 3.0, START + timedelta(seconds=1), START)
+    ratings = table(spark, "rating_events", [late] * 3 + [early_and_invalid])
+    untimed_tags = table(spark, "tag_events", [(1, 1, 1, "calm", None, START)])
+    assert rows_of(audits.feed_audit(ratings, untimed_tags)) == [
+        ("ratings", START.date(), 2, 2, 1, 1, 1, 7200.0),
+        ("tags", START.date(), 1, 0, 1, 0, 0, None),
+    ]

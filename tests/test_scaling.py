@@ -1,6 +1,7 @@
 """The properties that let the jobs scale: balanced joins, early limits, narrow scans."""
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
@@ -8,6 +9,7 @@ from reelmetrics.graph.bipartite import bipartite
 from reelmetrics.operators.relational import number_rows, top_per_group
 from reelmetrics.operators.skew import Spread
 from reelmetrics.queries import tags, users
+from reelmetrics.sources.scratch import materialize_and_count
 from reelmetrics.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -15,7 +17,8 @@ from tests.support import assert_same_rows, plan_of, rows_of
 @pytest.fixture
 def skewed(spark):
     """3000 rows in eight partitions, a third of them exact copies."""
-    return spark.range(0, 3000, numPartitions=8).selectExpr("if(id % 3 = 0, 7, id) AS key", "1 AS x")
+    numbers = spark.range(0, 3000, numPartitions=8)
+    return numbers.selectExpr("if(id % 3 = 0, 7, id) AS key", "1 AS x")
 
 
 def test_even_exact_copies_of_a_hot_row_are_divided(skewed, as_if_huge):
@@ -25,10 +28,28 @@ def test_even_exact_copies_of_a_hot_row_are_divided(skewed, as_if_huge):
     assert slices.agg(F.max("count")).first()[0] < 400
 
 
+def test_lookup_rows_are_copied_only_as_often_as_their_own_key_needs(spark, skewed, as_if_huge):
+    rows = skewed.union(spark.range(100).selectExpr("-1L", "1"))
+    copies = Spread.of(rows, "key").replicate(spark.sql("VALUES (7L), (-1L), (8L) AS t (key)"))
+    assert rows_of(copies.groupBy("key").count()) == [(-1, 2), (7, 16), (8, 1)]
+
+
+def test_steps_per_key_share_one_shuffle_that_hot_keys_stay_out_of(skewed, as_if_huge):
+    def compute(rows):
+        multiplied = rows.withColumn("part", F.explode(F.array("x", "key")))
+        return multiplied.groupBy("key", "part").count().groupBy("key").max("count")
+
+    assert plan_of(Spread({"key": "bigint"}).per_key(skewed, compute)).count("Exchange") == 1
+    spread = Spread.of(skewed, "key")
+    assert_same_rows(spread.per_key(skewed, compute), compute(skewed))
+    placed = spread.per_key(skewed, lambda rows: rows.withColumn("task", F.spark_partition_id()))
+    assert placed.where("key = 7").distinct().count() == 8
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_spread_join_equals_the_plain_join_whatever_the_key_types(spark, skewed, as_if_huge, how):
     rows = skewed.union(spark.range(100).selectExpr("NULL", "2"))
-    lookup = spark.sql("VALUES (7, 'a'), (7, 'b'), (8, 'c'), (NULL, 'd'), (-1, 'e') AS t (key, name)")
+    lookup = spark.sql("VALUES (7, 'a'), (7, 'b'), (8, 'c'), (NULL, 'd'), (-1, 'e') AS t (key, y)")
     assert_same_rows(Spread.of(rows, "key").join(rows, lookup, how), rows.join(lookup, "key", how))
 
 
@@ -49,6 +70,22 @@ def test_rows_are_numbered_in_order_across_many_blocks(spark):
     assert rows_of(numbered) == [(value, 1000 - value) for value in range(1000)]
 
 
+def test_tasks_that_fail_halfway_change_neither_counts_nor_row_numbers(spark):
+    def lost_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    rows = spark.range(0, 100, numPartitions=4).mapInArrow(lost_once, "id bigint")
+    stored, count = materialize_and_count(rows)
+    assert count == stored.count() == 100
+    assert rows_of(number_rows(rows, "number")) == [(value, value + 1) for value in range(100)]
+
+
+def test_task_counts_follow_the_input(spark):
+    assert [settings.task_count(spark, rows) for rows in (0, 3e5, 5e6, 1e9)] == [2, 3, 4, 500]
+
+
 def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_dir):
     assert "ReadSchema: struct<user_id:bigint>" in plan_of(users.user_activity(spark, small_dir))
     plan = plan_of(tags.distinct_movie_tags(spark, small_dir))

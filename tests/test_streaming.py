@@ -71,7 +71,8 @@ def test_a_crash_between_two_tables_loses_and_doubles_nothing(spark, tmp_path, m
 
 def test_a_late_event_joins_two_sessions(spark, tmp_path):
     job = streams.stream_rating_sessions
-    apart = arrive_and_run(spark, tmp_path, job, rating_events=[event(1, 0, 1.0), event(2, 60, 2.0)])
+    an_hour_apart = [event(1, 0, 1.0), event(2, 60, 2.0)]
+    apart = arrive_and_run(spark, tmp_path, job, rating_events=an_hour_apart)
     assert [row[1:3] for row in apart] == [(at(0), at(0)), (at(60), at(60))]
     joined = arrive_and_run(spark, tmp_path, job, rating_events=[event(3, 30, 3.0, movie=2)])
     assert joined == [(1, at(0), at(60), 3, 2, 2.0)]
@@ -89,9 +90,11 @@ def test_a_late_rating_withdraws_the_row_of_an_unmatched_tag(spark, tmp_path):
 
 def test_the_archive_is_divided_by_day_and_sets_invalid_events_aside(spark, tmp_path):
     events = [event(1, 0), event(2, 60), event(3, 0, 5.5), event(3, 0, 5.5), event(4, 0, None)]
+    events += [event(event_id, 0) for event_id in range(5, 20)]
     arrive_and_run(spark, tmp_path, streams.stream_rating_archive, rating_events=events)
     days = sorted(path.name for path in (tmp_path / "out" / "archive.parquet").glob("rating_day=*"))
     assert days == ["rating_day=2024-03-09", "rating_day=2024-03-10"]
+    assert len(list((tmp_path / "out").glob("archive.parquet/*/*.parquet"))) == len(days)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet"))
     assert rows_of(quarantine.select("event_id", "reason")) == [
         (3, "rating_out_of_range"),

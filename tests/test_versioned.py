@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from reelmetrics.sources.tables import SCHEMAS
 from reelmetrics.sources.versioned import VersionedTable
 from tests.support import rows_of, table
@@ -27,6 +29,9 @@ def test_upserts_and_deletes_match_a_dictionary_across_compactions(spark, tmp_pa
         history.append(rows_of((*key, value) for key, value in expected.items()))
         assert rows_of(versioned.read()) == history[-1]
     assert rows_of(versioned.read(before=7)) == history[6]
+    wanted = spark.range(2, 5).toDF("user_id")
+    assert rows_of(versioned.read(6, among=wanted)) == [row for row in history[5] if row[0] >= 2]
+    assert ratings_table(spark, tmp_path).versions == versioned.versions
     assert [each.number for each in versioned.versions if each.kind == "snapshot"] == [3, 6]
 
     needed = {*versioned.read().inputFiles(), *versioned.read(before=7).inputFiles()}
@@ -43,6 +48,14 @@ def test_a_version_number_is_taken_once(spark, tmp_path):
     assert rows_of(log.read()) == [(1, 1, 1.0)] * 2
 
 
+def test_a_second_writer_cannot_overwrite_a_committed_version(spark, tmp_path):
+    first, second = ratings_table(spark, tmp_path), ratings_table(spark, tmp_path)
+    first.replace(table(spark, "ratings", [(1, 1, 1.0)]), first.next_number())
+    with pytest.raises(RuntimeError, match="Another job"):
+        second.replace(table(spark, "ratings", [(2, 2, 2.0)]), second.next_number())
+    assert rows_of(ratings_table(spark, tmp_path).read()) == [(1, 1, 1.0)]
+
+
 def test_files_without_a_commit_are_invisible_and_get_replaced(spark, tmp_path):
     versioned = ratings_table(spark, tmp_path)
     table(spark, "ratings", [(9, 9, 0.0)]).write.parquet(str(tmp_path / "0000000000-snapshot"))
