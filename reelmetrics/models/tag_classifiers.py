@@ -18,8 +18,9 @@ from reelmetrics.operators.skew import Spread, spread_join
 from reelmetrics.operators.tags import tag_sets
 from reelmetrics.sources.scratch import materialize
 
-# The part of a movie's tags that is taken to be due to its label rather than to general usage.
-_LABEL_WEIGHT = 0.5
+# A tag on one good movie may be there by chance. With this many uses, what it says about scores
+# weighs as much as general usage.
+_USES_FOR_EVEN_TRUST = 10
 
 
 def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
     default = total(priors, F.max(F.struct(F.col("log_prior").alias("score"), "label")))
     score = (F.col("log_prior") + F.col("evidence")).alias("score")
     best = (
-        _evidence(pairs, examples, targets)
+        _evidence(pairs, examples, targets, trust=F.lit(1))
         .join(priors, "label")
         .groupBy("movie_id")
         .agg(F.max(F.struct(score, "label")).alias("best"))
@@ -72,7 +73,7 @@ def predict_score_band(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     is_high = F.col("label") == "high"
     prior = total(examples, F.log((F.count_if(is_high) + 1) / (F.count_if(~is_high) + 1)))
     leaning = (
-        _evidence(pairs, examples, targets)
+        _evidence(pairs, examples, targets, trust=F.col("tag_uses") / _USES_FOR_EVEN_TRUST)
         .groupBy("movie_id")
         .agg(F.sum(F.col("evidence") * F.when(is_high, 1).otherwise(-1)).alias("leaning"))
     )
@@ -83,10 +84,13 @@ def predict_score_band(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
-def _evidence(pairs: DataFrame, examples: DataFrame, targets: DataFrame) -> DataFrame:
+def _evidence(
+    pairs: DataFrame, examples: DataFrame, targets: DataFrame, trust: Column
+) -> DataFrame:
     """Per target movie and label, the log-likelihood that its tags add to the label's prior.
 
-    ``pairs`` has ``movie_id, tag`` and ``examples`` has ``movie_id, label``.
+    ``pairs`` has ``movie_id, tag`` and ``examples`` has ``movie_id, label``. ``trust`` weighs a
+    tag's frequency within a label against its general one, and may depend on its ``tag_uses``.
     """
     by_movie, by_tag = Spread.of(pairs, "movie_id"), Spread.of(pairs, "tag")
     counts = materialize(by_movie.join(pairs, examples).groupBy("tag", "label").count())
@@ -94,7 +98,7 @@ def _evidence(pairs: DataFrame, examples: DataFrame, targets: DataFrame) -> Data
     of_tag = counts.groupBy("tag").agg(F.sum("count").alias("tag_uses"))
     within_label = F.col("count") / F.col("label_uses")
     in_general = F.col("tag_uses") / total(counts, F.sum("count"))
-    weight = F.log1p(_LABEL_WEIGHT * within_label / ((1 - _LABEL_WEIGHT) * in_general))
+    weight = F.log1p(trust * within_label / in_general)
     weights = (
         spread_join(counts, of_label, "label")
         .join(of_tag, "tag")

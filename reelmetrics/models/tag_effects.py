@@ -48,26 +48,35 @@ def tag_rating_effects(
         .where(F.col("movie_count") >= min_movies)
     )
     if not tag_count:
-        return common.selectExpr("*", "0D AS base_rating", "0D AS rating_with_tag")
+        return _without_effects(common, 0.0)
     solve = _solve_directly if tag_count <= max_direct_tags else _solve_iteratively
     return solve(rated, common, penalty).select(
         "tag", "movie_count", "base_rating", "rating_with_tag"
     )
 
 
+def _without_effects(common: DataFrame, mean: float) -> DataFrame:
+    return common.withColumns({"base_rating": F.lit(mean), "rating_with_tag": F.lit(mean)})
+
+
 def _solve_directly(rated: DataFrame, common: DataFrame, penalty: float) -> DataFrame:
-    vectorizer = CountVectorizerModel.from_vocabulary(
-        [row.tag for row in common.collect()], inputCol="tags", outputCol="features"
-    )
+    """Add the fitted ratings to ``common``, whose size has been checked, by MLlib's solver."""
     movies, measured = materialize_and_measure(
         rated.join(F.broadcast(common), "tag", "left")
         .groupBy("movie_id", F.col("mean_rating").alias("label"))
         .agg(F.collect_list(F.when(F.isnotnull("movie_count"), F.col("tag"))).alias("tags")),
-        # MLlib averages the errors and measures the penalty in units of the labels' deviation.
-        penalty_unit=F.stddev_pop("label") / F.count("*"),
+        count=F.count("*"),
+        mean=F.avg("label"),
+        deviation=F.stddev_pop("label"),
     )
+    # A tag on every movie has no effect beside the intercept, and makes MLlib's equations singular.
+    vocabulary = [row.tag for row in common.collect() if row.movie_count < measured["count"]]
+    if not vocabulary:
+        return _without_effects(common, measured["mean"])
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, "tags", "features")
     model = LinearRegression(
-        regParam=penalty * measured["penalty_unit"],
+        # MLlib averages the errors and measures the penalty in units of the labels' deviation.
+        regParam=penalty * measured["deviation"] / measured["count"],
         standardization=False,
         solver="normal",
         predictionCol="rating_with_tag",
@@ -77,6 +86,7 @@ def _solve_directly(rated: DataFrame, common: DataFrame, penalty: float) -> Data
 
 
 def _solve_iteratively(rated: DataFrame, common: DataFrame, penalty: float) -> DataFrame:
+    """Add the fitted ratings to ``common``, whatever its size."""
     design = materialize(
         spread_join(rated, common, "tag", how="left_semi").unionByName(
             rated.withColumn("tag", F.lit(_INTERCEPT)).distinct()

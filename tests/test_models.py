@@ -198,20 +198,32 @@ def test_score_band_probabilities_rank_high_movies_above_low_ones(spark, medium_
     assert np.mean(np.sign(lead) + 1) / 2 >= 0.8
 
 
-@pytest.mark.parametrize("max_direct_tags", [2000, 0], ids=["direct", "iterative"])
-def test_tag_effects_equal_the_closed_form_ridge_solution(spark, odd_dir, max_direct_tags):
-    rated = frame(odd_dir, f"FROM {TAG_SETS} JOIN {MOVIE_STATS} USING (movie_id)")
+def closed_form_effects(data_dir: str) -> list[tuple]:
+    rated = frame(data_dir, f"FROM {TAG_SETS} JOIN {MOVIE_STATS} USING (movie_id)")
     carries = pd.crosstab(rated.movie_id, rated.tag)
     carries = carries.loc[:, carries.sum() >= 10]
     design = np.column_stack([np.ones(len(carries)), carries])
     penalty = np.diag([0] + [10] * carries.shape[1])
     targets = rated.groupby("movie_id").mean_rating.first()
     base, *effects = np.linalg.solve(design.T @ design + penalty, design.T @ targets)
-    expected = [(tag, carries[tag].sum(), base, base + own) for tag, own in zip(carries, effects)]
+    return [(tag, carries[tag].sum(), base, base + own) for tag, own in zip(carries, effects)]
 
+
+@pytest.mark.parametrize("max_direct_tags", [2000, 0], ids=["direct", "iterative"])
+def test_tag_effects_equal_the_closed_form_ridge_solution(spark, odd_dir, max_direct_tags):
     tables = read_tables(spark, odd_dir, "movie_tags", "ratings")
     found = tag_effects.tag_rating_effects(*tables, max_direct_tags=max_direct_tags)
-    assert_same_rows(found, expected)
+    assert_same_rows(found, closed_form_effects(odd_dir))
+
+
+@pytest.mark.parametrize("other_tags", [0, 6])
+def test_tag_effects_stay_exact_with_a_tag_on_every_movie(spark, tmp_path, other_tags):
+    chance, ratings, tags = random.Random(6), [], []
+    for movie in range(200):
+        ratings += [(1, movie, chance.randrange(11) / 2)]
+        tags += [(1, movie, str(tag)) for tag in ["film", *chance.sample(range(30), other_tags)]]
+    data = write_tables(tmp_path, ratings=ratings, movie_tags=tags)
+    assert_same_rows(models.tag_rating_effects(spark, data), closed_form_effects(data))
 
 
 def test_themes_recover_planted_vocabularies(spark, camps_dir):
