@@ -47,6 +47,8 @@ def bipartite(
     options = {
         settings.SHUFFLE_PARTITIONS: settings.task_count(spark, edges.count()),
         "spark.sql.adaptive.enabled": False,
+        # Lets every step run the code that was compiled for the first.
+        "spark.sql.codegen.useIdInClassName": False,
     }
     with settings.session_options(spark, options):
         graph = Bipartite(edges, keys)

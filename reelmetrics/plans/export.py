@@ -20,6 +20,8 @@ def export_json(spark: SparkSession, reports_dir: str, exports_dir: str) -> Data
 
     Returns, per dataset and field, the records, nulls and control total found in the export.
     """
+    if files.child(reports_dir) == files.child(exports_dir):
+        raise ValueError(f"The exports would replace the reports in {reports_dir}.")
 
     def export(name: str) -> DataFrame:
         source, schema = files.child(reports_dir, name), DATASETS[name].schema

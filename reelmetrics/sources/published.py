@@ -10,6 +10,7 @@ EXPORT_DECIMALS = 2
 _CSV_FORMAT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

@@ -9,7 +9,6 @@ last step. A table has one writer at a time.
 import bisect
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -120,17 +119,14 @@ class VersionedTable:
         marker = files.child(self._path, "_commits", version.name)
         if files.exists(self._spark, marker):
             raise RuntimeError(f"Another job has committed {marker} since the table was opened.")
-        rows.write.parquet(self._folder(version), mode="overwrite", compression="snappy")
+        numbered = rows.withColumn("_number", F.lit(version.number))
+        numbered.write.parquet(self._folder(version), mode="overwrite", compression="snappy")
         files.write_text(self._spark, marker, "")
         bisect.insort(self.versions, version)
 
     def _scan(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean")
-        parts = [
-            reader.parquet(self._folder(version)).withColumn("_number", F.lit(version.number))
-            for version in versions
-        ]
-        rows = reduce(DataFrame.union, parts)
+        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _number bigint")
+        rows = reader.parquet(*map(self._folder, versions))
         if among is None:
             return rows
         return rows.join(among, among.columns, "left_semi").select(rows.columns)

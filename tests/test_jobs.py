@@ -76,6 +76,11 @@ def test_export_reads_every_file_and_warns_of_missing_and_empty_folders(spark, t
     assert caplog.text.count("empty or missing") == len(DATASETS) - 1
 
 
+def test_export_refuses_to_replace_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="would replace"):
+        export_json(spark, str(tmp_path), f"{tmp_path}/")
+
+
 def test_refresh_resumes_at_the_stage_that_was_stopped(spark, tmp_path, monkeypatch):
     delivery, output = deliver(tmp_path / "in", "4.5"), str(tmp_path / "out")
     with monkeypatch.context() as patch, pytest.raises(Stopped):

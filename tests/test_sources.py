@@ -44,6 +44,7 @@ def test_a_broken_quote_costs_neither_its_own_row_nor_the_next(spark, tmp_path):
 
 def test_published_csv_returns_every_mix_of_awkward_characters(spark, tmp_path):
     alphabet = ['"', "\\", ",", " ", "\t", "#", "0", "é", "🎬", "\x0b", " ", "﻿"]
+    alphabet += ["\0"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(alphabet, repeat=size)]
     rows = [(number, text, text) for number, text in enumerate([*texts, "null", "x" * 100_000])]
     rows += [(None, "title", "genres")] * 2
