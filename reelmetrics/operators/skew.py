@@ -24,6 +24,7 @@ _MAX_HOT_KEYS = 4096
 _SAMPLED_ROWS_OF_HOT_KEY = 100
 _BYTES_PER_ROW = 32
 _SLICES_PER_PARTITION = 4
+_SALT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -86,12 +87,14 @@ class Spread:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Put every row of the large side in one slice.
 
-        The partition number separates even exact copies of a row. Unlike a random number or a row
-        counter, it is the same when a lost task runs again.
+        A task that runs again must choose the same slices, or rows would be lost and doubled. So
+        the salt is no random number, and leaves out doubles and arrays, which may depend on the
+        order of earlier rows. The partition number in it separates even exact copies of a row.
         """
         if not self.hot_hashes:
             return rows
-        return rows.withColumn(SLICE, self.slice_by(F.spark_partition_id(), *rows.columns))
+        stable = [name for name, kind in rows.dtypes if kind in _SALT_TYPES]
+        return rows.withColumn(SLICE, self.slice_by(F.spark_partition_id(), *stable))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Copy the lookup rows of hot keys to each of their slices."""

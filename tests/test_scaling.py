@@ -28,6 +28,15 @@ def test_even_exact_copies_of_a_hot_row_are_divided(skewed, as_if_huge):
     assert slices.agg(F.max("count")).first()[0] < 400
 
 
+def test_a_sum_that_differs_in_its_last_bit_stays_in_its_slice(skewed, as_if_huge):
+    spread = Spread.of(skewed, "key")
+    first_run, second_run = (
+        spread.scatter(skewed.withColumn("sum", F.lit(value))).drop("sum")
+        for value in (0.1 + 0.2 + 0.3, 0.3 + 0.2 + 0.1)
+    )
+    assert_same_rows(first_run, second_run)
+
+
 def test_lookup_rows_are_copied_only_as_often_as_their_own_key_needs(spark, skewed, as_if_huge):
     rows = skewed.union(spark.range(100).selectExpr("-1L", "1"))
     copies = Spread.of(rows, "key").replicate(spark.sql("VALUES (7L), (-1L), (8L) AS t (key)"))
