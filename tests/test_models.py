@@ -19,6 +19,7 @@ from reelmetrics.models import (
 )
 from reelmetrics.models.factorization import factorize
 from reelmetrics.queries import models
+from reelmetrics.queries.similarity import NEIGHBOUR_RECOMMENDATIONS_SQL
 from reelmetrics.queries.sql_parts import GENRE_SETS, IDENTIFIED_RATINGS, MOVIE_STATS, TAG_SETS
 from reelmetrics.sources.tables import read_table, read_tables
 from tests.odd_site import odd_site
@@ -140,6 +141,30 @@ def test_users_who_exhaust_the_shortlist_still_get_their_best_unrated_movies(spa
     assert_same_rows(found, expected)
 
 
+def test_accuracy_equals_a_count_of_hits_by_brute_force(spark, odd_dir):
+    expected = f"""
+        WITH training AS (FROM ({PAIRS}) WHERE (user_id + movie_id) % 5 <> 0),
+        likes AS (FROM ({PAIRS}) WHERE (user_id + movie_id) % 5 = 0 AND rating >= 4),
+        suggestions AS (
+            SELECT 'neighbours' AS recommender, user_id, movie_id
+            FROM (WITH ratings AS (FROM training) FROM ({NEIGHBOUR_RECOMMENDATIONS_SQL}))
+            UNION ALL
+            SELECT 'most_liked', user_id, movie_id
+            FROM (SELECT DISTINCT user_id FROM training)
+            CROSS JOIN (SELECT movie_id, count_if(rating >= 4) AS likers FROM training GROUP BY ALL)
+            ANTI JOIN training USING (user_id, movie_id)
+            QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY likers DESC, movie_id) <= 5
+        )
+        SELECT recommender, count(*), count(rating), count(rating) / count(*),
+               count(rating) / (SELECT count(*) FROM likes)
+        FROM suggestions LEFT JOIN likes USING (user_id, movie_id)
+        WHERE user_id IN (SELECT user_id FROM likes) GROUP BY recommender
+    """
+    found = rows_of(models.recommendation_accuracy(spark, odd_dir))
+    assert len(found) == 2
+    assert_same_rows(found, sql(odd_dir, expected))
+
+
 def test_segments_are_tight_and_described_by_their_centres(spark, medium_dir, tmp_path):
     members = models.user_taste_segments(spark, medium_dir, str(tmp_path)).toPandas()
     members = members.set_index("user_id").sort_index()
