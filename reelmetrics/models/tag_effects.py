@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import Bipartite, bipartite
 from reelmetrics.operators.movies import movie_rating_stats
-from reelmetrics.operators.relational import total
+from reelmetrics.operators.relational import number_rows, total
 from reelmetrics.operators.skew import spread_join
 from reelmetrics.operators.tags import MIN_MOVIES, rated_movie_tags
 from reelmetrics.sources.scratch import (
@@ -21,8 +21,10 @@ from reelmetrics.sources.scratch import (
     materialize_and_measure,
 )
 
-# The intercept is fitted as a tag on every movie, under a name that no real tag can have.
-_INTERCEPT = ""
+# The most features for which MLlib solves the normal equations.
+_MAX_DIRECT_TAGS = 4096
+# The iterative solver numbers the tags from 1, and fits the intercept as a tag on every movie.
+_INTERCEPT = 0
 _RELATIVE_RESIDUAL = 1e-11
 _MAX_ITERATIONS = 1000
 
@@ -32,7 +34,7 @@ def tag_rating_effects(
     ratings: DataFrame,
     penalty: float = 10.0,
     min_movies: int = MIN_MOVIES,
-    max_direct_tags: int = 2000,
+    max_direct_tags: int = _MAX_DIRECT_TAGS,
 ) -> DataFrame:
     """Per common tag, its movies, and the expected mean with no common tag and with this one alone.
 
@@ -87,22 +89,22 @@ def _solve_directly(rated: DataFrame, common: DataFrame, penalty: float) -> Data
 
 def _solve_iteratively(rated: DataFrame, common: DataFrame, penalty: float) -> DataFrame:
     """Add the fitted ratings to ``common``, whatever its size."""
-    design = materialize(
-        spread_join(rated, common, "tag", how="left_semi").unionByName(
-            rated.withColumn("tag", F.lit(_INTERCEPT)).distinct()
-        )
-    )
-    own_penalty = F.when(F.col("tag") == _INTERCEPT, 0.0).otherwise(penalty)
-    start = design.groupBy("tag").agg(
+    common = number_rows(common, "tag_id")
+    carried = spread_join(rated, common, "tag").select("movie_id", "mean_rating", "tag_id")
+    intercepts = rated.select("movie_id", "mean_rating", F.lit(_INTERCEPT)).distinct()
+    design = materialize(carried.union(intercepts))
+    is_intercept = F.col("tag_id") == _INTERCEPT
+    own_penalty = F.when(is_intercept, 0.0).otherwise(penalty)
+    start = design.groupBy("tag_id").agg(
         own_penalty.alias("penalty"),
         (F.count("*") + own_penalty).alias("diagonal"),
         F.lit(0.0).alias("effect"),
         F.sum("mean_rating").alias("residual"),
     )
-    with bipartite(design.select("movie_id", "tag"), ("movie_id", "tag")) as graph:
+    with bipartite(design.drop("mean_rating"), ("movie_id", "tag_id")) as graph:
         effects = _conjugate_gradients(graph, start)
-    base = total(effects.where(F.col("tag") == _INTERCEPT), F.max("effect"))
-    return common.join(effects, "tag").withColumns(
+    base = total(effects.where(is_intercept), F.max("effect"))
+    return common.join(effects, "tag_id").withColumns(
         {"base_rating": base, "rating_with_tag": base + F.col("effect")}
     )
 
@@ -127,7 +129,7 @@ def _conjugate_gradients(graph: Bipartite, state: DataFrame) -> DataFrame:
         error = measured["error"]
         first_error = first_error or error
         if error <= first_error * _RELATIVE_RESIDUAL**2:
-            return state.select("tag", "effect")
+            return state.select("tag_id", "effect")
         step = error / measured["curvature"]
         next_error = error - 2 * step * measured["cross"] + step**2 * measured["image_size"]
         state = state.withColumns(
@@ -139,15 +141,17 @@ def _conjugate_gradients(graph: Bipartite, state: DataFrame) -> DataFrame:
 def _with_image(graph: Bipartite, state: DataFrame) -> DataFrame:
     """Set ``image`` to the penalized Gram matrix times ``direction``, without forming it."""
     per_movie = (
-        graph.along_edges(state.select("tag", "direction"), "tag")
+        graph.along_edges(state.select("tag_id", "direction"), "tag_id")
         .groupBy("movie_id")
         .agg(F.sum("direction").alias("along"))
     )
     per_tag = (
-        graph.along_edges(per_movie, "movie_id").groupBy("tag").agg(F.sum("along").alias("along"))
+        graph.along_edges(per_movie, "movie_id")
+        .groupBy("tag_id")
+        .agg(F.sum("along").alias("along"))
     )
     return (
-        state.join(per_tag.hint("shuffle_hash"), "tag")
+        state.join(per_tag.hint("shuffle_hash"), "tag_id")
         .withColumn("image", F.expr("along + penalty * direction"))
         .drop("along")
     )

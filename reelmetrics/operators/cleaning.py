@@ -20,6 +20,8 @@ REQUIRED_FIELDS = {
     "movies": ("movie_id", "title"),
 }
 _ID_FIELDS = ("user_id", "movie_id")
+# Nearly all ids look like this, and the audit need not parse them.
+_SURELY_UNCHANGED_ID = r"\A[1-9][0-9]{0,8}\z"
 
 
 def rejection_reason(file_name: str) -> Column:
@@ -110,12 +112,12 @@ def id_parsing_audit(delivery: Delivery) -> DataFrame:
         raw.select(F.explode(F.array(*_id_fields(raw))).alias("raw_id"))
         for raw in delivery.values()
     )
-    as_printed = F.col("raw_id").try_cast("int").cast("string")
     return (
-        raw_ids.where(~is_blank("raw_id") & ~as_printed.eqNullSafe(F.col("raw_id")))
+        raw_ids.where(~is_blank("raw_id") & ~F.col("raw_id").rlike(_SURELY_UNCHANGED_ID))
         .groupBy("raw_id")
         .agg(F.count("*").alias("occurrences"))
         .select("raw_id", lenient_int("raw_id").alias("parsed_id"), "occurrences")
+        .where(~F.col("parsed_id").cast("string").eqNullSafe(F.col("raw_id")))
     )
 
 

@@ -16,6 +16,8 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # The narrow rows that are worth starting a task for, and those that it can hash in about 200 MB.
 _LEAST_ROWS_PER_TASK = 100_000
 _MOST_ROWS_PER_TASK = 2_000_000
+# Beyond this, keeping track of shuffle blocks costs more than letting tasks spill.
+_MOST_TASKS = 100_000
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -36,7 +38,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def task_count(spark: SparkSession, rows: float) -> int:
     """A task for each core that ``rows`` can keep busy, or more if memory calls for it."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _LEAST_ROWS_PER_TASK))
-    return max(2, busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK))
+    return min(max(2, busy_cores, math.ceil(rows / _MOST_ROWS_PER_TASK)), _MOST_TASKS)
 
 
 @contextmanager

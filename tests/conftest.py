@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
             "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": 4,
+            # A join that loses its condition fails, in intermediate results too.
+            "spark.sql.crossJoin.enabled": False,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

@@ -93,6 +93,7 @@ def test_tasks_that_fail_halfway_change_neither_counts_nor_row_numbers(spark):
 
 def test_task_counts_follow_the_input(spark):
     assert [settings.task_count(spark, rows) for rows in (0, 3e5, 5e6, 1e9)] == [2, 3, 4, 500]
+    assert settings.task_count(spark, 1e14) == 100_000
 
 
 def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_dir):
