@@ -4,8 +4,9 @@ This is the product of the sparse basket-by-item matrix with itself, computed ro
 of each basket that follows an item is sent to that item's task, which tallies the item's partners
 and lets out only those that reach the threshold. The many rare pairs are never shuffled or stored.
 
-Two kinds of skew get their own treatment, and neither loses a pair:
+Three kinds of skew get their own treatment, and none loses a pair:
 
+* *Copies* of an ordinary basket are tallied once, weighted by their number.
 * A *hot item* sorts last in every basket, so its pairs are tallied by its partners' tasks. Pairs of
   two hot items are tallied in slices and added up.
 * A *huge basket*, say of an account that rated the whole catalog, is not paired out. Each item sets
@@ -58,7 +59,7 @@ def cooccurrence(entries: DataFrame, items: DataFrame, min_shared: int) -> DataF
 
 
 def _partner_lists(entries: DataFrame, by_item: Spread) -> DataFrame:
-    """Each entry of an ordinary basket, with the list of entries that sort after it."""
+    """Each entry of a distinct ordinary basket, with the list of entries that sort after it."""
     fields = _entry_fields(entries)
     entry = F.struct(by_item.is_hot().alias("is_hot"), *fields)
     place, size = F.col("place"), F.size("items")
@@ -67,11 +68,14 @@ def _partner_lists(entries: DataFrame, by_item: Spread) -> DataFrame:
         entries.repartition("basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select("basket", *(F.col(f"entries.{field}").alias(f"{field}s") for field in fields))
+        .where(F.size("entries") > 1)
+        .groupBy(*(F.col(f"entries.{field}").alias(f"{field}s") for field in fields))
+        .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
         .select("*", F.posexplode("items").alias("place", "item"))
         .where(place < size - 1)
         .select(
             "basket",
+            "copies",
             *(F.get(f"{field}s", place).alias(field) for field in fields),
             *(F.slice(f"{field}s", place + 2, size).alias(f"{field}s") for field in fields),
         )
@@ -89,6 +93,7 @@ def _chunked_partner_lists(entries: DataFrame) -> DataFrame:
         entries.withColumn("chunk", F.explode(F.sequence(F.lit(0), chunk_count - 1)))
         .join(chunks, ["basket", "chunk"])
         .drop("chunk", "size")
+        .withColumn("copies", F.lit(1))
     )
 
 
@@ -98,9 +103,10 @@ def _tally(lists: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
     sorts_later = F.when(partner_is_hot == item_is_hot, F.col("partner") > F.col("item")).otherwise(
         partner_is_hot
     )
-    measures = [F.count("*").alias("shared")]
+    measures = [F.sum("copies").alias("shared")]
     if "weight" in lists.columns:
-        measures.append(F.sum(F.col("weight") * F.get("weights", "place")).alias("dot"))
+        product = F.col("weight") * F.get("weights", "place")
+        measures.append(F.sum(product * F.col("copies")).alias("dot"))
     return (
         lists.withColumn(SLICE, by_item.slice_by("basket"))
         .repartition(tasks, *by_item.join_columns)

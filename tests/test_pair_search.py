@@ -29,8 +29,11 @@ def random_baskets(seed: int) -> dict[int, dict[int, float]]:
 
 
 @pytest.mark.parametrize("min_shared", [1, 3, 6])
-def test_cooccurrence_is_exact_with_hot_items_and_huge_baskets(spark, as_if_huge, min_shared):
+def test_cooccurrence_is_exact_with_copies_hot_items_and_huge_baskets(
+    spark, as_if_huge, min_shared
+):
     baskets = random_baskets(min_shared)
+    baskets |= {-1 - copy: baskets[copy % 7 * 34] for copy in range(20)}
     products = defaultdict(list)
     for content in baskets.values():
         for a, b in itertools.combinations(sorted(content), 2):
@@ -54,6 +57,12 @@ def test_a_basket_with_five_billion_pairs_is_not_paired_out(spark):
     assert rows_of(found.select("item_a", "item_b", "shared")) == [(5, 6, 3)]
 
 
+def test_a_thousand_copies_of_a_basket_all_count(spark):
+    rows = spark.range(300_000).selectExpr("id div 300 AS basket", "id % 300 AS item", "2D weight")
+    found = cooccurrence(materialize(rows), spark.range(300).toDF("item"), 1000)
+    assert rows_of(found.groupBy("shared", "dot").count()) == [(1000, 4000.0, 300 * 299 // 2)]
+
+
 def random_sets(seed: int) -> dict[int, set[int]]:
     """Sets of 3 to 110 tokens, each with an exact copy or with relatives of every similarity."""
     chance, tokens, sets = random.Random(seed), range(300), []
