@@ -91,10 +91,15 @@ def tag_rating_preference(rated_tags: DataFrame, min_movies: int = MIN_MOVIES) -
     return preference.withColumn("row_count", F.col("movie_count"))
 
 
+def tag_pair_counts() -> dict[str, Column]:
+    """Aggregates over :func:`tags_with_stats`: all its rows, and those of rated movies."""
+    return {"distinct_movie_tags": F.count("*"), "rated_movie_tags": F.count("rating_count")}
+
+
 def tag_audit(described_tags: DataFrame, stats: DataFrame) -> DataFrame:
-    """The rows of :func:`tags_with_stats`, the rated movies, and the rows that found one."""
+    """:func:`tag_pair_counts` and the number of rated movies, as ``stage, row_count``."""
     pair_counts = described_tags.agg(
-        F.count("*").alias("distinct_movie_tags"), F.count("rating_count").alias("rated_movie_tags")
+        *(count.alias(stage) for stage, count in tag_pair_counts().items())
     )
     return union_all(
         counts.unpivot([], counts.columns, "stage", "row_count")

@@ -11,7 +11,7 @@ from reelmetrics.operators.movies import movie_rating_stats, top_rated_movies
 from reelmetrics.operators.ratings import rating_distribution
 from reelmetrics.operators.relational import not_null, union_all
 from reelmetrics.operators.tags import (
-    tag_audit,
+    tag_pair_counts,
     tag_rating_preference,
     tags_with_stats,
     top_band_tags,
@@ -25,7 +25,7 @@ from reelmetrics.operators.users import (
 )
 from reelmetrics.plans.datasets import DATASETS, control_total, publish_dataset
 from reelmetrics.session import run_concurrently
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import materialize, materialize_and_count, materialize_and_measure
 from reelmetrics.sources.tables import read_tables
 
 logger = logging.getLogger(__name__)
@@ -55,6 +55,8 @@ def analyze(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame
 
 
 class _Analysis:
+    """The four groups of reports. Each method publishes one and returns it as published."""
+
     def __init__(self, spark: SparkSession, tables_dir: str, reports_dir: str):
         self._spark = spark
         self._reports_dir = reports_dir
@@ -89,17 +91,18 @@ class _Analysis:
         )
 
     def movie_reports(self) -> Published:
-        stats = materialize(movie_rating_stats(self._ratings))
-        described_tags = materialize(tags_with_stats(self._tags, stats))
+        stats, rated_movies = materialize_and_count(movie_rating_stats(self._ratings))
+        described_tags, pair_counts = materialize_and_measure(
+            tags_with_stats(self._tags, stats), **tag_pair_counts()
+        )
+        logger.info("tag audit: %s", pair_counts | {"rated_movies": rated_movies})
         rated_tags = not_null(described_tags, "mean_rating")
-        published = self._publish(
+        return self._publish(
             top_rated_movies=top_rated_movies(stats, self._movies),
             high_score_tags=top_band_tags(rated_tags, "high"),
             low_score_tags=top_band_tags(rated_tags, "low"),
             tag_rating_preference=tag_rating_preference(rated_tags),
         )
-        logger.info("tag audit: %s", dict(tag_audit(described_tags, stats).collect()))
-        return published
 
     def _publish(self, **reports: DataFrame) -> Published:
         def publish(name: str) -> DataFrame:

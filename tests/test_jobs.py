@@ -10,9 +10,10 @@ import pytest
 from reelmetrics.plans import analysis, refresh, upserts
 from reelmetrics.plans.datasets import DATASETS
 from reelmetrics.plans.export import export_json
+from reelmetrics.queries.tags import TAG_AUDIT_SQL
 from reelmetrics.sources import files
 from tests.odd_site import START
-from tests.support import rows_of, write_tables
+from tests.support import rows_of, sql, write_tables
 
 
 class Stopped(Exception):
@@ -40,6 +41,8 @@ def test_analysis_publishes_ordered_datasets_and_logs_checks(spark, small_dir, t
     with caplog.at_level(logging.INFO, "reelmetrics"):
         manifest = rows_of(analysis.analyze(spark, small_dir, str(tmp_path)))
     assert "preference coverage" in caplog.text and "rated_movie_tags" in caplog.text
+    for stage, row_count in rows_of(sql(small_dir, TAG_AUDIT_SQL)):
+        assert f"'{stage}': {row_count}" in caplog.text
     for name, row_count, _ in manifest:
         rows = published_rows(tmp_path / name)
         assert len(rows) == row_count
