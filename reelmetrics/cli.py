@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a query. One that stores nothing itself has its result written as a Parquet table."""
     query = QUERIES[args.name]
     if _takes(args.name, "output_dir"):
         return query(spark, args.input_dir, args.output_dir, **_stream_options(args))
@@ -100,5 +101,6 @@ def _takes(name: str, parameter: str) -> bool:
     return parameter in inspect.signature(QUERIES[name]).parameters
 
 
-def _summary(function) -> str:
+def _summary(function: Callable) -> str:
+    """The first line of a function's docstring, as help text."""
     return inspect.getdoc(function).splitlines()[0].replace("``", "")

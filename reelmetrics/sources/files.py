@@ -46,6 +46,12 @@ def list_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
                 )
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def reads_less_than(rows: DataFrame, size: int) -> bool:
     """Whether ``rows`` comes from files that together hold fewer than ``size`` bytes."""
     spark = rows.sparkSession

@@ -1,9 +1,9 @@
 """A Parquet table that changes all at once or not at all.
 
 Each version is written to a folder of its own and counts only once a marker of the same name stands
-in ``_commits``. A version is a ``snapshot`` of the whole table or the ``changes`` to some of its
-keys. Committing a version number a second time does nothing, which lets a restarted job repeat its
-last step. A table has one writer at a time.
+in ``_commits``. A version is a ``snapshot`` of the whole table, the ``changes`` to some of its
+keys, or several sets of changes ``merged`` into one. Committing a version number a second time does
+nothing, which lets a restarted job repeat its last step. A table has one writer at a time.
 """
 
 import bisect
@@ -18,12 +18,15 @@ from pyspark.sql.types import StructType
 from reelmetrics.sources import files
 from reelmetrics.sources.tables import empty_table
 
-# A snapshot sorts after the changes of the same number, which it includes.
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# The other two kinds sort after the changes of the same number, which they include.
+_CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
 
 
 class Version(NamedTuple):
-    """One commit; its ``name`` is that of its folder and of its marker."""
+    """One commit; its ``name`` is that of its folder and of its marker.
+
+    The ``label`` of merged changes is the number of the first version that they stand for.
+    """
 
     number: int
     kind: str
@@ -40,7 +43,7 @@ class Version(NamedTuple):
 
 
 class VersionedTable:
-    """The table at ``path``. Once it has ``max_changes`` sets of changes, it gets a new snapshot.
+    """The table at ``path``. It is compacted whenever it has ``max_changes`` sets of changes.
 
     ``versions`` has, oldest first, those that were there when the table was opened and those
     committed through this object. Open it again to see what another process has committed since.
@@ -100,18 +103,43 @@ class VersionedTable:
         version = Version(number, _CHANGES)
         self._commit(changes, version)
         if len(self._live_versions(number + 1)) > self._max_changes:
-            self.replace(self.read(number + 1), number)
+            self._compact(number)
         return _present_rows(self._scan([version]))
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a restart needs, for a retention job to remove."""
-        needed = self._live_versions(before=self.next_number() - 1)
-        return [self._folder(old) for old in self.versions if needed and old < needed[0]]
+        needed = self._live_versions(self.next_number() - 1) + self._live_versions(None)
+        return [self._folder(version) for version in self.versions if version not in needed]
 
     def _live_versions(self, before: int | None) -> list[Version]:
-        versions = [each for each in self.versions if before is None or each.number < before]
-        snapshots = [place for place, each in enumerate(versions) if each.kind == _SNAPSHOT]
-        return versions[max(snapshots, default=0) :]
+        """The versions that make up the table before the given number, oldest first."""
+        live = []
+        for version in self.versions:
+            if before is not None and version.number >= before:
+                break
+            if version.kind == _SNAPSHOT:
+                live = []
+            elif version.kind == _MERGED:
+                live = [each for each in live if each.number < int(version.label)]
+            live.append(version)
+        return live
+
+    def _compact(self, number: int) -> None:
+        """Rewrite the newest versions as one, going back until one is much larger than they are.
+
+        A large table is thus rewritten only once its changes have reached half its size.
+        """
+        live = self._live_versions(number + 1)
+        sizes = [files.total_size(self._spark, self._folder(version)) for version in live]
+        first = len(live) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        if first == 0:
+            self.replace(self.read(number + 1), number)
+        else:
+            log = self._scan(live[first:])
+            merged = Version(number, _MERGED, label=str(live[first].number))
+            self._commit(self._newest_per_key(log) if self.key else log, merged)
 
     def _commit(self, rows: DataFrame, version: Version) -> None:
         if version in self.versions:

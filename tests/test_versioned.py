@@ -4,9 +4,10 @@ import random
 
 import pytest
 
+from reelmetrics import settings
 from reelmetrics.sources.tables import SCHEMAS
 from reelmetrics.sources.versioned import VersionedTable
-from tests.support import rows_of, table
+from tests.support import plan_of, rows_of, table
 
 
 def ratings_table(spark, tmp_path, **options) -> VersionedTable:
@@ -39,6 +40,42 @@ def test_upserts_and_deletes_match_a_dictionary_across_compactions(spark, tmp_pa
     assert obsolete and not any(folder in path for folder in obsolete for path in needed)
 
 
+@pytest.mark.parametrize("key", [["user_id"], []], ids=["keyed", "log"])
+def test_small_changes_are_merged_without_rewriting_a_large_table(spark, tmp_path, key):
+    versioned = ratings_table(spark, tmp_path, key=key, max_changes=2)
+    versioned.replace(spark.range(50_000).selectExpr("id user_id", "1 movie_id", "0F rating"), 0)
+    history = [[(user, 1, 0.0) for user in range(10)]]
+    for number in range(1, 5):
+        row, leaving = (number % 2, 1, float(number)), number + 2
+        deleted = table(spark, "ratings", [(leaving,)]) if key else None
+        versioned.upsert(table(spark, "ratings", [row]), number, deleted)
+        kept = [old for old in history[-1] if not key or old[0] not in (row[0], leaving)]
+        history.append(rows_of([*kept, row]))
+
+    reopened = ratings_table(spark, tmp_path, key=key)
+    for number, expected in enumerate(history):
+        assert rows_of(reopened.read(before=number + 1).where("user_id < 10")) == expected
+    folders = {path.split("/")[-2] for path in reopened.read().inputFiles()}
+    assert folders == {"0000000000-snapshot", "0000000004-merged-3"}
+    assert not folders & {path.split("/")[-1] for path in reopened.obsolete_folders()}
+
+
+def test_spark_can_split_a_hot_key_when_it_applies_changes(spark, tmp_path, as_if_huge):
+    versioned = ratings_table(spark, tmp_path, key=["movie_id"])
+    columns = ["id user_id", "if(id % 3 = 0, 7, id) movie_id", "0F rating"]
+    versioned.replace(spark.range(30_000).selectExpr(*columns), 0)
+    versioned.upsert(table(spark, "ratings", [(1, 1, 1.0)]), 1)
+    options = {
+        settings.SHUFFLE_PARTITIONS: 50,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    with settings.session_options(spark, options):
+        rows = versioned.read()
+        assert len(rows.collect()) == 30_000
+    assert "skew=true" in plan_of(rows)
+
+
 def test_a_version_number_is_taken_once(spark, tmp_path):
     log = ratings_table(spark, tmp_path)
     log.upsert(table(spark, "ratings", [(1, 1, 1.0)]), 0)
