@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ratings import identified
 from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import Spread, spread_join
-from reelmetrics.sources.scratch import materialize, materialize_and_count
+from reelmetrics.sources.scratch import materialize, materialize_and_count, release
 
 # After one step a hub has the smallest hash far and wide. Keeping the hash function for a second
 # step lets it absorb all its neighbours, where a new one would let it absorb half of them.
@@ -58,7 +58,9 @@ def connected_roots(edges: DataFrame) -> DataFrame:
     while edge_count:
         seed = len(merges) // _STEPS_PER_HASH
         merges.append(materialize(_smallest_neighbours(edges, seed)))
-        edges, edge_count = materialize_and_count(_contract(edges, merges[-1]))
+        contracted, edge_count = materialize_and_count(_contract(edges, merges[-1]))
+        release(edges)
+        edges = contracted
     roots = merges.pop()
     for earlier in reversed(merges):
         roots = _follow(earlier, roots, Spread.of(earlier, "root"))

@@ -9,12 +9,13 @@ import math
 from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
-from reelmetrics.sources.files import reads_less_than
+from reelmetrics.sources.scratch import written_rows
 
 SLICE = "_slice"
 
@@ -22,10 +23,11 @@ SLICE = "_slice"
 _MAX_HOT_KEYS = 4096
 # The sample is sized to hold this many rows of a key that is just hot.
 _SAMPLED_ROWS_OF_HOT_KEY = 100
-_BYTES_PER_ROW = 32
 _SLICES_PER_PARTITION = 4
 _SALT_TYPES = ("int", "bigint", "string", "date", "timestamp")
 
+_known_spreads: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Spread:
@@ -40,14 +42,23 @@ class Spread:
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "Spread":
-        """Estimate the hot keys of ``rows`` from a sample; input that fits one task has none.
+        """Estimate the hot keys of ``rows`` from a sample, once for each DataFrame and key.
 
-        This runs a job, so pass a table. Its spread also suits whatever is derived from it.
+        This runs a job, so pass a table. Its spread also suits whatever is derived from it. Only a
+        scratch table known to have too few rows for a hot key is not sampled.
         """
+        hot_rows = settings.hot_key_rows(rows.sparkSession)
+        known = _known_spreads.setdefault(rows, {})
+        if (keys, hot_rows) not in known:
+            known[keys, hot_rows] = cls._sampled(rows, keys, hot_rows)
+        return known[keys, hot_rows]
+
+    @classmethod
+    def _sampled(cls, rows: DataFrame, keys: tuple[str, ...], hot_rows: int) -> "Spread":
         spark = rows.sparkSession
         key_types = {key: dict(rows.dtypes)[key] for key in keys}
-        hot_rows = settings.hot_key_rows(spark)
-        if reads_less_than(rows, hot_rows * _BYTES_PER_ROW):
+        row_count = written_rows(rows)
+        if row_count is not None and row_count <= hot_rows:
             return cls(key_types)
         sampled_rows = min(hot_rows, _SAMPLED_ROWS_OF_HOT_KEY)
         hottest = (

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class FileInfo(NamedTuple):
@@ -52,18 +52,6 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def reads_less_than(rows: DataFrame, size: int) -> bool:
-    """Whether ``rows`` comes from files that together hold fewer than ``size`` bytes."""
-    spark = rows.sparkSession
-    uris = rows.inputFiles()
-    for uri in uris:
-        system, location = _locate(spark, spark._jvm.java.net.URI(uri))
-        size -= system.getFileStatus(location).getLen()
-        if size <= 0:
-            return False
-    return bool(uris)
-
-
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     system, location = _locate(spark, path)
@@ -78,21 +66,32 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file in place of any that is there."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file in place of any that is there."""
     system, location = _locate(spark, path)
     stream = system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new folder below ``parent`` that is removed when the application ends."""
-    path = child(parent, f"scratch-{uuid.uuid4().hex}")
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+class TemporaryFolder:
+    """A new folder below ``parent`` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = child(parent, f"scratch-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written to it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path):

@@ -7,6 +7,8 @@ true size.
 import logging
 import tempfile
 import uuid
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +20,21 @@ logger = logging.getLogger(__name__)
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
+class _Written(NamedTuple):
+    folder: files.TemporaryFolder
+    row_count: int
+
+
+_tables: WeakKeyDictionary[DataFrame, _Written] = WeakKeyDictionary()
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
     context.setCheckpointDir(f"file://{tempfile.mkdtemp(prefix='reelmetrics-')}")
     return context.getCheckpointDir()
@@ -37,22 +47,47 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, into a table that lasts until the application ends."""
-    spark = rows.sparkSession
-    path = files.child(files.temporary_folder(spark, shared_folder(spark)), "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+def materialize(rows: DataFrame, options: dict | None = None) -> DataFrame:
+    """Compute ``rows`` once, into a table that lasts until it is released or the application ends.
+
+    ``options`` go to the Parquet writer.
+    """
+    return materialize_and_measure(rows, options)[0]
 
 
-def materialize_and_measure(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(
+    rows: DataFrame, options: dict | None = None, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
+    spark = rows.sparkSession
+    folder = files.TemporaryFolder(spark, shared_folder(spark))
+    path = files.child(folder.path, "rows")
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    observed = rows.observe(observation, F.count("*").alias("_row_count"), *named)
+    observed.write.options(**(options or {})).parquet(path)
+    measured = dict(observation.get)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _tables[table] = _Written(folder, measured.pop("_row_count"))
+    return table, measured
 
 
 def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and count the rows while they are written."""
-    stored, measured = materialize_and_measure(rows, rows_written=F.count("*"))
-    return stored, measured["rows_written"]
+    table = materialize(rows)
+    return table, _tables[table].row_count
+
+
+def written_rows(table: DataFrame) -> int | None:
+    """The row count of a table that :func:`materialize` returned; None for any other DataFrame."""
+    return _tables[table].row_count if table in _tables else None
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned, once nothing will read them again.
+
+    Any other DataFrame is left alone, so a loop may release its first input like the later ones.
+    """
+    for table in tables:
+        if table in _tables:
+            _tables.pop(table).folder.remove()
