@@ -88,6 +88,11 @@ class TemporaryFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    @property
+    def uri(self) -> str:
+        """The path with its file system spelled out."""
+        return self._system.makeQualified(self._location).toString()
+
     def remove(self) -> None:
         """Remove the folder with all that was written to it."""
         self._system.delete(self._location, True)
