@@ -49,7 +49,8 @@ def exact_duplicates(docs: DataFrame, *carried: Column, prefix_length: int = 128
     groups = hashed.groupBy("content").agg(
         F.max(F.struct("doc_id", "row")).alias("last"), F.count("*").alias("group_size")
     )
-    grouped = spread_join(hashed, groups, "content").selectExpr(
+    # With both sides stored, adaptive execution also splits groups too small to be salted.
+    grouped = spread_join(hashed, settle(groups), "content").selectExpr(
         "doc_id", "last.doc_id AS keep_id", "group_size", "row = last.row AS kept", "carried"
     )
     alone = rows.where("content IS NULL").selectExpr("doc_id", "doc_id", "1L", "true", "carried")
@@ -66,12 +67,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _surviving_outlines(rows: DataFrame) -> DataFrame:
     """``word, bits``: a bitmap of the outlines, hashes of length and prefix, that texts share."""
     outlines = settle(rows)
-    lengths = outlines.groupBy("length").count().where("count > 1")
+    lengths = settle(outlines.groupBy("length").count().where("count > 1"))
     same_length = spread_join(outlines, lengths, "length", how="left_semi")
     same_prefix = same_length.groupBy("outline").count().where("count > 1")
     bits = same_prefix.select(*_bit_of(F.col("outline")))
     bitmap = settle(bits.groupBy("word").agg(F.bit_or("bit").alias("bits")))
-    release(outlines)
+    release(outlines, lengths)
     return bitmap
 
 
