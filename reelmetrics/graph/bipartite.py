@@ -1,12 +1,14 @@
 """Passing values back and forth along the edges of a two-sided graph."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from reelmetrics import settings
 from reelmetrics.operators.skew import SLICE, Spread
+from reelmetrics.session import run_concurrently
+from reelmetrics.sources.scratch import written_rows
 
 
 class Bipartite:
@@ -16,18 +18,21 @@ class Bipartite:
     lost with an executor is rebuilt from the edge table.
     """
 
-    def __init__(self, edges: DataFrame, keys: tuple[str, str]):
-        self._spreads = {key: Spread.of(edges, key) for key in keys}
+    def __init__(self, edges: DataFrame, spreads: dict[str, Spread]):
+        self._spreads = spreads
+        self._tasks = settings.task_count(edges.sparkSession, written_rows(edges) or edges.count())
         self._copies = {
-            key: spread.scatter(edges).repartition(*spread.join_columns).persist()
-            for key, spread in self._spreads.items()
+            key: spread.scatter(edges).repartition(self._tasks, *spread.join_columns).persist()
+            for key, spread in spreads.items()
         }
+        # Adaptive execution knows how a cache is partitioned only once it is filled.
+        run_concurrently(edges.sparkSession, lambda copy: copy.count(), self._copies.values())
 
     def along_edges(self, nodes: DataFrame, key: str) -> DataFrame:
         """The edges of ``nodes``, which has one row per ``key``, each beside its node's columns."""
         spread = self._spreads[key]
-        values = spread.replicate(nodes).hint("shuffle_hash")
-        return self._copies[key].join(values, spread.join_columns).drop(SLICE)
+        values = spread.replicate(nodes).repartition(self._tasks, *spread.join_columns)
+        return self._copies[key].join(values.hint("shuffle_hash"), spread.join_columns).drop(SLICE)
 
     def release(self) -> None:
         for copy in self._copies.values():
@@ -36,23 +41,16 @@ class Bipartite:
 
 @contextmanager
 def bipartite(
-    edges: DataFrame, keys: tuple[str, str] = ("user_id", "movie_id")
+    edges: DataFrame,
+    keys: tuple[str, str] = ("user_id", "movie_id"),
+    spreads: Sequence[Spread] = (),
 ) -> Iterator[Bipartite]:
     """Prepare a stored table of edges for iteration. Materialize results before leaving the block.
 
-    Inside the block the session's shuffles all have one partition count, sized to the edges, so
-    that each step's output lines up with the cached edges of the next.
+    ``spreads`` are those of the two keys, if they are known already.
     """
-    spark = edges.sparkSession
-    options = {
-        settings.SHUFFLE_PARTITIONS: settings.task_count(spark, edges.count()),
-        "spark.sql.adaptive.enabled": False,
-        # Lets every step run the code that was compiled for the first.
-        "spark.sql.codegen.useIdInClassName": False,
-    }
-    with settings.session_options(spark, options):
-        graph = Bipartite(edges, keys)
-        try:
-            yield graph
-        finally:
-            graph.release()
+    graph = Bipartite(edges, dict(zip(keys, spreads or Spread.each(edges, *keys))))
+    try:
+        yield graph
+    finally:
+        graph.release()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmetrics.operators.ratings import identified
 from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import Spread, spread_join
-from reelmetrics.sources.scratch import materialize, materialize_and_count, release
+from reelmetrics.sources.scratch import Iterate, materialize, written_rows
 
 # After one step a hub has the smallest hash far and wide. Keeping the hash function for a second
 # step lets it absorb all its neighbours, where a new one would let it absorb half of them.
@@ -51,16 +51,15 @@ def connected_roots(edges: DataFrame) -> DataFrame:
 
     A node linked only to itself gets no row.
     """
-    edges, edge_count = materialize_and_count(_simple(edges))
-    if not edge_count:
+    state = Iterate()
+    edges = state.advance(_simple(edges))
+    if not written_rows(edges):
         return edges.toDF("node", "root")
     merges = []
-    while edge_count:
+    while written_rows(edges):
         seed = len(merges) // _STEPS_PER_HASH
         merges.append(materialize(_smallest_neighbours(edges, seed)))
-        contracted, edge_count = materialize_and_count(_contract(edges, merges[-1]))
-        release(edges)
-        edges = contracted
+        edges = state.advance(_contract(edges, merges[-1]))
     roots = merges.pop()
     for earlier in reversed(merges):
         roots = _follow(earlier, roots, Spread.of(earlier, "root"))
@@ -81,8 +80,8 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     """The edges that remain between the roots of ``merge``."""
     moved = edges
-    for end in "ab":
-        moved = Spread.of(edges, end).join(moved, merge.toDF(end, f"root_{end}"))
+    for end, spread in zip("ab", Spread.each(edges, "a", "b")):
+        moved = spread.join(moved, merge.toDF(end, f"root_{end}"))
     return _simple(moved.selectExpr("root_a AS a", "root_b AS b"))
 
 

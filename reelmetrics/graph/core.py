@@ -7,9 +7,9 @@ from reelmetrics.graph.bipartite import Bipartite, bipartite
 from reelmetrics.operators.movies import MIN_RATINGS
 from reelmetrics.operators.ratings import identified, rating_totals
 from reelmetrics.operators.skew import spread_join
-from reelmetrics.sources.scratch import materialize, materialize_and_count
+from reelmetrics.sources.scratch import Iterate, materialize, release, written_rows
 
-_MAX_SWEEPS_PER_JOB = 8
+_MAX_SWEEPS_PER_JOB = 3
 
 
 def core_audience_ratings(ratings: DataFrame, min_links: int = MIN_RATINGS) -> DataFrame:
@@ -41,15 +41,18 @@ def _core_users(edges: DataFrame, min_links: int) -> DataFrame:
 
     The longer a cascade of removals lasts, the more sweeps run between two checks.
     """
-    users, count = materialize_and_count(_well_linked(edges, "user_id", min_links))
-    with bipartite(materialize(spread_join(edges, users, "user_id", how="left_semi"))) as graph:
+    state = Iterate()
+    users = state.advance(_well_linked(edges, "user_id", min_links))
+    edges = materialize(spread_join(edges, users, "user_id", how="left_semi"))
+    with bipartite(edges) as graph:
         done, previous_count = 0, None
-        while count and count != previous_count:
+        while written_rows(users) not in (0, previous_count):
             sweeps = min(1 + done // 3, _MAX_SWEEPS_PER_JOB)
+            done, previous_count = done + sweeps, written_rows(users)
             for _ in range(sweeps):
                 users = _sweep(graph, users, min_links)
-            done, previous_count = done + sweeps, count
-            users, count = materialize_and_count(users)
+            users = state.advance(users)
+    release(edges)
     return users
 
 

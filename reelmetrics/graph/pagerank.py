@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import bipartite
 from reelmetrics.operators.ratings import liked_pairs
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import Iterate, materialize
 
-_STEPS_PER_JOB = 10
+_STEPS_PER_JOB = 5
 
 
 def movie_pagerank(ratings: DataFrame, steps: int = 10, damping: float = 0.85) -> DataFrame:
@@ -21,6 +21,7 @@ def movie_pagerank(ratings: DataFrame, steps: int = 10, damping: float = 0.85) -
     degree = F.count("*").alias("degree")
     share = (F.col("score") / F.col("degree")).alias("share")
     score = (1 - damping + damping * F.sum("share")).alias("score")
+    state = Iterate()
     with bipartite(likes) as graph:
         nodes = likes.groupBy(side).agg(degree, F.lit(1.0).alias("score"))
         for step in range(1, steps + 1):
@@ -28,5 +29,5 @@ def movie_pagerank(ratings: DataFrame, steps: int = 10, damping: float = 0.85) -
             side, other_side = other_side, side
             nodes = edges.groupBy(side).agg(degree, score)
             if step % _STEPS_PER_JOB == 0 or step == steps:
-                nodes = materialize(nodes)
+                nodes = state.advance(nodes)
     return nodes.withColumnRenamed("degree", "liker_count")

@@ -16,6 +16,7 @@ from reelmetrics.operators.relational import number_rows, total
 from reelmetrics.operators.skew import spread_join
 from reelmetrics.operators.tags import MIN_MOVIES, rated_movie_tags
 from reelmetrics.sources.scratch import (
+    Iterate,
     materialize,
     materialize_and_count,
     materialize_and_measure,
@@ -124,8 +125,9 @@ def _conjugate_gradients(graph: Bipartite, state: DataFrame) -> DataFrame:
         "image_size": F.sum(image * image / diagonal),
     }
     state, first_error = state.withColumn("direction", residual / diagonal), None
+    iterate = Iterate()
     for _ in range(_MAX_ITERATIONS):
-        state, measured = materialize_and_measure(_with_image(graph, state), **products)
+        state, measured = iterate.advance(_with_image(graph, state), **products), iterate.measured
         error = measured["error"]
         first_error = first_error or error
         if error <= first_error * _RELATIVE_RESIDUAL**2:

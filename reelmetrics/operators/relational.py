@@ -1,5 +1,7 @@
 """Totals, unions and ranks in forms that need no cross join and no single sorting task."""
 
+import heapq
+import itertools
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -10,6 +12,9 @@ from reelmetrics.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
+_MOST_LISTED_VALUES = 10_000
+_MOST_RANGES = 64
+
 
 def total(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, as a scalar subquery for use in any other DataFrame."""
@@ -62,3 +67,27 @@ def number_rows(rows: DataFrame, column: str) -> DataFrame:
     return positioned.join(F.broadcast(shifts), "_block").select(
         *rows.columns, (F.col("_position") + F.col("_shift")).alias(column)
     )
+
+
+def checksum(rows: DataFrame) -> str:
+    """A mark of the rows that does not depend on their order or on the files holding them."""
+    row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
+    count, hashes = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
+    return f"{count}:{hashes}"
+
+
+def in_ranges_of(values: DataFrame) -> Column:
+    """A filter that all values of a table's one whole-number column pass, and few others.
+
+    It is made of a bounded number of ranges, which Parquet uses to skip row groups and pages.
+    """
+    (name,) = values.columns
+    values = not_null(values, name).distinct()
+    listed = sorted(row[0] for row in values.take(_MOST_LISTED_VALUES + 1))
+    if len(listed) > _MOST_LISTED_VALUES:
+        return F.col(name).between(*values.agg(F.min(name), F.max(name)).first())
+    gaps = [pair for pair in itertools.pairwise(listed) if pair[1] - pair[0] > 1]
+    widest = sorted(heapq.nlargest(_MOST_RANGES - 1, gaps, key=lambda pair: pair[1] - pair[0]))
+    ends = [*listed[:1], *itertools.chain(*widest), *listed[-1:]]
+    ranges = [f"{name} >= {low} AND {name} <= {high}" for low, high in zip(ends[::2], ends[1::2])]
+    return F.expr(" OR ".join(ranges) or "false")

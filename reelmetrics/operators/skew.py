@@ -6,7 +6,6 @@ keys are salted over several slices, and only those keys' lookup rows are copied
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from weakref import WeakKeyDictionary
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
-from reelmetrics.sources.scratch import written_rows
+from reelmetrics.sources.scratch import checkpointed, written_rows
 
 SLICE = "_slice"
 
@@ -47,36 +46,21 @@ class Spread:
         This runs a job, so pass a table. Its spread also suits whatever is derived from it. Only a
         scratch table known to have too few rows for a hot key is not sampled.
         """
-        hot_rows = settings.hot_key_rows(rows.sparkSession)
-        known = _known_spreads.setdefault(rows, {})
-        if (keys, hot_rows) not in known:
-            known[keys, hot_rows] = cls._sampled(rows, keys, hot_rows)
-        return known[keys, hot_rows]
+        return cls._of_all(rows, [keys])[0]
+
+    @classmethod
+    def each(cls, rows: DataFrame, *keys: str) -> list["Spread"]:
+        """Like :meth:`of` for each of several one-column keys, from a single sample."""
+        return cls._of_all(rows, [(key,) for key in keys])
 
     @classmethod
-    def _sampled(cls, rows: DataFrame, keys: tuple[str, ...], hot_rows: int) -> "Spread":
-        spark = rows.sparkSession
-        key_types = {key: dict(rows.dtypes)[key] for key in keys}
-        row_count = written_rows(rows)
-        if row_count is not None and row_count <= hot_rows:
-            return cls(key_types)
-        sampled_rows = min(hot_rows, _SAMPLED_ROWS_OF_HOT_KEY)
-        hottest = (
-            rows.select(*keys)
-            .sample(sampled_rows / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key_hash"))
-            .agg(F.count("*").alias("seen"))
-            .where(F.col("seen") > sampled_rows)
-            .orderBy(F.desc("seen"))
-            .take(_MAX_HOT_KEYS)
-        )
-        most_slices = settings.shuffle_partitions(spark) * _SLICES_PER_PARTITION
-        hot_hashes = defaultdict(list)
-        for key_hash, seen in hottest:
-            # Powers of two keep the sets that a row is looked up in to a handful.
-            slices = 2 ** math.ceil(math.log2(seen / sampled_rows))
-            hot_hashes[min(slices, most_slices)].append(key_hash)
-        return cls(key_types, dict(hot_hashes))
+    def _of_all(cls, rows: DataFrame, key_sets: list[tuple[str, ...]]) -> list["Spread"]:
+        hot_rows = settings.hot_key_rows(rows.sparkSession)
+        known = _known_spreads.setdefault(rows, {}).setdefault(hot_rows, {})
+        if new := [keys for keys in key_sets if keys not in known]:
+            for keys, hot_hashes in zip(new, _hot_hashes(rows, new, hot_rows)):
+                known[keys] = cls({key: dict(rows.dtypes)[key] for key in keys}, hot_hashes)
+        return [known[keys] for keys in key_sets]
 
     @property
     def join_columns(self) -> list[str]:
@@ -125,10 +109,13 @@ class Spread:
 
         The rows of an ordinary key are shuffled once, before ``compute`` can multiply them, and all
         its steps reuse that shuffle. Those of a hot key are never brought together: there each step
-        pre-aggregates and shuffles on its own, finer columns.
+        pre-aggregates and shuffles on its own, finer columns. ``rows`` is computed once either way.
         """
+        if not self.hot_hashes:
+            return compute(rows.repartition(*self.key_types))
+        rows = checkpointed(rows)
         ordinary = compute(rows.where(~self.is_hot()).repartition(*self.key_types))
-        return ordinary.union(compute(rows.where(self.is_hot()))) if self.hot_hashes else ordinary
+        return ordinary.union(compute(rows.where(self.is_hot())))
 
     def _key_hash(self, *columns: str) -> Column:
         typed = zip(columns or self.key_types, self.key_types.values())
@@ -143,3 +130,29 @@ class Spread:
 def spread_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join a table that may be skewed on ``keys`` with a lookup that has few rows per key."""
     return Spread.of(rows, *keys).join(rows, lookup, how)
+
+
+def _hot_hashes(rows: DataFrame, key_sets: list[tuple[str, ...]], hot_rows: int) -> list[dict]:
+    """For each set of key columns, the hashes of its hot values by their number of slices."""
+    found = [{} for _ in key_sets]
+    row_count = written_rows(rows)
+    if row_count is not None and row_count <= hot_rows:
+        return found
+    sampled_rows = min(hot_rows, _SAMPLED_ROWS_OF_HOT_KEY)
+    hashes = F.array(*(F.xxhash64(*keys) for keys in key_sets))
+    hottest = (
+        rows.select(*sorted(set().union(*key_sets)))
+        .sample(sampled_rows / hot_rows, seed=0)
+        .select(F.posexplode(hashes).alias("key_set", "key_hash"))
+        .groupBy("key_set", "key_hash")
+        .agg(F.count("*").alias("seen"))
+        .where(F.col("seen") > sampled_rows)
+        .orderBy(F.desc("seen"))
+        .take(_MAX_HOT_KEYS * len(key_sets))
+    )
+    most_slices = settings.shuffle_partitions(rows.sparkSession) * _SLICES_PER_PARTITION
+    for key_set, key_hash, seen in hottest:
+        # Powers of two keep the sets that a row is looked up in to a handful.
+        slices = 2 ** math.ceil(math.log2(seen / sampled_rows))
+        found[key_set].setdefault(min(slices, most_slices), []).append(key_hash)
+    return found

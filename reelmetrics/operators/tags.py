@@ -233,5 +233,5 @@ def user_tag_preference(
         )
 
     pairs = rating_totals(identified(ratings), "user_id", "movie_id")
-    described = Spread.of(ratings, "movie_id").join(pairs, leading_tags(tags, tags_per_movie))
-    return Spread.of(identified(ratings), "user_id").per_key(described, favourites)
+    by_user, by_movie = Spread.each(identified(ratings), "user_id", "movie_id")
+    return by_user.per_key(by_movie.join(pairs, leading_tags(tags, tags_per_movie)), favourites)

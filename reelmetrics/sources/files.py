@@ -32,6 +32,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether two spellings name one path."""
+    located = [_locate(spark, each) for each in (path, other)]
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def list_files(spark: SparkSession, path: str) -> Iterator[FileInfo]:
     """Every file at or below ``path``; none if the path does not exist."""
     system, location = _locate(spark, path)
@@ -79,14 +85,15 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-class TemporaryFolder:
-    """A new folder below ``parent`` that is removed when the application ends, if not before."""
+class OwnFolder:
+    """A folder that this object creates, and may therefore remove again."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = child(parent, f"scratch-{uuid.uuid4().hex}")
-        self._system, self._location = _locate(spark, self.path)
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._system, self._location = _locate(spark, path)
+        if self._system.exists(self._location):
+            raise FileExistsError(path)
         self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
 
     @property
     def uri(self) -> str:
@@ -99,6 +106,14 @@ class TemporaryFolder:
         self._system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(OwnFolder):
+    """A new folder below ``parent`` that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, child(parent, f"scratch-{uuid.uuid4().hex}"))
+        self._system.deleteOnExit(self._location)
+
+
 def _locate(spark: SparkSession, path):
     """The Hadoop file system and path objects for ``path``; PySpark has no API of its own."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)

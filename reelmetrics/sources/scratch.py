@@ -78,6 +78,18 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, _tables[table].row_count
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep their partitions.
+
+    A Parquet table is divided among tasks by its bytes, which would bring a hot key's rows
+    together.
+    """
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
 def written_rows(table: DataFrame) -> int | None:
     """The row count of a table that :func:`materialize` returned; None for any other DataFrame."""
     return _tables[table].row_count if table in _tables else None
@@ -91,3 +103,18 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if table in _tables:
             _tables.pop(table).folder.remove()
+
+
+class Iterate:
+    """The state of an iteration: storing the next one releases the one before."""
+
+    def __init__(self):
+        self.measured = {}
+        self._stored = ()
+
+    def advance(self, rows: DataFrame, **measures: Column) -> DataFrame:
+        """Materialize ``rows`` as the new state; ``measured`` then has the ``measures``."""
+        table, self.measured = materialize_and_measure(rows, **measures)
+        release(*self._stored)
+        self._stored = (table,)
+        return table

@@ -22,7 +22,9 @@ _ARROW_TYPES = {
 def arrow_table(name: str, rows: Iterable[tuple]) -> pa.Table:
     columns = [column.split() for column in SCHEMAS[name].split(",")]
     schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns])
-    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    rows = list(rows)
+    values = [[row[at] if at < len(row) else None for row in rows] for at in range(len(schema))]
+    return pa.table(values, schema=schema)
 
 
 def table(spark, name: str, rows: Iterable[tuple]) -> DataFrame:

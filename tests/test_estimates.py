@@ -37,7 +37,7 @@ def assert_close_counts(estimated, exact):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=2)
 
 
-def test_genre_audiences(spark, busy_dir):
+def test_genre_audiences(spark, busy_dir, as_if_huge):
     exact = f"""
         SELECT genre, count(*), count(DISTINCT user_id)
         FROM {IDENTIFIED_RATINGS} JOIN {GENRE_SETS} USING (movie_id) GROUP BY genre

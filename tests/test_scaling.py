@@ -1,5 +1,7 @@
 """The properties that let the jobs scale: balanced joins, early limits, narrow scans."""
 
+from pathlib import Path
+
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from reelmetrics.graph.bipartite import bipartite
 from reelmetrics.operators.relational import number_rows, top_per_group
 from reelmetrics.operators.skew import Spread
 from reelmetrics.queries import tags, users
-from reelmetrics.sources.scratch import materialize_and_count
+from reelmetrics.sources.scratch import CHECKPOINT_DIR, Iterate, materialize_and_count, release
 from reelmetrics.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -105,9 +107,45 @@ def test_scans_read_only_the_needed_columns_and_take_the_filters(spark, small_di
 
 def test_a_graph_step_does_not_shuffle_the_edges_and_leaves_nothing_behind(spark, small_dir):
     edges = read_table(spark, small_dir, "ratings")
+    options = spark.conf.getAll
     with bipartite(edges) as graph:
         step = graph.along_edges(spark.range(100).toDF("user_id"), "user_id")
         plan = plan_of(step)
+        assert spark.conf.getAll == options
         assert "Exchange" not in plan[: plan.index("InMemoryTableScan")]
     assert "InMemoryTableScan" not in plan_of(step.select("user_id"))
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_a_hot_key_is_found_however_well_it_compresses(spark, tmp_path):
+    spark.range(20_000_000).selectExpr("7L AS key").write.parquet(str(tmp_path / "equal"))
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 1_000_000
+    assert Spread.of(spark.read.parquet(str(tmp_path / "equal")), "key").hot_hashes
+
+
+def test_one_sample_serves_all_keys_and_one_pass_both_kinds_of_key(spark, skewed, as_if_huge):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = skewed.mapInArrow(counted, skewed.schema)
+    by_key, by_x = Spread.each(rows, "key", "x")
+    assert (by_key, by_x) == (Spread.of(rows, "key"), Spread.of(rows, "x"))
+    assert by_key.hot_hashes and by_x.hot_hashes and rows_read.value == 3000
+    assert len(rows_of(by_key.per_key(rows, lambda own: own.groupBy("key").count()))) == 2000
+    assert rows_read.value == 2 * 3000
+
+
+def test_an_iteration_keeps_one_table_and_never_removes_its_input(spark, tmp_path):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    spark.range(5).write.parquet(str(tmp_path / "input"))
+    rows = first = spark.read.parquet(str(tmp_path / "input"))
+    before, state = set(shared.glob("scratch-*")), Iterate()
+    for _ in range(3):
+        rows = state.advance(rows.selectExpr("2 * id AS id"))
+        assert len(set(shared.glob("scratch-*")) - before) == 1
+    release(first)
+    assert rows_of(rows) == [(8 * value,) for (value,) in rows_of(first)]
