@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import Bipartite, bipartite
-from reelmetrics.models.factorization import factorize
+from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.models.learning import cluster, with_unit_length
 from reelmetrics.operators.ratings import liked_pairs
 from reelmetrics.operators.relational import union_all
-from reelmetrics.sources.scratch import materialize, materialize_and_count
+from reelmetrics.operators.skew import Spread
+from reelmetrics.sources.scratch import Iterate, materialize, materialize_and_count
 
 
 def audience_communities(
@@ -25,18 +26,19 @@ def audience_communities(
     A row has the node's ``like_count`` and its community's numbers of users and movies.
     """
     likes, like_count = materialize_and_count(liked_pairs(ratings))
-    _, factors = factorize(
-        likes.withColumn("liked", F.lit(1.0)), rank, implicitPrefs=True, alpha=10.0, maxIter=6
-    )
+    cells = likes.withColumn("liked", F.lit(1.0))
+    spreads = Spread.each(likes, "user_id", "movie_id")
+    _, factors = factorize(cells, Objective(rank, confidence=10.0), iterations=6, spreads=spreads)
     degrees = likes.groupBy("movie_id").agg(F.count("*").alias("like_count"))
     points = materialize(with_unit_length(factors, "factors", rank).join(degrees, "movie_id"))
     movies, _ = cluster(points, "factors", count, "community_id")
 
-    with bipartite(likes) as graph:
-        users = _move(graph, movies, "movie_id", "user_id", like_count)
+    user_state, movie_state = Iterate(), Iterate()
+    with bipartite(likes, spreads=spreads) as graph:
+        users = user_state.advance(_move(graph, movies, "movie_id", "user_id", like_count))
         for _ in range(sweeps):
-            movies = _move(graph, users, "user_id", "movie_id", like_count)
-            users = _move(graph, movies, "movie_id", "user_id", like_count)
+            movies = movie_state.advance(_move(graph, users, "user_id", "movie_id", like_count))
+            users = user_state.advance(_move(graph, movies, "movie_id", "user_id", like_count))
 
     nodes = union_all(
         side.select(
@@ -68,7 +70,7 @@ def _move(
             option.community_id.alias("community_id"),
         ),
     )
-    return materialize(
+    return (
         graph.along_edges(settled.select(settled_key, "community_id"), settled_key)
         .groupBy(key, "community_id")
         .agg(F.count("*").alias("likes"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import MAX_RATING
-from reelmetrics.models.factorization import factorize
+from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.models.learning import with_unit_length
 from reelmetrics.models.topics import weighted_tags
 from reelmetrics.operators.ratings import pair_ratings
@@ -37,9 +37,7 @@ def movie_embeddings(
         F.lit(True).alias("is_tag"),
     )
     cells = materialize(union_all([audiences, descriptions]))
-    factors, _ = factorize(
-        cells.drop("is_tag"), rank, implicitPrefs=True, alpha=10.0, regParam=0.1, maxIter=iterations
-    )
+    factors, _ = factorize(cells.drop("is_tag"), Objective(rank, confidence=10.0), iterations)
     support = cells.groupBy("movie_id").agg(
         F.count_if(~F.col("is_tag")).alias("rater_count"), F.count_if("is_tag").alias("tag_count")
     )

@@ -5,6 +5,8 @@ vocabulary may be of any size. A label's tag frequencies are blended with those
 (Jelinek-Mercer smoothing), under which a tag never seen with a label needs no row.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +20,10 @@ from reelmetrics.operators.skew import Spread, spread_join
 from reelmetrics.operators.tags import tag_sets
 from reelmetrics.sources.scratch import materialize
 
-# A tag on one good movie may be there by chance. With this many uses, what it says about scores
-# weighs as much as general usage.
-_USES_FOR_EVEN_TRUST = 10
+# A tag on one good movie may be there by chance. With one of these numbers of uses, what it says
+# about scores weighs as much as general usage.
+_USES_FOR_EVEN_TRUST = (3, 10, 30, 100)
+_VALIDATE_ONE_IN = 4
 
 
 def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
@@ -46,7 +49,7 @@ def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
     default = total(priors, F.max(F.struct(F.col("log_prior").alias("score"), "label")))
     score = (F.col("log_prior") + F.col("evidence")).alias("score")
     best = (
-        _evidence(pairs, examples, targets, trust=F.lit(1))
+        _evidence(pairs, examples, targets, evidence=F.lit(1))
         .join(priors, "label")
         .groupBy("movie_id")
         .agg(F.max(F.struct(score, "label")).alias("best"))
@@ -57,7 +60,10 @@ def predict_missing_genres(movies: DataFrame, tags: DataFrame) -> DataFrame:
 
 
 def predict_score_band(tags: DataFrame, ratings: DataFrame) -> DataFrame:
-    """How likely it is that a held-out or ``unrated`` tagged movie scores high rather than low."""
+    """How likely it is that a held-out or ``unrated`` tagged movie scores high rather than low.
+
+    How far to trust rare tags is chosen on a part of the training movies.
+    """
     pairs = materialize(tag_sets(tags))
     band = F.when(F.isnull("mean_rating"), "unrated").otherwise(score_band("mean_rating"))
     tagged = (
@@ -70,44 +76,60 @@ def predict_score_band(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     trains = (F.col("actual_band") != "unrated") & ~is_held_out("movie_id")
     examples, targets = tagged.where(trains).toDF("movie_id", "label"), tagged.where(~trains)
 
+    validates = F.pmod(F.xxhash64("movie_id"), _VALIDATE_ONE_IN) == 0
+    trials = _high_probabilities(
+        pairs, examples.where(~validates), examples.where(validates), _USES_FOR_EVEN_TRUST
+    )
+    miss = F.col("high_probability") - (F.col("label") == "high").cast("int")
+    errors = trials.groupBy("even_trust").agg(F.round(F.avg(miss * miss), 9)).collect()
+    best, _ = min(sorted(errors), key=lambda row: row[1], default=(_USES_FOR_EVEN_TRUST[0], 0))
+    return _high_probabilities(pairs, examples, targets, [best]).drop("even_trust")
+
+
+def _high_probabilities(
+    pairs: DataFrame, examples: DataFrame, targets: DataFrame, strengths: Sequence[int]
+) -> DataFrame:
+    """The ``targets`` with their ``high_probability`` under each strength, named ``even_trust``."""
     is_high = F.col("label") == "high"
     prior = total(examples, F.log((F.count_if(is_high) + 1) / (F.count_if(~is_high) + 1)))
-    leaning = (
-        _evidence(pairs, examples, targets, trust=F.col("tag_uses") / _USES_FOR_EVEN_TRUST)
-        .groupBy("movie_id")
-        .agg(F.sum(F.col("evidence") * F.when(is_high, 1).otherwise(-1)).alias("leaning"))
-    )
-    return targets.join(leaning, "movie_id", "left").select(
-        "movie_id",
-        "actual_band",
-        _logistic(prior + F.zeroifnull("leaning")).alias("high_probability"),
+    trusts = {f"evidence_{uses}": F.col("tag_uses") / uses for uses in strengths}
+    leanings = F.array(*(F.sum(F.col(name) * F.when(is_high, 1).otherwise(-1)) for name in trusts))
+    evidence = _evidence(pairs, examples, targets, **trusts)
+    by_movie = evidence.groupBy("movie_id").agg(leanings.alias("leanings"))
+    log_odds = prior + F.zeroifnull(F.get("leanings", "place"))
+    return (
+        targets.join(by_movie, "movie_id", "left")
+        .select("*", F.posexplode(F.lit(list(strengths))).alias("place", "even_trust"))
+        .select(*targets.columns, "even_trust", _logistic(log_odds).alias("high_probability"))
     )
 
 
 def _evidence(
-    pairs: DataFrame, examples: DataFrame, targets: DataFrame, trust: Column
+    pairs: DataFrame, examples: DataFrame, targets: DataFrame, **trusts: Column
 ) -> DataFrame:
     """Per target movie and label, the log-likelihood that its tags add to the label's prior.
 
-    ``pairs`` has ``movie_id, tag`` and ``examples`` has ``movie_id, label``. ``trust`` weighs a
-    tag's frequency within a label against its general one, and may depend on its ``tag_uses``.
+    ``pairs`` has ``movie_id, tag`` and ``examples`` has ``movie_id, label``. Each of ``trusts``
+    gives a column of that name. It weighs a tag's frequency within a label against its general one,
+    and may depend on its ``tag_uses``.
     """
-    by_movie, by_tag = Spread.of(pairs, "movie_id"), Spread.of(pairs, "tag")
+    by_movie, by_tag = Spread.each(pairs, "movie_id", "tag")
     counts = materialize(by_movie.join(pairs, examples).groupBy("tag", "label").count())
     of_label = counts.groupBy("label").agg(F.sum("count").alias("label_uses"))
     of_tag = counts.groupBy("tag").agg(F.sum("count").alias("tag_uses"))
     within_label = F.col("count") / F.col("label_uses")
     in_general = F.col("tag_uses") / total(counts, F.sum("count"))
-    weight = F.log1p(trust * within_label / in_general)
+    lift = within_label / in_general
+    each = [F.log1p(trust * lift).alias(name) for name, trust in trusts.items()]
     weights = (
         spread_join(counts, of_label, "label")
         .join(of_tag, "tag")
-        .select("tag", "label", weight.alias("weight"))
+        .select("tag", "label", *each)
     )
     return (
         by_tag.join(by_movie.join(pairs, targets, "left_semi"), weights)
         .groupBy("movie_id", "label")
-        .agg(F.sum("weight").alias("evidence"))
+        .agg(*(F.sum(name).alias(name) for name in trusts))
     )
 
 

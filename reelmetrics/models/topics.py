@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.text import UNKNOWN_TAG, title_key
-from reelmetrics.models.factorization import factorize
+from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.operators.relational import not_null, top_per_group, total
 from reelmetrics.operators.skew import Spread
 from reelmetrics.sources.scratch import materialize
@@ -44,15 +44,18 @@ def weighted_tags(tags: DataFrame) -> DataFrame:
 
 
 def tag_topics(tags: DataFrame, count: int = 20, iterations: int = 10) -> Topics:
-    """Find ``count`` themes, and describe every tagged movie by weights that add up to 1."""
-    movie_factors, tag_factors = factorize(
-        materialize(weighted_tags(tags)),
-        count,
-        implicitPrefs=True,
-        nonnegative=True,
-        alpha=4.0,
-        regParam=0.1,
-        maxIter=iterations,
+    """Find ``count`` themes, and describe every tagged movie by weights that add up to 1.
+
+    A movie with only blank or placeholder tags gets the average mix.
+    """
+    objective = Objective(count, confidence=4.0, nonnegative=True)
+    learned, tag_factors = factorize(materialize(weighted_tags(tags)), objective, iterations)
+    movie_factors = (
+        not_null(tags, "movie_id")
+        .select("movie_id")
+        .distinct()
+        .join(learned, "movie_id", "left")
+        .withColumn("factors", F.coalesce("factors", F.array_repeat(F.lit(0.0), count)))
     )
     loadings = F.posexplode("factors").alias("topic_id", "loading")
     tag_loadings = materialize(tag_factors).select("tag", loadings)

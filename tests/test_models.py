@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from reelmetrics import settings
 from reelmetrics.models import (
     communities,
     embeddings,
@@ -17,10 +18,11 @@ from reelmetrics.models import (
     tastes,
     topics,
 )
-from reelmetrics.models.factorization import factorize
+from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.queries import models
 from reelmetrics.queries.similarity import NEIGHBOUR_RECOMMENDATIONS_SQL
 from reelmetrics.queries.sql_parts import GENRE_SETS, IDENTIFIED_RATINGS, MOVIE_STATS, TAG_SETS
+from reelmetrics.sources.scratch import materialize
 from reelmetrics.sources.tables import read_table, read_tables
 from tests.odd_site import odd_site
 from tests.support import assert_same_rows, rows_of, sql, table, write_tables
@@ -53,16 +55,45 @@ def camps_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("camps"), ratings=ratings, movie_tags=tags)
 
 
-@pytest.mark.parametrize("extreme", [2**31 - 1, 2**31], ids=["hashed", "numbered"])
+@pytest.mark.parametrize("extreme", [2**31 - 1, 2**31])
 def test_factors_come_back_under_their_own_keys(spark, extreme):
     sizes = {-(2**31): 0.5, -1: 1.0, 0: 1.5, extreme: 2.0}
     cells = [(user, movie, sizes[user] * sizes[movie]) for user in sizes for movie in sizes]
-    sides = factorize(table(spark, "ratings", cells), 1, maxIter=2, regParam=1e-6)
+    sides = factorize(table(spark, "ratings", cells), Objective(1, regularization=1e-6), 2)
     users, movies = (dict(rows_of(side)) for side in sides)
     products = [(user, movie, users[user][0] * movies[movie][0]) for user, movie, _ in cells]
     assert_same_rows(products, cells, tolerance=1e-2)
 
 
+@pytest.mark.parametrize(
+    "objective",
+    [Objective(4), Objective(20, confidence=4.0, nonnegative=True)],
+    ids=["plain", "themes"],
+)
+def test_factors_do_not_depend_on_which_keys_are_hot(spark, medium_dir, objective):
+    cells = materialize(topics.weighted_tags(read_table(spark, medium_dir, "movie_tags")))
+
+    def fitted(hot_key_rows: int) -> np.ndarray:
+        with settings.session_options(spark, {settings.HOT_KEY_ROWS: hot_key_rows}):
+            sides = factorize(cells, objective, iterations=2)
+        movies, tags = (np.array([factors for _, factors in rows_of(side)]) for side in sides)
+        return movies @ tags.T
+
+    whole = fitted(200_000)
+    assert whole.max() > 0.7 and np.abs(fitted(30) - whole).max() < 1e-3
+
+
+def test_implicit_factors_solve_the_normal_equations_of_the_dense_matrix(spark):
+    dense = np.random.default_rng(0).integers(0, 3, (12, 9)).astype(float)
+    cells = [(int(user), int(movie), dense[user, movie]) for user, movie in np.argwhere(dense)]
+    sides = factorize(table(spark, "ratings", cells), Objective(3, 0.1, confidence=2.0), 1)
+    users, movies = (np.array([factors for _, factors in rows_of(side)]) for side in sides)
+    for factors, values in zip(users, dense):
+        weighted = movies.T * (1 + 2 * values)
+        left = weighted @ movies + 0.1 * np.count_nonzero(values) * np.eye(3)
+        assert left @ factors == pytest.approx(weighted @ (values > 0), abs=1e-4)
+
+
 def test_predicted_ratings_beat_movie_means(spark, medium_dir, tmp_path):
     predicted = models.predict_ratings(spark, medium_dir, str(tmp_path)).toPandas()
     pairs = frame(medium_dir, PAIRS)
@@ -118,30 +149,35 @@ def test_recommendations_are_complete_new_good_and_personal(spark, medium_dir):
     assert any((b, a) in orders for a, b in orders)
 
 
-def test_users_who_exhaust_the_shortlist_still_get_their_best_unrated_movies(spark):
+def test_lists_equal_brute_force_by_own_factors_however_deep_they_lie(spark, as_if_huge):
     chance = random.Random(8)
-    appeal = {(profile, movie): chance.random() for profile in range(2) for movie in range(30)}
-    seen = {user: chance.sample(range(30), user) for user in range(31)}
+
+    def vector() -> list[float]:
+        return [chance.randint(-2, 2) / 2 for _ in range(3)]
+
+    movies = [(movie, chance.randrange(12) / 2, vector()) for movie in range(60)]
+    users = [(user, 1.0, vector()) for user in range(61)]
+    rated = {(user, movie) for user in range(61) for movie in chance.sample(range(60), user)}
     expected = []
-    for user, movies in seen.items():
-        unrated = sorted(set(range(30)) - set(movies), key=lambda movie: -appeal[user % 2, movie])
-        for rank, movie in enumerate(unrated[:3], 1):
-            expected.append((user, rank, movie, 1 + appeal[user % 2, movie]))
+    for user, bias, taste in users:
+        scores = [(-bias - appeal - np.dot(taste, own), movie) for movie, appeal, own in movies]
+        best = sorted(each for each in scores if (user, each[1]) not in rated)[:3]
+        expected += [(user, rank, movie, -loss) for rank, (loss, movie) in enumerate(best, 1)]
 
     def from_rows(rows, *columns):
         return spark.createDataFrame(pd.DataFrame(rows, columns=columns))
 
     found = recommendations.best_unrated(
-        from_rows([(user, user % 2, 1.0) for user in seen], "user_id", "profile", "user_bias"),
-        from_rows([(*key, appeal[key]) for key in appeal], "profile", "movie_id", "appeal"),
-        from_rows([(user, movie) for user in seen for movie in seen[user]], "user_id", "movie_id"),
+        from_rows(users, "user_id", "user_bias", "user_factors"),
+        from_rows(movies, "movie_id", "appeal", "movie_factors"),
+        from_rows(sorted(rated), "user_id", "movie_id"),
         count=3,
-        depth=8,
+        page_length=4,
     )
     assert_same_rows(found, expected)
 
 
-def test_accuracy_equals_a_count_of_hits_by_brute_force(spark, odd_dir):
+def test_accuracy_equals_a_count_of_hits_by_brute_force(spark, odd_dir, as_if_huge):
     expected = f"""
         WITH training AS (FROM ({PAIRS}) WHERE (user_id + movie_id) % 5 <> 0),
         likes AS (FROM ({PAIRS}) WHERE (user_id + movie_id) % 5 = 0 AND rating >= 4),
@@ -165,7 +201,7 @@ def test_accuracy_equals_a_count_of_hits_by_brute_force(spark, odd_dir):
     assert_same_rows(found, sql(odd_dir, expected))
 
 
-def test_segments_are_tight_and_described_by_their_centres(spark, medium_dir, tmp_path):
+def test_segments_are_tight_and_described_by_their_centres(spark, medium_dir, tmp_path, as_if_huge):
     members = models.user_taste_segments(spark, medium_dir, str(tmp_path)).toPandas()
     members = members.set_index("user_id").sort_index()
     rated = frame(medium_dir, f"FROM ({PAIRS}) JOIN {GENRE_SETS} USING (movie_id)")
@@ -184,7 +220,7 @@ def test_segments_are_tight_and_described_by_their_centres(spark, medium_dir, tm
         assert mix.user_count == (members.segment == mix.segment).sum()
 
 
-def test_predicted_genres_beat_the_most_common_genre(spark, medium_dir):
+def test_predicted_genres_beat_the_most_common_genre(spark, medium_dir, as_if_huge):
     predicted = models.predict_missing_genres(spark, medium_dir).toPandas()
     known = set(rows_of(sql(medium_dir, f"FROM {GENRE_SETS} WHERE genre <> 'Unknown'")))
     ((most_common, _),) = Counter(genre for _, genre in known).most_common(1)
@@ -208,7 +244,7 @@ def test_genres_come_from_training_movies_only(spark):
     assert rows_of(untrained) == [(-5, "held_out", None)]
 
 
-def test_score_band_probabilities_rank_high_movies_above_low_ones(spark, medium_dir):
+def test_score_band_probabilities_rank_high_movies_above_low_ones(spark, medium_dir, as_if_huge):
     predicted = models.predict_score_band(spark, medium_dir).toPandas()
     expected = f"""
         SELECT DISTINCT movie_id,
@@ -242,7 +278,7 @@ def test_tag_effects_equal_the_closed_form_ridge_solution(spark, odd_dir, max_di
 
 
 @pytest.mark.parametrize("other_tags", [0, 6])
-def test_tag_effects_stay_exact_with_a_tag_on_every_movie(spark, tmp_path, other_tags):
+def test_tag_effects_stay_exact_with_a_tag_on_every_movie(spark, tmp_path, as_if_huge, other_tags):
     chance, ratings, tags = random.Random(6), [], []
     for movie in range(200):
         ratings += [(1, movie, chance.randrange(11) / 2)]
@@ -252,10 +288,13 @@ def test_tag_effects_stay_exact_with_a_tag_on_every_movie(spark, tmp_path, other
 
 
 def test_themes_recover_planted_vocabularies(spark, camps_dir):
-    found = topics.tag_topics(read_table(spark, camps_dir, "movie_tags"), count=3)
+    only_placeholders = table(spark, "movie_tags", [(1, 900, "unknown"), (1, 900, " ")])
+    tags = read_table(spark, camps_dir, "movie_tags").union(only_placeholders)
+    found = topics.tag_topics(tags, count=3)
     mixes = found.mixes.toPandas()
-    assert len(mixes) == 69 * 3 and (mixes.weight >= 0).all()
+    assert len(mixes) == 70 * 3 and (mixes.weight >= 0).all()
     assert np.allclose(mixes.groupby("movie_id").weight.sum(), 1)
+    mixes = mixes[mixes.movie_id != 900]
     for main in mixes.loc[mixes.groupby("movie_id").weight.idxmax()].itertuples():
         assert main.topic_tags.count(f"camp{main.movie_id // 100}") == 5
 
