@@ -17,6 +17,8 @@ MIN_COMMON_RATERS = 5
 _SIMILARITY_DECIMALS = 6
 # Similarities are added up as whole numbers, so that a sum does not depend on the order of rows.
 _SIMILARITY_UNITS = 10**_SIMILARITY_DECIMALS
+# A cosine that lies exactly between two roundings may come out of a sum a few bits too low.
+_ROUND_UP_TIES = 1 + 1e-14
 
 
 def tag_cooccurrence(tags: DataFrame, min_movies: int = MIN_MOVIES) -> DataFrame:
@@ -149,17 +151,25 @@ def _liked_pairs_by_base(likes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFrame:
-    """:func:`similar_movies` from a stored table with one rating per user and movie."""
-    entries = rated.toDF("basket", "item", "weight")
-    squares = F.sum(F.col("weight") * F.col("weight")).alias("squares")
-    movies = _frequent_items(entries, min_common_raters, squares).where(F.col("squares") > 0)
-    cosine = F.col("dot") / F.sqrt(F.col("squares_a") * F.col("squares_b"))
+    """:func:`similar_movies` from a stored table with one rating per user and movie.
+
+    With each movie's ratings scaled to length 1, a tally is the cosine itself. So the task that
+    tallies a pair also cuts the lists, and pairs that make no list go no further.
+    """
+    ratings = rated.toDF("basket", "item", "rating")
+    length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
+    movies = _frequent_items(ratings, min_common_raters, length).where(F.col("length") > 0)
+    scaled = spread_join(rated, movies.withColumnRenamed("item", "movie_id"), "movie_id")
+    entries = materialize(
+        scaled.selectExpr("user_id AS basket", "movie_id AS item", "rating / length AS weight")
+    )
+    cosine = F.col("dot") * _ROUND_UP_TIES
     both_ways = [
         F.struct(F.col(near).alias("movie_id"), F.col(far).alias("similar_movie_id"))
         for near, far in [("item_a", "item_b"), ("item_b", "item_a")]
     ]
     partners = (
-        cooccurrence(entries, movies, min_common_raters)
+        cooccurrence(entries, None, min_common_raters)
         .withColumn("similarity_score", F.round(cosine, _SIMILARITY_DECIMALS))
         .where(F.col("similarity_score") > 0)
         .withColumnRenamed("shared", "common_raters")

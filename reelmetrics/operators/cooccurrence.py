@@ -9,34 +9,37 @@ Three kinds of skew get their own treatment, and none loses a pair:
 * *Copies* of an ordinary basket are tallied once, weighted by their number.
 * A *hot item* sorts last in every basket, so its pairs are tallied by its partners' tasks. Pairs of
   two hot items are tallied in slices and added up.
-* A *huge basket*, say of an account that rated the whole catalog, is not paired out. Each item sets
-  aside up to ``min_shared - 1`` of its huge baskets. They alone cannot lift a pair to the
-  threshold, so every qualifying pair still turns up, and their share is then looked up for those
-  pairs only.
+* A *huge basket*, say of an account that rated the whole catalog, is not paired out. An item in
+  fewer than ``min_shared`` of them sets them aside. They alone cannot lift a pair to the threshold,
+  so every qualifying pair still turns up, and their share is then looked up for those pairs only.
+  Items in more huge baskets may all qualify with each other. Their pairs are tallied in full and
+  leave their task complete, to be neither stored nor joined.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
-from reelmetrics.operators.relational import top_per_group, union_all
+from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import SLICE, Spread
 from reelmetrics.sources.scratch import materialize
 
 
-def cooccurrence(entries: DataFrame, items: DataFrame, min_shared: int) -> DataFrame:
+def cooccurrence(entries: DataFrame, items: DataFrame | None, min_shared: int) -> DataFrame:
     """Every two items that share at least ``min_shared`` baskets, once and in either order.
 
     ``entries`` is a stored table of distinct ``basket, item`` rows, optionally with a ``weight``.
-    ``items`` has one row per ``item`` to consider. The result has every column of ``items`` twice,
-    ending in ``_a`` and ``_b``, the number of ``shared`` baskets and, given weights, the sum of
-    their products in these baskets as ``dot``.
+    ``items`` has one row per ``item`` to consider, or is None for all. The result has every column
+    of ``items`` twice, ending in ``_a`` and ``_b``, the number of ``shared`` baskets and, given
+    weights, the sum of their products in these baskets as ``dot``.
     """
     spark = entries.sparkSession
     max_size = settings.max_list_length(spark)
-    items = materialize(items)
-    by_item = Spread.of(entries, "item")
-    considered = by_item.join(entries, items.select("item"), "left_semi")
+    by_item, by_basket = Spread.each(entries, "item", "basket")
+    considered, described = entries, []
+    if items is not None:
+        items, described = materialize(items), items.drop("item").columns
+        considered = by_item.join(entries, items.select("item"), "left_semi")
 
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
     size = F.col("size")
@@ -48,13 +51,13 @@ def cooccurrence(entries: DataFrame, items: DataFrame, min_shared: int) -> DataF
         pairs = _add_slices(tallies, F.lit(min_shared), by_item)
     else:
         huge = sizes.where(size > max_size)
-        sized = materialize(Spread.of(entries, "basket").join(considered, huge, "left"))
+        sized = materialize(by_basket.join(considered, huge, "left"))
         pairs = _pairs_with_huge_baskets(sized, min_shared, by_item, tasks)
 
     pairs = pairs.where(F.col("shared") >= min_shared)
-    for side in "ab":
-        described = {name: f"{name}_{side}" for name in items.columns if name != "item"}
-        pairs = _look_up(pairs, side, items.withColumnsRenamed(described), by_item)
+    for side in "ab" if described else "":
+        renames = {name: f"{name}_{side}" for name in described}
+        pairs = _look_up(pairs, side, items.withColumnsRenamed(renames), by_item)
     return pairs
 
 
@@ -119,10 +122,10 @@ def _tally(lists: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
 
 def _add_slices(tallies: DataFrame, threshold: Column, by_item: Spread) -> DataFrame:
     """Keep the complete tallies that reach ``threshold``, and add up the sliced ones."""
-    pairs = tallies.where(by_item.is_hot() | (F.col("shared") >= threshold)).select(
-        F.col("item").alias("item_a"), F.col("partner").alias("item_b"), *_measures(tallies)
-    )
-    return _add_up(pairs) if by_item.hot_hashes else pairs
+    columns = [F.col("item").alias("item_a"), F.col("partner").alias("item_b"), *_measures(tallies)]
+    complete = tallies.where(~by_item.is_hot() & (F.col("shared") >= threshold)).select(columns)
+    sliced = tallies.where(by_item.is_hot()).select(columns)
+    return complete.union(_add_up(sliced)) if by_item.hot_hashes else complete
 
 
 def _pairs_with_huge_baskets(
@@ -134,19 +137,25 @@ def _pairs_with_huge_baskets(
     """
     ordinary = sized.where(F.isnull("size")).drop("size")
     huge = sized.where(F.isnotnull("size"))
-    aside = materialize(
-        top_per_group(huge, "item", [F.desc("size"), "basket"], min_shared - 1).select(
-            ordinary.columns
-        )
-    )
-    remaining = materialize(huge.join(aside, ["basket", "item"], "left_anti"))
+    counts = materialize(huge.groupBy("item").agg(F.count("*").alias("huge_baskets")))
+    crowded = counts.where(F.col("huge_baskets") >= min_shared).select("item")
+    aside = materialize(by_item.join(huge, crowded, "left_anti").select(ordinary.columns))
+    remaining = materialize(by_item.join(huge, crowded, "left_semi"))
 
-    lists = union_all([_partner_lists(ordinary, by_item), _chunked_partner_lists(remaining)])
-    aside_counts = by_item.replicate(aside.groupBy("item").agg(F.count("*").alias("set_aside")))
-    tallies = _tally(lists, by_item, tasks).join(
-        aside_counts.hint("shuffle_hash"), by_item.join_columns, "left"
+    crowded_lists = _partner_lists(by_item.join(ordinary, crowded, "left_semi"), by_item)
+    lists = union_all([crowded_lists, _chunked_partner_lists(remaining)])
+    both_crowded = _add_slices(_tally(lists, by_item, tasks), F.lit(min_shared), by_item)
+
+    tallies = _tally(_partner_lists(ordinary, by_item), by_item, tasks).join(
+        by_item.replicate(counts).hint("shuffle_hash"), by_item.join_columns, "left"
     )
-    candidates = materialize(_add_slices(tallies, min_shared - F.zeroifnull("set_aside"), by_item))
+    candidates = _add_slices(tallies, min_shared - F.zeroifnull("huge_baskets"), by_item)
+    marked = candidates
+    for side in "ab":
+        marks = crowded.withColumn(f"crowded_{side}", F.lit(True))
+        marked = _look_up(marked, side, marks, by_item, "left")
+    marked = marked.where("crowded_a IS NULL OR crowded_b IS NULL")
+    candidates = materialize(marked.select(candidates.columns))
 
     def set_aside_by(side: str, other_side: str, other_entries: DataFrame) -> DataFrame:
         renames = {"item": f"item_{other_side}", "weight": "other_weight"}
@@ -158,14 +167,15 @@ def _pairs_with_huge_baskets(
         return found.withColumn("shared", F.lit(1)).select(candidates.columns)
 
     # A basket set aside by both items is in ``huge`` but not in ``remaining``, so it counts once.
-    return _add_up(
-        union_all([candidates, set_aside_by("a", "b", huge), set_aside_by("b", "a", remaining)])
-    )
+    shares = [candidates, set_aside_by("a", "b", huge), set_aside_by("b", "a", remaining)]
+    return both_crowded.union(_add_up(union_all(shares)))
 
 
-def _look_up(pairs: DataFrame, side: str, lookup: DataFrame, by_item: Spread) -> DataFrame:
+def _look_up(
+    pairs: DataFrame, side: str, lookup: DataFrame, by_item: Spread, how: str = "inner"
+) -> DataFrame:
     """Join each pair with the rows of ``lookup`` for its item on the given side."""
-    return by_item.join(pairs.withColumn("item", F.col(f"item_{side}")), lookup).drop("item")
+    return by_item.join(pairs.withColumn("item", F.col(f"item_{side}")), lookup, how).drop("item")
 
 
 def _add_up(pairs: DataFrame) -> DataFrame:

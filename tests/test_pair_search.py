@@ -4,13 +4,17 @@ import itertools
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from reelmetrics import settings
 from reelmetrics.operators import set_similarity
+from reelmetrics.operators.associations import similar_movies
 from reelmetrics.operators.cooccurrence import cooccurrence
+from reelmetrics.sources import scratch
 from reelmetrics.sources.scratch import materialize
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan_of, rows_of, table
 
 
 def frame(spark, rows, *columns):
@@ -63,6 +67,24 @@ def test_a_thousand_copies_of_a_basket_all_count(spark):
     assert rows_of(found.groupBy("shared", "dot").count()) == [(1000, 4000.0, 300 * 299 // 2)]
 
 
+def test_accounts_that_rate_everything_make_no_table_of_all_pairs(spark, monkeypatch):
+    stars = np.random.default_rng(1).integers(1, 11, (5, 400)) / 2
+    sizes, store = [], scratch._Written
+    monkeypatch.setattr(scratch, "_Written", lambda *noted: sizes.append(noted[1]) or store(*noted))
+    rows = [(user, movie, value) for (user, movie), value in np.ndenumerate(stars)]
+    with settings.session_options(spark, {settings.MAX_LIST_LENGTH: 100}):
+        found = similar_movies(table(spark, "ratings", rows))
+    plan = plan_of(found)
+    assert max(sizes) == stars.size and "Join" not in plan[: plan.index("posexplode")]
+
+    dots = stars.T @ stars
+    exact = dots / np.sqrt(np.outer(dots.diagonal(), dots.diagonal())) - 2 * np.eye(400)
+    cosines = np.floor(exact * 1e6 + 0.5) / 1e6
+    nearest = np.argsort(-cosines, kind="stable")[:, :10]
+    expected = [(a, at + 1, b, 5, cosines[a, b]) for (a, at), b in np.ndenumerate(nearest)]
+    assert_same_rows(found, expected)
+
+
 def random_sets(seed: int) -> dict[int, set[int]]:
     """Sets of 3 to 110 tokens, each with an exact copy or with relatives of every similarity."""
     chance, tokens, sets = random.Random(seed), range(300), []
