@@ -38,7 +38,7 @@ SELECT file_name,
        {_csv_field(1)} AS field_1, {_csv_field(2)} AS field_2, {_csv_field(3)} AS field_3
 FROM csv_lines
 WHERE file_name IN ('ratings', 'tags', 'movies')
-  AND NOT regexp_full_match(line_text, '[[:space:]]*')
+  AND regexp_matches(line_text, '[^\\x00-\\x20]')
 """
 
 

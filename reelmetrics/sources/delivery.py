@@ -1,15 +1,19 @@
 """A supplier's delivery: headerless ``ratings.csv``, ``tags.csv`` and ``movies.csv``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmetrics.session import run_concurrently
 from reelmetrics.sources import files
 from reelmetrics.sources.tables import SCHEMAS, read_table
 
 FILE_NAMES = ("ratings", "tags", "movies")
-# Spark's CSV reader fails on a line with more fields than it has room for, by default 20,480.
-_MAX_FIELDS = 1_000_000
+
+# Possessive, so that a very long field takes no stack.
+_QUOTED = r'"(?:[^"\\]++|\\.)*+"'
+_FIELD = rf"({_QUOTED}(?=,|\z)|[^,]*+)"
+_BYTE_ORDER_MARK = "\ufeff"
 
 # The raw all-string rows of each delivered file, by file name.
 Delivery = dict[str, DataFrame]
@@ -24,9 +28,22 @@ def read_raw_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a headerless CSV file or folder without converting or rejecting anything.
 
     Header lines are ordinary rows, surplus fields are dropped, missing and empty fields are null,
-    and inside quotes a backslash escapes. Only blank lines are skipped.
+    and inside quotes a backslash escapes. Only lines of spaces and control characters are skipped.
+
+    Spark's CSV reader splits all fields of a line and fails beyond a fixed number of them. Here
+    only the declared ones are cut from each line, so no line is too wide.
     """
-    return spark.read.csv(path, schema=schema, header=False, maxColumns=_MAX_FIELDS)
+    names, line = StructType.fromDDL(schema).names, F.col("value")
+    pattern = rf"(?s)\A{_FIELD}" + f"(?:,{_FIELD})?" * (len(names) - 1)
+    parsed = [_unquoted(F.regexp_extract(line, pattern, place + 1)) for place in range(len(names))]
+    plain = F.split(line, ",", len(names) + 1)
+    fields = F.when(line.contains('"'), F.array(*parsed)).otherwise(plain)
+    return (
+        spark.read.text(path)
+        .where(line.rlike(r"[^\x00-\x20]"))
+        .select(fields.alias("fields"))
+        .select(*(F.nullif(F.get("fields", at), F.lit("")).alias(n) for at, n in enumerate(names)))
+    )
 
 
 def read_csv_delivery(spark: SparkSession, delivery_dir: str) -> Delivery:
@@ -45,9 +62,18 @@ def read_split_delivery(spark: SparkSession, data_dir: str) -> Delivery:
 def unpack_lines(spark: SparkSession, lines_path: str, delivery_dir: str) -> None:
     """Lay out a delivery that came as one Parquet table of text lines as its three CSV inputs."""
     lines = spark.read.schema(SCHEMAS["csv_lines"]).parquet(lines_path)
+    # Readers drop a byte order mark that starts a file. A blank line keeps it from being first.
+    line = F.col("line_text")
+    guarded = F.when(line.startswith(_BYTE_ORDER_MARK), F.concat(F.lit("\n"), line)).otherwise(line)
 
     def unpack(name: str) -> None:
-        text = lines.where(F.col("file_name") == name).select("line_text")
+        text = lines.where(F.col("file_name") == name).select(guarded)
         text.write.mode("overwrite").text(csv_path(delivery_dir, name))
 
     run_concurrently(spark, unpack, FILE_NAMES)
+
+
+def _unquoted(field: Column) -> Column:
+    """Strip a quoted field of its quotes and of the backslashes that escape."""
+    bare = F.regexp_replace(field, r'\A"|\\(["\\])|"\z', "$1")
+    return F.when(field.startswith('"'), bare).otherwise(field)
