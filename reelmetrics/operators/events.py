@@ -45,6 +45,6 @@ def is_late(happened_at: str = "rated_at") -> Column:
     return (micros_between(happened_at, "received_at") > micros(LATE_AFTER)).alias("is_late")
 
 
-def newest_rating() -> Column:
-    """The aggregate that picks the rating given last; of simultaneous ones, the later event's."""
-    return F.max_by("rating", F.struct("rated_at", "event_id")).alias("rating")
+def newest_event() -> Column:
+    """The aggregate ``newest``: the rating given last; of simultaneous ones, the later event's."""
+    return F.max(F.struct("rated_at", "event_id", "rating")).alias("newest")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.operators.cleaning import clean_movies
-from reelmetrics.operators.events import newest_rating, valid_events
+from reelmetrics.operators.events import newest_event, valid_events
 from reelmetrics.operators.movies import movie_totals
 from reelmetrics.operators.relational import not_null
 from reelmetrics.operators.skew import spread_join
@@ -16,9 +16,22 @@ def delivered_listings(raw_movies: DataFrame) -> DataFrame:
     return not_null(clean_movies(raw_movies), "movie_id").distinct()
 
 
-def newest_ratings(events: DataFrame) -> DataFrame:
-    """One row per user and movie, with the rating of their newest valid event."""
-    return valid_events(events).groupBy("user_id", "movie_id").agg(newest_rating())
+def newer_ratings(events: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each user's newest valid event for a movie, with its ``row_status``, if it is news.
+
+    ``stored`` has the ``rated_at`` and ``event_id`` of the event that set a rating, or nulls. Its
+    keys are only matched against those of the events, so it is not shuffled while those are few.
+    """
+    pair = ["user_id", "movie_id"]
+    winners = materialize(valid_events(events).groupBy(*pair).agg(newest_event()))
+    known = (
+        spread_join(stored, winners.select(*pair), *pair, how="left_semi")
+        .groupBy(*pair)
+        .agg(newest_event().alias("stored"))
+    )
+    status = F.when(F.isnull("stored"), "inserted").otherwise("updated").alias("row_status")
+    compared = winners.join(known, pair, "left")
+    return compared.where("stored IS NULL OR newest > stored").select(*pair, "newest.*", status)
 
 
 def with_row_status(incoming: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:

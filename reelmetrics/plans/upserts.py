@@ -14,6 +14,7 @@ from reelmetrics.operators import merges
 from reelmetrics.operators.cleaning import clean_ratings
 from reelmetrics.operators.movies import movie_totals
 from reelmetrics.operators.ratings import mean_rating
+from reelmetrics.operators.relational import checksum
 from reelmetrics.sources import files
 from reelmetrics.sources.tables import SCHEMAS, read_table
 from reelmetrics.sources.versioned import VersionedTable
@@ -32,16 +33,23 @@ def upsert_catalog(spark: SparkSession, data_dir: str, store_dir: str) -> DataFr
     The catalog is joined far more often than it is merged into, so every merge leaves a snapshot.
     """
     table = _started_from(spark, data_dir, store_dir, "movies", key=["movie_id"], max_changes=1)
-    return _merge(table, merges.delivered_listings(read_table(spark, data_dir, "movies_raw")))
+    listings = merges.delivered_listings(read_table(spark, data_dir, "movies_raw"))
+    _merge(table, merges.with_row_status(listings, table.read(), "movie_id"))
+    return _with_latest_status(table)
 
 
 def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str) -> DataFrame:
     """Apply ``rating_events`` to the stored ratings and return the ratings.
 
-    A merge writes only the ratings that the feed sets, however large the table is.
+    The table notes which event set a rating, and a merge writes only newer ones. So the feed need
+    hold only the events since the last run, and a late or repeated one changes nothing.
     """
-    table = _started_from(spark, data_dir, store_dir, "ratings", key=["user_id", "movie_id"])
-    return _merge(table, merges.newest_ratings(read_table(spark, data_dir, "rating_events")))
+    key, origin = ["user_id", "movie_id"], {"rated_at": "timestamp", "event_id": "bigint"}
+    table = _started_from(spark, data_dir, store_dir, "ratings", origin, key=key)
+    newer = merges.newer_ratings(read_table(spark, data_dir, "rating_events"), table.read())
+    if table.next_number() == 1 or not newer.isEmpty():
+        _merge(table, newer)
+    return _with_latest_status(table).drop(*origin)
 
 
 def update_movie_stats(
@@ -59,7 +67,7 @@ def update_movie_stats(
         table.replace(totals.withColumns(nothing_new), 0)
 
     delivery = read_table(spark, data_dir, "ratings_raw")
-    label = hashlib.sha256((delivery_id or _content_id(delivery)).encode()).hexdigest()[:32]
+    label = hashlib.sha256((delivery_id or checksum(delivery)).encode()).hexdigest()[:32]
     if any(version.label == label for version in table.versions):
         logger.info("This delivery has been counted already.")
     else:
@@ -71,28 +79,34 @@ def update_movie_stats(
 
 
 def _started_from(
-    spark: SparkSession, data_dir: str, store_dir: str, name: str, **table_options
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str,
+    name: str,
+    notes: dict[str, str] | None = None,
+    **table_options,
 ) -> VersionedTable:
-    """The stored table, each of whose rows notes the merge that brought it and how it entered."""
-    schema = f"{SCHEMAS[name]}, row_status string, merged_in int"
-    table = VersionedTable(spark, files.child(store_dir, name), schema, **table_options)
+    """The stored table, each of whose rows notes the merge that brought it and how it entered.
+
+    ``notes`` has the types of further columns. All are null on the rows that the table starts with.
+    """
+    notes = {"row_status": "string", "merged_in": "int", **(notes or {})}
+    schema = ", ".join([SCHEMAS[name], *map(" ".join, notes.items())])
+    path = files.child(store_dir, name)
+    table = VersionedTable(spark, path, schema, null_keys=False, **table_options)
     if not table.versions:
-        origin = {"row_status": F.lit("kept"), "merged_in": F.lit(0)}
-        table.replace(read_table(spark, data_dir, name).withColumns(origin), 0)
+        unset = {column: F.lit(None).cast(kind) for column, kind in notes.items()}
+        table.replace(read_table(spark, data_dir, name).withColumns(unset), 0)
     return table
 
 
-def _merge(table: VersionedTable, incoming: DataFrame) -> DataFrame:
-    """Commit the incoming rows; return the table, with what this merge did as ``row_status``."""
+def _merge(table: VersionedTable, incoming: DataFrame) -> None:
     number = table.next_number()
-    marked = merges.with_row_status(incoming, table.read(), *table.key)
-    table.upsert(marked.withColumn("merged_in", F.lit(number)), number)
-    status = F.when(F.col("merged_in") == number, F.col("row_status")).otherwise("kept")
-    return table.read().withColumn("row_status", status).drop("merged_in")
+    table.upsert(incoming.withColumn("merged_in", F.lit(number)), number)
 
 
-def _content_id(rows: DataFrame) -> str:
-    """A checksum of the rows that does not depend on their order or on the files holding them."""
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(column) for column in rows.columns))
-    count, checksum = rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28, 0)"))).first()
-    return f"{count}:{checksum}"
+def _with_latest_status(table: VersionedTable) -> DataFrame:
+    """The table, with what the latest merge did to each row as ``row_status``."""
+    is_latest = F.col("merged_in") == table.next_number() - 1
+    status = F.when(is_latest, F.col("row_status")).otherwise("kept")
+    return table.read().withColumn("row_status", status).drop("merged_in")

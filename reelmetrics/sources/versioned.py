@@ -4,22 +4,27 @@ Each version is written to a folder of its own and counts only once a marker of
 in ``_commits``. A version is a ``snapshot`` of the whole table, the ``changes`` to some of its
 keys, or several sets of changes ``merged`` into one. Committing a version number a second time does
 nothing, which lets a restarted job repeat its last step. A table has one writer at a time.
+
+A table may give each row a ``zone``, a number that follows from its key, such as its day. Files are
+then sorted by zone, and a reader that names the zones it needs skips all other pages.
 """
 
 import bisect
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelmetrics.operators.relational import in_ranges_of, not_null
 from reelmetrics.sources import files
 from reelmetrics.sources.tables import empty_table
 
 # The other two kinds sort after the changes of the same number, which they include.
 _CHANGES, _MERGED, _SNAPSHOT = "changes", "merged", "snapshot"
+_ROWS_PER_PAGE = 2000
 
 
 class Version(NamedTuple):
@@ -47,6 +52,8 @@ class VersionedTable:
 
     ``versions`` has, oldest first, those that were there when the table was opened and those
     committed through this object. Open it again to see what another process has committed since.
+
+    With ``null_keys`` off, changes never have a null in their key, so such rows stay as they are.
     """
 
     def __init__(
@@ -56,6 +63,8 @@ class VersionedTable:
         schema: str,
         key: Sequence[str] = (),
         max_changes: int = 16,
+        zone: Column | None = None,
+        null_keys: bool = True,
     ):
         markers = files.list_files(spark, files.child(path, "_commits"))
         self.versions = sorted(Version.named(posixpath.basename(each.path)) for each in markers)
@@ -64,26 +73,37 @@ class VersionedTable:
         self._path = path
         self._schema = schema
         self._max_changes = max_changes
+        self._zone = zone
+        self._null_keys = null_keys
+        self._own_folders: dict[Version, files.OwnFolder] = {}
 
     def next_number(self) -> int:
         return self.versions[-1].number + 1 if self.versions else 0
 
-    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        among: DataFrame | None = None,
+        near: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or those that the table had before the given version number.
 
         ``among`` has the wanted values of some key columns. Those rows are picked before versions
-        are reconciled, so looking up a few keys does not shuffle a large table.
+        are reconciled, so looking up a few keys does not shuffle a large table. With ``near``, only
+        the zones that its rows would lie in are sure to be read.
         """
         live = self._live_versions(before)
         if not live:
             return empty_table(self._spark, self._schema)
-        base, changes = self._scan(live[:1], among), live[1:]
+        in_zones = F.lit(True)
+        if near is not None and self._zone is not None:
+            in_zones = in_ranges_of(near.select(self._zone.cast("long").alias("_zone")))
+        base, changes = self._scan(live[:1], among).where(in_zones), live[1:]
         if not changes:
             return _present_rows(base)
-        log = self._scan(changes, among)
+        log = self._scan(changes, among).where(in_zones)
         if self.key:
-            same_key = [base[column].eqNullSafe(log[column]) for column in self.key]
-            base = base.join(log, same_key, "left_anti")
+            base = self._unchanged(base, log)
             log = self._newest_per_key(log) if len(changes) > 1 else log
         return _present_rows(base.union(log))
 
@@ -108,8 +128,25 @@ class VersionedTable:
 
     def obsolete_folders(self) -> list[str]:
         """The folders that neither a reader nor a restart needs, for a retention job to remove."""
-        needed = self._live_versions(self.next_number() - 1) + self._live_versions(None)
-        return [self._folder(version) for version in self.versions if version not in needed]
+        return [self._folder(version) for version in self._obsolete(self.versions, grace=1)]
+
+    def retire(self) -> None:
+        """Remove the obsolete folders that this object made, once readers have had their time."""
+        for version in self._obsolete(self._own_folders, grace=self._max_changes):
+            self._own_folders.pop(version).remove()
+
+    def _obsolete(self, versions: Iterable[Version], grace: int) -> list[Version]:
+        """Those that the table was not made of at any time during its last ``grace`` numbers."""
+        since = self.next_number() - grace
+        needed = self._live_versions(since)
+        return [version for version in versions if version.number < since and version not in needed]
+
+    def _unchanged(self, base: DataFrame, log: DataFrame) -> DataFrame:
+        if self._null_keys:
+            same_key = [base[column].eqNullSafe(log[column]) for column in self.key]
+            return base.join(log, same_key, "left_anti")
+        unkeyed = base.where(" OR ".join(f"{column} IS NULL" for column in self.key))
+        return unkeyed.unionByName(not_null(base, *self.key).join(log, self.key, "left_anti"))
 
     def _live_versions(self, before: int | None) -> list[Version]:
         """The versions that make up the table before the given number, oldest first."""
@@ -148,13 +185,24 @@ class VersionedTable:
         if files.exists(self._spark, marker):
             raise RuntimeError(f"Another job has committed {marker} since the table was opened.")
         numbered = rows.withColumn("_number", F.lit(version.number))
-        numbered.write.parquet(self._folder(version), mode="overwrite", compression="snappy")
+        options = {"compression": "snappy"}
+        if self._zone is not None:
+            zoned = numbered.withColumn("_zone", self._zone.cast("long"))
+            # The hash lets a zone of any size be divided between tasks.
+            numbered = zoned.orderBy("_zone", F.xxhash64(*self.key or rows.columns))
+            # A page of a dictionary-encoded column could not be read without the whole dictionary.
+            options["parquet.enable.dictionary"] = "false"
+            options["parquet.page.row.count.limit"] = _ROWS_PER_PAGE
+        folder = self._folder(version)
+        if not files.exists(self._spark, folder):
+            self._own_folders[version] = files.OwnFolder(self._spark, folder)
+        numbered.write.options(**options).parquet(folder, mode="overwrite")
         files.write_text(self._spark, marker, "")
         bisect.insort(self.versions, version)
 
     def _scan(self, versions: list[Version], among: DataFrame | None = None) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _deleted boolean, _number bigint")
-        rows = reader.parquet(*map(self._folder, versions))
+        schema = f"{self._schema}, _deleted boolean, _number bigint, _zone bigint"
+        rows = self._spark.read.schema(schema).parquet(*map(self._folder, versions))
         if among is None:
             return rows
         return rows.join(among, among.columns, "left_semi").select(rows.columns)
@@ -171,4 +219,4 @@ class VersionedTable:
 
 
 def _present_rows(stored: DataFrame) -> DataFrame:
-    return stored.where(F.isnull("_deleted")).drop("_deleted", "_number")
+    return stored.where(F.isnull("_deleted")).drop("_deleted", "_number", "_zone")

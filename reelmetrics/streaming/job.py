@@ -1,57 +1,46 @@
 """What all streaming jobs share: reading feeds, dropping redeliveries, checkpoints, result tables.
 
-A job keeps everything below its output folder. Started again on that folder, it goes on where it
-stopped: Spark repeats at most the last batch, and a table takes each batch number once.
+A job keeps everything below its output folder, in tables and not in the stream's state. Started
+again on that folder, it goes on where it stopped: Spark repeats at most the last batch, and a table
+takes each batch number once. A batch reads only the zones of a table that it touches.
 """
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics import settings
+from reelmetrics.functions.instants import time_slot
 from reelmetrics.operators.events import valid_events
 from reelmetrics.sources import files
 from reelmetrics.sources.tables import SCHEMAS, read_table, table_path
 from reelmetrics.sources.versioned import VersionedTable
 
-# State on disk rather than on the heap, saved to the checkpoint as a log of changes.
-_STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# Logs of events are divided into zones of this length.
+LOG_ZONE = timedelta(hours=1)
+
 _BATCH_BYTES_PER_PARTITION = 64 << 20
-_POLL_SECONDS = 1
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a streaming job is run.
+    """How a streaming job is run. No option, delay or order of arrival changes a result.
 
     ``interval``
         Time between batches, such as ``"1 minute"``. Without it the job takes what has arrived and
         stops.
     ``files_per_batch``
-        Files taken per batch. Without it, a batch takes 64 MB of files per state partition.
-    ``state_partitions``
-        Tasks that share the state; fixed by the first run. Without it, one per core.
-    ``horizon``
-        For feeds whose files come in order of ``received_at``: how long to remember an event id,
-        such as ``"14 days"``. That bounds the state, and drops what comes later still. Without it
-        every id is kept, and no delay or order of arrival can change a result.
+        Files taken per batch. Without it, a batch takes 64 MB of files per shuffle partition.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
-    state_partitions: int | None = None
-    horizon: str | None = None
 
 
 class StreamJob(ABC):
@@ -62,27 +51,25 @@ class StreamJob(ABC):
         self.data_dir = data_dir
         self.output_dir = output_dir
         self.options = StreamOptions(**options)
-        self._partitions = self.options.state_partitions or spark.sparkContext.defaultParallelism
 
     @abstractmethod
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        """The job's streams, ready to start, by the name of their checkpoint."""
+    def sink(self) -> DataStreamWriter:
+        """The job's stream, ready to start."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The result as of the last finished batch."""
 
     def run(self) -> DataFrame:
-        """Run until all streams end, and return the result. A failure stops all of them."""
-        queries = []
+        """Run until the stream ends, and return the result."""
+        interval = self.options.interval
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        checkpoint = files.child(self.output_dir, "_checkpoints", type(self).__name__)
+        query = self.sink().trigger(**trigger).option("checkpointLocation", checkpoint).start()
         try:
-            for name, sink in self.sinks().items():
-                queries.append(self._start(name, sink))
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                pass
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
         return self.result()
 
     def feed(self, name: str) -> DataFrame:
@@ -96,68 +83,84 @@ class StreamJob(ABC):
         if self.options.files_per_batch:
             reader.option("maxFilesPerTrigger", self.options.files_per_batch)
         else:
-            reader.option("maxBytesPerTrigger", self._partitions * _BATCH_BYTES_PER_PARTITION)
+            partitions = settings.shuffle_partitions(self.spark)
+            reader.option("maxBytesPerTrigger", partitions * _BATCH_BYTES_PER_PARTITION)
         # By default Spark skips a new file whose timestamp is a week behind the newest one.
         return reader.option("maxFileAge", "36500d").parquet(path)
 
-    def without_redeliveries(self, events: DataFrame, *scope: str) -> DataFrame:
-        """Each ``event_id`` once, within the columns ``scope`` if several feeds are mixed."""
-        if self.options.horizon:
-            events = events.withWatermark("received_at", self.options.horizon)
-            return events.dropDuplicatesWithinWatermark([*scope, "event_id"])
-        return events.dropDuplicates([*scope, "event_id"])
 
-    def live_ratings(self) -> DataFrame:
-        """The stream of valid rating events, each once."""
-        return self.without_redeliveries(valid_events(self.feed("rating_events")))
+class TableJob(StreamJob):
+    """A job that folds each batch into versioned tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str, **options):
+        super().__init__(spark, data_dir, output_dir, **options)
+        self._tables: list[VersionedTable] = []
+
+    @abstractmethod
+    def source(self) -> DataFrame:
+        """The stream that the batches come from."""
+
+    @abstractmethod
+    def take(self, batch: DataFrame, number: int) -> None:
+        """Commit a batch as version ``number``, which counts from 1."""
+
+    def start_tables(self) -> None:
+        """Commit the starting content of tables that have one, as version 0, unless it is there."""
+
+    def sink(self) -> DataStreamWriter:
+        def take_batch(batch: DataFrame, batch_id: int) -> None:
+            self.take(batch, batch_id + 1)
+            for table in self._tables:
+                table.retire()
+
+        self.start_tables()
+        return self.source().writeStream.foreachBatch(take_batch)
 
     def stored(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def table(self, name: str, schema: str, *key: str) -> VersionedTable:
-        return VersionedTable(self.spark, files.child(self.output_dir, name), schema, key)
+    def table(
+        self, name: str, schema: str, *key: str, zone: Column | None = None
+    ) -> VersionedTable:
+        path = files.child(self.output_dir, name)
+        self._tables.append(VersionedTable(self.spark, path, schema, key, zone=zone))
+        return self._tables[-1]
 
-    def _start(self, name: str, sink: DataStreamWriter) -> StreamingQuery:
-        if self.options.interval:
-            sink = sink.trigger(processingTime=self.options.interval)
-        else:
-            sink = sink.trigger(availableNow=True)
-        sink = sink.option("checkpointLocation", files.child(self.output_dir, "_checkpoints", name))
-        options = {**_STATE_STORE, settings.SHUFFLE_PARTITIONS: self._partitions}
-        with settings.session_options(self.spark, options):
-            return sink.start()
-
-
-def table_sink(
-    stream: DataFrame,
-    table: VersionedTable,
-    prepare: Callable[[DataFrame, int], DataFrame] | None = None,
-    then: Callable[[DataFrame, int], None] | None = None,
-) -> DataStreamWriter:
-    """Upsert each batch of new or changed rows into ``table``.
-
-    ``prepare`` may first derive the table's rows from the batch. ``then`` gets the rows as stored,
-    to bring further tables up to date. Both also get the version number, which counts from 1 and
-    leaves 0 for a table's starting content.
+
+class EventJob(TableJob):
+    """A job over events, by default the valid ratings, that counts each once however late it comes.
+
+    Copies of an event are equal in all columns, so they lie in the same zone of the log of events.
     """
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        number = batch_id + 1
-        if table.next_number() > number:
-            # The table has this batch, but the stream's state takes it in only if it is computed.
-            batch.write.format("noop").mode("append").save()
-        stored = table.upsert(prepare(batch, number) if prepare else batch, number)
-        if then:
-            then(stored, number)
+    @cached_property
+    def events(self) -> VersionedTable:
+        return self.table("events", SCHEMAS["rating_events"], zone=time_slot("rated_at", LOG_ZONE))
+
+    def source(self) -> DataFrame:
+        return valid_events(self.feed("rating_events"))
+
+    def identity(self) -> list[str]:
+        """The columns that tell events apart."""
+        return ["event_id"]
+
+    @abstractmethod
+    def update(self, arrived: DataFrame, number: int) -> None:
+        """Bring the results up to date with a stored table of events never seen before."""
 
-    return stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    def take(self, batch: DataFrame, number: int) -> None:
+        seen = self.events.read(before=number, near=batch).select(self.identity())
+        unseen = batch.distinct().join(seen, self.identity(), "left_anti")
+        self.update(self.events.upsert(unseen, number), number)
 
 
 def added_to(table: VersionedTable, increments: DataFrame, number: int) -> DataFrame:
-    """The rows of the keys in ``increments``, added to what they were before version ``number``."""
+    """Add ``increments`` to the rows of their keys as version ``number``, and return those rows."""
     measures = [column for column in increments.columns if column not in table.key]
-    previous = table.read(before=number).select(*table.key, F.struct(*measures).alias("previous"))
-    return increments.join(previous, table.key, "left").select(
+    previous = table.read(before=number, near=increments)
+    previous = previous.select(*table.key, F.struct(*measures).alias("previous"))
+    totals = increments.join(previous, table.key, "left").select(
         *table.key,
         *((F.col(name) + F.zeroifnull(f"previous.{name}")).alias(name) for name in measures),
     )
+    return table.upsert(totals, number)

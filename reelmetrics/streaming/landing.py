@@ -1,55 +1,72 @@
-"""Jobs that only ever add rows. Spark's file sink logs its files, which makes that exactly-once."""
+"""Jobs that only ever add rows, to plain Parquet tables that any reader can open."""
+
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from reelmetrics.functions.instants import time_slot
 from reelmetrics.operators.cleaning import clean_ratings
-from reelmetrics.operators.events import invalid_events, is_late, rating_day
-from reelmetrics.sources.tables import table_path
-from reelmetrics.streaming.job import StreamJob
+from reelmetrics.operators.events import invalid_events, is_late, rating_day, valid_events
+from reelmetrics.sources import files
+from reelmetrics.sources.tables import SCHEMAS, empty_table, table_path
+from reelmetrics.sources.versioned import VersionedTable
+from reelmetrics.streaming.job import LOG_ZONE, EventJob, StreamJob
 
 _IDS_PER_FILE = 2_000_000
+_ARCHIVE = (
+    "event_id bigint, user_id bigint, movie_id bigint, rating float, "
+    "rating_day date, is_late boolean"
+)
 
 
 class CleanRatings(StreamJob):
-    """Clean raw rating files as they arrive and append them to the table ``ratings``."""
+    """Clean raw rating files as they arrive and append them to the table ``ratings``.
+
+    Spark's file sink logs its files, which makes that exactly-once.
+    """
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        cleaned = clean_ratings(self.feed("ratings_raw"))
-        return {"ratings": _append(cleaned, table_path(self.output_dir, "ratings"))}
+    def sink(self) -> DataStreamWriter:
+        writer = clean_ratings(self.feed("ratings_raw")).writeStream.format("parquet")
+        return writer.options(path=table_path(self.output_dir, "ratings"), compression="snappy")
 
     def result(self) -> DataFrame:
         reader = self.spark.read.schema("user_id int, movie_id int, rating float")
         return reader.parquet(table_path(self.output_dir, "ratings"))
 
 
-class RatingArchive(StreamJob):
-    """Land each rating event once: in ``archive`` by day if valid, otherwise in ``quarantine``."""
+class RatingArchive(EventJob):
+    """Land each rating event once: in ``archive`` by day if valid, otherwise in ``quarantine``.
+
+    Each batch has folders of its own, which it replaces if it is repeated.
+    """
+
+    @cached_property
+    def events(self) -> VersionedTable:
+        zone = time_slot("received_at", LOG_ZONE)
+        return self.table("events", SCHEMAS["rating_events"], zone=zone)
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        archived = self.live_ratings().select(
+    def source(self) -> DataFrame:
+        return self.feed("rating_events")
+
+    def update(self, arrived: DataFrame, number: int) -> None:
+        archived = valid_events(arrived).select(
             "event_id", "user_id", "movie_id", "rating", rating_day(), is_late()
         )
         # One task per day and range of ids writes far fewer files than every task for every day.
         # As ids are unique by now, it also divides a day of any size.
         archived = archived.repartition("rating_day", F.floor(F.col("event_id") / _IDS_PER_FILE))
-        rejected = self.without_redeliveries(invalid_events(self.feed("rating_events")))
-        archive = _append(archived, table_path(self.output_dir, "archive"))
-        return {
-            "archive": archive.partitionBy("rating_day"),
-            "quarantine": _append(rejected, table_path(self.output_dir, "quarantine")),
-        }
+        self._land(archived, "archive", number, "rating_day")
+        self._land(invalid_events(arrived), "quarantine", number)
 
     def result(self) -> DataFrame:
-        reader = self.spark.read.schema(
-            "event_id bigint, user_id bigint, movie_id bigint, rating float, "
-            "is_late boolean, rating_day date"
-        )
-        return reader.parquet(table_path(self.output_dir, "archive")).select(
-            "event_id", "user_id", "movie_id", "rating", "rating_day", "is_late"
-        )
-
+        path, nothing = table_path(self.output_dir, "archive"), empty_table(self.spark, _ARCHIVE)
+        if not files.exists(self.spark, path):
+            return nothing
+        return self.spark.read.schema(_ARCHIVE).parquet(path).select(nothing.columns)
 
-def _append(stream: DataFrame, path: str) -> DataStreamWriter:
-    return stream.writeStream.format("parquet").options(path=path, compression="snappy")
+    def _land(self, rows: DataFrame, name: str, number: int, *divisions: str) -> None:
+        writer = rows.withColumn("batch", F.lit(number)).write.partitionBy(*divisions, "batch")
+        writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(table_path(self.output_dir, name), mode="overwrite", compression="snappy")

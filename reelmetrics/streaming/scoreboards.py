@@ -1,14 +1,18 @@
-"""Running figures over the rating feed. A batch writes only the rows that it changes."""
+"""Running figures over the rating feed. A batch reads and writes only around what it changes."""
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics.operators.catalog import genre_mentions
-from reelmetrics.operators.events import newest_rating, rating_day
-from reelmetrics.operators.movies import movie_totals, stats_from_totals, top_rated_movies
+from reelmetrics.operators.events import newest_event, rating_day
+from reelmetrics.operators.movies import (
+    MIN_RATINGS,
+    movie_totals,
+    stats_from_totals,
+    top_rated_movies,
+)
 from reelmetrics.operators.ratings import (
     mean_rating,
     rating_counts,
@@ -16,14 +20,14 @@ from reelmetrics.operators.ratings import (
     summed_totals,
     with_rating_shares,
 )
-from reelmetrics.operators.relational import top_per_group, total
+from reelmetrics.operators.relational import in_ranges_of, top_per_group, total
 from reelmetrics.sources.versioned import VersionedTable
-from reelmetrics.streaming.job import StreamJob, added_to, table_sink
+from reelmetrics.streaming.job import EventJob, added_to
 
 _TOTALS = "rating_count bigint, rating_sum double"
 
 
-class RatingDistribution(StreamJob):
+class RatingDistribution(EventJob):
     """How often each rating value has been given, as a count and a percentage."""
 
     @cached_property
@@ -34,120 +38,151 @@ class RatingDistribution(StreamJob):
     def distribution(self) -> VersionedTable:
         return self.table("rating_distribution", "rating float, rating_count bigint, pct double")
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        counts = rating_counts(self.live_ratings())
-        return {"rating_distribution": table_sink(counts, self.counts, then=self._publish)}
+    def update(self, arrived: DataFrame, number: int) -> None:
+        added_to(self.counts, rating_counts(arrived), number)
+        self.distribution.replace(with_rating_shares(self.counts.read()), number)
 
     def result(self) -> DataFrame:
         return self.distribution.read()
 
-    def _publish(self, _changed: DataFrame, number: int) -> None:
-        self.distribution.replace(with_rating_shares(self.counts.read()), number)
 
+class TopRatedMovies(EventJob):
+    """The best rated listings, as live ratings add to the stored ones, which are read only once.
 
-class TopRatedMovies(StreamJob):
-    """The best rated listings, as live ratings add to the stored ones, which are read only once."""
+    The list comes from the ``contenders``, the exact head of the ranking of all movies. A changed
+    movie belongs to them if it ranks no lower than their last. Only when too many have dropped out
+    to fill the list are all movies ranked again.
+    """
+
+    list_length = 20
+    most_contenders = 1000
 
     @cached_property
     def totals(self) -> VersionedTable:
-        return self.table("movie_totals", f"movie_id bigint, {_TOTALS}", "movie_id")
+        schema = f"movie_id bigint, {_TOTALS}"
+        return self.table("movie_totals", schema, "movie_id", zone=F.col("movie_id"))
+
+    @cached_property
+    def contenders(self) -> VersionedTable:
+        return self.table("contenders", "movie_id bigint, rating_count bigint, avg_rating double")
 
     @cached_property
     def leaders(self) -> VersionedTable:
         schema = "movie_id bigint, avg_rating double, rating_count bigint, title string"
         return self.table("top_rated_movies", schema)
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
+    def start_tables(self) -> None:
         if not self.leaders.versions:
-            self._publish(self.totals.upsert(movie_totals(self.stored("ratings")), 0), 0)
-        sink = table_sink(self.live_ratings(), self.totals, self._count, self._publish)
-        return {"top_rated_movies": sink}
+            totals = self.totals.upsert(movie_totals(self.stored("ratings")), 0)
+            self._publish(self._head(stats_from_totals(totals)), 0)
+
+    def update(self, arrived: DataFrame, number: int) -> None:
+        changed = stats_from_totals(added_to(self.totals, movie_totals(arrived), number))
+        before = self.contenders.read(before=number)
+        entering = changed.where(_standing() <= total(before, F.max(_standing())))
+        staying = before.join(changed, "movie_id", "left_anti")
+        head = self._head(staying.union(entering.select(before.columns)))
+        if self._listings(head).count() < self.list_length:
+            head = self._head(stats_from_totals(self.totals.read()))
+        self._publish(head, number)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
 
-    def _count(self, events: DataFrame, number: int) -> DataFrame:
-        return added_to(self.totals, movie_totals(events), number)
+    def _head(self, stats: DataFrame) -> DataFrame:
+        trusted = stats.where(F.col("rating_count") >= MIN_RATINGS)
+        return trusted.orderBy(F.desc("avg_rating"), "movie_id").limit(self.most_contenders)
+
+    def _listings(self, head: DataFrame) -> DataFrame:
+        return self.stored("movies").join(F.broadcast(head), "movie_id", "left_semi")
+
+    def _publish(self, head: DataFrame, number: int) -> None:
+        self.contenders.replace(head, number)
+        head = self.contenders.read()
+        self.leaders.replace(top_rated_movies(head, self._listings(head), self.list_length), number)
+
 
-    def _publish(self, _changed: DataFrame, number: int) -> None:
-        """Rank all movies: a leader whose mean falls makes room for one that has not changed."""
-        stats = stats_from_totals(self.totals.read())
-        self.leaders.replace(top_rated_movies(stats, self.stored("movies")), number)
+def _standing() -> Column:
+    """Sorts movies best first."""
+    return F.struct((-F.col("avg_rating")).alias("shortfall"), "movie_id")
 
 
-class CurrentMovieRatings(StreamJob):
+class CurrentMovieRatings(EventJob):
     """Each movie's score from every user's newest rating only."""
 
     @cached_property
     def current(self) -> VersionedTable:
-        schema = "user_id bigint, movie_id bigint, rating float, event_count bigint"
-        return self.table("current_ratings", schema, "user_id", "movie_id")
+        schema = (
+            "user_id bigint, movie_id bigint, "
+            "newest struct<rated_at: timestamp, event_id: bigint, rating: float>"
+        )
+        key = ["user_id", "movie_id"]
+        return self.table("current_ratings", schema, *key, zone=F.xxhash64(*key))
 
     @cached_property
     def scores(self) -> VersionedTable:
-        schema = (
-            "movie_id bigint, rater_count bigint, mean_rating double, replaced_count bigint, "
-            "rating_sum double"
-        )
-        return self.table("current_movie_ratings", schema, "movie_id")
+        schema = "movie_id bigint, rater_count bigint, replaced_count bigint, rating_sum double"
+        return self.table("current_movie_ratings", schema, "movie_id", zone=F.col("movie_id"))
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        newest = (
-            self.live_ratings()
-            .groupBy("user_id", "movie_id")
-            .agg(newest_rating(), F.count("*").alias("event_count"))
+    def update(self, arrived: DataFrame, number: int) -> None:
+        """Move each movie by the difference its changed ratings make, whatever its audience."""
+        key = self.current.key
+        pairs = arrived.select(key).distinct()
+        before = self.current.read(before=number, among=pairs, near=arrived)
+        changed = (
+            arrived.groupBy(*key)
+            .agg(newest_event(), F.count("*").alias("event_count"))
+            .join(before.withColumnRenamed("newest", "old"), key, "left")
+            .withColumn("newest", F.greatest("newest", "old"))
+            .persist()
         )
-        return {"current_movie_ratings": table_sink(newest, self.current, then=self._rescore)}
+        new_raters = F.count_if(F.isnull("old"))
+        differences = changed.groupBy("movie_id").agg(
+            new_raters.alias("rater_count"),
+            (F.sum("event_count") - new_raters).alias("replaced_count"),
+            (F.sum("newest.rating") - F.zeroifnull(F.sum("old.rating"))).alias("rating_sum"),
+        )
+        try:
+            self.current.upsert(changed, number)
+            added_to(self.scores, differences, number)
+        finally:
+            changed.unpersist()
 
     def result(self) -> DataFrame:
-        return self.scores.read().drop("rating_sum")
-
-    def _rescore(self, changed: DataFrame, number: int) -> None:
-        """Move each movie by the difference its changed ratings make, whatever its audience."""
-        key = self.current.key
-        before = self.current.read(before=number, among=changed.select(key))
-        new_raters = F.count_if(F.isnull("old_rating"))
-        new_events = F.sum(F.col("event_count") - F.zeroifnull("old_event_count"))
-        differences = (
-            changed.join(before.toDF(*key, "old_rating", "old_event_count"), key, "left")
-            .groupBy("movie_id")
-            .agg(
-                new_raters.alias("rater_count"),
-                (new_events - new_raters).alias("replaced_count"),
-                (F.sum("rating") - F.zeroifnull(F.sum("old_rating"))).alias("rating_sum"),
-            )
+        return self.scores.read().selectExpr(
+            "movie_id", "rater_count", "rating_sum / rater_count AS mean_rating", "replaced_count"
         )
-        scores = added_to(self.scores, differences, number)
-        mean = F.col("rating_sum") / F.col("rater_count")
-        self.scores.upsert(scores.withColumn("mean_rating", mean), number)
 
 
-class DailyGenreRatings(StreamJob):
+class DailyGenreRatings(EventJob):
     """The number and mean of ratings per genre and UTC day; late events correct their own day."""
 
     @cached_property
     def days(self) -> VersionedTable:
-        schema = f"rating_day date, genre string, {_TOTALS}, mean_rating double"
-        return self.table("daily_genre_ratings", schema, "rating_day", "genre")
-
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        return {"daily_genre_ratings": table_sink(self.live_ratings(), self.days, self._count)}
-
-    def result(self) -> DataFrame:
-        return self.days.read().drop("rating_sum")
+        schema, zone = f"rating_day date, genre string, {_TOTALS}", F.unix_date("rating_day")
+        return self.table("daily_genre_ratings", schema, "rating_day", "genre", zone=zone)
 
-    def _count(self, events: DataFrame, number: int) -> DataFrame:
-        """Add up per movie first, so that a blockbuster meets the catalog with one row a day."""
+    def update(self, arrived: DataFrame, number: int) -> None:
+        """Add up per movie first, so that a blockbuster meets its listings with one row a day."""
+        movies = arrived.select("movie_id").distinct()
+        listings = self.stored("movies").where(in_ranges_of(movies))
         increments = (
-            rating_totals(events, rating_day(), "movie_id")
-            .join(genre_mentions(self.stored("movies")), "movie_id")
+            rating_totals(arrived, rating_day(), "movie_id")
+            .join(genre_mentions(listings.join(movies, "movie_id", "left_semi")), "movie_id")
             .groupBy("rating_day", "genre")
             .agg(*summed_totals())
+            .persist()
         )
-        return added_to(self.days, increments, number).select("*", mean_rating())
+        try:
+            added_to(self.days, increments, number)
+        finally:
+            increments.unpersist()
+
+    def result(self) -> DataFrame:
+        return self.days.read().select("rating_day", "genre", "rating_count", mean_rating())
 
 
-class TrendingMovies(StreamJob):
+class TrendingMovies(EventJob):
     """For every UTC day, the most rated movies of the week that ends on it."""
 
     window_days = 7
@@ -155,8 +190,8 @@ class TrendingMovies(StreamJob):
 
     @cached_property
     def days(self) -> VersionedTable:
-        schema = f"rating_day date, movie_id bigint, {_TOTALS}"
-        return self.table("daily_movie_totals", schema, "rating_day", "movie_id")
+        schema, zone = f"rating_day date, movie_id bigint, {_TOTALS}", F.unix_date("rating_day")
+        return self.table("daily_movie_totals", schema, "rating_day", "movie_id", zone=zone)
 
     @cached_property
     def lists(self) -> VersionedTable:
@@ -166,24 +201,21 @@ class TrendingMovies(StreamJob):
         )
         return self.table("trending_movies", schema, "last_day")
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        daily = rating_totals(self.live_ratings(), rating_day(), "movie_id")
-        return {"trending_movies": table_sink(daily, self.days, then=self._rank)}
-
-    def result(self) -> DataFrame:
-        return self.lists.read()
-
-    def _rank(self, changed: DataFrame, number: int) -> None:
+    def update(self, arrived: DataFrame, number: int) -> None:
         """Draw up anew the lists whose window holds a changed day, from the days near it."""
+        changed = added_to(self.days, rating_totals(arrived, rating_day(), "movie_id"), number)
         reach = self.window_days - 1
-        last_days = F.explode(F.sequence("rating_day", F.date_add("rating_day", reach)))
+
+        def days_from(offset: int) -> Column:
+            ends = (F.date_add("rating_day", days) for days in (offset, reach))
+            return F.explode(F.sequence(*ends))
+
         # A few rows per calendar day, however large the batch.
-        stale = changed.select("rating_day").distinct().select(last_days.alias("last_day"))
-        earliest = total(changed, F.date_sub(F.min("rating_day"), reach))
+        changed_days = changed.select("rating_day").distinct()
+        stale = changed_days.select(days_from(0).alias("last_day"))
         windows = (
-            self.days.read()
-            .where(F.col("rating_day") >= earliest)
-            .withColumn("last_day", last_days)
+            self.days.read(near=changed_days.select(days_from(-reach).alias("rating_day")))
+            .withColumn("last_day", days_from(0))
             .join(F.broadcast(stale), "last_day", "left_semi")
             .groupBy("last_day", "movie_id")
             .agg(*summed_totals())
@@ -192,3 +224,6 @@ class TrendingMovies(StreamJob):
         order = [F.desc("rating_count"), "movie_id"]
         ranked = top_per_group(windows, "last_day", order, self.list_length, "movie_rank")
         self.lists.upsert(ranked, number)
+
+    def result(self) -> DataFrame:
+        return self.lists.read()

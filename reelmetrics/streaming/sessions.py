@@ -9,63 +9,74 @@ the busiest account brings at most 48 spans a day to its task.
 from datetime import timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics.functions.instants import micros, micros_between, shifted, time_slot
-from reelmetrics.operators.relational import total, union_all
+from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import spread_join
 from reelmetrics.sources.versioned import VersionedTable
-from reelmetrics.streaming.job import StreamJob, table_sink
+from reelmetrics.streaming.job import EventJob
 
 SESSION_GAP = timedelta(minutes=30)
+# Stored sessions are found by when they began, but for the rare ones longer than this.
+_USUAL_LENGTH = timedelta(hours=6)
+_ZONE_OF_LONG_SESSIONS = -(2**62)
 _SPAN = ["user_id", "first_rated_at", "last_rated_at"]
 
 
-class RatingSessions(StreamJob):
+class RatingSessions(EventJob):
     """Every user's sessions, open ones included. A late event extends or joins stored sessions."""
 
-    @cached_property
-    def events(self) -> VersionedTable:
-        schema = "user_id bigint, movie_id bigint, rating float, rated_at timestamp"
-        return self.table("session_events", schema)
-
     @cached_property
     def sessions(self) -> VersionedTable:
         schema = (
             "user_id bigint, first_rated_at timestamp, last_rated_at timestamp, "
             "rating_count bigint, movie_count bigint, mean_rating double"
         )
-        return self.table("rating_sessions", schema, "user_id", "first_rated_at")
-
-    def sinks(self) -> dict[str, DataStreamWriter]:
-        return {"rating_sessions": table_sink(self.live_ratings(), self.events, then=self._update)}
+        is_usual = micros_between("first_rated_at", "last_rated_at") <= micros(_USUAL_LENGTH)
+        zone = F.when(is_usual, time_slot("first_rated_at", _USUAL_LENGTH))
+        zone = zone.otherwise(_ZONE_OF_LONG_SESSIONS)
+        return self.table("rating_sessions", schema, *_SPAN, zone=zone)
+
+    def update(self, arrived: DataFrame, number: int) -> None:
+        """Rewrite the sessions that new events fall into."""
+        users = arrived.select("user_id").distinct()
+        stored = self.sessions.read(before=number, among=users, near=_reachable_spans(arrived))
+        changed = _changed_spans(arrived, stored).persist()
+        try:
+            moments = changed.select(_slots().alias("slot")).select(
+                F.timestamp_micros(F.col("slot") * micros(SESSION_GAP)).alias("rated_at")
+            )
+            events = self.events.read(before=number, near=moments).union(arrived)
+            superseded = changed.select(F.inline("absorbed"))
+            self.sessions.upsert(_session_figures(events, changed), number, deleted=superseded)
+        finally:
+            changed.unpersist()
 
     def result(self) -> DataFrame:
         return self.sessions.read()
 
-    def _update(self, arrived: DataFrame, number: int) -> None:
-        """Rewrite the sessions that new events fall into. Time bounds keep old files unread."""
-        earliest = total(arrived, shifted(F.min("rated_at"), -SESSION_GAP))
-        stored = self.sessions.read(before=number, among=arrived.select("user_id").distinct())
-        reachable = stored.where(F.col("last_rated_at") >= earliest)
-        changed = _changed_spans(arrived, reachable).persist()
-        try:
-            recent = F.col("rated_at") >= total(changed, F.min("first_rated_at"))
-            superseded = changed.select("user_id", F.explode("absorbed").alias("first_rated_at"))
-            figures = _session_figures(self.events.read().where(recent), changed)
-            self.sessions.upsert(figures, number, deleted=superseded)
-        finally:
-            changed.unpersist()
+
+def _reachable_spans(arrived: DataFrame) -> DataFrame:
+    """A span in every zone that may hold a session within the gap of a new event."""
+    offsets = [-SESSION_GAP - _USUAL_LENGTH, -SESSION_GAP, SESSION_GAP]
+    starts = F.explode(F.array(*(shifted("rated_at", offset) for offset in offsets)))
+    ends = F.explode(F.array("first_rated_at", shifted("first_rated_at", 2 * _USUAL_LENGTH)))
+    return arrived.select(starts.alias("first_rated_at")).withColumn("last_rated_at", ends)
+
+
+def _slots() -> Column:
+    """Each half hour that a span touches."""
+    return F.explode(F.sequence(*(time_slot(end, SESSION_GAP) for end in _SPAN[1:])))
 
 
 def _changed_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The span of every session with new events, and the starts of those that it ``absorbed``."""
+    """The span of every session with new events, and the spans of those that it ``absorbed``."""
     fresh = arrived.groupBy("user_id", time_slot("rated_at", SESSION_GAP).alias("slot")).agg(
         F.min("rated_at").alias("first_rated_at"), F.max("rated_at").alias("last_rated_at")
     )
-    stored = sessions.select(*_SPAN, F.col("first_rated_at").alias("stored_start"))
+    stored = sessions.select(*_SPAN, F.struct(*_SPAN).alias("stored_span"))
     in_order = Window.partitionBy("user_id").orderBy("first_rated_at")
     reached = F.max("last_rated_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -77,7 +88,7 @@ def _changed_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
             F.min("first_rated_at").alias("first_rated_at"),
             F.max("last_rated_at").alias("last_rated_at"),
             F.count("slot").alias("fresh_spans"),
-            F.collect_list("stored_start").alias("absorbed"),
+            F.collect_list("stored_span").alias("absorbed"),
         )
         .where(F.col("fresh_spans") > 0)
     )
@@ -85,9 +96,8 @@ def _changed_spans(arrived: DataFrame, sessions: DataFrame) -> DataFrame:
 
 def _session_figures(events: DataFrame, spans: DataFrame) -> DataFrame:
     """Count the events of each span; they find it by their user and half hour."""
-    slots = F.sequence(*(time_slot(end, SESSION_GAP) for end in _SPAN[1:]))
     slotted = events.withColumn("slot", time_slot("rated_at", SESSION_GAP))
-    covered = spans.select(*_SPAN, F.explode(slots).alias("slot"))
+    covered = spans.select(*_SPAN, _slots().alias("slot"))
     return (
         spread_join(slotted, covered, "user_id", "slot")
         .groupBy(*_SPAN)

@@ -5,13 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelmetrics.functions.instants import micros, micros_between, shifted, time_slot
 from reelmetrics.functions.text import tidy_tag
 from reelmetrics.operators.events import is_complete_tag_event, valid_events
 from reelmetrics.operators.movies import movie_rating_stats
-from reelmetrics.operators.relational import not_null, total, union_all
+from reelmetrics.operators.relational import not_null, union_all
 from reelmetrics.operators.skew import spread_join
 from reelmetrics.operators.tags import (
     preference_from_totals,
@@ -20,60 +19,62 @@ from reelmetrics.operators.tags import (
     tag_totals,
 )
 from reelmetrics.sources.versioned import VersionedTable
-from reelmetrics.streaming.job import StreamJob, added_to, table_sink
+from reelmetrics.streaming.job import EventJob, TableJob, added_to
 
 MATCH_TOLERANCE = timedelta(hours=1)
 
 
-class TagRatingPreference(StreamJob):
+class TagRatingPreference(TableJob):
     """How well each common tag's movies are rated, as cleaned live tags add to the stored ones.
 
     Only a tag that is new to its movie changes anything. The table of known pairs thus absorbs
-    redeliveries too, and the stream needs no state. Movie means are fixed when the job first
-    starts.
+    redeliveries too, and no event ids are kept. Movie means are fixed when the job first starts.
     """
 
     @cached_property
     def means(self) -> VersionedTable:
-        return self.table("movie_means", "movie_id bigint, avg_rating double")
+        schema = "movie_id bigint, avg_rating double"
+        return self.table("movie_means", schema, zone=F.col("movie_id"))
 
     @cached_property
     def pairs(self) -> VersionedTable:
-        return self.table("rated_movie_tags", "movie_id bigint, tag string, avg_rating double")
+        schema = "movie_id bigint, tag string, avg_rating double"
+        return self.table("rated_movie_tags", schema, zone=F.xxhash64("movie_id", "tag"))
 
     @cached_property
     def totals(self) -> VersionedTable:
-        return self.table("tag_totals", "tag string, movie_count bigint, hundredths bigint", "tag")
+        schema = "tag string, movie_count bigint, hundredths bigint"
+        return self.table("tag_totals", schema, "tag", zone=F.xxhash64("tag"))
 
     @cached_property
     def preference(self) -> VersionedTable:
         schema = "tag string, avg_rating double, movie_count bigint"
         return self.table("tag_rating_preference", schema, "tag")
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
+    def start_tables(self) -> None:
         if not self.preference.versions:
             self.means.replace(movie_rating_stats(self.stored("ratings")), 0)
-            stored_pairs = rated_movie_tags(self.stored("movie_tags"), self.means.read())
-            self._publish(self.pairs.upsert(stored_pairs, 0), 0)
-        tags = not_null(self.feed("tag_events"), "user_id", "movie_id").select(
-            "movie_id", tidy_tag("tag").alias("tag")
-        )
-        return {"tag_rating_preference": table_sink(tags, self.pairs, self._unseen, self._publish)}
+            self._add(rated_movie_tags(self.stored("movie_tags"), self.means.read()), 0)
+
+    def source(self) -> DataFrame:
+        events = not_null(self.feed("tag_events"), "user_id", "movie_id")
+        return events.select("movie_id", tidy_tag("tag").alias("tag"))
+
+    def take(self, batch: DataFrame, number: int) -> None:
+        offered = tag_sets(batch)
+        known = self.pairs.read(before=number, among=offered, near=offered)
+        unseen = offered.join(known, offered.columns, "left_anti")
+        self._add(unseen.join(self.means.read(near=offered), "movie_id"), number)
 
     def result(self) -> DataFrame:
         return self.preference.read()
 
-    def _unseen(self, tags: DataFrame, number: int) -> DataFrame:
-        offered = tag_sets(tags)
-        known = self.pairs.read(before=number, among=offered)
-        return offered.join(known, offered.columns, "left_anti").join(self.means.read(), "movie_id")
-
-    def _publish(self, new_pairs: DataFrame, number: int) -> None:
-        changed = self.totals.upsert(added_to(self.totals, tag_totals(new_pairs), number), number)
+    def _add(self, new_pairs: DataFrame, number: int) -> None:
+        changed = added_to(self.totals, tag_totals(self.pairs.upsert(new_pairs, number)), number)
         self.preference.upsert(preference_from_totals(changed), number)
 
 
-class TagsWithRatings(StreamJob):
+class TagsWithRatings(EventJob):
     """Each live tag with the ratings that its user gave its movie within an hour either way.
 
     A tag without a match is written at once with null rating columns, and that row is withdrawn if
@@ -87,7 +88,7 @@ class TagsWithRatings(StreamJob):
             "is_tag boolean, event_id bigint, user_id bigint, movie_id bigint, "
             "happened_at timestamp, tag string, rating float"
         )
-        return self.table("tag_and_rating_events", schema)
+        return self.table("events", schema, zone=time_slot("happened_at", MATCH_TOLERANCE))
 
     @cached_property
     def matches(self) -> VersionedTable:
@@ -97,22 +98,24 @@ class TagsWithRatings(StreamJob):
         )
         return self.table("tags_with_ratings", schema, "tag_event_id", "rating_event_id")
 
-    def sinks(self) -> dict[str, DataStreamWriter]:
+    def source(self) -> DataFrame:
         tags = self.feed("tag_events").where(is_complete_tag_event())
         ratings = valid_events(self.feed("rating_events"))
-        both = union_all(
+        return union_all(
             feed.withColumnRenamed(time, "happened_at").withColumn("is_tag", F.lit(is_tag))
             for feed, time, is_tag in [(tags, "tagged_at", True), (ratings, "rated_at", False)]
         )
-        events = self.without_redeliveries(both, "is_tag")
-        return {"tags_with_ratings": table_sink(events, self.events, then=self._match)}
+
+    def identity(self) -> list[str]:
+        return ["is_tag", "event_id"]
 
     def result(self) -> DataFrame:
         return self.matches.read()
 
-    def _match(self, arrived: DataFrame, number: int) -> None:
-        earliest = total(arrived, shifted(F.min("happened_at"), -MATCH_TOLERANCE))
-        past = self.events.read(before=number).where(F.col("happened_at") >= earliest)
+    def update(self, arrived: DataFrame, number: int) -> None:
+        around = F.array(*(shifted("happened_at", side * MATCH_TOLERANCE) for side in (-1, 0, 1)))
+        moments = arrived.select(F.explode(around).alias("happened_at"))
+        past = self.events.read(before=number, near=moments)
         found = _new_matches(arrived, past).persist()
         try:
             unmatched = (

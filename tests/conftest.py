@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": 4,
             # A join that loses its condition fails, in intermediate results too.
             "spark.sql.crossJoin.enabled": False,
+            # Hadoop's statistics, by which tests measure reading, leave out vectored reads.
+            "spark.hadoop.parquet.hadoop.vectored.io.enabled": False,
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         }

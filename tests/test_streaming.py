@@ -9,12 +9,14 @@ from reelmetrics import settings
 from reelmetrics.queries import streams
 from reelmetrics.queries.registry import QUERIES
 from reelmetrics.sources import files
+from reelmetrics.streaming.scoreboards import TopRatedMovies
 from tests.odd_site import START, odd_site
 from tests.support import add_file, assert_same_rows, rows_of, sql, write_tables
 
 STREAMS = [name for name in QUERIES if name.startswith("stream_")]
 FEEDS = ["ratings_raw", "rating_events", "tag_events"]
-OPTIONS = {"files_per_batch": 1, "state_partitions": 2}
+OPTIONS = {"files_per_batch": 1}
+DAY = 24 * 60
 
 
 def at(minutes: float):
@@ -39,7 +41,7 @@ def forget_last_commit(output) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, tmp_path, name):
+def test_shuffled_batches_and_a_replay_give_the_batch_result(spark, tmp_path, as_if_huge, name):
     site, data, output = odd_site(), tmp_path / "data", tmp_path / "out"
     write_tables(data, **site | {feed: site[feed][0::3] for feed in FEEDS})
     with settings.session_options(spark, {"spark.sql.session.timeZone": "America/New_York"}):
@@ -94,7 +96,7 @@ def test_the_archive_is_divided_by_day_and_sets_invalid_events_aside(spark, tmp_
     arrive_and_run(spark, tmp_path, streams.stream_rating_archive, rating_events=events)
     days = sorted(path.name for path in (tmp_path / "out" / "archive.parquet").glob("rating_day=*"))
     assert days == ["rating_day=2024-03-09", "rating_day=2024-03-10"]
-    assert len(list((tmp_path / "out").glob("archive.parquet/*/*.parquet"))) == len(days)
+    assert len(list((tmp_path / "out").glob("archive.parquet/*/*/*.parquet"))) == len(days)
     quarantine = spark.read.parquet(str(tmp_path / "out" / "quarantine.parquet"))
     assert rows_of(quarantine.select("event_id", "reason")) == [
         (3, "rating_out_of_range"),
@@ -102,11 +104,65 @@ def test_the_archive_is_divided_by_day_and_sets_invalid_events_aside(spark, tmp_
     ]
 
 
-def test_a_horizon_drops_redeliveries_within_it_and_events_beyond_it(spark, tmp_path):
-    job, options = streams.stream_rating_distribution, OPTIONS | {"horizon": "1 hour"}
-    arrive_and_run(spark, tmp_path, job, options, rating_events=[event(1, 600)])
-    later = [event(1, 600), event(2, 590, 2.0), event(3, 0, 1.0)]
-    assert arrive_and_run(spark, tmp_path, job, options, rating_events=later) == [
-        (2.0, 1, 50.0),
-        (4.0, 1, 50.0),
-    ]
+def test_a_redelivery_months_late_counts_once_and_a_new_event_as_late_counts(spark, tmp_path):
+    job, months = streams.stream_rating_distribution, 200 * DAY
+    arrive_and_run(spark, tmp_path, job, rating_events=[event(1, 0)] * 500 + [event(2, months)])
+    late = [event(1, 0), event(3, 0, 1.0), event(4, -months, 1.0)]
+    assert arrive_and_run(spark, tmp_path, job, rating_events=late) == [(1, 2, 50), (4, 2, 50)]
+
+
+def test_a_late_event_finds_a_session_that_began_days_before_it(spark, tmp_path):
+    job, spree = streams.stream_rating_sessions, [event(n, 30 * n) for n in range(200)]
+    arrive_and_run(spark, tmp_path, job, rating_events=spree)
+    extended = arrive_and_run(spark, tmp_path, job, rating_events=[event(200, 6000)])
+    assert extended == [(1, at(0), at(6000), 201, 1, 4.0)]
+
+
+def test_an_unchanged_movie_moves_up_when_the_contenders_fall(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TopRatedMovies, "list_length", 2)
+    monkeypatch.setattr(TopRatedMovies, "most_contenders", 3)
+    job = streams.stream_top_rated_movies
+    stored = [(1, movie, 5 - movie / 2) for movie in range(1, 7)] * 15
+
+    def leaders_after(**tables) -> list[int]:
+        return [row[0] for row in arrive_and_run(spark, tmp_path, job, **tables)]
+
+    def votes(movie: int, stars: float) -> list[tuple]:
+        return [event(1000 * movie + n, 0, stars, movie) for n in range(200)]
+
+    movies = [(movie, "Film", "War") for movie in range(1, 7)]
+    assert leaders_after(ratings=stored, movies=movies, rating_events=votes(6, 5.0)) == [1, 6]
+    assert leaders_after(rating_events=votes(1, 0.5) + votes(2, 0.5)) == [3, 6]
+
+
+@pytest.fixture
+def bytes_read(spark):
+    """Tells the bytes read from files so far. Reading ahead, which would swamp pages, is off."""
+    systems = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem")
+    options = systems.getLocal(spark._jsc.hadoopConfiguration()).getConf()
+    before = options.get("io.file.buffer.size")
+    options.set("io.file.buffer.size", "512")
+    yield lambda: sum(system.getBytesRead() for system in systems.getAllStatistics())
+    options.set("io.file.buffer.size", before)
+
+
+@pytest.mark.parametrize("name", STREAMS[3:])
+def test_ten_times_the_history_costs_a_batch_little_more(spark, tmp_path, bytes_read, name):
+    def read_by_a_small_batch(days: int) -> int:
+        folder, per_day = tmp_path / str(days), 700
+        history = [
+            (n, n * 7919 % 100_003, n // 3, at(n * DAY / per_day)) for n in range(days * per_day)
+        ]
+        batch = [(-1, *history[0][1:]), (-2, *history[-1][1:])]
+        stored = {"ratings": [(1, n // 15, 3.0) for n in range(5 * len(history))], "movie_tags": []}
+        stored["movies"] = [(movie, "Film", "War") for movie in range(0, 2000, 10)]
+        for events, tables in [(history, stored), (batch, {})]:
+            tables["rating_events"] = [(*ids, 4.0, time, time) for *ids, time in events]
+            tables["tag_events"] = [(*ids, f"tag{ids[0]}", time, time) for *ids, time in events]
+            for table, rows in tables.items():
+                add_file(folder / "data", table, rows)
+            before = bytes_read()
+            QUERIES[name](spark, str(folder / "data"), str(folder / "out"))
+        return bytes_read() - before
+
+    assert read_by_a_small_batch(days=150) < 2 * read_by_a_small_batch(days=15)

@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmetrics import settings
 from reelmetrics.sources.tables import SCHEMAS
@@ -99,3 +100,31 @@ def test_files_without_a_commit_are_invisible_and_get_replaced(spark, tmp_path):
     assert rows_of(versioned.read()) == [] and versioned.next_number() == 0
     versioned.replace(table(spark, "ratings", [(1, 1, 1.0)]), 0)
     assert rows_of(versioned.read()) == [(1, 1, 1.0)]
+
+
+def test_rows_without_a_key_go_around_the_join_with_the_changes(spark, tmp_path):
+    versioned = ratings_table(spark, tmp_path, key=["movie_id"], null_keys=False)
+    versioned.replace(table(spark, "ratings", [(1, None, 1.0), (2, 7, 2.0), (3, 8, 3.0)]), 0)
+    versioned.upsert(table(spark, "ratings", [(4, 7, 4.0)]), 1)
+    assert rows_of(versioned.read()) == [(1, None, 1.0), (3, 8, 3.0), (4, 7, 4.0)]
+    plan = plan_of(versioned.read())
+    assert "isnull(movie_id" in plan[: plan.index("Join")] and "coalesce" not in plan
+
+
+def test_a_reader_gets_all_zones_that_it_names_however_scattered(spark, tmp_path):
+    versioned = ratings_table(spark, tmp_path, key=["user_id"], zone=F.col("user_id"))
+    versioned.replace(spark.range(40_000).selectExpr("id user_id", "1 movie_id", "0F rating"), 0)
+    for wanted in ([], [5, 6, 900], [n * n for n in range(200)], range(9000, 20_000)):
+        near = table(spark, "ratings", [(user,) for user in wanted])
+        found = {row[0] for row in rows_of(versioned.read(near=near))}
+        assert found >= set(wanted) and len(found) <= min(100 * len(wanted), 20_000)
+
+
+def test_a_writer_retires_only_obsolete_versions_of_its_own(spark, tmp_path):
+    ratings_table(spark, tmp_path).replace(table(spark, "ratings", []), 0)
+    versioned = ratings_table(spark, tmp_path, max_changes=2)
+    for number in range(1, 6):
+        versioned.replace(table(spark, "ratings", [(number, 1, 1.0)]), number)
+        versioned.retire()
+    assert sorted(int(path.name[:10]) for path in tmp_path.glob("0*")) == [0, 3, 4, 5]
+    assert rows_of(ratings_table(spark, tmp_path).read(before=4)) == [(3, 1, 1.0)]
