@@ -8,6 +8,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.plans.analysis import analyze
+from reelmetrics.plans.consolidation import consolidate
+from reelmetrics.plans.deliveries import apply_delivery
 from reelmetrics.plans.export import export_json
 from reelmetrics.plans.preprocess import preprocess
 from reelmetrics.plans.refresh import full_refresh
@@ -20,8 +22,10 @@ STAGES = {
     "analyze": analyze,
     "export": export_json,
     "refresh": full_refresh,
+    "apply": apply_delivery,
+    "consolidate": consolidate,
 }
-_STREAM_OPTIONS = ("interval", "files_per_batch", "state_partitions", "horizon")
+_STREAM_OPTIONS = ("interval", "files_per_batch")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -66,8 +70,6 @@ def _parser() -> argparse.ArgumentParser:
     streams = run.add_argument_group("streaming jobs")
     streams.add_argument("--interval", help="keep running, with this time between batches")
     streams.add_argument("--files-per-batch", type=int, help="files to take per batch")
-    streams.add_argument("--state-partitions", type=int, help="tasks that share the state")
-    streams.add_argument("--horizon", help="how long to remember event ids (default: for good)")
     return parser
 
 

@@ -1,6 +1,7 @@
 """Stage two: from the stored tables to eleven published CSV datasets."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,19 +32,16 @@ from reelmetrics.sources.tables import read_tables
 logger = logging.getLogger(__name__)
 
 Published = dict[str, DataFrame]
+# Writes the rows of the named dataset, and returns them as written.
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def analyze(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame:
-    """Publish all eleven datasets, and return each one's row count and control total as published.
-
-    The reports fall into four groups that run side by side. Within a group, what they have in
-    common is computed once.
-    """
-    job = _Analysis(spark, tables_dir, reports_dir)
-    groups = [job.movie_reports, job.user_reports, job.consistency_reports, job.distributions]
-    published = {}
-    for datasets in run_concurrently(spark, lambda group: group(), groups):
-        published |= datasets
+    """Publish all eleven datasets, and return each one's row count and control total."""
+    tables = read_tables(spark, tables_dir, "ratings", "movies", "movie_tags")
+    published = compute_reports(
+        *tables, lambda rows, name: publish_dataset(rows, reports_dir, name)
+    )
     return union_all(
         published[name].agg(
             F.lit(name).alias("dataset"),
@@ -54,15 +52,29 @@ def analyze(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame
     )
 
 
+def compute_reports(
+    ratings: DataFrame, movies: DataFrame, tags: DataFrame, store: Store
+) -> Published:
+    """Compute and ``store`` all eleven datasets.
+
+    The reports fall into four groups that run side by side. Within a group, what they have in
+    common is computed once.
+    """
+    job = _Analysis(ratings, movies, tags, store)
+    groups = [job.movie_reports, job.user_reports, job.consistency_reports, job.distributions]
+    published = {}
+    for datasets in run_concurrently(ratings.sparkSession, lambda group: group(), groups):
+        published |= datasets
+    return published
+
+
 class _Analysis:
     """The four groups of reports. Each method publishes one and returns it as published."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, reports_dir: str):
-        self._spark = spark
-        self._reports_dir = reports_dir
-        self._ratings, self._movies, self._tags = read_tables(
-            spark, tables_dir, "ratings", "movies", "movie_tags"
-        )
+    def __init__(self, ratings: DataFrame, movies: DataFrame, tags: DataFrame, store: Store):
+        self._spark = ratings.sparkSession
+        self._ratings, self._movies, self._tags = ratings, movies, tags
+        self._store = store
 
     def distributions(self) -> Published:
         return self._publish(
@@ -106,6 +118,6 @@ class _Analysis:
 
     def _publish(self, **reports: DataFrame) -> Published:
         def publish(name: str) -> DataFrame:
-            return publish_dataset(reports[name], self._reports_dir, name)
+            return self._store(reports[name], name)
 
         return dict(zip(reports, run_concurrently(self._spark, publish, reports)))

@@ -14,9 +14,10 @@ _UP, _DOWN = F.asc_nulls_last, F.desc_nulls_last
 
 @dataclass(frozen=True)
 class Dataset:
-    """A dataset's columns, the one whose sum goes into the manifest, and its row order."""
+    """A dataset's columns, those that identify a row, the one summed in the manifest, and order."""
 
     schema: str
+    key: list[str]
     control: str
     order: dict[str, Callable[[str], Column]] = field(default_factory=dict)
 
@@ -24,54 +25,65 @@ class Dataset:
 DATASETS = {
     "rating_distribution": Dataset(
         "rating float, rating_count bigint, pct double",
+        key=["rating"],
         control="pct",
         order={"rating": _UP},
     ),
     "top_active_users": Dataset(
         "user_id bigint, rating_count bigint",
+        key=["user_id"],
         control="rating_count",
         order={"rating_count": _DOWN, "user_id": _UP},
     ),
     "top_decile_contribution": Dataset(
         "top_user_count bigint, contribution_pct double",
+        key=[],
         control="contribution_pct",
     ),
     "top_user_genre_preference": Dataset(
         "user_id bigint, genre string, rating_count bigint",
+        key=["user_id", "genre"],
         control="rating_count",
         order={"user_id": _UP, "rating_count": _DOWN, "genre": _UP},
     ),
     "genre_distribution": Dataset(
         "genre string, movie_count bigint, pct double",
+        key=["genre"],
         control="movie_count",
         order={"movie_count": _DOWN, "genre": _UP},
     ),
     "top_rated_movies": Dataset(
         "movie_id bigint, avg_rating double, rating_count bigint, title string",
+        key=["movie_id"],
         control="avg_rating",
         order={"avg_rating": _DOWN, "movie_id": _UP, "title": _UP},
     ),
     "user_genre_consistency": Dataset(
         "user_id bigint, genre1 string, genre2 string, genre1_avg double, genre2_avg double, "
         "rating_gap double, consistency string",
+        key=["user_id"],
         control="rating_gap",
     ),
     "consistency_distribution": Dataset(
         "consistency string, user_count bigint",
+        key=["consistency"],
         control="user_count",
     ),
     "high_score_tags": Dataset(
         "tag string, tag_count bigint",
+        key=["tag"],
         control="tag_count",
         order={"tag_count": _DOWN, "tag": _UP},
     ),
     "low_score_tags": Dataset(
         "tag string, tag_count bigint",
+        key=["tag"],
         control="tag_count",
         order={"tag_count": _DOWN, "tag": _UP},
     ),
     "tag_rating_preference": Dataset(
         "tag string, avg_rating double, movie_count bigint, row_count bigint",
+        key=["tag"],
         control="avg_rating",
         order={"avg_rating": _DOWN, "tag": _UP},
     ),

@@ -1,11 +1,13 @@
 """All three stages in order, resuming at the first one whose output is not up to date."""
 
 import hashlib
+import itertools
 import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmetrics.operators.relational import checksum
 from reelmetrics.plans.analysis import analyze
 from reelmetrics.plans.datasets import DATASETS
 from reelmetrics.plans.export import export_json
@@ -16,6 +18,8 @@ logger = logging.getLogger(__name__)
 
 Stage = Callable[[SparkSession, str, str], object]
 
+_MOST_FILES_LISTED_HERE = 500
+
 
 def full_refresh(spark: SparkSession, delivery_dir: str, output_dir: str) -> DataFrame:
     """Turn a CSV delivery into ``tables``, ``reports`` and ``exports`` below ``output_dir``.
@@ -48,4 +52,9 @@ def run_unless_finished(spark: SparkSession, stage: Stage, source: str, target:
 
 
 def _describe_files(spark: SparkSession, path: str) -> str:
-    return hashlib.sha256(repr(sorted(files.list_files(spark, path))).encode()).hexdigest()
+    """A checksum of the names, sizes and times of all files; Spark lists them if they are many."""
+    listed = list(itertools.islice(files.list_files(spark, path), _MOST_FILES_LISTED_HERE + 1))
+    if len(listed) <= _MOST_FILES_LISTED_HERE:
+        return hashlib.sha256(repr(sorted(listed)).encode()).hexdigest()
+    entries = spark.read.load(path, "binaryFile", recursiveFileLookup=True).drop("content")
+    return checksum(entries)

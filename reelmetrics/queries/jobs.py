@@ -1,15 +1,17 @@
-"""The three stages from delivered CSV lines to JSON results, singly and together."""
+"""The three stages from delivered CSV lines to JSON results, and the jobs that maintain tables."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmetrics.operators.consistency import user_genre_consistency
 from reelmetrics.plans.analysis import analyze
+from reelmetrics.plans.consolidation import consolidate
 from reelmetrics.plans.datasets import DATASETS
+from reelmetrics.plans.deliveries import apply_delivery
 from reelmetrics.plans.export import export_json
 from reelmetrics.plans.preprocess import preprocess
 from reelmetrics.plans.refresh import full_refresh, run_unless_finished
-from reelmetrics.queries import cleaning, movies, tags, users
-from reelmetrics.queries.sql_parts import rounded
+from reelmetrics.queries import audits, cleaning, movies, tags, upserts, users
+from reelmetrics.queries.sql_parts import GENRE_SETS, TITLES, rounded
 from reelmetrics.sources import files
 from reelmetrics.sources.delivery import unpack_lines
 from reelmetrics.sources.published import publish_csv, publish_json
@@ -130,6 +132,84 @@ def full_refresh_job(
 FULL_REFRESH_JOB_SQL = f"{_WITH_CLEANED_CSV_LINES} SELECT * FROM ({tags.TAG_RATING_PREFERENCE_SQL})"
 
 
+def apply_delivery_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Add a delivery to all three stored tables, publish the reports anew and log their changes."""
+    return apply_delivery(spark, data_dir, output_folder(spark, output_dir))
+
+
+_WITH_DELIVERY = f"""
+WITH ratings AS (FROM main.ratings UNION ALL ({cleaning.CLEAN_RATINGS_SQL})),
+movie_tags AS (FROM main.movie_tags UNION ALL ({cleaning.CLEAN_TAGS_SQL})),
+merged AS ({upserts.UPSERT_MOVIE_CATALOG_SQL}),
+movies AS (SELECT movie_id, title, genres FROM merged)
+"""
+
+
+def _dataset_changes(name: str, definition: str) -> str:
+    by_key = f"""
+        SELECT row({", ".join(["1", *DATASETS[name].key])}) AS dataset_key, count(*) AS size,
+               list(report ORDER BY report) AS content
+        FROM ({definition}) AS report GROUP BY 1
+    """
+    return f"""
+    SELECT '{name}' AS dataset,
+           coalesce(sum(was.size), 0)::BIGINT AS rows_before,
+           coalesce(sum(now.size), 0)::BIGINT AS rows_after,
+           count(*) FILTER (was.size IS NULL) AS added_keys,
+           count(*) FILTER (now.size IS NULL) AS removed_keys,
+           count(*) FILTER (was.content <> now.content) AS changed_keys
+    FROM ({by_key}) AS was FULL JOIN ({_WITH_DELIVERY} {by_key}) AS now
+        ON was.dataset_key IS NOT DISTINCT FROM now.dataset_key
+    """
+
+
+APPLY_DELIVERY_JOB_SQL = " UNION ALL ".join(
+    _dataset_changes(name, definition) for name, definition in _DATASET_DEFINITIONS.items()
+)
+
+
+def consolidate_tables_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Merge split movies, repeated ratings and tag spellings, and set unmatched rows aside."""
+    return consolidate(spark, data_dir, output_folder(spark, output_dir))
+
+
+CONSOLIDATE_TABLES_JOB_SQL = f"""
+WITH lowered AS (
+    SELECT *, translate(title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS small
+    FROM {TITLES}
+),
+listed AS (
+    SELECT movie_id, title, min(movie_id) OVER same_title AS merged_id FROM lowered
+    WINDOW same_title AS (PARTITION BY trim(regexp_replace(small, '[[:space:]]+', ' ', 'g'), ' '))
+),
+catalog AS (
+    SELECT merged_id, arg_min(title, movie_id) AS title, count(DISTINCT movie_id) AS id_count,
+           coalesce(string_agg(DISTINCT genre, '|' ORDER BY genre), '') AS genres
+    FROM listed LEFT JOIN {GENRE_SETS} USING (movie_id) GROUP BY merged_id
+),
+rated AS (
+    SELECT merged_id, count(*) AS raters, avg(rating) AS mean_rating
+    FROM (
+        SELECT merged_id, avg(rating::DOUBLE) AS rating FROM ratings JOIN listed USING (movie_id)
+        WHERE user_id IS NOT NULL GROUP BY merged_id, user_id)
+    GROUP BY merged_id
+),
+tagged AS (
+    SELECT merged_id, count(DISTINCT (user_id, coalesce(preferred_tag, tag))) AS uses
+    FROM movie_tags JOIN listed USING (movie_id)
+    LEFT JOIN ({audits.TAG_SPELLING_VARIANTS_SQL}) USING (tag)
+    WHERE user_id IS NOT NULL AND regexp_matches(tag, '[^[:space:]]') GROUP BY merged_id
+)
+SELECT merged_id AS movie_id, title, genres, id_count, coalesce(raters, 0) AS rating_count,
+       mean_rating, coalesce(uses, 0) AS tag_count
+FROM catalog LEFT JOIN rated USING (merged_id) LEFT JOIN tagged USING (merged_id)
+"""
+
+
 def published_csv_roundtrip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

@@ -7,11 +7,14 @@ from datetime import timedelta
 
 import pytest
 
-from reelmetrics.plans import analysis, refresh, upserts
+from reelmetrics.plans import analysis, deliveries, refresh, upserts
+from reelmetrics.plans.consolidation import consolidate
 from reelmetrics.plans.datasets import DATASETS
 from reelmetrics.plans.export import export_json
+from reelmetrics.queries.jobs import preprocess_job
 from reelmetrics.queries.tags import TAG_AUDIT_SQL
 from reelmetrics.sources import files
+from reelmetrics.sources.tables import read_table
 from tests.odd_site import START
 from tests.support import rows_of, sql, write_tables
 
@@ -153,7 +156,7 @@ def test_the_newest_valid_event_replaces_all_stored_ratings_of_its_pair(spark, t
 def test_a_merge_writes_only_its_own_ratings_and_keeps_earlier_ones(spark, tmp_path):
     stored, store = [(user, 1, 3.0) for user in [None, *range(50)]], tmp_path / "store"
     for number, users in enumerate([(1, 60), (60, 61)]):
-        events = [(user, user, 1, float(number), START, START) for user in users]
+        events = [(user + 100 * number, user, 1, float(number), START, START) for user in users]
         data = write_tables(tmp_path / str(number), ratings=stored, rating_events=events)
         merged = upserts.upsert_ratings(spark, data, str(store))
     assert merged.count() == 53
@@ -183,3 +186,88 @@ def test_a_delivery_counts_once_and_old_ratings_are_read_once(spark, tmp_path, m
     newer = offer("next", ratings_raw=[("1", "1", "0")])
     assert newer == [(1, 3, 1, 3.0, 2.0), (2, 1, 0, 5.0, 5.0)]
     assert offer("first once more", ratings_raw=delivery) == newer
+
+
+def test_an_older_or_repeated_event_in_a_later_run_writes_nothing(spark, tmp_path):
+    newer, older = (1, 1, 1, 5.0, START, START), (2, 1, 1, 1.0, START - timedelta(days=2), START)
+    for number, feed in enumerate([[newer], [older], [newer, older]]):
+        data = write_tables(tmp_path / str(number), ratings=[(1, 1, 3.0)], rating_events=feed)
+        merged = upserts.upsert_ratings(spark, data, str(tmp_path / "store"))
+        assert rows_of(merged.drop("row_status")) == [(1, 1, 5.0)]
+    assert len(list(tmp_path.glob("store/ratings/0*"))) == 2
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_odd_lines_count_alike_in_either_order(spark, tmp_path, step):
+    # These corrupted lines are made up for the test.
+    long_tag = 'a, \\"b\\" ' * 50_000
+    lines = ["\ufeff1,2,marked", "\0", "\x1a", " \x01 ", "," * 1_100_000, f'3,4,"{long_tag}"']
+    numbered = [(number, "tags", line) for number, line in enumerate(lines[::step])]
+    output = tmp_path / "out"
+    summary = preprocess_job(spark, write_tables(tmp_path, csv_lines=numbered), str(output))
+    assert rows_of(summary)[-1] == ("tags", 3, 2, 1, 2)
+    stored = rows_of(read_table(spark, str(output / "tables"), "movie_tags"))
+    assert stored == [(None, 2, "marked"), (3, 4, ("a b " * 50_000).strip())]
+
+
+def test_a_change_among_very_many_files_is_noticed_too(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(refresh, "_MOST_FILES_LISTED_HERE", 2)
+    before = refresh._describe_files(spark, deliver(tmp_path, "4.5"))
+    assert refresh._describe_files(spark, str(tmp_path)) == before
+    assert refresh._describe_files(spark, deliver(tmp_path, "3")) != before
+
+
+def test_a_delivery_changes_all_tables_or_none_and_counts_once(spark, tmp_path, monkeypatch):
+    stored = {
+        "ratings": [(1, 1, 4.0)],
+        "movies": [(1, "Old", "War")],
+        "movie_tags": [(1, 1, "calm")],
+    }
+    delivered = {"ratings_raw": [("2", "1", "1")], "movies_raw": [("1", "New", "Noir")]}
+    data = write_tables(tmp_path / "data", **stored, **delivered, tags_raw=[("2", "1", "dark!")])
+    output, commit = tmp_path / "out", files.write_text
+
+    def tables() -> dict:
+        store = deliveries.DeliveryStore(spark, str(output / "store"))
+        return {name: rows_of(store.read(name)) for name in stored}
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(files, "write_text", lambda *to: (commit if "start" in to[1] else stop)(*to))
+        deliveries.apply_delivery(spark, data, str(output))
+    assert tables() == stored
+
+    for _ in range(2):
+        result = deliveries.apply_delivery(spark, data, str(output))
+        summary = {name: rest for name, *rest in rows_of(result)}
+        assert [len(rows) for rows in tables().values()] == [2, 1, 2]
+        assert summary["rating_distribution"] == [1, 2, 1, 0, 1]
+        assert summary["genre_distribution"] == [1, 1, 1, 1, 0]
+        assert summary["high_score_tags"] == [1, 0, 0, 1, 0]
+        assert summary["top_rated_movies"] == [0, 0, 0, 0, 0]
+    assert published_rows(output / "reports" / "genre_distribution")[0]["genre"] == "Noir"
+    log = spark.read.parquet(str(output / "changes" / "*")).where("dataset = 'high_score_tags'")
+    assert rows_of(log.select("record", "change")) == [('{"tag":"calm","tag_count":1}', "removed")]
+
+
+def test_consolidation_merges_movies_and_accounts_for_every_row(spark, tmp_path):
+    movies = [(5, "The  Film", "War"), (3, "the film ", "Noir|War"), (3, "zz", "Drama")]
+    movies += [(9, "B", "")]
+    ratings = [(1, 5, 4.0), (1, 3, 1.0), (1, 3, 1.0), (2, 5, 5.0), (None, 3, 0.0), (1, 7, 0.0)]
+    tags = [(1, 5, "Must See"), (1, 3, "mustsee"), (2, None, "mustsee"), (2, 3, " ")]
+    data = write_tables(tmp_path / "in", movies=movies, ratings=ratings, movie_tags=tags)
+    assert rows_of(consolidate(spark, data, str(tmp_path))) == [
+        (3, "the film ", "Drama|Noir|War", 2, 2, 3.5, 1),
+        (9, "B", "", 1, 0, None, 0),
+    ]
+
+    def stored(name: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(str(tmp_path / f"{name}.parquet")))
+
+    assert stored("movie_id_map") == [(3, 3), (5, 3), (9, 9)]
+    assert stored("movie_tags") == [(1, 3, "mustsee")]
+    assert rows_of(read_table(spark, str(tmp_path), "ratings")) == [(1, 3, 2.0), (2, 3, 5.0)]
+    reasons = [row[-1] for row in stored("quarantine/ratings")]
+    assert reasons == ["missing_user_id", "unlisted_movie"]
+    assert [row[-1] for row in stored("quarantine/movie_tags")] == ["missing_movie_id", "blank_tag"]
+    with pytest.raises(ValueError, match="replace the input"):
+        consolidate(spark, data, f"file://{data}/")
