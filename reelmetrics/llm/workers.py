@@ -1,10 +1,6 @@
 """Running Python on executors in pieces of bounded size, and moving arrays between tasks."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -12,33 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmetrics.sources import files
-from reelmetrics.sources.scratch import shared_folder
+from reelmetrics.shipping import ship_library
 
 PIECE_BYTES = 4 * 2**20
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-_LIBRARY = Path(__file__).resolve().parents[1]
-_supplied_contexts = WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
     """Let Python workers import the library, and feed them small batches unless told otherwise."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, PIECE_BYTES)
-    context = spark.sparkContext
-    # A library that was imported from an archive came with --py-files and is there already.
-    if context in _supplied_contexts or not _LIBRARY.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for source in _LIBRARY.rglob("*.py"):
-            archive.write(source, source.relative_to(_LIBRARY.parent))
-    folder = files.TemporaryFolder(spark, shared_folder(spark))
-    path = files.child(folder.uri, f"{_LIBRARY.name}-sources.zip")
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _supplied_contexts.add(context)
+    ship_library(spark)
 
 
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
