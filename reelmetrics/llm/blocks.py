@@ -7,7 +7,8 @@ of a few megabytes, and two shuffles move packed arrays instead:
 2. Each bucket adds up what it got and tells every block the totals of those of its keys that matter.
 
 A key appears once per block however hot it is, and no document id travels with it. Buckets grow in
-number with the corpus, so neither kind of group grows with it.
+number with the corpus, so neither kind of group grows with it. Where they are so many that a block's
+arrays would crumble, relays stand between: each adds up a wide range for many blocks and passes it on.
 """
 
 import math
@@ -18,7 +19,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,8 @@ from reelmetrics.sources.scratch import materialize_and_measure
 
 # A text has at most one word in two bytes, and usually one in six.
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
+# No sender cuts its keys into more arrays than this.
+_FAN_OUT = 2048
 # By default Parquet first looks at the size of a row group after 100 rows; these rows are large.
 LARGE_ROWS = {
     "parquet.block.size": 8 * 2**20,
@@ -39,6 +42,9 @@ LARGE_ROWS = {
     "compression": "none",
 }
 _MESSAGES = "block long, bucket long, keys binary, counts binary"
+_MESSAGE_FIELDS = pa.schema(
+    {"block": pa.int64(), "bucket": pa.int64(), "keys": pa.binary(), "counts": pa.binary()}
+)
 
 
 class Counts(NamedTuple):
@@ -97,28 +103,13 @@ class TextBlocks:
         their high bits.
         """
         buckets = max(1, math.ceil(self.text_bytes / _TEXT_BYTES_PER_BUCKET))
+        ranges = min(buckets, _FAN_OUT)
 
         def send(block: int, *inputs) -> list:
-            keys, counts = keys_of(*inputs)
-            bucket = (keys >> 32) * np.uint64(buckets) >> 32
-            starts = workers.run_starts(bucket)
-            packed = [list(map(pack, np.split(each, starts)[1:])) for each in (keys, counts)]
-            return [[block] * len(starts), bucket[starts].astype(np.int64), *packed]
+            return _messages(block, keys_of(*inputs), ranges)
 
-        def answer(received: pa.Table) -> pa.Table:
-            keys, counts = _unpacked(received)
-            totals = Counts.of(keys, counts)
-            picked = matters(totals.counts)
-            found = Counts(totals.keys[picked], totals.counts[picked]).look_up(keys)
-            answers = [
-                [pack(sent[total > 0]) for sent, total in zip(keys, found)],
-                [pack(total[total > 0]) for total in found],
-            ]
-            columns = [received["block"], received["bucket"], *answers]
-            return pa.table(columns, schema=received.schema).filter([each.any() for each in found])
-
-        sent = self._visit(send, _MESSAGES, given).repartition(self._tasks, "bucket")
-        return settle(sent.groupBy("bucket").applyInArrow(answer, _MESSAGES), LARGE_ROWS)
+        sent = self._visit(send, _MESSAGES, given)
+        return settle(self._answers(sent, ranges, math.ceil(buckets / ranges), matters), LARGE_ROWS)
 
     def map(self, compute: Callable[..., Sequence], schema: str, given: DataFrame | None = None):
         """Turn every block into the columns of ``schema``.
@@ -134,6 +125,36 @@ class TextBlocks:
         blocks = math.ceil(self.text_bytes / workers.PIECE_BYTES)
         return max(1, min(2 * blocks, settings.shuffle_partitions(self.table.sparkSession)))
 
+    def _grouped(self, rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(self._tasks, *keys).groupBy(*keys)
+
+    def _answers(self, sent: DataFrame, ranges: int, relays: int, matters: Callable) -> DataFrame:
+        """Answer messages that cut the keys into ``ranges``, each too large for under ``relays``."""
+        finer = min(relays, _FAN_OUT)
+
+        def judge(received: pa.Table) -> pa.Table:
+            keys, counts = _unpacked(received)
+            totals = Counts.of(keys, counts)
+            picked = matters(totals.counts)
+            return _replies(received, keys, Counts(totals.keys[picked], totals.counts[picked]))
+
+        def pass_on(received: pa.Table) -> pa.Table:
+            relay, sums = received["relay"][0].as_py(), Counts.of(*_unpacked(received))
+            return pa.table(_messages(relay, sums, ranges * finer), schema=_MESSAGE_FIELDS)
+
+        def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
+            return _replies(received, _unpacked(received)[0], Counts.of(*_unpacked(answers)))
+
+        if relays == 1:
+            return self._grouped(sent, "bucket").applyInArrow(judge, _MESSAGES)
+        addressed = sent.withColumn("relay", F.pmod(F.xxhash64("block"), relays))
+        received = self._grouped(addressed, "relay", "bucket")
+        passed_on = received.applyInArrow(pass_on, _MESSAGES)
+        answers = self._answers(passed_on, ranges * finer, math.ceil(relays / finer), matters)
+        returned = answers.selectExpr("block relay", f"bucket div {finer} bucket", "keys", "counts")
+        both = received.cogroup(self._grouped(returned, "relay", "bucket"))
+        return both.applyInArrow(pass_back, _MESSAGES)
+
     def _visit(self, compute: Callable[..., Sequence], schema: str, given: DataFrame | None):
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
         blocks = self.table.select("block", "documents")
@@ -153,8 +174,28 @@ class TextBlocks:
 
         if given is None:
             return blocks.mapInArrow(alone, schema)
-        sides = [rows.repartition(self._tasks, "block").groupBy("block") for rows in (blocks, given)]
-        return sides[0].cogroup(sides[1]).applyInArrow(with_counts, schema)
+        both = self._grouped(blocks, "block").cogroup(self._grouped(given, "block"))
+        return both.applyInArrow(with_counts, schema)
+
+
+def _messages(sender: int, counted: Counts, ranges: int) -> list:
+    """The columns of one message for each range of the key space in which the sender has keys."""
+    bucket = (counted.keys >> 32) * np.uint64(ranges) >> 32
+    starts = workers.run_starts(bucket)
+    packed = [list(map(pack, np.split(each, starts)[1:])) for each in counted]
+    return [[sender] * len(starts), bucket[starts].astype(np.int64), *packed]
+
+
+def _replies(received: pa.Table, keys: list[np.ndarray], totals: Counts) -> pa.Table:
+    """For each message, those of its ``keys`` that have one of the ``totals``, if there are any."""
+    found = totals.look_up(keys)
+    columns = [
+        received["block"],
+        received["bucket"],
+        [pack(sent[total > 0]) for sent, total in zip(keys, found)],
+        [pack(total[total > 0]) for total in found],
+    ]
+    return pa.table(columns, schema=_MESSAGE_FIELDS).filter([each.any() for each in found])
 
 
 def _unpacked(messages: pa.Table) -> list[list[np.ndarray]]:

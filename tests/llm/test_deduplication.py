@@ -136,7 +136,9 @@ def test_overlapping_and_hot_repeats(spark, tmp_path, in_small_pieces, window, v
     assert_same_rows(result, without_repeats(rows, window))
 
 
-def test_counts_over_blocks_survive_failed_tasks(spark, tmp_path, in_small_pieces):
+@pytest.mark.parametrize("fan_out", [100, 2], ids=["direct", "two levels of relays"])
+def test_counts_survive_failed_tasks(spark, tmp_path, in_small_pieces, monkeypatch, fan_out):
+    monkeypatch.setattr("reelmetrics.llm.blocks._FAN_OUT", fan_out)
     rows = [(number, "hot " + prose(number, 30, 2000)) for number in range(300)]
     blocks = TextBlocks.store(documents(spark, tmp_path, rows).select("doc_id", "text"))
 
