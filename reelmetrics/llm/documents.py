@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
+from reelmetrics.llm.screens import Screen
 from reelmetrics.operators.skew import Spread
 from reelmetrics.sources.scratch import materialize, materialize_and_measure
 
@@ -42,7 +43,8 @@ def settle(rows: DataFrame, options: dict | None = None) -> DataFrame:
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that ``decisions`` keep.
 
-    ``decisions`` has ``row_key, kept`` for every row. Of repeated rows at most one stays.
+    ``decisions`` has ``row_key, kept`` for every row. Of repeated rows at most one stays. Rows that
+    a screen shows to be unaffected are not shuffled.
     """
     decisions = settle(decisions.select("row_key", "kept"))
     affected, measured = materialize_and_measure(
@@ -54,9 +56,11 @@ def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     )
     spread = Spread.of(decisions, "row_key")
     keyed = docs.select(row_key(), F.struct("*").alias("document"))
-    kept = spread.join(keyed, affected, "left_anti")
+    marked = Screen.of(affected, "row_key").mark(keyed, "row_key")
+    doubtful, unaffected = (marked.where(test).drop("passes") for test in ("passes", "NOT passes"))
+    kept = unaffected.unionByName(spread.join(doubtful, affected, "left_anti"))
     if measured["repeated"]:
-        repeated = spread.join(keyed, affected.where("one_stays"), "left_semi")
+        repeated = spread.join(doubtful, affected.where("one_stays"), "left_semi")
         one_of_them = F.min_by("document", F.col("document").cast("string")).alias("document")
         kept = kept.unionByName(repeated.groupBy("row_key").agg(one_of_them))
     return kept.select("document.*")

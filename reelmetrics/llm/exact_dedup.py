@@ -8,12 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.llm.documents import ascii_lower, doc_id, keep_rows, row_key, settle, whole_text
+from reelmetrics.llm.screens import Screen
 from reelmetrics.operators.skew import spread_join
 from reelmetrics.sources.scratch import release
 
-# Surviving groups reach the texts as a bitmap of at most this many 64-bit words.
-_BITMAP_WORDS = 2**22
-
 
 def content_hash() -> Column:
     """The SHA-256 of a document's normalised text, in lower-case hex."""
@@ -31,19 +29,17 @@ def exact_duplicates(docs: DataFrame, *carried: Column, prefix_length: int = 128
     outline = F.xxhash64(length, ascii_lower(F.substring(whole_text(), 1, prefix_length)))
     survivors = _surviving_outlines(docs.select(length.alias("length"), outline.alias("outline")))
 
-    # The bitmap may let a few more texts through. They are hashed in vain and stay alone.
-    marked = docs.select(
-        doc_id(), whole_text(), F.struct(doc_id(), *carried).alias("carried"), *_bit_of(outline)
-    ).join(F.broadcast(survivors), "word", "left")
+    # The screen may let a few more texts through. They are hashed in vain and stay alone.
+    needed = docs.select(doc_id(), whole_text(), F.struct(doc_id(), *carried).alias("carried"))
     rows = settle(
-        marked.select(
+        survivors.mark(needed, outline).select(
             "doc_id",
             "carried",
-            F.when(F.col("bits").bitwiseAND(F.col("bit")) != 0, content_hash()).alias("content"),
+            F.when(F.col("passes"), content_hash()).alias("content"),
             F.monotonically_increasing_id().alias("row"),
         )
     )
-    release(survivors)
+    release(survivors.bitmap)
 
     hashed = rows.where("content IS NOT NULL")
     groups = hashed.groupBy("content").agg(
@@ -64,19 +60,12 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     return keep_rows(docs, exact_duplicates(docs, row_key()))
 
 
-def _surviving_outlines(rows: DataFrame) -> DataFrame:
-    """``word, bits``: a bitmap of the outlines, hashes of length and prefix, that texts share."""
+def _surviving_outlines(rows: DataFrame) -> Screen:
+    """The outlines, hashes of length and prefix, that texts share."""
     outlines = settle(rows)
     lengths = settle(outlines.groupBy("length").count().where("count > 1"))
     same_length = spread_join(outlines, lengths, "length", how="left_semi")
     same_prefix = same_length.groupBy("outline").count().where("count > 1")
-    bits = same_prefix.select(*_bit_of(F.col("outline")))
-    bitmap = settle(bits.groupBy("word").agg(F.bit_or("bit").alias("bits")))
+    survivors = Screen.of(same_prefix, "outline")
     release(outlines, lengths)
-    return bitmap
-
-
-def _bit_of(outline: Column) -> list[Column]:
-    word = F.pmod(F.shiftright(outline, 6), _BITMAP_WORDS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(outline, 64).cast("int"))
-    return [word.alias("word"), bit.alias("bit")]
+    return survivors
