@@ -13,12 +13,11 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelmetrics.llm import workers
 from reelmetrics.llm.documents import doc_id, settle, whole_text
-from reelmetrics.operators.relational import top_per_group
 from reelmetrics.sources.scratch import release, written_rows
 
 UNDETERMINED = "und"
@@ -137,13 +136,24 @@ class LanguageModel:
 
 
 def _sampled_vectors(labelled: DataFrame, per_language: int) -> DataFrame:
-    """``lang, draw, features, counts`` for the distinct texts of each language that hash lowest."""
-    drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    chosen = top_per_group(drawn.select("lang", "draw").distinct(), "lang", ["draw"], per_language)
-    last_draws = settle(chosen.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    if written_rows(last_draws) > MOST_LANGUAGES:
+    """``lang, draw, features, counts`` for the distinct texts of each language that hash lowest.
+
+    A histogram of the hashes, in steps of about 2%, shows where each language's sample is full. So no
+    task has to rank the texts of a whole language.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
+    drawn = labelled.withColumns({"draw": draw, "step": F.ceil(50 * F.log1p(draw))})
+    histogram = drawn.groupBy("lang", "step").agg(F.count_distinct("draw").alias("texts"))
+    so_far = F.sum("texts").over(Window.partitionBy("lang").orderBy("step"))
+    last_steps = settle(
+        histogram.withColumn("fits", so_far <= F.greatest("texts", F.lit(per_language)))
+        .where("fits")
+        .groupBy("lang")
+        .agg(F.max("step").alias("last_step"))
+    )
+    if written_rows(last_steps) > MOST_LANGUAGES:
         raise ValueError(f"The labels name more than {MOST_LANGUAGES} languages.")
-    sample = drawn.join(F.broadcast(last_draws), "lang").where("draw <= last_draw").distinct()
+    sample = drawn.join(F.broadcast(last_steps), "lang").where("step <= last_step").distinct()
 
     def vectorize(piece: pa.RecordBatch) -> list:
         features, counts = [], []
