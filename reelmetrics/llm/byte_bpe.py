@@ -6,6 +6,7 @@ scored by negative rank, and it normalises nothing. No tokenizer is trained.
 """
 
 import base64
+import itertools
 import struct
 from dataclasses import dataclass
 from functools import cached_property
@@ -93,7 +94,7 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 @dataclass
 class _Model:
     serialised: bytes
-    ranks: list[int]
+    ranks: np.ndarray
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> "_Model":
@@ -102,11 +103,11 @@ class _Model:
         if max(ranks.values()) > 2**24:
             raise ValueError("Scores are 32-bit floats, which cannot tell such high ranks apart.")
         ranks = {token: rank for token, rank in ranks.items() if token}
-        return cls(sentencepiece_model(ranks), list(ranks.values()))
+        return cls(sentencepiece_model(ranks), np.fromiter(ranks.values(), np.int32))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         segments = Segments.of(texts)
-        packed = pa.array(map(self._segment_ids.__getitem__, segments.distinct), pa.large_binary())
+        packed = pa.array(self._segment_ids.results(segments.distinct), pa.large_binary())
         _, offsets, content = packed.take(segments.indexes).buffers()
         offsets = np.frombuffer(offsets, np.int64)[segments.offsets] // 4
         ids = np.frombuffer(content or b"", np.int32, offsets[-1])
@@ -124,29 +125,31 @@ class _Model:
         return SentencePieceProcessor(model_proto=self.serialised)
 
     @cached_property
-    def _rank_of_piece(self) -> dict[str, int]:
-        return dict(zip(self._processor.id_to_piece(list(range(len(self.ranks)))), self.ranks))
+    def _piece_ids(self) -> dict[str, int]:
+        ids = list(range(len(self.ranks)))
+        return dict(zip(self._processor.id_to_piece(ids), ids))
 
     @cached_property
     def _token_bytes(self) -> pa.Array:
-        by_rank = {rank: unmapped(piece) for piece, rank in self._rank_of_piece.items()}
+        by_rank = dict(zip(self.ranks.tolist(), map(unmapped, self._piece_ids)))
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
     @cached_property
     def _segment_ids(self) -> SegmentCache:
-        merge, ranks, rank_of_piece = self._processor.encode, self.ranks, self._rank_of_piece
-
-        def ids_of(segment: str) -> bytes:
-            ids = []
-            for pretoken in pretokens(segment):
-                # Under a file of ranks, a pre-token that is a token is taken even without merges to it.
-                if pretoken in rank_of_piece:
-                    ids.append(rank_of_piece[pretoken])
-                else:
-                    ids += [ranks[piece] for piece in merge(pretoken)]
-            return struct.pack(f"{len(ids)}i", *ids)
-
-        return SegmentCache(ids_of)
+        return SegmentCache(self._packed_ids)
+
+    def _packed_ids(self, segments: list[str]) -> list[bytes]:
+        split = list(map(pretokens, segments))
+        flat = list(itertools.chain.from_iterable(split))
+        merged = self._processor.encode(flat, num_threads=1)
+        # Under a file of ranks, a pre-token that is a token is taken even if no merge leads to it.
+        for place, piece in enumerate(map(self._piece_ids.get, flat)):
+            if piece is not None:
+                merged[place] = [piece]
+        pieces = np.fromiter(itertools.chain.from_iterable(merged), np.int32)
+        ids = self.ranks[pieces].tobytes()
+        ends = workers.offsets_of(list(map(len, merged)))[workers.offsets_of(list(map(len, split)))]
+        return [ids[start:end] for start, end in itertools.pairwise((4 * ends).tolist())]
 
 
 def _field(number: int, value: bytes | float | int) -> bytes:

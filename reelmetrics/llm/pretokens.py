@@ -4,11 +4,14 @@ The split pattern is the usual one of byte-level BPE vocabularies::
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-Under it, a pre-token always starts at the last white space before something else, and the text on
-either side of that point splits the same alone. Arrow can therefore cut texts there into segments,
-mostly single words, and the pattern need only run on the distinct ones.
+Under it, a pre-token always starts at the last white space before something else, and wherever a run
+of letters ends. The text on either side of such a point splits the same alone. Arrow can therefore
+cut texts there into segments, mostly single words, and only the distinct ones need any more work.
 """
 
+import codecs
+import string
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +27,9 @@ _LONGEST_CACHED = 64
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The first UTF-8 bytes of all other Unicode white space.
 _MAY_START_SPACE = _IS_ASCII_SPACE | np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Below this, in Latin, Greek and Cyrillic, all recent Unicode versions agree on what is a letter.
+_END_OF_SETTLED_SCRIPTS = "\u0530"
 
 _splitter = ByteLevel(add_prefix_space=False, use_regex=True)
 
@@ -35,13 +41,13 @@ def _byte_alphabet() -> str:
     return "".join(c if c.isprintable() and c != " " else next(spare) for c in characters)
 
 
-_TO_ALPHABET = dict(enumerate(_byte_alphabet()))
-_FROM_ALPHABET = {ord(character): byte for byte, character in _TO_ALPHABET.items()}
+_ALPHABET = _byte_alphabet()
+_FROM_ALPHABET = {ord(character): byte for byte, character in enumerate(_ALPHABET)}
 
 
 def byte_mapped(raw: bytes) -> str:
     """Spell bytes with one visible character each."""
-    return raw.decode("latin-1").translate(_TO_ALPHABET)
+    return codecs.charmap_decode(raw, "strict", _ALPHABET)[0]
 
 
 def unmapped(piece: str) -> bytes:
@@ -51,6 +57,9 @@ def unmapped(piece: str) -> bytes:
 
 def pretokens(text: str) -> list[str]:
     """The matches of the split pattern, byte-mapped."""
+    word = text.removeprefix(" ")
+    if word.isalpha() and (word.isascii() or max(word) < _END_OF_SETTLED_SCRIPTS):
+        return [byte_mapped(text.encode())]
     return [piece for piece, _ in _splitter.pre_tokenize_str(text)]
 
 
@@ -68,6 +77,8 @@ class Segments(NamedTuple):
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] <= ord(" "))
         is_cut[spaces] = _IS_ASCII_SPACE[content[spaces]] & ~_MAY_START_SPACE[content[spaces + 1]]
+        signs = np.flatnonzero(content[1:] < ord("A")) + 1
+        is_cut[signs] |= _IS_ASCII_LETTER[content[signs - 1]]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = pa.LargeStringArray.from_buffers(
@@ -80,17 +91,21 @@ class Segments(NamedTuple):
         )
 
 
-class SegmentCache(dict):
-    """Results by segment, computed on first use. It starts afresh when it is full."""
+class SegmentCache:
+    """Results by segment, of which ``compute`` makes many at once. When full, it keeps those in use."""
 
-    def __init__(self, compute):
-        super().__init__()
+    def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
-
-    def __missing__(self, segment: str):
-        result = self._compute(segment)
-        if len(self) >= CACHED_SEGMENTS:
-            self.clear()
-        if len(segment) <= _LONGEST_CACHED:
-            self[segment] = result
-        return result
+        self._known = {}
+
+    def results(self, segments: list[str]) -> list:
+        """One result for each of these distinct segments."""
+        results = list(map(self._known.get, segments))
+        missing = [place for place, result in enumerate(results) if result is None]
+        if len(self._known) + len(missing) > CACHED_SEGMENTS:
+            self._known = {each: known for each, known in zip(segments, results) if known is not None}
+        for place, result in zip(missing, self._compute([segments[place] for place in missing])):
+            results[place] = result
+            if len(segments[place]) <= _LONGEST_CACHED:
+                self._known[segments[place]] = result
+        return results

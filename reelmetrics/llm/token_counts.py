@@ -71,16 +71,18 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         segments = Segments.of(texts)
-        counts = np.fromiter(map(self._segment_counts.__getitem__, segments.distinct), np.int64)
+        counts = np.array(self._segment_counts.results(segments.distinct), np.int64)
         return np.diff(workers.offsets_of(counts[segments.indexes])[segments.offsets])
 
     @cached_property
     def _segment_counts(self) -> SegmentCache:
         merge = Tokenizer.from_str(self.definition).model.tokenize
         whole = self.whole_tokens
-        return SegmentCache(
-            lambda text: sum([1 if each in whole else len(merge(each)) for each in pretokens(text)])
-        )
+
+        def count(segment: str) -> int:
+            return sum([1 if each in whole else len(merge(each)) for each in pretokens(segment)])
+
+        return SegmentCache(lambda segments: map(count, segments))
 
 
 def _require_plain_byte_level(parts: dict) -> None:
