@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import MAX_RATING
-from reelmetrics.models.factorization import Objective, factorize
+from reelmetrics.models.factorization import Objective, comparable_factors, factorize
 from reelmetrics.models.learning import with_unit_length
 from reelmetrics.models.topics import weighted_tags
 from reelmetrics.operators.ratings import pair_ratings
@@ -22,7 +22,8 @@ def movie_embeddings(
     """``movie_id, rater_count, tag_count, embedding``, for every movie with a rater or a real tag.
 
     Users and tags are the columns of one matrix, so a movie with few ratings is placed by its tags,
-    and the other way about. Embeddings have length 1: their dot product is the cosine.
+    and the other way about. Embeddings have length 1: their dot product is the cosine of the two
+    movies' fitted rows.
     """
     audiences = pair_ratings(ratings).select(
         "movie_id",
@@ -37,9 +38,11 @@ def movie_embeddings(
         F.lit(True).alias("is_tag"),
     )
     cells = materialize(union_all([audiences, descriptions]))
-    factors, _ = factorize(cells.drop("is_tag"), Objective(rank, confidence=10.0), iterations)
+    objective = Objective(rank, confidence=10.0)
+    movies, features = factorize(cells.drop("is_tag"), objective, iterations)
+    vectors = movies.select("movie_id", comparable_factors(features, objective).alias("embedding"))
     support = cells.groupBy("movie_id").agg(
         F.count_if(~F.col("is_tag")).alias("rater_count"), F.count_if("is_tag").alias("tag_count")
     )
-    embeddings = with_unit_length(factors.toDF("movie_id", "embedding"), "embedding", rank)
+    embeddings = with_unit_length(vectors, "embedding", rank)
     return support.join(embeddings, "movie_id")
