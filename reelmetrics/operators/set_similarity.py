@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics import settings
 from reelmetrics.operators.ratings import rated_pairs
-from reelmetrics.operators.skew import Spread, spread_join
+from reelmetrics.operators.skew import SLICE, Spread, spread_join
 from reelmetrics.operators.tags import tag_sets
 from reelmetrics.sources.scratch import materialize, materialize_and_count
 
@@ -226,14 +226,15 @@ def _compare(candidates: DataFrame, pieces: DataFrame) -> DataFrame:
     compared = candidates.withColumn(
         "piece", F.explode(F.expr("sequence(0L, shiftleft(1L, level) - 1)"))
     )
-    for side in "ab":
+    for side, spread in zip("ab", Spread.each(candidates, "owner_a", "owner_b")):
         tokens = pieces.select(
             F.col("owner").alias(f"owner_{side}"),
             "level",
             "piece",
             F.col("tokens").alias(f"tokens_{side}"),
         )
-        compared = compared.join(tokens, [f"owner_{side}", "level", "piece"])
+        same_piece = [*spread.join_columns, "level", "piece"]
+        compared = spread.scatter(compared).join(spread.replicate(tokens), same_piece).drop(SLICE)
     shared = F.sum(F.size(F.array_intersect("tokens_a", "tokens_b")))
     return (
         compared.groupBy("owner_a", "owner_b", "both_sizes")
