@@ -185,7 +185,8 @@ class JaccardJoin:
         linkable = settle(_with_root(settle(self._linkable()), roots))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row")).alias("first")
         components = linkable.groupBy("root").agg(first, F.count("*").alias("component_size"))
-        linked = spread_join(linkable, components, "root").selectExpr(
+        # With both sides stored, adaptive execution also splits groups too small to be salted.
+        linked = spread_join(linkable, settle(components), "root").selectExpr(
             "doc_id",
             "size AS n_shingles",
             "first.doc_id AS component_id",
