@@ -19,8 +19,8 @@ def doc_id() -> Column:
 
 
 def whole_text() -> Column:
-    """A document's text, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """A document's text, empty where it is null and with U+FFFD for bytes that are no UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def ascii_lower(text: Column) -> Column:
