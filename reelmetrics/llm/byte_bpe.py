@@ -1,8 +1,8 @@
 """Byte-level BPE by a file of ranks, run on sentencepiece's merge loop.
 
-Both merge the adjacent pair that makes the best-ranked token, the leftmost first. So a sentencepiece
-model written straight from the ranks gives the same ids: its pieces are the byte-mapped tokens,
-scored by negative rank, and it normalises nothing. No tokenizer is trained.
+Both merge the adjacent pair that makes the best-ranked token, the leftmost first. So a
+sentencepiece model written straight from the ranks gives the same ids: its pieces are the
+byte-mapped tokens, scored by negative rank, and it normalises nothing. No tokenizer is trained.
 """
 
 import base64
@@ -25,7 +25,7 @@ from reelmetrics.llm.vocabularies import read_vocabulary
 
 
 class ByteBpe:
-    """Encodes and decodes columns by a ``.tiktoken`` file, as tiktoken does without special tokens."""
+    """Encodes and decodes columns by a ``.tiktoken`` file, like tiktoken without special tokens."""
 
     def __init__(self, spark: SparkSession, ranks_path: str):
         workers.prepare_workers(spark)
@@ -54,22 +54,26 @@ class ByteBpe:
 
         return decode(token_ids)
 
-    def encode_documents(self, docs: DataFrame, *carried: Column | str) -> DataFrame:
-        """``doc_id``, the ``carried`` columns, ``token_ids`` and ``n_tokens`` for every row."""
-        encoded = docs.select(doc_id(), *carried, self.encode(whole_text()).alias("token_ids"))
-        return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
+    def round_trip(
+        self, docs: DataFrame, *carried: Column | str, packed: bool = False
+    ) -> DataFrame:
+        """``doc_id``, the ``carried`` columns, ``token_ids, n_tokens, decoded`` for every row.
 
+        This is :meth:`encode` and :meth:`decode` in one Python worker instead of two. ``packed``
+        ids are bytes: little-endian unsigned 32-bit integers, as trainers read them.
+        """
+        model, kind = self._model, "binary" if packed else "array<int>"
 
-def packed_ids(token_ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which trainers read them."""
-
-    @F.arrow_udf("binary")
-    def pack(ids: pa.Array) -> pa.Array:
-        rows = ids.to_numpy(zero_copy_only=False)
-        packed = [None if row is None else row.astype("<u4").tobytes() for row in rows]
-        return pa.array(packed, pa.binary())
+        @F.arrow_udf(f"token_ids {kind}, n_tokens long, decoded binary")
+        def encode(texts: pa.Array) -> pa.Array:
+            ids = model.value.encode(texts)
+            counts, decoded = ids.value_lengths().cast(pa.int64()), model.value.decode(ids)
+            fields = [_as_bytes(ids) if packed else ids, counts, decoded]
+            return pa.StructArray.from_arrays(fields, ["token_ids", "n_tokens", "decoded"])
 
-    return pack(token_ids)
+        tokens = encode.asNondeterministic()(whole_text()).alias("tokens")
+        encoded = docs.select(F.struct(doc_id(), *carried).alias("document"), tokens)
+        return encoded.select("document.*", "tokens.*")
 
 
 def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
@@ -83,7 +87,8 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
     ]
     # The format demands an unknown piece. No byte-mapped text holds a space, so it is never used.
     unknown = _field(1, b"<not used>") + _field(3, 2)
-    # The model type is BPE; the unknown piece comes last; there are no begin, end or padding pieces.
+    # The model type is BPE; the unknown piece comes last; there are no begin, end or padding
+    # pieces.
     trainer = _field(3, 2) + _field(40, len(pieces)) + b"".join(_field(n, -1) for n in (41, 42, 43))
     # No dummy prefix, and white space is neither squeezed nor escaped.
     normalizer = _field(1, b"identity") + b"".join(_field(n, 0) for n in (3, 4, 5))
@@ -152,6 +157,11 @@ class _Model:
         return [ids[start:end] for start, end in itertools.pairwise((4 * ends).tolist())]
 
 
+def _as_bytes(ids: pa.Array) -> pa.Array:
+    rows = ids.to_numpy(zero_copy_only=False)
+    return pa.array([row.astype("<u4").tobytes() for row in rows], pa.binary())
+
+
 def _field(number: int, value: bytes | float | int) -> bytes:
     """One field in the wire format of protocol buffers."""
     if isinstance(value, bytes):

@@ -4,9 +4,10 @@ The split pattern is the usual one of byte-level BPE vocabularies::
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-Under it, a pre-token always starts at the last white space before something else, and wherever a run
-of letters ends. The text on either side of such a point splits the same alone. Arrow can therefore
-cut texts there into segments, mostly single words, and only the distinct ones need any more work.
+Under it, a pre-token always starts at the last white space before something else, and wherever a
+run of letters ends. The text on either side of such a point splits the same alone. Arrow can
+therefore cut texts there into segments, mostly single words, and only the distinct ones need any
+more work.
 """
 
 import codecs
@@ -23,6 +24,7 @@ from reelmetrics.llm.workers import utf8_bytes
 # How many segments a worker remembers the result for, and the longest that is worth it.
 CACHED_SEGMENTS = 2**18
 _LONGEST_CACHED = 64
+_SEGMENTS_AT_ONCE = 2048
 
 _IS_ASCII_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 # The first UTF-8 bytes of all other Unicode white space.
@@ -92,7 +94,7 @@ class Segments(NamedTuple):
 
 
 class SegmentCache:
-    """Results by segment, of which ``compute`` makes many at once. When full, it keeps those in use."""
+    """Results by segment, computed many at once. When it is full, only those just used stay."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable]):
         self._compute = compute
@@ -103,9 +105,11 @@ class SegmentCache:
         results = list(map(self._known.get, segments))
         missing = [place for place, result in enumerate(results) if result is None]
         if len(self._known) + len(missing) > CACHED_SEGMENTS:
-            self._known = {each: known for each, known in zip(segments, results) if known is not None}
-        for place, result in zip(missing, self._compute([segments[place] for place in missing])):
-            results[place] = result
-            if len(segments[place]) <= _LONGEST_CACHED:
-                self._known[segments[place]] = result
+            self._known = {each: old for each, old in zip(segments, results) if old is not None}
+        for start in range(0, len(missing), _SEGMENTS_AT_ONCE):
+            places = missing[start : start + _SEGMENTS_AT_ONCE]
+            for place, result in zip(places, self._compute([segments[at] for at in places])):
+                results[place] = result
+                if len(segments[place]) <= _LONGEST_CACHED:
+                    self._known[segments[place]] = result
         return results

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.llm import recipe
-from reelmetrics.llm.byte_bpe import packed_ids
 from reelmetrics.llm.exact_dedup import content_hash, exact_duplicates
 from reelmetrics.llm.jaccard import near_duplicates
 from reelmetrics.llm.language import LanguageModel
@@ -61,12 +60,13 @@ QUALIFY row_number() OVER (PARTITION BY page ORDER BY length(r.host || r.path) D
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document encoded to token ids and decoded again, as digests of both."""
-    tokenizer = recipe.training_tokenizer(spark)
-    return tokenizer.encode_documents(read_corpus_table(spark, data_dir, "documents")).select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    encoded = recipe.training_tokenizer(spark).round_trip(docs, packed=True)
+    return encoded.select(
         "doc_id",
         "n_tokens",
-        F.sha2(packed_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -14,9 +14,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from reelmetrics.llm import byte_bpe, queries, recipe
+from reelmetrics.llm.documents import whole_text
 from reelmetrics.llm.token_counts import TokenCounter
 from tests.llm.corpora import stored_rows
-from tests.support import assert_same_rows, plan_of
+from tests.support import assert_same_rows, plan_of, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TRICKY = [*" \n\t\r\x00\x1c\x85\xa0\u2003\u3000▁é€😀a1!", "  ", "'s", "'", "ll", "<|endoftext|>"]
@@ -89,6 +90,16 @@ def test_encoding_matches_tiktoken_and_decodes_to_the_text(spark, corpus_dir):
     assert_same_rows(result, expected)
 
 
+def test_columns_can_be_encoded_and_decoded_apart(spark):
+    tokenizer = recipe.training_tokenizer(spark)
+    # The last text is deliberately broken UTF-8, made up for the test.
+    texts = spark.sql("VALUES ('Hello world'), (NULL), (string(X'61FF')) AS t (text)")
+    encoded = texts.select(tokenizer.encode(whole_text()).alias("ids"))
+    result = encoded.select("ids", tokenizer.decode("ids").cast("string"))
+    assert plan_of(result).count("encode(") == 1
+    assert rows_of(result) == [([], ""), ([64, 4210], "a\ufffd"), ([15496, 995], "Hello world")]
+
+
 @pytest.mark.parametrize("name", [recipe.RANKS_FILE, "byte_bpe_multi_50k.tiktoken"])
 def test_any_text_is_encoded_like_tiktoken(name):
     library, model = encoding(ranks_of(name)), byte_bpe._Model.of(ranks_of(name))
