@@ -1,8 +1,8 @@
 """From raw documents to the token ids of a training set, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return rows of ``docs`` with the same columns. The operators' docstrings say what becomes of
-nulls, empty texts, ties and repeated rows; an empty table stays empty.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return rows of ``docs`` with the same columns. The operators' docstrings say what becomes
+of nulls, empty texts, ties and repeated rows; an empty table stays empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from reelmetrics.sources.scratch import release
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled rows, drop the texts in none of them, and set ``lang``."""
+    """Learn the languages from the labelled rows, set ``lang``, and drop the rejected texts."""
     return LanguageModel.fit(docs).accept(docs)
 
 
@@ -27,7 +27,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by 80% of their five-word shingles, keep one row with the smallest id."""
+    """Of each group linked by 80% of five-word shingles, keep one row with the smallest id."""
     return drop_near_duplicates(docs)
 
 
@@ -38,10 +38,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, lang, source, token_ids, n_tokens``, and whether the ids decode to the text."""
-    tokenizer = recipe.training_tokenizer(spark)
-    encoded = tokenizer.encode_documents(docs, "lang", "source", whole_text())
-    lossless = tokenizer.decode("token_ids") == F.col("text").cast("binary")
-    return encoded.withColumn("lossless", lossless).drop("text")
+    encoded = recipe.training_tokenizer(spark).round_trip(docs, "lang", "source", whole_text())
+    lossless = F.col("decoded") == F.col("text").cast("binary")
+    return encoded.withColumn("lossless", lossless).drop("text", "decoded")
 
 
 STAGES = [
