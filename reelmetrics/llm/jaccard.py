@@ -1,8 +1,8 @@
 """An exact Jaccard join on word shingles, by prefix filtering (Xiao, Wang, Lin and Yu, WWW 2008).
 
 Shingles are ordered by how many documents hold them, rarest first. Similar sets must share one of
-their first few shingles, so only those prefixes are joined. Length and positional filters act inside
-the join; the suffix filter and the exact overlap follow, once per remaining pair.
+their first few shingles, so only those prefixes are joined. Length and positional filters act
+inside the join; the suffix filter and the exact overlap follow, once per remaining pair.
 
 A shingle that one document alone holds comes first and matches nothing, so it is only counted. Most
 documents' prefixes hold nothing else, and they never enter the join. Equal sets enter it once.
@@ -33,9 +33,10 @@ _SUFFIX_PARTS = 16
 def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size, kept, row_key`` for every document.
 
-    Words are compared with A to Z in lower case. A document's set has its distinct runs of ``width``
-    words, or all its words as one shingle if it has fewer. Two documents link if their Jaccard
-    similarity reaches ``threshold``. Null, empty and blank texts have no set and link with nothing.
+    Words are compared with A to Z in lower case. A document's set has its distinct runs of
+    ``width`` words, or all its words as one shingle if it has fewer. Two documents link if their
+    Jaccard similarity reaches ``threshold``. Null, empty and blank texts have no set and link with
+    nothing.
 
     ``component_id`` is the smallest id reachable by links, null if all of them are null. One row of
     each component is ``kept``: one that has this id. Repeated rows are copies of each other.
@@ -53,8 +54,8 @@ class JaccardJoin:
     """A corpus prepared for the join.
 
     ``members`` has a row per document and ``sets`` one per distinct set that might link, matched by
-    ``fingerprint``. ``postings`` has the shared tokens of each set's prefix. Its ``reach`` counts the
-    shingles from that token to the end of the set.
+    ``fingerprint``. ``postings`` has the shared tokens of each set's prefix. Its ``reach`` counts
+    the shingles from that token to the end of the set.
     """
 
     threshold: Fraction
@@ -80,14 +81,14 @@ class JaccardJoin:
             "size",
             F.size("tokens").alias("shared"),
             F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("position", "token"),
-        ).selectExpr("token", "set_id", "size", "shared - position AS reach")
+        ).selectExpr("token", "set_id", "size", "bigint(shared - position) AS reach")
         return cls(least, members, sets, settle(postings))
 
     def links(self) -> DataFrame:
         """``left_set, right_set, jaccard`` for every link between different sets.
 
-        :meth:`membership` gives their documents. A group of near copies has quadratically many links;
-        :meth:`components` does without listing them.
+        :meth:`membership` gives their documents. A group of near copies has quadratically many
+        links; :meth:`components` does without listing them.
         """
         candidates = self._candidates(self.postings, self.postings, "set_id < other_set_id")
         return self._verify(candidates).toDF("left_set", "right_set", "jaccard")
@@ -99,9 +100,9 @@ class JaccardJoin:
     def components(self) -> DataFrame:
         """The result of :func:`near_duplicates`.
 
-        Each set is first compared with the one most promising set of each of its prefix tokens, which
-        connects a group of near copies in linear work. Then the full join runs, but only between sets
-        that are still apart. So no link that could connect anything is missed.
+        Each set is first compared with the one most promising set of each of its prefix tokens,
+        which connects a group of near copies in linear work. Then the full join runs, but only
+        between sets that are still apart. So no link that could connect anything is missed.
         """
         promise = F.struct(-F.col("reach") / F.col("size"), "set_id", "size", "reach")
         leaders = (
@@ -122,19 +123,28 @@ class JaccardJoin:
     def _candidates_across(self, roots: DataFrame, tried: DataFrame) -> DataFrame:
         """Untried candidates from different components.
 
-        One of the two lies outside the component that has most postings of their token, so the pairs
-        within that component are never formed.
+        One of the two lies outside the component that has most postings of their token, so the
+        pairs within that component are never formed. Nor are those of a posting whose reach is too
+        short even for the token's smallest set, as with many pages that only share a template.
         """
         postings = settle(_with_root(self.postings, roots))
-        commonest = (
+        by_token = (
             postings.groupBy("token", "root")
-            .count()
+            .agg(F.count("*").alias("sets"), F.min("size").alias("size"))
             .groupBy("token")
-            .agg(F.max(F.struct("count", "root")).alias("most"), F.count("*").alias("roots"))
+            .agg(
+                F.max(F.struct("sets", "root"))["root"].alias("main_root"),
+                F.min("size").alias("least_size"),
+                F.count("*").alias("roots"),
+            )
             .where("roots > 1")
         )
-        outsiders = spread_join(postings, commonest, "token").where("root != most.root")
-        outsiders = outsiders.select(*postings.columns)
+        has_a_chance = _suffices(F.col("reach"), F.col("size"), F.col("least_size"), self.threshold)
+        outsiders = (
+            spread_join(postings, by_token, "token")
+            .where((F.col("root") != F.col("main_root")) & has_a_chance)
+            .select(*postings.columns)
+        )
         candidates = self._candidates(postings, outsiders, "root != other_root", tried)
         release(postings)
         return candidates
@@ -152,7 +162,7 @@ class JaccardJoin:
         part, whole = self.threshold.as_integer_ratio()
         sizes = F.col("size"), F.col("other_size")
         near_in_length = F.least(*sizes) * whole >= F.greatest(*sizes) * part
-        in_reach = _suffices(F.least("reach", "other_reach").cast("long"), *sizes, self.threshold)
+        in_reach = _suffices(F.least("reach", "other_reach"), *sizes, self.threshold)
         pairs = (
             spread_join(postings, others, "token")
             .where(F.expr(apart) & near_in_length & in_reach)
@@ -201,8 +211,8 @@ class JaccardJoin:
 def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Every document with the ``size`` of its set and a unique ``row`` number.
 
-    If enough of the set is shared for a link, it also has its ``fingerprint``, the sorted ``tokens``
-    of its shared shingles, and in ``prefix`` how many of these belong to its prefix.
+    If enough of the set is shared for a link, it also has its ``fingerprint``, the sorted
+    ``tokens`` of its shared shingles, and in ``prefix`` how many of these belong to its prefix.
     """
 
     def shingles_of(documents: pa.RecordBatch) -> list[np.ndarray]:
@@ -218,7 +228,8 @@ def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame
     frequencies = blocks.count(lambda each: Counts.of(shingles_of(each)), lambda total: total > 1)
     described = blocks.map(
         describe,
-        "doc_id long, row_key string, size long, fingerprint string, prefix int, tokens array<long>",
+        "doc_id long, row_key string, size long, "
+        "fingerprint string, prefix int, tokens array<long>",
         given=frequencies,
     )
     members = settle(described.withColumn("row", F.monotonically_increasing_id()), LARGE_ROWS)
@@ -270,7 +281,7 @@ def _similarity(one: tuple, other: tuple, threshold: Fraction) -> float | None:
 
 
 def _most_overlap(tokens: np.ndarray, others: np.ndarray) -> int:
-    """The suffix filter: cut both at the same pivots; each part overlaps in its shorter side at most."""
+    """The suffix filter: cut both at the same pivots, and add up the shorter side of each part."""
     pivots = tokens[:: len(tokens) // _SUFFIX_PARTS + 1]
     lengths = (
         np.diff(np.searchsorted(each, pivots), prepend=0, append=len(each))

@@ -44,7 +44,8 @@ def test_a_hot_group_of_copies_and_repeated_rows_leaves_one_row(spark, tmp_path,
 
 def test_near_duplicate_groups_match_brute_force(spark, corpus_dir):
     result = rows_of(queries.near_duplicate_groups(spark, corpus_dir))
-    assert_same_rows([row[:4] for row in result], corpora.jaccard_components(stored_rows(corpus_dir)))
+    expected = corpora.jaccard_components(stored_rows(corpus_dir))
+    assert_same_rows([row[:4] for row in result], expected)
     assert sum(size for *_, size, kept in result if kept) == len(result)
     assert all(doc_id == component for doc_id, _, component, _, kept in result if kept)
 
@@ -57,7 +58,8 @@ def drifting_copies() -> list[tuple]:
         for _ in range(draw.randrange(14)):
             parent = draw.choice(members)
             longer = f"{parent} {prose(draw.randrange(3), draw.randrange(1, 12))}"
-            members.append(draw.choice([longer, edited(parent, draw.randrange(6), draw.randrange(3))]))
+            changed = edited(parent, draw.randrange(6), draw.randrange(3))
+            members.append(draw.choice([longer, changed]))
         texts += members
     draw.shuffle(texts)
     return list(enumerate(texts))
@@ -92,6 +94,19 @@ def test_a_large_group_of_near_copies_takes_linear_work(spark, tmp_path, as_if_h
     assert len(set(verified)) == len(verified) < 5 * 600
 
 
+def test_pages_that_share_a_template_just_too_little_are_not_joined(spark, tmp_path, monkeypatch):
+    joined, candidates = [], jaccard.JaccardJoin._candidates
+
+    def recording(join, postings, others, *rest):
+        joined.append(postings.join(others, "token").count())
+        return candidates(join, postings, others, *rest)
+
+    monkeypatch.setattr(jaccard.JaccardJoin, "_candidates", recording)
+    rows = [(number, f"{prose(0, 89)} {prose(number, 15, 10**9)}") for number in range(1, 1001)]
+    assert jaccard.near_duplicates(documents(spark, tmp_path, rows)).where("kept").count() == 1000
+    assert 0 < sum(joined) < 10 * 1000
+
+
 def test_the_suffix_filter_bounds_the_overlap_and_prunes():
     draw = np.random.default_rng(0)
     for _ in range(200):
