@@ -4,11 +4,12 @@ A row per n-gram would shuffle many times the size of the corpus. So documents a
 of a few megabytes, and two shuffles move packed arrays instead:
 
 1. Each block adds up its own keys and sends every range of the key space to one bucket.
-2. Each bucket adds up what it got and tells every block the totals of those of its keys that matter.
+2. Each bucket adds up what it got and tells every block the totals of its keys that matter.
 
 A key appears once per block however hot it is, and no document id travels with it. Buckets grow in
-number with the corpus, so neither kind of group grows with it. Where they are so many that a block's
-arrays would crumble, relays stand between: each adds up a wide range for many blocks and passes it on.
+number with the corpus, so neither kind of group grows with it. Where they are so many that a
+block's arrays would crumble, relays stand between: each adds up a wide range for many blocks and
+passes it on.
 """
 
 import math
@@ -129,7 +130,7 @@ class TextBlocks:
         return rows.repartition(self._tasks, *keys).groupBy(*keys)
 
     def _answers(self, sent: DataFrame, ranges: int, relays: int, matters: Callable) -> DataFrame:
-        """Answer messages that cut the keys into ``ranges``, each too large for under ``relays``."""
+        """Answer messages in ``ranges`` of keys. Each range is divided among ``relays`` groups."""
         finer = min(relays, _FAN_OUT)
 
         def judge(received: pa.Table) -> pa.Table:

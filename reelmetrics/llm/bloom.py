@@ -1,8 +1,8 @@
 """A cascade of Bloom filters: exact membership within a known universe (Larisch et al., S&P 2017).
 
-The first level holds the listed keys, the second the other keys of the universe that pass the first,
-the third the listed keys that pass the second, and so on until nothing passes wrongly. A key is
-listed if it passes an odd number of levels. The size follows the list, hardly the universe.
+The first level holds the listed keys, the second the other keys of the universe that pass the
+first, the third the listed keys that pass the second, and so on until nothing passes wrongly. A key
+is listed if it passes an odd number of levels. The size follows the list, hardly the universe.
 """
 
 import math
@@ -115,7 +115,7 @@ def _encode(keys: DataFrame, size: int, probes: int, seed: int) -> _Level:
 
 def _hashes(keys, seed: int) -> np.ndarray:
     """Each level hashes the keys anew, so keys that collide on one level part on the next."""
-    return np.fromiter((xxh3_64_intdigest(key.encode(), seed) for key in keys), np.uint64, len(keys))
+    return np.fromiter((xxh3_64_intdigest(key.encode(), seed) for key in keys), np.uint64)
 
 
 def _bit(hashes: np.ndarray, probe: int, size: int) -> tuple[np.ndarray, np.ndarray]:

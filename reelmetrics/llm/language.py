@@ -57,9 +57,10 @@ class LanguageModel:
     ) -> "LanguageModel":
         """Learn from ``text`` and ``lang``; rows without a label or a letter teach nothing.
 
-        The centroids come from at most ``texts_per_language`` distinct texts of each language, drawn
-        by their hash. The rejection thresholds come from all rows: ``least_closeness`` times the mean
-        cosine of the texts of that language and length. There may be :data:`MOST_LANGUAGES` labels.
+        The centroids come from at most ``texts_per_language`` distinct texts of each language,
+        drawn by their hash. The rejection thresholds come from all rows: ``least_closeness`` times
+        the mean cosine of the texts of that language and length. There may be
+        :data:`MOST_LANGUAGES` labels.
         """
         spark = labelled.sparkSession
         labelled = labelled.select(F.col("lang").cast("string"), whole_text())
@@ -81,8 +82,8 @@ class LanguageModel:
 
         ``score`` is the cosine with the nearest centroid; a tie goes to the first language by name.
         A rejected text still names its nearest language. A null text or one without a letter is
-        ``und``, scores 0 and is rejected. A model that learned nothing calls all other texts ``und``
-        too, but has no ground to reject them.
+        ``und``, scores 0 and is rejected. A model that learned nothing calls all other texts
+        ``und`` too, but has no ground to reject them.
         """
         prediction = self.predict(docs.sparkSession, whole_text()).alias("prediction")
         judged = docs.select(F.struct(doc_id(), *carried).alias("document"), prediction)
@@ -120,7 +121,8 @@ class LanguageModel:
         cosines = self.centroids @ _unit_vector(counts, self.idf)
         language = self.language_of_centroid[cosines.argmax()]
         score = min(1.0, round(float(cosines.max()), 5))
-        return self.languages[language], score, bool(score < self.least_cosine[language, band]), band
+        rejected = bool(score < self.least_cosine[language, band])
+        return self.languages[language], score, rejected, band
 
     def _usual_cosines(self, predictions: DataFrame) -> np.ndarray:
         """Mean cosines by language and length band, made to never fall as texts get longer.
@@ -138,8 +140,8 @@ class LanguageModel:
 def _sampled_vectors(labelled: DataFrame, per_language: int) -> DataFrame:
     """``lang, draw, features, counts`` for the distinct texts of each language that hash lowest.
 
-    A histogram of the hashes, in steps of about 2%, shows where each language's sample is full. So no
-    task has to rank the texts of a whole language.
+    A histogram of the hashes, in steps of about 2%, shows where each language's sample is full. So
+    no task has to rank the texts of a whole language.
     """
     draw = F.shiftrightunsigned(F.xxhash64("text"), 1)
     drawn = labelled.withColumns({"draw": draw, "step": F.ceil(50 * F.log1p(draw))})
@@ -167,7 +169,8 @@ def _sampled_vectors(labelled: DataFrame, per_language: int) -> DataFrame:
 
 
 def _inverse_document_frequencies(vectors: DataFrame) -> np.ndarray:
-    seen = vectors.select(F.explode("features").alias("feature")).groupBy("feature").count().toArrow()
+    features = vectors.select(F.explode("features").alias("feature"))
+    seen = features.groupBy("feature").count().toArrow()
     frequencies = np.zeros(_FEATURES)
     frequencies[seen["feature"].to_numpy()] = seen["count"].to_numpy()
     # The smoothing keeps a few unseen n-grams, as in a key or an address, from outweighing a text.

@@ -41,9 +41,9 @@ _HIGHEST_RATE = 1e6
 class Target:
     """The wanted shares of the tokens along one dimension.
 
-    A value's share is proportional to its weight times its tokens to the power ``exponent``: 1 keeps
-    the natural shares, 0 leaves only the weights. Values missing from ``weights``, null among them,
-    weigh ``other``. Weights of values that the corpus lacks are ignored.
+    A value's share is proportional to its weight times its tokens to the power ``exponent``: 1
+    keeps the natural shares, 0 leaves only the weights. Values missing from ``weights``, null among
+    them, weigh ``other``. Weights of values that the corpus lacks are ignored.
     """
 
     weights: Mapping[str, float] = field(default_factory=dict)
@@ -111,15 +111,18 @@ class Mixture:
         """The rows that :meth:`calibrate` marks as sampled, with all their columns."""
         described = settle(self._describe(docs).drop("draw"))
         rows = self._describe(docs, F.struct("*").alias("document"))
-        return self._with_probability(rows, described).where("draw < probability").select("document.*")
+        drawn = self._with_probability(rows, described)
+        return drawn.where("draw < probability").select("document.*")
 
     def _describe(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        """Each row's ``values``, a hash of them as its ``cell``, its ``n_tokens`` and its ``draw``."""
+        """Each row's ``values``, a hash of them as its ``cell``, ``n_tokens`` and a ``draw``."""
+        dimensions = {name: self.derived.get(name, F.col(name)) for name in self.targets}
         values = F.struct(
-            *(self.derived.get(name, F.col(name)).cast("string").alias(name) for name in self.targets)
+            *(dimension.cast("string").alias(name) for name, dimension in dimensions.items())
         )
         tokens = word_count(whole_text()) if self.tokens is None else self.tokens
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(self.seed), doc_id(), whole_text()), 11) / 2**53
+        hashed = F.xxhash64(F.lit(self.seed), doc_id(), whole_text())
+        draw = F.shiftrightunsigned(hashed, 11) / 2**53
         return docs.select(
             *carried,
             values.alias("values"),

@@ -29,7 +29,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def training_mixture() -> Mixture:
     """Half of the tokens, with large topics damped a little, languages more and sources most."""
     return Mixture(
-        {"topic": Target(exponent=0.9), "lang": Target(exponent=0.7), "source": Target(exponent=0.5)},
+        {
+            "topic": Target(exponent=0.9),
+            "lang": Target(exponent=0.7),
+            "source": Target(exponent=0.5),
+        },
         fraction=0.5,
         derived={"topic": keyword_topic(whole_text())},
     )

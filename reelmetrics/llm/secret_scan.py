@@ -15,7 +15,8 @@ from reelmetrics.llm.trigrams import Shard, build_index, trigram_query
 class Rule:
     """A kind of secret: the leftmost non-overlapping matches of ``pattern``.
 
-    A match whose ``group`` is shorter than ``least_length`` is dropped, but still takes up its text.
+    A match whose ``group`` is shorter than ``least_length`` is dropped, but still takes up its
+    text.
     """
 
     kind: str
@@ -61,8 +62,9 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = BASE_RULES + FORMAT_RU
 def search_index(index: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``doc_id, secrets`` for every indexed row, repeated ones too.
 
-    ``secrets`` lists ``kind, start, end`` in code points, from 0 and without the end, ordered by start
-    and then like ``rules``. Spans of different rules may overlap. A null or empty text has none.
+    ``secrets`` lists ``kind, start, end`` in code points, from 0 and without the end, ordered by
+    start and then like ``rules``. Spans of different rules may overlap. A null or empty text has
+    none.
     """
     queries = [trigram_query(re.compile(rule.pattern)) for rule in rules]
 

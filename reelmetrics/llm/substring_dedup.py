@@ -26,13 +26,13 @@ _SPARE_PROBE_BITS = 4
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Remove each word covered by ``window`` consecutive words that also start anywhere else.
 
-    Returns ``doc_id, n_words, n_removed, repeats, kept_text``. ``repeats`` lists the maximal removed
-    runs as word positions ``start, end``, from 0 and without the end. ``kept_text`` has the other
-    words, joined by one space.
+    Returns ``doc_id, n_words, n_removed, repeats, kept_text``. ``repeats`` lists the maximal
+    removed runs as word positions ``start, end``, from 0 and without the end. ``kept_text`` has the
+    other words, joined by one space.
 
-    Every occurrence goes, also within one document, and windows are judged on the input. So repeated
-    rows empty each other, and a null, empty or shorter text loses nothing. Windows are told apart by
-    64-bit hashes.
+    Every occurrence goes, also within one document, and windows are judged on the input. So
+    repeated rows empty each other, and a null, empty or shorter text loses nothing. Windows are
+    told apart by 64-bit hashes.
     """
     if window < 1:
         raise ValueError("A window has at least one word.")

@@ -1,8 +1,8 @@
 """Token counts under a byte-level BPE tokenizer, with a shortcut for whole tokens.
 
 Being in the vocabulary does not make a string one token: its merges may not lead to it. So each
-vocabulary string is encoded once beforehand. Pre-tokens among those proven whole count 1 without any
-merging, and only the others go through the merges.
+vocabulary string is encoded once beforehand. Pre-tokens among those proven whole count 1 without
+any merging, and only the others go through the merges.
 """
 
 import json
@@ -43,7 +43,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, limit: int = 1024) -> Dat
 
 @dataclass
 class TokenCounter:
-    """A tokenizer's definition, its strings that encode alone as one token, and its added tokens."""
+    """A tokenizer's definition, its strings that encode alone as one token, its added tokens."""
 
     definition: str
     whole_tokens: frozenset[str]
@@ -55,9 +55,11 @@ class TokenCounter:
         parts = json.loads(definition)
         _require_plain_byte_level(parts)
         model = Tokenizer.from_str(definition).model
-        whole = frozenset(each for each in parts["model"]["vocab"] if len(model.tokenize(each)) == 1)
+        vocabulary = parts["model"]["vocab"]
+        whole = frozenset(each for each in vocabulary if len(model.tokenize(each)) == 1)
         added = sorted((each["content"] for each in parts["added_tokens"]), key=len, reverse=True)
-        return cls(definition, whole, re.compile("|".join(map(re.escape, added))) if added else None)
+        any_added = re.compile("|".join(map(re.escape, added))) if added else None
+        return cls(definition, whole, any_added)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
@@ -97,4 +99,4 @@ def _require_plain_byte_level(parts: dict) -> None:
         or not splitter.get("use_regex", True)
         or any(token[option] for token in parts["added_tokens"] for option in options)
     ):
-        raise ValueError("Only byte-level BPE tokenizers that leave the text as it is are supported.")
+        raise ValueError("The tokenizer must be a byte-level BPE that leaves the text as it is.")

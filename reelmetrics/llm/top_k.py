@@ -1,9 +1,9 @@
 """Exact top-k inner product search by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024).
 
 Vectors are documents and their components are term weights. A block of consecutive ids keeps the
-extreme weights of each term, which bound the score of all its documents. A query visits the blocks in
-the order of those bounds, scores them through their forward indexes, and stops once a bound falls
-below its k-th best score.
+extreme weights of each term, which bound the score of all its documents. A query visits the blocks
+in the order of those bounds, scores them through their forward indexes, and stops once a bound
+falls below its k-th best score.
 
 Blocks are packed into shards and queries into batches, both of bounded size. Each batch meets each
 shard in a shuffled join, and the shards' short lists are merged. Nothing is broadcast.
@@ -44,11 +44,11 @@ def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
-    """``query_id, rank, vec_id, score``: each query's ``k`` highest inner products, or all if fewer.
+    """``query_id, rank, vec_id, score``: each query's highest inner products, at most ``k``.
 
-    Both inputs are as :func:`quantized` returns them. Ties go to the smaller id. A query never finds
-    a row with its own id; otherwise repeated rows count each, as queries and as candidates. A shorter
-    vector is taken to end in zeros.
+    Both inputs are as :func:`quantized` returns them. Ties go to the smaller id. A query never
+    finds a row with its own id; otherwise repeated rows count each, as queries and as candidates. A
+    shorter vector is taken to end in zeros.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")

@@ -1,14 +1,14 @@
 """A trigram index for searching texts by regular expression (Cox, 2012).
 
 The index is divided by documents: a shard is one row that holds a few megabytes of texts and their
-postings. Building and searching it therefore need no shuffle, and no trigram is ever hot. Trigrams are
-of UTF-8 bytes with A to Z in lower case.
+postings. Building and searching it therefore need no shuffle, and no trigram is ever hot. Trigrams
+are of UTF-8 bytes with A to Z in lower case.
 """
 
 import itertools
 import re
 from collections.abc import Iterable
-from functools import reduce
+from functools import partial, reduce
 from re import _constants as syntax
 from re import _parser as regex_parser
 from typing import NamedTuple
@@ -39,7 +39,7 @@ ANY_TEXT = Query(True, frozenset())
 
 
 def trigram_query(pattern: re.Pattern) -> Query:
-    """A query that every text with a match satisfies; :data:`ANY_TEXT` if no trigram is mandatory."""
+    """A query that every text with a match satisfies; ``ANY_TEXT`` if no trigram is mandatory."""
     parsed = regex_parser.parse(pattern.pattern, pattern.flags)
     return _as_query(_of_sequence(parsed, parsed.state.flags))
 
@@ -73,7 +73,7 @@ class Shard:
             return np.arange(len(self.texts))
         lists = sorted(map(self.candidates, query.parts), key=len)
         if query.needs_all:
-            return reduce(lambda left, right: np.intersect1d(left, right, assume_unique=True), lists)
+            return reduce(partial(np.intersect1d, assume_unique=True), lists)
         return workers.distinct(np.concatenate(lists))
 
 

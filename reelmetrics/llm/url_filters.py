@@ -1,8 +1,8 @@
 """Allowing and blocking URLs by host and path rules, without joining pages with rules.
 
 A rule is a key such as ``example.com/en/``. A URL has few keys that a rule could equal: endings of
-its host followed by beginnings of its path. The keys of all pages are the universe of a Bloom filter
-cascade of the rules, which therefore answers exactly for every one of them.
+its host followed by beginnings of its path. The keys of all pages are the universe of a Bloom
+filter cascade of the rules, which therefore answers exactly for every one of them.
 """
 
 from collections.abc import Iterable
@@ -22,11 +22,12 @@ _MOST_RULE_SHAPES = 10_000
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
     """A few ``verdict, host, path`` rules as a table for :func:`filter_urls`."""
-    return spark.createDataFrame(list(rules), "verdict string, host string, path string").coalesce(1)
+    schema = "verdict string, host string, path string"
+    return spark.createDataFrame(list(rules), schema).coalesce(1)
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """``page_id, host, path, rule, verdict`` for every row of ``pages``, which has ``page_id, url``.
+    """``page_id, host, path, rule, verdict`` for every ``page_id, url`` row of ``pages``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path runs from there to any
     ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
@@ -34,7 +35,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     ``rules`` has ``verdict, host, path``. A rule fits its host and all subdomains if the URL's path
     starts with its own, which is empty, null or starts with ``/``. The longest fitting rule wins,
     then the one with the longer host, then ``block``. A URL without one gets a null rule and the
-    ``default`` verdict. Rules without a host or a known verdict, or with a misplaced ``/``, are errors.
+    ``default`` verdict. Rules without a host or a known verdict, or with a misplaced ``/``, are
+    errors.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")
@@ -45,7 +47,9 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
         F.regexp_extract(url, _HOST_AND_PATH, 2).alias("path"),
     )
     rules = rules.select(
-        "verdict", ascii_lower(F.col("host")).alias("host"), F.ifnull("path", F.lit("")).alias("path")
+        "verdict",
+        ascii_lower(F.col("host")).alias("host"),
+        F.ifnull("path", F.lit("")).alias("path"),
     )
     keys = _possible_rules(_rule_shapes(rules))
     listed = rules.select(F.concat("verdict", F.lit(" "), "host", "path").alias("key"))

@@ -20,7 +20,7 @@ def predictions(spark, medium_dir) -> list[tuple]:
 
 def test_held_out_documents_are_identified_and_kept(predictions, medium_dir):
     labels = {row[0]: row[2] for row in stored_rows(medium_dir)}
-    assert [row[:2] for row in predictions] == [(each, is_held_out(each)) for each in sorted(labels)]
+    assert [row[:2] for row in predictions] == [(n, is_held_out(n)) for n in sorted(labels)]
     right = [lang == labels[doc_id] for doc_id, held_out, lang, *_ in predictions if held_out]
     assert sum(right) >= 0.98 * len(right)
     assert sum(rejected for *_, rejected in predictions) <= 0.005 * len(predictions)
@@ -31,7 +31,8 @@ def test_held_out_labels_and_sources_change_nothing(spark, predictions, medium_d
         (doc_id, text, "xx" if is_held_out(doc_id) else lang, "elsewhere")
         for doc_id, text, lang, *_ in stored_rows(medium_dir)
     ]
-    assert rows_of(queries.language_predictions(spark, write_documents(tmp_path, rows))) == predictions
+    altered = write_documents(tmp_path, rows)
+    assert rows_of(queries.language_predictions(spark, altered)) == predictions
 
 
 def test_every_row_gets_a_learned_language_or_und(spark, corpus_dir):
@@ -49,7 +50,8 @@ def test_texts_far_from_all_centroids_are_rejected(spark, small_dir, tmp_path):
     german = max((row[1] for row in stored_rows(small_dir) if row[2] == "de"), key=len)
     # The gibberish is made up for the test.
     gibberish = "".join(random.Random(0).choices("abcdefghijklmnopqrstuvwxyz    ", k=900))
-    texts = ["1 " * 600_000 + german, german[:80], "Это текст на другом языке. " * 20, gibberish, None]
+    foreign = "Это текст на другом языке. " * 20
+    texts = ["1 " * 600_000 + german, german[:80], foreign, gibberish, None]
     docs = documents(spark, tmp_path, [(at, text, "en") for at, text in enumerate(texts)])
     accepted = model.accept(docs)
     assert accepted.columns == docs.columns

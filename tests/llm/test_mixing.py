@@ -51,7 +51,7 @@ def test_a_scarce_source_is_taken_whole_and_an_unwanted_one_not_at_all(
     monkeypatch.setattr(mixing, "_CELLS_PER_TASK", 2)
     monkeypatch.setattr(mixing, "_MOST_BROADCAST_CELLS", 2)
     sources = ["web"] * 800 + ["rare"] * 10 + [None] * 190
-    docs = documents(spark, tmp_path, [(n, "a b", "en", source) for n, source in enumerate(sources)])
+    docs = documents(spark, tmp_path, [(n, "a b", "en", each) for n, each in enumerate(sources)])
     mixture = Mixture({"source": Target({"web": 1, "rare": 1, "absent": 5}, other=0)}, 0.4)
     calibrated = mixture.calibrate(docs)
     rates = calibrated.select("source", "probability").distinct()
@@ -68,5 +68,6 @@ def test_every_row_gets_a_probability(spark, corpus_dir):
     expected = [(row[0], len(words_of(row[1]))) for row in stored_rows(corpus_dir)]
     assert_same_rows([row[:2] for row in result], expected)
     assert all(0 <= probability <= 1 for *_, probability in result)
-    drawn, tokens = sum(n * probability for _, n, probability in result), sum(n for _, n in expected)
+    drawn = sum(n * probability for _, n, probability in result)
+    tokens = sum(n for _, n in expected)
     assert 0.45 * tokens <= drawn <= 0.501 * tokens

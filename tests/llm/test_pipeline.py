@@ -17,7 +17,8 @@ def test_each_stage_keeps_what_it_should_of_its_own_input(spark, corpus_dir):
     readable = [row for row in stored_rows(corpus_dir) if any(map(str.isalpha, row[1] or ""))]
     assert len(readable) - 4 <= len(identified) <= len(readable)
     last_of_text = {corpora.ascii_lower(text): doc_id for doc_id, text in identified}
-    assert rows_of((corpora.ascii_lower(t), i) for i, t in distinct) == rows_of(last_of_text.items())
+    lowered = [(corpora.ascii_lower(text), doc_id) for doc_id, text in distinct]
+    assert rows_of(lowered) == rows_of(last_of_text.items())
     firsts = [(i,) for i, _, component, _ in corpora.jaccard_components(distinct) if i == component]
     assert [row[:1] for row in dissimilar] == firsts
     assert set(mixed) <= set(dissimilar) and len(mixed) >= len(dissimilar) / 4

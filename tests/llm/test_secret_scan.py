@@ -10,7 +10,8 @@ from reelmetrics.llm.secret_scan import BASE_RULES, FORMAT_RULES, Rule, search_i
 from tests.llm.corpora import documents, stored_rows, write_documents
 from tests.support import assert_same_rows, rows_of
 
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "(password|passwd|secret|token|api_?key)"
+ASSIGN = rf"""(?ai){NAMES}["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
 # All of these credentials are made up for the test.
 PLANTED = [
@@ -24,7 +25,11 @@ PLANTED = [
 
 
 def base_result(doc_id: int | None, text: str | None) -> tuple:
-    kinds = [("assign", ASSIGN, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
+    kinds = [
+        ("assign", ASSIGN, 2, 6),
+        ("access", "AKIA[A-Z0-9]+", 0, 20),
+        ("hex", "[0-9a-f]+", 0, 24),
+    ]
     spans = sorted(
         (match.start(), place, f"{kind}:{match.start()}:{match.end()}")
         for place, (kind, pattern, group, least) in enumerate(kinds)
@@ -47,7 +52,8 @@ def test_base_spans_match_a_full_scan(spark, corpus_dir):
 
 
 def test_planted_secrets_are_found_in_code_points(spark, tmp_path):
-    result = rows_of(queries.secret_spans(spark, write_documents(tmp_path, list(enumerate(PLANTED)))))
+    data = write_documents(tmp_path, list(enumerate(PLANTED)))
+    result = rows_of(queries.secret_spans(spark, data))
     assert [row[:5] for row in result] == [base_result(*row) for row in enumerate(PLANTED)]
     assert [row[5] for row in result] == [
         "assign:3:23,assign:29:42",
@@ -77,7 +83,7 @@ def test_only_a_rule_without_mandatory_trigrams_reads_every_text():
     assert (candidates["assign"], candidates["access"]) == ([1, 2, 4, 5], [3, 5])
 
 
-ATOMS = st.sampled_from(["a", "b", "k", "S", "é", "abk", "ska", "[ab]", "[^a]", ".", r"\b", "(?!b)"])
+ATOMS = st.sampled_from([*"abkSé", "abk", "ska", "[ab]", "[^a]", ".", r"\b", "(?!b)"])
 PATTERNS = st.recursive(
     ATOMS,
     lambda inner: st.lists(inner, min_size=2, max_size=4).map("".join)

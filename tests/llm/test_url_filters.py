@@ -9,7 +9,7 @@ from tests.llm import corpora
 from tests.support import assert_same_rows, plan_of, rows_of
 
 JUDGED = {
-    "https://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
+    "http://WWW.Example.COM/en/a?b#c": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
     "http://a.www.example.com/en/": ("a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     "http://awww.example.com/en/": ("awww.example.com", "/en/", "example.com/en/", "block"),
     "http://badexample.com/en/": ("badexample.com", "/en/", "com/", "allow"),
@@ -49,7 +49,8 @@ def test_odd_urls_null_ids_and_repeated_rows(spark, tmp_path, urls):
 def test_ties_default_verdicts_and_bad_rules(spark, tmp_path):
     urls = ["http://a.org/bc", "http://x.io", "http://other.de/"]
     pages = spark.read.parquet(f"{write_pages(tmp_path, [0, 1, 2], urls)}/pages.parquet")
-    rules = [("block", "org", "/bc"), ("allow", "A.org", "/"), ("allow", "io", ""), ("block", "io", None)]
+    rules = [("block", "org", "/bc"), ("allow", "A.org", "/")]
+    rules += [("allow", "io", ""), ("block", "io", None)]
     judged = filter_urls(pages, rule_table(spark, rules), default="block").drop("host", "path")
     assert rows_of(judged) == [(0, "a.org/", "allow"), (1, "io", "block"), (2, None, "block")]
     assert rows_of(filter_urls(pages, rule_table(spark, [])).select("rule")) == [(None,)] * 3
