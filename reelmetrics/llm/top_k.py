@@ -9,6 +9,7 @@ Blocks are packed into shards and queries into batches, both of bounded size. Ea
 shard in a shuffled join, and the shards' short lists are merged. Nothing is broadcast.
 """
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from reelmetrics.operators.relational import top_per_group
 from reelmetrics.sources.scratch import written_rows
 
 BLOCK_SIZE = 32
+_QUERIES_AT_ONCE = 512
 # Under this squared length, neither a score nor the bound of a block overflows 64 bits.
 _LARGEST_SQUARED_LENGTH = 2.0**60
 
@@ -66,7 +68,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
         for batch in meetings:
             for documents, blocks, asked in zip(*batch.columns):
                 shard = Shard(documents.as_py(), blocks.as_py())
-                yield shard.search_all(workers.unpack_rows(asked.as_py()), k)
+                yield from shard.search_all(workers.unpack_rows(asked.as_py()), k)
 
     found = (
         _meetings(shards, batches)
@@ -87,42 +89,54 @@ class Shard:
         self.maxima, self.minima = _matrix(blocks["maxima"]), _matrix(blocks["minima"])
         self.blocks_scored = 0
 
-    def search_all(self, queries: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    def search_all(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
         """``query, query_id, vec_id, score`` for the best ``k`` of each query in this shard."""
-        own_ids = queries["vec_id"].to_numpy()
-        weights = _matrix(queries["vector"], self.forward.shape[1])
-        ids, scores = zip(*(self.search(*query, k) for query in zip(own_ids, weights)))
-        counts = [len(each) for each in ids]
-        return pa.record_batch(
-            {
-                "query": np.repeat(queries["query"].to_numpy(), counts),
-                "query_id": np.repeat(own_ids, counts),
-                "vec_id": np.concatenate(ids),
-                "score": np.concatenate(scores),
-            }
-        )
-
-    def search(self, own_id: int, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the best ``k``. Blocks are scored in waves of doubling size."""
-        bounds = self.maxima @ weights.clip(min=0) + self.minima @ weights.clip(max=0)
-        waiting, wave = np.argsort(-bounds), 1
-        ids = scores = np.empty(0, np.int64)
-        while len(waiting):
-            blocks, waiting, wave = waiting[:wave], waiting[wave:], 2 * wave
-            self.blocks_scored += len(blocks)
-            rows = (blocks[:, None] * BLOCK_SIZE + np.arange(BLOCK_SIZE)).ravel()
-            rows = rows[rows < len(self.ids)]
-            rows = rows[self.ids[rows] != own_id]
-            new_scores = self.forward[rows] @ weights
-            contends = new_scores >= scores[-1] if len(scores) == k else slice(None)
-            ids = np.append(ids, self.ids[rows][contends])
-            scores = np.append(scores, new_scores[contends])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(scores) == k:
-                # A block that can only tie may still hold a smaller id.
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return ids, scores
+        for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+            part = queries.slice(start, _QUERIES_AT_ONCE)
+            weights = _matrix(part["vector"], self.forward.shape[1])
+            asker, row, score = self.search(part["vec_id"].to_numpy(), weights, k)
+            columns = [part["query"].take(asker), part["vec_id"].take(asker), self.ids[row], score]
+            yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
+
+    def search(self, own_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+        """Three arrays: the query, the row and the score of each of the best ``k`` of all queries.
+
+        Each query takes its blocks in its own order, in waves of doubling size. Within a wave, a
+        block is scored at once for all queries that have come to it.
+        """
+        bounds = _products(weights.clip(min=0), self.maxima)
+        bounds += _products(weights.clip(max=0), self.minima)
+        turns = np.argsort(np.argsort(-bounds, kind="stable"))
+        waves = np.log2(turns + 1).astype(int)
+        best = np.empty((3, 0), np.int64)
+        kth_score = np.full((len(weights), 1), np.iinfo(np.int64).min)
+        for wave in itertools.count():
+            # A block that can only tie may still hold a smaller id.
+            is_due = (waves == wave) & (bounds >= kth_score)
+            if not is_due.any():
+                return best
+            self.blocks_scored += np.count_nonzero(is_due)
+            contenders = [best]
+            for block in np.flatnonzero(is_due.any(axis=0)):
+                askers = np.flatnonzero(is_due[:, block])
+                rows = slice(block * BLOCK_SIZE, (block + 1) * BLOCK_SIZE)
+                scores = _products(weights[askers], self.forward[rows])
+                is_other = self.ids[rows] != own_ids[askers, None]
+                asker, row = np.nonzero((scores >= kth_score[askers]) & is_other)
+                contenders.append([askers[asker], rows.start + row, scores[asker, row]])
+            asker, row, score = found = np.concatenate(contenders, axis=1)
+            # Rows are in the order of their ids.
+            found = found[:, np.lexsort((row, -score, asker))]
+            place = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
+            best, (asker, _, score) = found[:, place < k], found[:, place == k - 1]
+            kth_score[asker, 0] = score
+
+
+def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products of two sets of rows; in the faster doubles wherever those are exact."""
+    largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
+    kind = np.float64 if largest < 2**53 else np.int64
+    return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
 
 
 def _index_shard(documents: pa.RecordBatch) -> list:

@@ -20,6 +20,8 @@ ODD = [
     (2, [None, 1.0]),
     (3, [-1.0, 2.0, 7.0]),
     (3, [900.0, 2.0]),
+    (500, [999_999.0, 0.001]),
+    (5, [999_999.0, 0.003]),
     (4, [1e30, 0.0]),
     (None, [1.0, 1.0]),
 ]
@@ -70,6 +72,6 @@ def test_blocks_that_cannot_reach_the_kth_score_are_not_scored():
     vectors += draw.integers(-9, 9, vectors.shape)
     documents = pa.record_batch({"vec_id": np.arange(len(vectors)), "vector": list(vectors)})
     shard = top_k.Shard(*(column[0] for column in top_k._index_shard(documents)))
-    ids, _ = shard.search(-1, vectors[700], 10)
-    assert ids.tolist() == np.argsort(-(vectors @ vectors[700]), kind="stable")[:10].tolist()
+    _, rows, _ = shard.search(np.array([-1]), vectors[700:701], 10)
+    assert rows.tolist() == np.argsort(-(vectors @ vectors[700]), kind="stable")[:10].tolist()
     assert shard.blocks_scored < 10 < len(shard.maxima)
