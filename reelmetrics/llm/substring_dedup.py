@@ -1,6 +1,6 @@
 """Removal of repeated passages, found from fixed-block anchors.
 
-Every text is cut into non-overlapping reference blocks of half a window, so any window holds one
+Every text is cut into non-overlapping anchor blocks of half a window, so any window holds one
 whole block. If the window also starts elsewhere, a rolling probe there hits that block. Only the
 windows around such hits are then compared, which extends each hit to its maximal exact repeat.
 

@@ -40,7 +40,7 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
+    url = F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit(""))
     parsed = pages.select(
         "page_id",
         ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)).alias("host"),
