@@ -81,10 +81,7 @@ class TopRatedMovies(EventJob):
         before = self.contenders.read(before=number)
         entering = changed.where(_standing() <= total(before, F.max(_standing())))
         staying = before.join(changed, "movie_id", "left_anti")
-        head = self._head(staying.union(entering.select(before.columns)))
-        if self._listings(head).count() < self.list_length:
-            head = self._head(stats_from_totals(self.totals.read()))
-        self._publish(head, number)
+        self._publish(self._head(staying.union(entering.select(before.columns))), number)
 
     def result(self) -> DataFrame:
         return self.leaders.read()
@@ -93,13 +90,13 @@ class TopRatedMovies(EventJob):
         trusted = stats.where(F.col("rating_count") >= MIN_RATINGS)
         return trusted.orderBy(F.desc("avg_rating"), "movie_id").limit(self.most_contenders)
 
-    def _listings(self, head: DataFrame) -> DataFrame:
-        return self.stored("movies").join(F.broadcast(head), "movie_id", "left_semi")
-
     def _publish(self, head: DataFrame, number: int) -> None:
-        self.contenders.replace(head, number)
-        head = self.contenders.read()
-        self.leaders.replace(top_rated_movies(head, self._listings(head), self.list_length), number)
+        movies = self.stored("movies")
+        ranked, listings = head, movies.join(F.broadcast(head), "movie_id", "left_semi")
+        if listings.count() < self.list_length:
+            ranked, listings = stats_from_totals(self.totals.read()), movies
+        self.contenders.replace(self._head(ranked), number)
+        self.leaders.replace(top_rated_movies(ranked, listings, self.list_length), number)
 
 
 def _standing() -> Column:

@@ -135,6 +135,13 @@ def test_an_unchanged_movie_moves_up_when_the_contenders_fall(spark, tmp_path, m
     assert leaders_after(rating_events=votes(1, 0.5) + votes(2, 0.5)) == [3, 6]
 
 
+def test_the_list_is_full_even_if_no_contender_is_listed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(TopRatedMovies, "most_contenders", 2)
+    tables = {"ratings": [(1, movie, 4.0) for movie in (1, 2, 3)] * 15, "movies": [(3, "Film", "")]}
+    leaders = arrive_and_run(spark, tmp_path, streams.stream_top_rated_movies, **tables)
+    assert leaders == [(3, 4.0, 15, "Film")]
+
+
 @pytest.fixture
 def bytes_read(spark):
     """Tells the bytes read from files so far. Reading ahead, which would swamp pages, is off."""
