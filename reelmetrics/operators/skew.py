@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
+from reelmetrics.sources.files import source_rows
 from reelmetrics.sources.scratch import checkpointed, written_rows
 
 SLICE = "_slice"
@@ -44,7 +45,7 @@ class Spread:
         """Estimate the hot keys of ``rows`` from a sample, once for each DataFrame and key.
 
         This runs a job, so pass a table. Its spread also suits whatever is derived from it. Only a
-        scratch table known to have too few rows for a hot key is not sampled.
+        table known to have too few rows for a hot key is not sampled.
         """
         return cls._of_all(rows, [keys])[0]
 
@@ -135,7 +136,7 @@ def spread_join(rows: DataFrame, lookup: DataFrame, *keys: str, how: str = "inne
 def _hot_hashes(rows: DataFrame, key_sets: list[tuple[str, ...]], hot_rows: int) -> list[dict]:
     """For each set of key columns, the hashes of its hot values by their number of slices."""
     found = [{} for _ in key_sets]
-    row_count = written_rows(rows)
+    row_count = written_rows(rows) or source_rows(rows)
     if row_count is not None and row_count <= hot_rows:
         return found
     sampled_rows = min(hot_rows, _SAMPLED_ROWS_OF_HOT_KEY)

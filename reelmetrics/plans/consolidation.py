@@ -26,6 +26,7 @@ def consolidate(spark: SparkSession, data_dir: str, output_dir: str) -> DataFram
         raise ValueError("Consolidating into the input folder would replace the input.")
     movies, ratings, tags = read_tables(spark, data_dir, "movies", "ratings", "movie_tags")
     listed = _with_merged_id(movies)
+    scratch = [listed]
     id_map = write_table(listed.select("movie_id", "merged_id"), output_dir, "movie_id_map")
 
     def moved(rows: DataFrame, name: str, *faults: Column) -> DataFrame:
@@ -36,8 +37,9 @@ def consolidate(spark: SparkSession, data_dir: str, output_dir: str) -> DataFram
             F.when(F.isnull("merged_id"), "unlisted_movie"),
             *faults,
         )
-        judged = spread_join(rows, id_map, "movie_id", how="left").withColumn("reason", reason)
-        scratch.append(judged := materialize(judged))
+        mapped = spread_join(rows, id_map, "movie_id", how="left")
+        judged = materialize(mapped.withColumn("reason", reason))
+        scratch.append(judged)
         rejected = judged.where("reason IS NOT NULL").select(*rows.columns, "reason")
         write_table(rejected, files.child(output_dir, "quarantine"), name)
         return judged.where("reason IS NULL").withColumn("movie_id", F.col("merged_id"))
@@ -63,7 +65,6 @@ def consolidate(spark: SparkSession, data_dir: str, output_dir: str) -> DataFram
     def store_movies() -> DataFrame:
         return write_table(_merged_listings(listed), output_dir, "movies")
 
-    scratch = [listed]
     steps = [store_movies, store_ratings, store_tags]
     catalog, rated, tagged = run_concurrently(spark, lambda step: step(), steps)
     release(*scratch)

@@ -16,6 +16,7 @@ from reelmetrics.operators.movies import movie_totals
 from reelmetrics.operators.ratings import mean_rating
 from reelmetrics.operators.relational import checksum
 from reelmetrics.sources import files
+from reelmetrics.sources.scratch import materialize_and_count
 from reelmetrics.sources.tables import SCHEMAS, read_table
 from reelmetrics.sources.versioned import VersionedTable
 
@@ -46,8 +47,9 @@ def upsert_ratings(spark: SparkSession, data_dir: str, store_dir: str) -> DataFr
     """
     key, origin = ["user_id", "movie_id"], {"rated_at": "timestamp", "event_id": "bigint"}
     table = _started_from(spark, data_dir, store_dir, "ratings", origin, key=key)
-    newer = merges.newer_ratings(read_table(spark, data_dir, "rating_events"), table.read())
-    if table.next_number() == 1 or not newer.isEmpty():
+    events = read_table(spark, data_dir, "rating_events")
+    newer, count = materialize_and_count(merges.newer_ratings(events, table.read()))
+    if count:
         _merge(table, newer)
     return _with_latest_status(table).drop(*origin)
 

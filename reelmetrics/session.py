@@ -13,14 +13,17 @@ Result = TypeVar("Result")
 SESSION_OPTIONS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Spark describes the whole plan anew after every stage, even with its web page off.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Hash a join's smaller side, and sort neither, when each of its partitions is under this size.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With these two, code compiled for one iteration or micro-batch serves all later ones.
+    # With these three, code compiled for one iteration or micro-batch serves all later ones.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Every aggregate and sort of every task starts by clearing a page, by default of up to 64 MB.
     "spark.buffer.pageSize": "4m",
 }

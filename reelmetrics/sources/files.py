@@ -2,9 +2,12 @@
 
 import uuid
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_MOST_FOOTERS = 8
 
 
 class FileInfo(NamedTuple):
@@ -58,6 +61,19 @@ def total_size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
+def source_rows(rows: DataFrame) -> int | None:
+    """The rows of the files that ``rows`` comes from, if a few Parquet footers can tell."""
+    spark, uris = rows.sparkSession, rows._jdf.inputFiles()
+    if not 0 < len(uris) <= _MOST_FOOTERS or not all(uri.endswith(".parquet") for uri in uris):
+        return None
+    readers, count = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader"), 0
+    for uri in uris:
+        _, location = _locate(spark, getattr(spark._jvm, "java.net.URI")(uri))
+        with closing(readers.open(spark._jsc.hadoopConfiguration(), location)) as reader:
+            count += reader.getRecordCount()
+    return count
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is no such file."""
     system, location = _locate(spark, path)

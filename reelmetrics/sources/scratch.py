@@ -18,6 +18,8 @@ from reelmetrics.sources import files
 logger = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# Nobody but its writer looks at a scratch table, so it needs no mark of success.
+_WRITER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class _Written(NamedTuple):
@@ -65,7 +67,7 @@ def materialize_and_measure(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("_row_count"), *named)
-    observed.write.options(**(options or {})).parquet(path)
+    observed.write.options(**_WRITER_OPTIONS, **(options or {})).parquet(path)
     measured = dict(observation.get)
     table = spark.read.schema(rows.schema).parquet(path)
     _tables[table] = _Written(folder, measured.pop("_row_count"))
