@@ -63,8 +63,10 @@ class Counts(NamedTuple):
             starts = workers.run_starts(joined)
             return cls(joined[starts], np.diff(starts, append=len(joined)).astype(np.uint64))
         order = np.argsort(joined)
-        starts = workers.run_starts(joined[order])
-        return cls(joined[order[starts]], np.add.reduceat(np.concatenate(counts)[order], starts))
+        joined = joined[order]
+        starts = workers.run_starts(joined)
+        joined = joined[starts]
+        return cls(joined, np.add.reduceat(np.concatenate(counts)[order], starts))
 
     def look_up(self, keys: Sequence[np.ndarray]) -> list[np.ndarray]:
         """The counts for each of several arrays of keys; 0 for a key that is not here."""
@@ -133,16 +135,19 @@ class TextBlocks:
         """Answer messages in ``ranges`` of keys. Each range is divided among ``relays`` groups."""
         finer = min(relays, _FAN_OUT)
 
+        @workers.frugal
         def judge(received: pa.Table) -> pa.Table:
             keys, counts = _unpacked(received)
             totals = Counts.of(keys, counts)
             picked = matters(totals.counts)
             return _replies(received, keys, Counts(totals.keys[picked], totals.counts[picked]))
 
+        @workers.frugal
         def pass_on(received: pa.Table) -> pa.Table:
             relay, sums = received["relay"][0].as_py(), Counts.of(*_unpacked(received))
             return pa.table(_messages(relay, sums, ranges * finer), schema=_MESSAGE_FIELDS)
 
+        @workers.frugal
         def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
             return _replies(received, _unpacked(received)[0], Counts.of(*_unpacked(answers)))
 
@@ -158,7 +163,7 @@ class TextBlocks:
 
     def _visit(self, compute: Callable[..., Sequence], schema: str, given: DataFrame | None):
         arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-        blocks = self.table.select("block", "documents")
+        blocks, compute = self.table.select("block", "documents"), workers.frugal(compute)
 
         def results(stored: pa.Table | pa.RecordBatch, *counts: Counts) -> Iterator[pa.RecordBatch]:
             for block, packed in zip(stored["block"].to_pylist(), stored["documents"]):

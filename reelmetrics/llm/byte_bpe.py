@@ -8,7 +8,7 @@ byte-mapped tokens, scored by negative rank, and it normalises nothing. No token
 import base64
 import itertools
 import struct
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -20,7 +20,14 @@ from sentencepiece import SentencePieceProcessor
 
 from reelmetrics.llm import workers
 from reelmetrics.llm.documents import doc_id, whole_text
-from reelmetrics.llm.pretokens import SegmentCache, Segments, byte_mapped, pretokens, unmapped
+from reelmetrics.llm.pretokens import (
+    CUT_BYTES,
+    SegmentCache,
+    Segments,
+    byte_mapped,
+    pretokens,
+    unmapped,
+)
 from reelmetrics.llm.vocabularies import read_vocabulary
 
 
@@ -100,6 +107,7 @@ def sentencepiece_model(ranks: dict[bytes, int]) -> bytes:
 class _Model:
     serialised: bytes
     ranks: np.ndarray
+    cache: SegmentCache = field(default_factory=SegmentCache)
 
     @classmethod
     def of(cls, ranks: dict[bytes, int]) -> "_Model":
@@ -110,15 +118,24 @@ class _Model:
         ranks = {token: rank for token, rank in ranks.items() if token}
         return cls(sentencepiece_model(ranks), np.fromiter(ranks.values(), np.int32))
 
+    @workers.frugal
     def encode(self, texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(self._encode_piece, workers.pieces(texts, CUT_BYTES))))
+
+    @workers.frugal
+    def decode(self, ids: pa.Array) -> pa.Array:
+        return pa.concat_arrays(list(map(self._decode_piece, workers.pieces(ids, CUT_BYTES))))
+
+    def _encode_piece(self, texts: pa.Array) -> pa.Array:
         segments = Segments.of(texts)
-        packed = pa.array(self._segment_ids.results(segments.distinct), pa.large_binary())
+        known = self.cache.results(segments.distinct, self._packed_ids)
+        packed = pa.array(known, pa.large_binary())
         _, offsets, content = packed.take(segments.indexes).buffers()
         offsets = np.frombuffer(offsets, np.int64)[segments.offsets] // 4
         ids = np.frombuffer(content or b"", np.int32, offsets[-1])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
 
-    def decode(self, ids: pa.Array) -> pa.Array:
+    def _decode_piece(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten()
         is_known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._token_bytes)))
         tokens = self._token_bytes.take(pc.if_else(is_known, flat, None))
@@ -139,10 +156,6 @@ class _Model:
         by_rank = dict(zip(self.ranks.tolist(), map(unmapped, self._piece_ids)))
         return pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
 
-    @cached_property
-    def _segment_ids(self) -> SegmentCache:
-        return SegmentCache(self._packed_ids)
-
     def _packed_ids(self, segments: list[str]) -> list[bytes]:
         split = list(map(pretokens, segments))
         flat = list(itertools.chain.from_iterable(split))

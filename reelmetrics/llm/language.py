@@ -160,11 +160,11 @@ def _sampled_vectors(labelled: DataFrame, per_language: int) -> DataFrame:
     def vectorize(piece: pa.RecordBatch) -> list:
         features, counts = [], []
         for dense in map(_ngram_counts, piece["text"].to_pylist()):
-            features.append(np.flatnonzero(dense))
-            counts.append(dense[features[-1]])
+            features.append(np.flatnonzero(dense).astype(np.int16))
+            counts.append(dense[features[-1]].astype(np.float32))
         return [piece["lang"], piece["draw"], features, counts]
 
-    schema = "lang string, draw long, features array<long>, counts array<long>"
+    schema = "lang string, draw long, features array<short>, counts array<float>"
     return settle(workers.map_pieces(sample, vectorize, schema).where("size(features) > 0"))
 
 
@@ -182,6 +182,7 @@ def _inverse_document_frequencies(vectors: DataFrame) -> np.ndarray:
 def _cluster_languages(vectors: DataFrame, idf: np.ndarray, count: int) -> pa.Table:
     """``lang, centroid`` by spherical k-means; each language's bounded sample is one task."""
 
+    @workers.frugal
     def cluster(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("draw")
         points = np.zeros((sample.num_rows, _FEATURES), np.float32)

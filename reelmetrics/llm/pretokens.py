@@ -21,8 +21,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from reelmetrics.llm.workers import utf8_bytes
 
+# Cutting texts takes some twenty times their size, so this many bytes are cut at a time.
+CUT_BYTES = 2**20
 # How many segments a worker remembers the result for, and the longest that is worth it.
-CACHED_SEGMENTS = 2**18
+CACHED_SEGMENTS = 2**17
 _LONGEST_CACHED = 64
 _SEGMENTS_AT_ONCE = 2048
 
@@ -96,11 +98,10 @@ class Segments(NamedTuple):
 class SegmentCache:
     """Results by segment, computed many at once. When it is full, only those just used stay."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable]):
-        self._compute = compute
+    def __init__(self):
         self._known = {}
 
-    def results(self, segments: list[str]) -> list:
+    def results(self, segments: list[str], compute: Callable[[list[str]], Iterable]) -> list:
         """One result for each of these distinct segments."""
         results = list(map(self._known.get, segments))
         missing = [place for place, result in enumerate(results) if result is None]
@@ -108,7 +109,7 @@ class SegmentCache:
             self._known = {each: old for each, old in zip(segments, results) if old is not None}
         for start in range(0, len(missing), _SEGMENTS_AT_ONCE):
             places = missing[start : start + _SEGMENTS_AT_ONCE]
-            for place, result in zip(places, self._compute([segments[at] for at in places])):
+            for place, result in zip(places, compute([segments[at] for at in places])):
                 results[place] = result
                 if len(segments[place]) <= _LONGEST_CACHED:
                     self._known[segments[place]] = result

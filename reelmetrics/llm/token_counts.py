@@ -7,7 +7,7 @@ any merging, and only the others go through the merges.
 
 import json
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from reelmetrics.llm import workers
 from reelmetrics.llm.documents import doc_id, whole_text
-from reelmetrics.llm.pretokens import SegmentCache, Segments, pretokens
+from reelmetrics.llm.pretokens import CUT_BYTES, SegmentCache, Segments, pretokens
 from reelmetrics.llm.vocabularies import read_vocabulary
 
 
@@ -48,6 +49,7 @@ class TokenCounter:
     definition: str
     whole_tokens: frozenset[str]
     added_tokens: re.Pattern | None
+    cache: SegmentCache = field(default_factory=SegmentCache)
 
     @classmethod
     def of(cls, definition: str) -> "TokenCounter":
@@ -63,6 +65,9 @@ class TokenCounter:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text."""
+        return np.concatenate(list(map(self._count_piece, workers.pieces(texts, CUT_BYTES))))
+
+    def _count_piece(self, texts: pa.Array) -> np.ndarray:
         if self.added_tokens is None:
             return self._count_ordinary(texts)
         stretches = [self.added_tokens.split(text) for text in texts.to_pylist()]
@@ -73,18 +78,19 @@ class TokenCounter:
 
     def _count_ordinary(self, texts: pa.Array) -> np.ndarray:
         segments = Segments.of(texts)
-        counts = np.array(self._segment_counts.results(segments.distinct), np.int64)
+        counts = np.array(self.cache.results(segments.distinct, self._count_segments), np.int64)
         return np.diff(workers.offsets_of(counts[segments.indexes])[segments.offsets])
 
-    @cached_property
-    def _segment_counts(self) -> SegmentCache:
-        merge = Tokenizer.from_str(self.definition).model.tokenize
-        whole = self.whole_tokens
-
-        def count(segment: str) -> int:
-            return sum([1 if each in whole else len(merge(each)) for each in pretokens(segment)])
+    def _count_segments(self, segments: list[str]) -> list[int]:
+        whole, merge = self.whole_tokens, self._model.tokenize
+        return [
+            sum([1 if each in whole else len(merge(each)) for each in pretokens(segment)])
+            for segment in segments
+        ]
 
-        return SegmentCache(lambda segments: map(count, segments))
+    @cached_property
+    def _model(self) -> Model:
+        return Tokenizer.from_str(self.definition).model
 
 
 def _require_plain_byte_level(parts: dict) -> None:

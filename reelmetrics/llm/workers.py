@@ -1,6 +1,11 @@
 """Running Python on executors in pieces of bounded size, and moving arrays between tasks."""
 
+import ctypes
+import inspect
+import platform
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +15,12 @@ from pyspark.sql.types import StructType
 
 from reelmetrics.shipping import ship_library
 
+Rows = TypeVar("Rows", pa.RecordBatch, pa.Array)
+
 PIECE_BYTES = 4 * 2**20
 
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_GLIBC = ctypes.CDLL(None) if platform.libc_ver()[0] == "glibc" else None
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -22,14 +30,37 @@ def prepare_workers(spark: SparkSession) -> None:
     ship_library(spark)
 
 
-def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Halve a batch until each part is a single row or under twice :data:`PIECE_BYTES`."""
-    if batch.num_rows > 1 and batch.nbytes > 2 * PIECE_BYTES:
-        half = batch.num_rows // 2
-        yield from pieces(batch.slice(0, half))
-        yield from pieces(batch.slice(half))
-    elif batch.num_rows:
-        yield batch
+def frugal(function: Callable) -> Callable:
+    """Make a function hand the memory that it no longer needs back to the system.
+
+    Workers outlive their tasks, and allocators keep what was freed. Over a chain of operators, a
+    worker would otherwise hold the peaks of all of them, beside an executor's full heap.
+    """
+
+    @wraps(function)
+    def run(*arguments):
+        result = function(*arguments)
+        _release_memory()
+        return result
+
+    # Spark looks at a function's parameters to decide what to pass.
+    run.__signature__ = inspect.signature(function)
+    return run
+
+
+def _release_memory() -> None:
+    pa.default_memory_pool().release_unused()
+    if _GLIBC:
+        _GLIBC.malloc_trim(0)
+
+
+def pieces(rows: Rows, size: int = 2 * PIECE_BYTES) -> Iterator[Rows]:
+    """Halve a batch or an array until each part is a single row or at most ``size`` bytes."""
+    if len(rows) > 1 and rows.nbytes > size:
+        yield from pieces(rows[: len(rows) // 2], size)
+        yield from pieces(rows[len(rows) // 2 :], size)
+    elif len(rows):
+        yield rows
 
 
 def map_pieces(
@@ -40,10 +71,13 @@ def map_pieces(
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
+    @frugal
+    def convert(piece: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(list(compute(piece)), schema=arrow_schema)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch):
-                yield pa.record_batch(list(compute(piece)), schema=arrow_schema)
+            yield from map(convert, pieces(batch))
 
     return rows.mapInArrow(run, schema)
 
