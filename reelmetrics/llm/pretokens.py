@@ -81,6 +81,8 @@ class Segments(NamedTuple):
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] <= ord(" "))
         is_cut[spaces] = _IS_ASCII_SPACE[content[spaces]] & ~_MAY_START_SPACE[content[spaces + 1]]
+        # What follows the last byte of a text belongs to another one.
+        is_cut[text_offsets - 1] = False
         signs = np.flatnonzero(content[1:] < ord("A")) + 1
         is_cut[signs] |= _IS_ASCII_LETTER[content[signs - 1]]
         is_cut[text_offsets] = True

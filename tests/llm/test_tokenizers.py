@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import itertools
 import json
 import os
 import struct
@@ -114,6 +115,14 @@ def test_any_text_is_encoded_like_tiktoken(name):
     check([" ".join(f"a{chr(point)}'s 1{chr(point)}" for point in points), "a" * 20_000])
 
 
+def test_all_short_texts_are_independent_of_their_neighbours():
+    texts = ["".join(each) for each in itertools.product(["", *" \n\xa0'sé1!"], repeat=4)]
+    definition, ranks = vocabulary(recipe.TOKENIZER_FILE), ranks_of(recipe.RANKS_FILE)
+    expected = list(map(encoding(ranks).encode_ordinary, texts))
+    assert byte_bpe._Model.of(ranks).encode(pa.array(texts)).to_pylist() == expected
+    assert TokenCounter.of(definition).count(pa.array(texts)).tolist() == list(map(len, expected))
+
+
 def test_a_whole_token_is_taken_even_if_no_merge_reaches_it():
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 300}
     ids = byte_bpe._Model.of(ranks).encode(pa.array(["abc", "abcd"])).to_pylist()
