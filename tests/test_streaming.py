@@ -156,11 +156,12 @@ def bytes_read(spark):
 @pytest.mark.parametrize("name", STREAMS[3:])
 def test_ten_times_the_history_costs_a_batch_little_more(spark, tmp_path, bytes_read, name):
     def read_by_a_small_batch(days: int) -> int:
-        folder, per_day = tmp_path / str(days), 700
+        folder, per_day = tmp_path / str(days), 400
         history = [
             (n, n * 7919 % 100_003, n // 3, at(n * DAY / per_day)) for n in range(days * per_day)
         ]
-        batch = [(-1, *history[0][1:]), (-2, *history[-1][1:])]
+        # All in full pages: how full the last one is depends on chance, not on the history.
+        batch = [(-1 - n, *rest) for n, *rest in history[:: len(history) // 3]]
         stored = {"ratings": [(1, n // 15, 3.0) for n in range(5 * len(history))], "movie_tags": []}
         stored["movies"] = [(movie, "Film", "War") for movie in range(0, 2000, 10)]
         for events, tables in [(history, stored), (batch, {})]:
@@ -172,4 +173,4 @@ def test_ten_times_the_history_costs_a_batch_little_more(spark, tmp_path, bytes_
             QUERIES[name](spark, str(folder / "data"), str(folder / "out"))
         return bytes_read() - before
 
-    assert read_by_a_small_batch(days=150) < 2 * read_by_a_small_batch(days=15)
+    assert read_by_a_small_batch(days=450) < 2 * read_by_a_small_batch(days=45)
