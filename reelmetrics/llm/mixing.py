@@ -84,8 +84,8 @@ class Mixture:
 
     No document is repeated, so a value with too few tokens for its share is taken whole and falls
     short. Where targets contradict each other, later ones win. A document without tokens shares its
-    cell's probability. Draws depend on ``seed``, id and text only, so repeated rows stay or go
-    together.
+    cell's probability, which is 0 if one of its values has no tokens at all. Draws depend on
+    ``seed``, id and text only, so repeated rows stay or go together.
     """
 
     targets: Mapping[str, Target]
