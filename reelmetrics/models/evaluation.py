@@ -27,7 +27,7 @@ def recommendation_accuracy(ratings: DataFrame, count: int = 5) -> DataFrame:
         recommend(training, count).select(F.lit(name).alias("recommender"), "user_id", "movie_id")
         for name, recommend in recommenders.items()
     )
-    # Both sides of this first join have few rows per user, so it cannot be skewed.
+    # Both sides of the join by user have few rows per user, so it cannot be skewed.
     return (
         suggestions.join(likes.select("user_id").distinct(), "user_id", "left_semi")
         .join(likes, ["user_id", "movie_id"], "left")

@@ -55,7 +55,9 @@ def cooccurrence(entries: DataFrame, items: DataFrame | None, min_shared: int) -
         pairs = _pairs_with_huge_baskets(sized, min_shared, by_item, tasks)
 
     pairs = pairs.where(F.col("shared") >= min_shared)
-    for side in "ab" if described else "":
+    if not described:
+        return pairs
+    for side in "ab":
         renames = {name: f"{name}_{side}" for name in described}
         pairs = _look_up(pairs, side, items.withColumnsRenamed(renames), by_item)
     return pairs
