@@ -6,6 +6,7 @@ bipartite modularity (Barber, Phys. Rev. E 76, 2007). Unlike plain label propaga
 blockbuster from pulling everyone into one community.
 """
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def audience_communities(
     _, factors = factorize(cells, Objective(rank, confidence=10.0), iterations=6, spreads=spreads)
     degrees = likes.groupBy("movie_id").agg(F.count("*").alias("like_count"))
     points = materialize(with_unit_length(factors, "factors", rank).join(degrees, "movie_id"))
-    movies, _ = cluster(points, "factors", count, "community_id")
+    movies, _ = cluster(points, array_to_vector(F.col("factors")), count, "community_id")
 
     user_state, movie_state = Iterate(), Iterate()
     with bipartite(likes, spreads=spreads) as graph:

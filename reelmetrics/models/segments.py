@@ -2,15 +2,15 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.models.learning import cluster
+from reelmetrics.models.learning import cluster, sparse_vector
 from reelmetrics.operators.catalog import catalog_entries, movie_genres
 from reelmetrics.operators.ratings import rated_pairs
-from reelmetrics.operators.relational import total
+from reelmetrics.operators.relational import number_rows
 from reelmetrics.operators.skew import Spread
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import materialize, materialize_and_count, release
 
 
 class Segmentation(NamedTuple):
@@ -23,19 +23,21 @@ class Segmentation(NamedTuple):
 def taste_segments(
     ratings: DataFrame, movies: DataFrame, count: int = 8, min_movies: int = 10
 ) -> Segmentation:
-    """Run k-means on the genre shares of users who rated at least ``min_movies`` movies."""
-    all_genres = total(movie_genres(movies), F.sort_array(F.collect_set("genre")))
-    vector = F.transform("genres", lambda genre: F.zeroifnull(F.try_element_at("shares", genre)))
-    points = (
-        _genre_shares(ratings, movies)
-        .where(F.col("movie_count") >= min_movies)
-        .withColumn("genres", all_genres)
-        .select("user_id", "movie_count", "shares", vector.alias("vector"))
+    """Run k-means on the genre shares of users who rated at least ``min_movies`` movies.
+
+    The vectors are sparse, so a catalog full of misspelt genres makes no other user's row longer.
+    """
+    numbers, genre_count = materialize_and_count(
+        number_rows(movie_genres(movies).select("genre").distinct().sort("genre"), "number")
     )
-    members, _ = cluster(materialize(points), "vector", count, "segment", max_iterations=40)
+    shares = _genre_shares(ratings, movies, numbers).where(F.col("movie_count") >= min_movies)
+    vector = sparse_vector(genre_count + 1, F.col("shares.number"), F.col("shares.share"))
+    points = materialize(shares.withColumn("vector", vector))
+    release(numbers)
+    members, _ = cluster(points, F.col("vector"), count, "segment", max_iterations=40)
     sizes = members.groupBy("segment").agg(F.count("*").alias("user_count"))
     mixes = (
-        members.select("segment", F.explode("shares").alias("genre", "share"))
+        members.select("segment", F.inline("shares"))
         .groupBy("segment", "genre")
         .agg(F.sum("share").alias("share"))
         .join(F.broadcast(sizes), "segment")
@@ -44,21 +46,29 @@ def taste_segments(
     return Segmentation(members.select("user_id", "movie_count", "segment"), mixes)
 
 
-def _genre_shares(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per user, their distinct movies with a genre, and a map of genre shares that add up to 1."""
-    genres = catalog_entries(movies).select(
+def _genre_shares(ratings: DataFrame, movies: DataFrame, numbers: DataFrame) -> DataFrame:
+    """Per user, their distinct movies with a genre, and ``shares`` that add up to 1.
+
+    A share has ``number, genre, share``; they are in the order of the genres' ``numbers``.
+    """
+    listed = catalog_entries(movies).select(
         "movie_id", F.posexplode("genres").alias("place", "genre")
     )
+    genres = Spread.of(movie_genres(movies), "genre").join(listed, numbers)
+
+    def share(own: Column) -> Column:
+        return own.withField("share", own["movies"] / F.col("mentions")).dropFields("movies")
+
     return (
         Spread.of(ratings, "movie_id")
         .join(rated_pairs(ratings), genres)
-        .groupBy("user_id", "genre")
+        .groupBy("user_id", "number", "genre")
         .agg(F.count("*").alias("movies"), F.count_if(F.col("place") == 0).alias("as_first_genre"))
         .groupBy("user_id")
         .agg(
             F.sum("as_first_genre").alias("movie_count"),
             F.sum("movies").alias("mentions"),
-            F.map_from_entries(F.collect_list(F.struct("genre", "movies"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("number", "genre", "movies"))).alias("counts"),
         )
-        .withColumn("shares", F.transform_values("counts", lambda _, own: own / F.col("mentions")))
+        .select("user_id", "movie_count", F.transform("counts", share).alias("shares"))
     )

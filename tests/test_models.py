@@ -13,6 +13,7 @@ from reelmetrics.models import (
     communities,
     embeddings,
     recommendations,
+    segments,
     tag_classifiers,
     tag_effects,
     tastes,
@@ -220,6 +221,23 @@ def test_segments_are_tight_and_described_by_their_centres(spark, medium_dir, tm
         assert mix.user_count == (members.segment == mix.segment).sum()
 
 
+def test_a_users_vector_holds_only_their_own_genres(spark, monkeypatch):
+    clustered, cluster = [], segments.cluster
+
+    def recording(points, vector, *rest, **options):
+        clustered.extend(row[0] for row in points.select(vector).collect())
+        return cluster(points, vector, *rest, **options)
+
+    monkeypatch.setattr(segments, "cluster", recording)
+    spellings = ["".join(letters) for letters in itertools.permutations("comedy")]
+    listings = [(number, "Title", f"Drama|{genre}") for number, genre in enumerate(spellings)]
+    ratings = table(spark, "ratings", [(user, user % 2 * 719, 3.0) for user in range(10)])
+    found = segments.taste_segments(ratings, table(spark, "movies", listings), 2, min_movies=1)
+    assert [vector.values.tolist() for vector in clustered] == [[0.5, 0.5]] * 10
+    expected = [(5, genre, 0.5) for genre in ("Drama", "Drama", "comedy", "ydemoc")]
+    assert_same_rows(found.mixes.drop("segment"), expected)
+
+
 def test_predicted_genres_beat_the_most_common_genre(spark, medium_dir, as_if_huge):
     predicted = models.predict_missing_genres(spark, medium_dir).toPandas()
     known = set(rows_of(sql(medium_dir, f"FROM {GENRE_SETS} WHERE genre <> 'Unknown'")))
