@@ -97,6 +97,23 @@ class JaccardJoin:
         """``doc_id, set_id`` for all documents that may have a link. Equal sets share an id."""
         return self._linkable().select("doc_id", "set_id")
 
+    def link_counts(self) -> DataFrame:
+        """``doc_id, n_links`` for every row: how many other rows it links with, copies included.
+
+        Copies are counted and never paired out, but every link between different sets is verified.
+        """
+        members = settle(self.membership())
+        copies = settle(members.groupBy("set_id").agg(F.count("*").alias("rows")))
+        ends = self.links().selectExpr(
+            "stack(2, left_set, right_set, right_set, left_set) AS (own_set, set_id)"
+        )
+        partners = spread_join(ends, copies, "set_id").selectExpr("own_set AS set_id", "rows")
+        with_copies = partners.union(copies.selectExpr("set_id", "rows - 1"))
+        totals = settle(with_copies.groupBy("set_id").agg(F.sum("rows").alias("n_links")))
+        release(copies)
+        alone = self.members.where("fingerprint IS NULL").selectExpr("doc_id", "0L")
+        return spread_join(members, totals, "set_id").select("doc_id", "n_links").union(alone)
+
     def components(self) -> DataFrame:
         """The result of :func:`near_duplicates`.
 

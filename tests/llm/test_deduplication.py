@@ -79,6 +79,15 @@ def test_no_link_is_lost_near_the_threshold(spark, tmp_path, in_small_pieces, wi
     assert_same_rows(join.links(), expected)
 
 
+@pytest.mark.parametrize("make_rows", [drifting_copies, corpora.odd_rows, list])
+def test_link_counts_match_brute_force(spark, tmp_path, as_if_huge, make_rows):
+    rows = make_rows()
+    links = corpora.linked_rows([corpora.shingle_set(row[1], 5) for row in rows], Fraction(4, 5))
+    counts = Counter(end for link in links for end in link)
+    result = jaccard.JaccardJoin.of(documents(spark, tmp_path, rows)).link_counts()
+    assert_same_rows(result, [(row[0], counts[at]) for at, row in enumerate(rows)])
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, tmp_path, as_if_huge, monkeypatch):
     verified, verify = [], jaccard.JaccardJoin._verify
 
