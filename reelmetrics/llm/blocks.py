@@ -28,13 +28,13 @@ from pyspark.sql.types import StructType
 from reelmetrics import settings
 from reelmetrics.llm import workers
 from reelmetrics.llm.documents import settle
-from reelmetrics.llm.workers import pack, unpack
+from reelmetrics.llm.packing import pack_runs, run_sizes, unpack_runs
 from reelmetrics.sources.scratch import materialize_and_measure
 
 # A text has at most one word in two bytes, and usually one in six.
 _TEXT_BYTES_PER_BUCKET = 8 * 2**20
-# No sender cuts its keys into more arrays than this.
-_FAN_OUT = 2048
+# No sender cuts its keys into more arrays than this; a full block then has about 40 keys in each.
+_FAN_OUT = 2**14
 # By default Parquet first looks at the size of a row group after 100 rows; these rows are large.
 LARGE_ROWS = {
     "parquet.block.size": 8 * 2**20,
@@ -112,7 +112,8 @@ class TextBlocks:
             return _messages(block, keys_of(*inputs), ranges)
 
         sent = self._visit(send, _MESSAGES, given)
-        return settle(self._answers(sent, ranges, math.ceil(buckets / ranges), matters), LARGE_ROWS)
+        answers = self._answers(sent, ranges, math.ceil(buckets / ranges), matters)
+        return settle(answers, LARGE_ROWS | {"compression": "zstd"})
 
     def map(self, compute: Callable[..., Sequence], schema: str, given: DataFrame | None = None):
         """Turn every block into the columns of ``schema``.
@@ -138,18 +139,18 @@ class TextBlocks:
         @workers.frugal
         def judge(received: pa.Table) -> pa.Table:
             keys, counts = _unpacked(received)
-            totals = Counts.of(keys, counts)
+            totals = Counts.of([keys], [counts])
             picked = matters(totals.counts)
             return _replies(received, keys, Counts(totals.keys[picked], totals.counts[picked]))
 
         @workers.frugal
         def pass_on(received: pa.Table) -> pa.Table:
-            relay, sums = received["relay"][0].as_py(), Counts.of(*_unpacked(received))
+            relay, sums = received["relay"][0].as_py(), _added_up(received)
             return pa.table(_messages(relay, sums, ranges * finer), schema=_MESSAGE_FIELDS)
 
         @workers.frugal
         def pass_back(received: pa.Table, answers: pa.Table) -> pa.Table:
-            return _replies(received, _unpacked(received)[0], Counts.of(*_unpacked(answers)))
+            return _replies(received, _unpacked(received)[0], _added_up(answers))
 
         if relays == 1:
             return self._grouped(sent, "bucket").applyInArrow(judge, _MESSAGES)
@@ -175,8 +176,7 @@ class TextBlocks:
                 yield from results(batch)
 
         def with_counts(stored: pa.Table, answers: pa.Table) -> pa.Table:
-            counts = Counts.of(*_unpacked(answers))
-            return pa.Table.from_batches(results(stored, counts), arrow_schema)
+            return pa.Table.from_batches(results(stored, _added_up(answers)), arrow_schema)
 
         if given is None:
             return blocks.mapInArrow(alone, schema)
@@ -188,21 +188,30 @@ def _messages(sender: int, counted: Counts, ranges: int) -> list:
     """The columns of one message for each range of the key space in which the sender has keys."""
     bucket = (counted.keys >> 32) * np.uint64(ranges) >> 32
     starts = workers.run_starts(bucket)
-    packed = [list(map(pack, np.split(each, starts)[1:])) for each in counted]
-    return [[sender] * len(starts), bucket[starts].astype(np.int64), *packed]
+    addresses = np.full(len(starts), sender), bucket[starts].astype(np.int64)
+    return [*addresses, *_packed(counted, starts)]
 
 
-def _replies(received: pa.Table, keys: list[np.ndarray], totals: Counts) -> pa.Table:
+def _replies(received: pa.Table, keys: np.ndarray, totals: Counts) -> pa.Table:
     """For each message, those of its ``keys`` that have one of the ``totals``, if there are any."""
-    found = totals.look_up(keys)
-    columns = [
-        received["block"],
-        received["bucket"],
-        [pack(sent[total > 0]) for sent, total in zip(keys, found)],
-        [pack(total[total > 0]) for total in found],
-    ]
-    return pa.table(columns, schema=_MESSAGE_FIELDS).filter([each.any() for each in found])
-
-
-def _unpacked(messages: pa.Table) -> list[list[np.ndarray]]:
-    return [[unpack(each) for each in messages[name].to_pylist()] for name in ("keys", "counts")]
+    (found,) = totals.look_up([keys])
+    places = np.flatnonzero(found)
+    message = np.searchsorted(np.cumsum(run_sizes(received["keys"])), places, "right")
+    starts = workers.run_starts(message)
+    addresses = received.select(["block", "bucket"]).take(message[starts])
+    answers = _packed(Counts(keys[places], found[places]), starts)
+    return pa.table([*addresses.columns, *answers], schema=_MESSAGE_FIELDS)
+
+
+def _packed(counted: Counts, starts: np.ndarray) -> list[pa.Array]:
+    return [pack_runs(counted.keys, starts, ascending=True), pack_runs(counted.counts, starts)]
+
+
+def _unpacked(messages: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys and the counts of all messages, end to end."""
+    return unpack_runs(messages["keys"], ascending=True), unpack_runs(messages["counts"])
+
+
+def _added_up(messages: pa.Table) -> Counts:
+    keys, counts = _unpacked(messages)
+    return Counts.of([keys], [counts])

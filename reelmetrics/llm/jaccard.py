@@ -41,7 +41,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
     ``component_id`` is the smallest id reachable by links, null if all of them are null. One row of
     each component is ``kept``: one that has this id. Repeated rows are copies of each other.
     """
-    return JaccardJoin.of(docs, width, threshold).components()
+    join = JaccardJoin.of(docs, width, threshold)
+    components = join.components()
+    release(join.sets, join.postings)
+    return components
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -135,7 +138,9 @@ class JaccardJoin:
         remaining = self._candidates_across(roots, tried)
         if written_rows(remaining):
             roots = settle(connected_roots(links.union(self._verify(remaining))))
-        return self._labelled(roots)
+        labelled = self._labelled(roots)
+        release(tried, links, remaining, roots)
+        return labelled
 
     def _candidates_across(self, roots: DataFrame, tried: DataFrame) -> DataFrame:
         """Untried candidates from different components.

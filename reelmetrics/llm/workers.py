@@ -108,19 +108,6 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers plane by plane, so that zero or sorted high bytes cost nothing."""
-    planes = np.ascontiguousarray(values).reshape(-1).view(np.uint8).reshape(-1, 8).T
-    return values.size.to_bytes(4, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, dtype: type = np.uint64) -> np.ndarray:
-    """The numbers that :func:`pack` compressed, as a flat array."""
-    size = int.from_bytes(packed[:4], "little")
-    planes = np.frombuffer(pa.decompress(packed[4:], size * 8, "zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(8, size).T).reshape(-1).view(dtype)
-
-
 def pack_rows(rows: pa.RecordBatch) -> bytes:
     """Compress rows together, which takes little more than half the bytes of shuffling them."""
     sink = pa.BufferOutputStream()
