@@ -6,7 +6,9 @@ in the order of those bounds, scores them through their forward indexes, and sto
 falls below its k-th best score.
 
 Blocks are packed into shards and queries into batches, both of bounded size. Each batch meets each
-shard in a shuffled join, and the shards' short lists are merged. Nothing is broadcast.
+shard in a shuffled join, and the shards' short lists are merged. Within a task, a query takes its
+best scores along from shard to shard, so later shards prune from their first block on. Nothing is
+broadcast.
 """
 
 import itertools
@@ -27,6 +29,9 @@ from reelmetrics.sources.scratch import written_rows
 
 BLOCK_SIZE = 32
 _QUERIES_AT_ONCE = 512
+# A merge join holds the batches of one key in memory, so a key gets about this many at most.
+_BATCHES_PER_COLUMN = 16
+_NO_SCORE = np.iinfo(np.int64).min
 # Under this squared length, neither a score nor the bound of a block overflows 64 bits.
 _LARGEST_SQUARED_LENGTH = 2.0**60
 
@@ -65,14 +70,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
     )
 
     def search(meetings: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in meetings:
-            for documents, blocks, asked in zip(*batch.columns):
-                shard = Shard(documents.as_py(), blocks.as_py())
-                yield from shard.search_all(workers.unpack_rows(asked.as_py()), k)
+        rows = (row for batch in meetings for row in batch.to_pylist())
+        for _, of_one_column in itertools.groupby(rows, lambda row: row["column"]):
+            leading = {}
+            for row in of_one_column:
+                asked = workers.unpack_rows(row["queries"])
+                scores = leading.setdefault(row["batch"], np.full((len(asked), k), _NO_SCORE))
+                yield from Shard(row["documents"], row["blocks"]).search_all(asked, scores)
 
     found = (
         _meetings(shards, batches)
-        .select("documents", "blocks", "queries")
+        .select("column", "batch", "documents", "blocks", "queries")
         .mapInArrow(search, "query long, query_id long, vec_id long, score long")
     )
     best = top_per_group(found, "query", [F.desc("score"), "vec_id"], k, "rank")
@@ -89,27 +97,38 @@ class Shard:
         self.maxima, self.minima = _matrix(blocks["maxima"]), _matrix(blocks["minima"])
         self.blocks_scored = 0
 
-    def search_all(self, queries: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-        """``query, query_id, vec_id, score`` for the best ``k`` of each query in this shard."""
+    def search_all(self, queries: pa.RecordBatch, leading: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """``query, query_id, vec_id, score`` for this shard's contenders for each query's list.
+
+        ``leading`` has each query's k best scores so far, ascending, and is brought up to date.
+        """
+        k = leading.shape[1]
         for start in range(0, queries.num_rows, _QUERIES_AT_ONCE):
             part = queries.slice(start, _QUERIES_AT_ONCE)
+            so_far = leading[start : start + _QUERIES_AT_ONCE]
             weights = _matrix(part["vector"], self.forward.shape[1])
-            asker, row, score = self.search(part["vec_id"].to_numpy(), weights, k)
+            asker, row, score = self.search(part["vec_id"].to_numpy(), weights, k, so_far[:, :1])
+            here = np.full_like(so_far, _NO_SCORE)
+            here[asker, _places(asker)] = score
+            so_far[:] = np.sort(np.hstack([so_far, here]))[:, k:]
             columns = [part["query"].take(asker), part["vec_id"].take(asker), self.ids[row], score]
             yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
 
-    def search(self, own_ids: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    def search(
+        self, own_ids: np.ndarray, weights: np.ndarray, k: int, least: np.ndarray | int = _NO_SCORE
+    ) -> np.ndarray:
         """Three arrays: the query, the row and the score of each of the best ``k`` of all queries.
 
         Each query takes its blocks in its own order, in waves of doubling size. Within a wave, a
-        block is scored at once for all queries that have come to it.
+        block is scored at once for all queries that have come to it. Scores under a query's
+        ``least`` are not wanted.
         """
         bounds = _products(weights.clip(min=0), self.maxima)
         bounds += _products(weights.clip(max=0), self.minima)
         turns = np.argsort(np.argsort(-bounds, kind="stable"))
         waves = np.log2(turns + 1).astype(int)
         best = np.empty((3, 0), np.int64)
-        kth_score = np.full((len(weights), 1), np.iinfo(np.int64).min)
+        kth_score = np.full((len(weights), 1), least)
         for wave in itertools.count():
             # A block that can only tie may still hold a smaller id.
             is_due = (waves == wave) & (bounds >= kth_score)
@@ -127,11 +146,16 @@ class Shard:
             asker, row, score = found = np.concatenate(contenders, axis=1)
             # Rows are in the order of their ids.
             found = found[:, np.lexsort((row, -score, asker))]
-            place = np.arange(found.shape[1]) - np.searchsorted(found[0], found[0])
+            place = _places(found[0])
             best, (asker, _, score) = found[:, place < k], found[:, place == k - 1]
             kth_score[asker, 0] = score
 
 
+def _places(askers: np.ndarray) -> np.ndarray:
+    """For results sorted by their query, the place of each in its query's list, from 0."""
+    return np.arange(len(askers)) - np.searchsorted(askers, askers)
+
+
 def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """All inner products of two sets of rows; in the faster doubles wherever those are exact."""
     largest = int(np.abs(left).max(initial=0)) * int(np.abs(right).max(initial=0)) * left.shape[1]
@@ -165,11 +189,13 @@ def _meetings(shards: DataFrame, batches: DataFrame) -> DataFrame:
     """Every shard with every batch of queries, on a grid of tasks.
 
     A shard goes to the tasks of one row and a batch to those of one column, so each is copied about
-    as often as the square root of the tasks.
+    as often as the square root of the tasks. Where that would crowd a column, there are more
+    columns, and a task takes several in turn.
     """
     shard_count, batch_count = max(1, written_rows(shards)), max(1, written_rows(batches))
     tasks = min(shard_count * batch_count, settings.shuffle_partitions(shards.sparkSession))
     columns = max(1, min(tasks, round(math.sqrt(tasks * batch_count / shard_count))))
+    columns = max(columns, math.ceil(batch_count / _BATCHES_PER_COLUMN))
     rows = math.ceil(tasks / columns)
 
     def own(count: int) -> Column:
@@ -180,7 +206,7 @@ def _meetings(shards: DataFrame, batches: DataFrame) -> DataFrame:
 
     placed = [
         shards.withColumns({"row": own(rows), "column": every(columns)}),
-        batches.withColumns({"row": every(rows), "column": own(columns)}),
+        batches.withColumns({"row": every(rows), "column": own(columns), "batch": F.col("number")}),
     ]
     left, right = (side.repartition(tasks, "row", "column").hint("merge") for side in placed)
     return left.join(right, ["row", "column"])

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from reelmetrics.llm import queries, top_k
 from tests.llm import corpora
@@ -75,3 +76,32 @@ def test_blocks_that_cannot_reach_the_kth_score_are_not_scored():
     _, rows, _ = shard.search(np.array([-1]), vectors[700:701], 10)
     assert rows.tolist() == np.argsort(-(vectors @ vectors[700]), kind="stable")[:10].tolist()
     assert shard.blocks_scored < 10 < len(shard.maxima)
+
+
+def test_a_later_shard_is_held_to_the_scores_of_earlier_ones():
+    asked = pa.record_batch({"vec_id": [-1], "vector": [[1]], "query": [0]})
+    leading = np.full((1, 3), top_k._NO_SCORE)
+
+    def search(*weights: int) -> tuple[list[int], int]:
+        documents = {"vec_id": range(len(weights)), "vector": [[weight] for weight in weights]}
+        shard = top_k.Shard(*(each[0] for each in top_k._index_shard(pa.record_batch(documents))))
+        (found,) = shard.search_all(asked, leading)
+        return found["score"].to_pylist(), shard.blocks_scored
+
+    assert search(9, 5) == ([9, 5], 1)
+    assert search(1, 7) == ([7, 1], 1)
+    assert search(4, 3) == ([], 0)
+    assert search(4, 5) == ([5], 1)
+    assert leading.tolist() == [[5, 7, 9]]
+
+
+def test_many_batches_of_queries_get_more_columns(spark, tmp_path, in_small_pieces, monkeypatch):
+    monkeypatch.setattr(top_k, "_BATCHES_PER_COLUMN", 2)
+    shards, batches = (top_k._numbered(spark.range(size)) for size in (3, 200))
+    sizes = top_k._meetings(shards, batches).groupBy("column").agg(F.count_distinct("batch"))
+    assert max(size for _, size in sizes.collect()) < 10
+
+    draw = np.random.default_rng(1)
+    rows = [(int(n) * 100, draw.integers(-1, 2, 4).tolist()) for n in draw.permutation(400)]
+    result = queries.nearest_embeddings(spark, write_embeddings(tmp_path, rows))
+    assert_same_rows(result, brute_force(rows))
