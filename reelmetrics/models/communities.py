@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import Bipartite, bipartite
+from reelmetrics.models.clustering import cluster
 from reelmetrics.models.factorization import Objective, factorize
-from reelmetrics.models.learning import cluster, with_unit_length
+from reelmetrics.models.learning import with_unit_length
 from reelmetrics.operators.ratings import liked_pairs
 from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import Spread

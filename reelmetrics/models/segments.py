@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmetrics.models.learning import cluster, sparse_vector
+from reelmetrics.models.clustering import cluster, sparse_vector
 from reelmetrics.operators.catalog import catalog_entries, movie_genres
 from reelmetrics.operators.ratings import rated_pairs
 from reelmetrics.operators.relational import number_rows
