@@ -7,6 +7,9 @@ true size.
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import NamedTuple
 from weakref import WeakKeyDictionary
 
@@ -28,6 +31,7 @@ class _Written(NamedTuple):
 
 
 _tables: WeakKeyDictionary[DataFrame, _Written] = WeakKeyDictionary()
+_trackers: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("trackers", default=())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -71,6 +75,8 @@ def materialize_and_measure(
     measured = dict(observation.get)
     table = spark.read.schema(rows.schema).parquet(path)
     _tables[table] = _Written(folder, measured.pop("_row_count"))
+    for tracker in _trackers.get():
+        tracker.append(table)
     return table, measured
 
 
@@ -107,6 +113,20 @@ def release(*tables: DataFrame) -> None:
             _tables.pop(table).folder.remove()
 
 
+@contextmanager
+def tracked_tables() -> Iterator[list[DataFrame]]:
+    """List the tables that this thread materializes within a ``with`` block.
+
+    An operator cannot release what its result still reads. Its caller can, once that is stored.
+    """
+    tables = []
+    token = _trackers.set((*_trackers.get(), tables))
+    try:
+        yield tables
+    finally:
+        _trackers.reset(token)
+
+
 class Iterate:
     """The state of an iteration: storing the next one releases the one before."""
 

@@ -11,7 +11,14 @@ from reelmetrics.graph.bipartite import bipartite
 from reelmetrics.operators.relational import number_rows, top_per_group
 from reelmetrics.operators.skew import Spread
 from reelmetrics.queries import tags, users
-from reelmetrics.sources.scratch import CHECKPOINT_DIR, Iterate, materialize_and_count, release
+from reelmetrics.sources.scratch import (
+    CHECKPOINT_DIR,
+    Iterate,
+    materialize,
+    materialize_and_count,
+    release,
+    tracked_tables,
+)
 from reelmetrics.sources.tables import read_table
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -149,3 +156,15 @@ def test_an_iteration_keeps_one_table_and_never_removes_its_input(spark, tmp_pat
         assert len(set(shared.glob("scratch-*")) - before) == 1
     release(first)
     assert rows_of(rows) == [(8 * value,) for (value,) in rows_of(first)]
+
+
+def test_only_tables_made_within_a_block_are_tracked(spark):
+    earlier = materialize(spark.range(3))
+    with tracked_tables() as outer:
+        first = materialize(earlier)
+        with tracked_tables() as inner:
+            second = materialize(first)
+    later = materialize(second)
+    assert (outer, inner) == ([first, second], [second])
+    release(*outer)
+    assert rows_of(earlier) == rows_of(later) == [(0,), (1,), (2,)]
