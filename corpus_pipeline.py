@@ -13,7 +13,7 @@ from reelmetrics.llm.documents import settle, whole_text
 from reelmetrics.llm.exact_dedup import drop_exact_duplicates
 from reelmetrics.llm.jaccard import drop_near_duplicates
 from reelmetrics.llm.language import LanguageModel
-from reelmetrics.sources.scratch import release
+from reelmetrics.sources.scratch import release, tracked_tables
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Once a stage's result is stored, its intermediate tables and the result before it are freed. So
+    the scratch space needed is that of the largest stage, not that of all stages together.
+    """
     docs = recipe.read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = settle(stage(spark, docs, sf_dir))
-        release(docs)
+        with tracked_tables() as intermediates:
+            rows = stage(spark, docs, sf_dir)
+        result = settle(rows)
+        release(docs, *intermediates)
         docs = result
     return docs
