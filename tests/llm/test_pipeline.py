@@ -1,5 +1,8 @@
+from pathlib import Path
+
 import corpus_pipeline
 from reelmetrics.llm.documents import settle
+from reelmetrics.sources.scratch import CHECKPOINT_DIR
 from tests.llm import corpora
 from tests.llm.corpora import stored_rows
 from tests.support import rows_of
@@ -27,8 +30,11 @@ def test_each_stage_keeps_what_it_should_of_its_own_input(spark, corpus_dir):
     assert rows_of(encoded.select("doc_id", "lossless")) == [(doc_id, True) for doc_id, _ in mixed]
 
 
-def test_the_whole_pipeline_ends_in_token_ids(spark, small_dir):
+def test_the_whole_pipeline_ends_in_token_ids_and_leaves_no_other_table(spark, small_dir):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.glob("scratch-*/rows"))
     result = corpus_pipeline.run(spark, small_dir).toArrow()
+    assert len(set(shared.glob("scratch-*/rows")) - before) == 1
     assert result.column_names == ["doc_id", "lang", "source", "token_ids", "n_tokens", "lossless"]
     assert 0.3 < result.num_rows / len(stored_rows(small_dir)) < 0.7
     assert [len(ids) for ids in result["token_ids"]] == result["n_tokens"].to_pylist()
