@@ -59,7 +59,7 @@ class LanguageModel:
 
         The centroids come from at most ``texts_per_language`` distinct texts of each language,
         drawn by their hash. The rejection thresholds come from all rows: ``least_closeness`` times
-        the mean cosine of the texts of that language and length. There may be
+        the median cosine of the texts of that language and length. There may be
         :data:`MOST_LANGUAGES` labels.
         """
         spark = labelled.sparkSession
@@ -125,16 +125,38 @@ class LanguageModel:
         return self.languages[language], score, rejected, band
 
     def _usual_cosines(self, predictions: DataFrame) -> np.ndarray:
-        """Mean cosines by language and length band, made to never fall as texts get longer.
+        """Median cosines by language and length band, fitted to never fall as texts get longer.
 
         A band without texts is held to the next shorter one, or to nothing if there is none.
         """
-        means = np.full((len(self.languages), _LENGTH_BANDS), np.nan)
+        medians, texts = np.zeros((2, len(self.languages), _LENGTH_BANDS))
         known = predictions.where(F.col("lang_pred").isin(self.languages))
-        for name, band, mean in known.groupBy("lang_pred", "length_band").avg("score").collect():
-            means[self.languages.index(name), band] = round(mean, 4)
-        at_most_longer = np.fmin.accumulate(means[:, ::-1], axis=1)[:, ::-1]
-        return np.maximum.accumulate(np.where(np.isnan(means), 0, at_most_longer), axis=1)
+        # A median keeps a count for each distinct value, so rounding bounds its memory.
+        measures = F.median(F.round("score", 4)), F.count("*")
+        bands = known.groupBy("lang_pred", "length_band").agg(*measures)
+        for name, band, median, count in bands.collect():
+            cell = self.languages.index(name), band
+            medians[cell], texts[cell] = median, count
+        for cosines, counts in zip(medians, texts):
+            cosines[counts > 0] = _rising_fit(cosines[counts > 0], counts[counts > 0])
+        return np.maximum.accumulate(medians, axis=1)
+
+
+def _rising_fit(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The never falling sequence with the least weighted absolute distance from ``values``.
+
+    Neighbours that are out of order are pooled and take their weighted median, the higher one in a
+    tie. So a thin band of junk takes the value of the bands before it instead of lowering them.
+    """
+    fitted = values.copy()
+    for last in range(len(values)):
+        first = last
+        while first and fitted[first - 1] > fitted[last]:
+            first = np.searchsorted(fitted[:first], fitted[first - 1])
+            pool = first + np.argsort(values[first : last + 1])
+            so_far = weights[pool].cumsum()
+            fitted[pool] = values[pool[np.searchsorted(so_far, so_far[-1] / 2, "right")]]
+    return fitted
 
 
 def _sampled_vectors(labelled: DataFrame, per_language: int) -> DataFrame:

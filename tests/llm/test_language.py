@@ -59,6 +59,24 @@ def test_texts_far_from_all_centroids_are_rejected(spark, small_dir, tmp_path):
     assert rows_of(accepted.select("doc_id", "lang")) == [(0, "de"), (1, "de")]
 
 
+def test_one_very_long_junk_text_changes_no_other_rejection(spark, small_dir, tmp_path):
+    # The junk texts are made up for the test.
+    junk = [(-1, "zqx jvk wqz " * 80, "en"), (-2, "kkz xxq vvj " * 200, "en")]
+    long_junk = (-3, "qqj zzv xkx " * 20_000, "en")
+    rows = [row[:3] for row in stored_rows(small_dir)]
+
+    def rejected(name: str, labelled: list[tuple]) -> set[int]:
+        model = LanguageModel.fit(documents(spark, tmp_path / name, labelled))
+        return {row.doc_id for row in model.identify(judged).where("rejected").collect()}
+
+    for name in ("without", "with"):
+        (tmp_path / name).mkdir()
+    judged = documents(spark, tmp_path, [*rows, *junk, long_junk])
+    expected = rejected("without", rows)
+    assert {-1, -2, -3} <= expected
+    assert rejected("with", [*rows, long_junk]) == expected
+
+
 def test_without_labels_only_texts_without_letters_are_rejected(spark, tmp_path):
     docs = documents(spark, tmp_path, [(1, "some words"), (2, "42")])
     expected = [(1, "und", 0.0, False), (2, "und", 0.0, True)]
