@@ -28,9 +28,15 @@ from reelmetrics.sources.scratch import release, written_rows
 # A token sorts like its shingle: a logarithm of its frequency in these high bits, then its hash.
 _FREQUENCY_BITS = 6
 _SUFFIX_PARTS = 16
+# Links are counted between blocks of a component, each of about this many sets or tokens at most.
+_BLOCK_SETS = 512
+_BLOCK_TOKENS = 2**19
+_TOKENS_AT_ONCE = 2048
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = False
+) -> DataFrame:
     """``doc_id, n_shingles, component_id, component_size, kept, row_key`` for every document.
 
     Words are compared with A to Z in lower case. A document's set has its distinct runs of
@@ -40,9 +46,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) ->
 
     ``component_id`` is the smallest id reachable by links, null if all of them are null. One row of
     each component is ``kept``: one that has this id. Repeated rows are copies of each other.
+    ``count_links`` adds ``n_links``: how many other rows a row links with, copies included.
     """
     join = JaccardJoin.of(docs, width, threshold)
-    components = join.components()
+    components = join.components(count_links)
     release(join.sets, join.postings)
     return components
 
@@ -105,19 +112,9 @@ class JaccardJoin:
 
         Copies are counted and never paired out, but every link between different sets is verified.
         """
-        members = settle(self.membership())
-        copies = settle(members.groupBy("set_id").agg(F.count("*").alias("rows")))
-        ends = self.links().selectExpr(
-            "stack(2, left_set, right_set, right_set, left_set) AS (own_set, set_id)"
-        )
-        partners = spread_join(ends, copies, "set_id").selectExpr("own_set AS set_id", "rows")
-        with_copies = partners.union(copies.selectExpr("set_id", "rows - 1"))
-        totals = settle(with_copies.groupBy("set_id").agg(F.sum("rows").alias("n_links")))
-        release(copies)
-        alone = self.members.where("fingerprint IS NULL").selectExpr("doc_id", "0L")
-        return spread_join(members, totals, "set_id").select("doc_id", "n_links").union(alone)
+        return self.components(count_links=True).select("doc_id", "n_links")
 
-    def components(self) -> DataFrame:
+    def components(self, count_links: bool = False) -> DataFrame:
         """The result of :func:`near_duplicates`.
 
         Each set is first compared with the one most promising set of each of its prefix tokens,
@@ -138,7 +135,7 @@ class JaccardJoin:
         remaining = self._candidates_across(roots, tried)
         if written_rows(remaining):
             roots = settle(connected_roots(links.union(self._verify(remaining))))
-        labelled = self._labelled(roots)
+        labelled = self._labelled(roots, count_links)
         release(tried, links, remaining, roots)
         return labelled
 
@@ -213,8 +210,39 @@ class JaccardJoin:
         members = self.members.drop("tokens", "prefix").where("fingerprint IS NOT NULL")
         return spread_join(members, self.sets.select("fingerprint", "set_id"), "fingerprint")
 
-    def _labelled(self, roots: DataFrame) -> DataFrame:
+    def _links_of_sets(self, linkable: DataFrame) -> DataFrame:
+        """``set_id, n_links``: how many other rows each row of a set links with.
+
+        No link leaves a component. So each is cut into blocks, and every two of its blocks meet in
+        a task that finds all their overlaps by a matrix product. No pair of sets becomes a row.
+        """
+        threshold = self.threshold
+        copies = settle(linkable.groupBy("root", "set_id", "size").agg(F.count("*").alias("rows")))
+        needed = F.ceil(F.greatest(F.count("*") / _BLOCK_SETS, F.sum("size") / _BLOCK_TOKENS))
+        groups = copies.groupBy("root").agg(needed.alias("blocks"), F.count("*").alias("sets"))
+        meetings = (
+            spread_join(copies, groups.where("sets > 1"), "root")
+            .join(self.sets.select("set_id", "tokens"), "set_id")
+            .groupBy("root", "blocks", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"))
+            .agg(F.collect_list(F.struct("set_id", "size", "rows", "tokens")).alias("sets"))
+            .selectExpr("root", "block", "sets", "explode(sequence(0L, blocks - 1)) AS other")
+            .groupBy("root", F.least("block", "other"), F.greatest("block", "other"))
+            .agg(F.collect_list("sets").alias("blocks"))
+        )
+
+        def count(piece: pa.RecordBatch) -> np.ndarray:
+            return np.hstack([_links_between(each.values, threshold) for each in piece["blocks"]])
+
+        counts = workers.map_pieces(meetings.select("blocks"), count, "set_id long, n_links long")
+        with_copies = counts.union(copies.selectExpr("set_id", "rows - 1"))
+        totals = settle(with_copies.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
+        release(copies)
+        return totals
+
+    def _labelled(self, roots: DataFrame, count_links: bool) -> DataFrame:
         linkable = settle(_with_root(settle(self._linkable()), roots))
+        if count_links:
+            linkable = settle(spread_join(linkable, self._links_of_sets(linkable), "set_id"))
         first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key", "row")).alias("first")
         components = linkable.groupBy("root").agg(first, F.count("*").alias("component_size"))
         # With both sides stored, adaptive execution also splits groups too small to be salted.
@@ -225,9 +253,12 @@ class JaccardJoin:
             "component_size",
             "row = first.row AS kept",
             "row_key",
+            *(["n_links"] if count_links else []),
         )
-        alone = self.members.where("fingerprint IS NULL")
-        return linked.union(alone.selectExpr("doc_id", "size", "doc_id", "1L", "true", "row_key"))
+        alone = self.members.where("fingerprint IS NULL").selectExpr(
+            "doc_id", "size", "doc_id", "1L", "true", "row_key", *(["0L"] if count_links else [])
+        )
+        return linked.union(alone)
 
 
 def _ordered_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
@@ -281,6 +312,49 @@ def _suffices(overlap: int | Column, size: int | Column, other: int | Column, th
     return overlap * threshold.denominator >= (size + other - overlap) * threshold.numerator
 
 
+def _links_between(blocks: pa.ListArray, threshold: Fraction) -> np.ndarray:
+    """Two arrays: the sets of two blocks, and how many rows of the opposite block each links with.
+
+    A single block meets itself, where a set's own rows do not count.
+    """
+    one, other = blocks[0].values, blocks[-1].values
+    (ids, sizes, rows), (other_ids, other_sizes, other_rows) = (
+        [each.field(name).to_numpy() for name in ("set_id", "size", "rows")]
+        for each in (one, other)
+    )
+    overlaps = _all_overlaps(one.field("tokens"), other.field("tokens"))
+    is_link = _suffices(overlaps, sizes[:, None], other_sizes, threshold)
+    is_link &= ids[:, None] != other_ids
+    sides = [ids, is_link @ other_rows], [other_ids, rows @ is_link]
+    return np.hstack(sides[: len(blocks)])
+
+
+def _all_overlaps(sets: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """How many tokens each of ``sets`` shares with each of ``others``."""
+    sides = []
+    for each in (sets, others):
+        tokens = each.flatten().to_numpy()
+        order = np.argsort(tokens)
+        holders = np.repeat(np.arange(len(each)), each.value_lengths().to_numpy())
+        sides.append((tokens[order], holders[order], len(each)))
+    common = np.intersect1d(*(workers.distinct(side[0]) for side in sides), assume_unique=True)
+    overlaps = np.zeros((len(sets), len(others)), np.int64)
+    for start in range(0, len(common), _TOKENS_AT_ONCE):
+        left, right = (_incidence(*side, common[start : start + _TOKENS_AT_ONCE]) for side in sides)
+        overlaps += (left @ right.T).astype(np.int64)
+    return overlaps
+
+
+def _incidence(tokens: np.ndarray, holders: np.ndarray, sets: int, asked: np.ndarray) -> np.ndarray:
+    """By set and asked token, 1 if the set holds it. Both arrays of tokens are sorted."""
+    near = slice(np.searchsorted(tokens, asked[0]), np.searchsorted(tokens, asked[-1], "right"))
+    columns = np.searchsorted(asked, tokens[near])
+    is_asked = asked[columns] == tokens[near]
+    matrix = np.zeros((sets, len(asked)), np.float32)
+    matrix[holders[near][is_asked], columns[is_asked]] = 1
+    return matrix
+
+
 def _token_sets(column: pa.StructArray) -> zip:
     size, prefix, tokens = column.flatten()
     return zip(size.to_pylist(), prefix.to_pylist(), tokens.to_numpy(zero_copy_only=False))

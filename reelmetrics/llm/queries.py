@@ -34,8 +34,9 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies: 80% of their five-word shingles in common."""
-    return near_duplicates(read_corpus_table(spark, data_dir, "documents")).drop("row_key")
+    """Each document's group and number of near copies: 80% of five-word shingles in common."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return near_duplicates(docs, count_links=True).drop("row_key")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

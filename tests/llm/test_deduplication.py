@@ -43,7 +43,7 @@ def test_a_hot_group_of_copies_and_repeated_rows_leaves_one_row(spark, tmp_path,
 
 
 def test_near_duplicate_groups_match_brute_force(spark, corpus_dir):
-    result = rows_of(queries.near_duplicate_groups(spark, corpus_dir))
+    result = rows_of(queries.near_duplicate_groups(spark, corpus_dir).drop("n_links"))
     expected = corpora.jaccard_components(stored_rows(corpus_dir))
     assert_same_rows([row[:4] for row in result], expected)
     assert sum(size for *_, size, kept in result if kept) == len(result)
@@ -88,6 +88,17 @@ def test_link_counts_match_brute_force(spark, tmp_path, as_if_huge, make_rows):
     assert_same_rows(result, [(row[0], counts[at]) for at, row in enumerate(rows)])
 
 
+def test_near_duplicate_groups_count_every_link_across_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jaccard, "_BLOCK_SETS", 4)
+    texts = [text for _, text in drifting_copies()]
+    texts += [edited(prose(7, 2500), number % 12, 2) for number in range(15)]
+    links = corpora.linked_rows([corpora.shingle_set(text, 5) for text in texts], Fraction(4, 5))
+    counts = Counter(end for link in links for end in link)
+    folder = corpora.write_documents(tmp_path, list(enumerate(texts)))
+    result = queries.near_duplicate_groups(spark, folder).select("doc_id", "n_links")
+    assert_same_rows(result, [(at, counts[at]) for at in range(len(texts))])
+
+
 def test_a_large_group_of_near_copies_takes_linear_work(spark, tmp_path, as_if_huge, monkeypatch):
     verified, verify = [], jaccard.JaccardJoin._verify
 
