@@ -9,10 +9,15 @@ Blocks are packed into shards and queries into batches, both of bounded size. Ea
 shard in a shuffled join, and the shards' short lists are merged. Within a task, a query takes its
 best scores along from shard to shard, so later shards prune from their first block on. Nothing is
 broadcast.
+
+Vectors too long for 64-bit arithmetic get shards and batches of their own, which are scored in full
+with integers of any width.
 """
 
+import heapq
 import itertools
 import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,22 +37,31 @@ _QUERIES_AT_ONCE = 512
 # A merge join holds the batches of one key in memory, so a key gets about this many at most.
 _BATCHES_PER_COLUMN = 16
 _NO_SCORE = np.iinfo(np.int64).min
+_FOUND = pa.schema({name: pa.int64() for name in ("query", "query_id", "vec_id", "score")})
+_OVERFLOW = "A score in the list of query %s does not fit 64 bits."
 # Under this squared length, neither a score nor the bound of a block overflows 64 bits.
 _LARGEST_SQUARED_LENGTH = 2.0**60
 
 
 def quantized(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vec_id, vector`` with each component x of ``embedding`` as the integer floor(scale * x).
+    """``vec_id, vector, wide`` with each component x of ``embedding`` as floor(scale * x).
 
-    Left out are rows without an id, and vectors that are null, hold a null or non-finite component,
-    or are so long that scores might not fit 64 bits: over 2^30 after scaling.
+    A vector longer than 2^30 after scaling stands in ``wide``, as doubles that are whole numbers,
+    and its ``vector`` is null. Left out are rows without an id, and vectors that are null or hold a
+    null or non-finite component.
     """
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    # Null makes this sum null, and Spark orders NaN above infinity.
+    # Spark orders NaN above infinity.
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
     squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x)
-    usable = F.col("vec_id").isNotNull() & (squared_length <= _LARGEST_SQUARED_LENGTH)
-    vector = F.transform(scaled, lambda x: F.floor(x)).alias("vector")
-    return embeddings.where(usable).select(F.col("vec_id").cast("long"), vector)
+    is_wide = squared_length > _LARGEST_SQUARED_LENGTH
+    # Spark's floor stops at the largest long; from 2^53 on, every double is whole already.
+    wide = F.transform(scaled, lambda x: F.when(F.abs(x) < 2.0**53, F.floor(x)).otherwise(x))
+    return embeddings.where(F.col("vec_id").isNotNull() & is_finite).select(
+        F.col("vec_id").cast("long"),
+        F.when(~is_wide, F.transform(scaled, lambda x: F.floor(x))).alias("vector"),
+        F.when(is_wide, wide).alias("wide"),
+    )
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
@@ -55,16 +69,17 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
 
     Both inputs are as :func:`quantized` returns them. Ties go to the smaller id. A query never
     finds a row with its own id; otherwise repeated rows count each, as queries and as candidates. A
-    shorter vector is taken to end in zeros.
+    shorter vector is taken to end in zeros. The job fails if a listed score does not fit 64 bits.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    by_id = candidates.select("vec_id", "vector").sort("vec_id")
-    shards = _numbered(workers.map_pieces(by_id, _index_shard, "documents binary, blocks binary"))
+    by_id = candidates.select("vec_id", "vector", "wide").sort("vec_id")
+    shards = _numbered(workers.map_pieces(by_id, _shards, "documents binary, blocks binary"))
+    query = F.monotonically_increasing_id().alias("query")
     batches = _numbered(
         workers.map_pieces(
-            queries.select("vec_id", "vector", F.monotonically_increasing_id().alias("query")),
-            lambda piece: [[workers.pack_rows(piece)]],
+            queries.select("vec_id", "vector", "wide", query),
+            lambda piece: [[workers.pack_rows(part) for part in _by_width(piece) if len(part)]],
             "queries binary",
         )
     )
@@ -75,6 +90,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
             leading = {}
             for row in of_one_column:
                 asked = workers.unpack_rows(row["queries"])
+                if row["blocks"] is None or "wide" in asked.schema.names:
+                    yield _search_wide(asked, workers.unpack_rows(row["documents"]), k)
+                    continue
                 scores = leading.setdefault(row["batch"], np.full((len(asked), k), _NO_SCORE))
                 yield from Shard(row["documents"], row["blocks"]).search_all(asked, scores)
 
@@ -84,7 +102,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 10) -> DataFrame:
         .mapInArrow(search, "query long, query_id long, vec_id long, score long")
     )
     best = top_per_group(found, "query", [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    score = F.coalesce("score", F.raise_error(F.format_string(_OVERFLOW, "query_id")))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 class Shard:
@@ -112,7 +131,7 @@ class Shard:
             here[asker, _places(asker)] = score
             so_far[:] = np.sort(np.hstack([so_far, here]))[:, k:]
             columns = [part["query"].take(asker), part["vec_id"].take(asker), self.ids[row], score]
-            yield pa.record_batch(columns, names=["query", "query_id", "vec_id", "score"])
+            yield pa.record_batch(columns, names=_FOUND.names)
 
     def search(
         self, own_ids: np.ndarray, weights: np.ndarray, k: int, least: np.ndarray | int = _NO_SCORE
@@ -151,6 +170,31 @@ class Shard:
             kth_score[asker, 0] = score
 
 
+def _search_wide(queries: pa.RecordBatch, documents: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """Each query's best ``k`` documents, in exact arithmetic.
+
+    A score too high for 64 bits would lead its list, so it fails at once. One too low becomes null,
+    which ranks last: other shards may still fill the list.
+    """
+    candidates, found = list(_whole_vectors(documents)), []
+    for query, (own_id, weights) in zip(queries["query"].to_pylist(), _whole_vectors(queries)):
+        losses = (
+            (-sum(map(operator.mul, weights, vector)), vec_id)
+            for vec_id, vector in candidates
+            if vec_id != own_id
+        )
+        for loss, vec_id in heapq.nsmallest(k, losses):
+            if -loss >= 2**63:
+                raise OverflowError(_OVERFLOW % own_id)
+            found.append((query, own_id, vec_id, -loss if loss <= 2**63 else None))
+    return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_FOUND)))
+
+
+def _whole_vectors(rows: pa.RecordBatch) -> Iterator[tuple[int, list[int]]]:
+    vectors = rows["wide" if "wide" in rows.schema.names else "vector"]
+    return zip(rows["vec_id"].to_pylist(), (list(map(int, each.as_py())) for each in vectors))
+
+
 def _places(askers: np.ndarray) -> np.ndarray:
     """For results sorted by their query, the place of each in its query's list, from 0."""
     return np.arange(len(askers)) - np.searchsorted(askers, askers)
@@ -163,6 +207,21 @@ def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
 
 
+def _by_width(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """The rows that have a ``vector`` and the ``wide`` ones, each without the other's column."""
+    return (
+        rows.filter(rows["vector"].is_valid()).drop_columns("wide"),
+        rows.filter(rows["wide"].is_valid()).drop_columns("vector"),
+    )
+
+
+def _shards(documents: pa.RecordBatch) -> list:
+    """An indexed shard for the ordinary vectors, and one without blocks for the wide ones."""
+    ordinary, wide = _by_width(documents)
+    packed, blocks = _index_shard(ordinary) if len(ordinary) else ([], [])
+    return [[*packed, workers.pack_rows(wide)], [*blocks, None]] if len(wide) else [packed, blocks]
+
+
 def _index_shard(documents: pa.RecordBatch) -> list:
     forward = _matrix(documents["vector"])
     starts = np.arange(0, len(forward), BLOCK_SIZE)

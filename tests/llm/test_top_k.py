@@ -23,7 +23,7 @@ ODD = [
     (3, [900.0, 2.0]),
     (500, [999_999.0, 0.001]),
     (5, [999_999.0, 0.003]),
-    (4, [1e30, 0.0]),
+    (4, [0.0, 0.0, 0.0, 1e30]),
     (None, [1.0, 1.0]),
 ]
 
@@ -38,7 +38,7 @@ def brute_force(rows: list[tuple]) -> list[tuple]:
     vectors = [
         (vec_id, [math.floor(1024 * x) for x in vector])
         for vec_id, vector in rows
-        if None not in (vec_id, vector) and all(x is not None and abs(x) < 1e6 for x in vector)
+        if None not in (vec_id, vector) and all(x is not None and math.isfinite(x) for x in vector)
     ]
     results = []
     for query_id, query in vectors:
@@ -60,6 +60,25 @@ def test_odd_vectors(spark, tmp_path, rows):
     assert_same_rows(result, brute_force(rows))
 
 
+def test_very_long_vectors_are_scored_exactly(spark, tmp_path, in_small_pieces):
+    draw = np.random.default_rng(2)
+    rows = [(n * 10, draw.integers(-3, 4, 2).tolist()) for n in range(90)]
+    rows += [(1, [2.0**21, 0.5]), (1000, [-(2.0**21), 1 / 1024])]
+    # Their huge products cancel, or give a score too low to be listed.
+    rows += [(1100, [1.0, 1 / 1024, 2.0**100, 2.0**100]), (2, [5.0, 3 / 1024, 2.0**99, -(2.0**99)])]
+    rows += [(3, [0.0, -1 / 4096, -(2.0**100)])]
+    expected = brute_force(rows)
+    assert (1100, 2, 2, 5 * 2**20 + 3) in expected
+    assert_same_rows(queries.nearest_embeddings(spark, write_embeddings(tmp_path, rows)), expected)
+
+
+@pytest.mark.parametrize("component", [1e30, -1e30])
+def test_a_listed_score_beyond_64_bits_fails(spark, tmp_path, component):
+    folder = write_embeddings(tmp_path, [(0, [1.0]), (4, [component, 0.0])])
+    with pytest.raises(Exception, match="query 0 does not fit 64 bits"):
+        queries.nearest_embeddings(spark, folder).collect()
+
+
 def test_ties_across_many_shards_go_to_the_smaller_id(spark, tmp_path, in_small_pieces):
     draw = np.random.default_rng(0)
     rows = [(int(n) * 10, draw.integers(-1, 2, 4).tolist()) for n in draw.permutation(900)]
