@@ -178,6 +178,26 @@ def test_lists_equal_brute_force_by_own_factors_however_deep_they_lie(spark, as_
     assert_same_rows(found, expected)
 
 
+def test_an_exhausted_account_collects_only_the_first_page(spark, monkeypatch):
+    movies = spark.range(23).selectExpr(
+        "id AS movie_id", "double(-id) AS appeal", "array(0D) AS movie_factors"
+    )
+    users = spark.range(2).selectExpr("id AS user_id", "0D AS user_bias", "array(0D) user_factors")
+    rated = materialize(spark.range(21).selectExpr("0L AS user_id", "id AS movie_id"))
+    collected, to_arrow = [], type(movies).toArrow
+
+    def recording(rows):
+        collected.append(to_arrow(rows))
+        return collected[-1]
+
+    monkeypatch.setattr(type(movies), "toArrow", recording)
+    monkeypatch.setattr(recommendations, "_BLOCK_MOVIES", 3, raising=False)
+    found = recommendations.best_unrated(users, movies, rated, count=3, page_length=2)
+    expected = [(0, 1, 21, -21.0), (0, 2, 22, -22.0), *((1, n + 1, n, 0.0 - n) for n in range(3))]
+    assert [page.num_rows for page in collected] == [2]
+    assert_same_rows(found, expected)
+
+
 def test_accuracy_equals_a_count_of_hits_by_brute_force(spark, odd_dir, as_if_huge):
     expected = f"""
         WITH training AS (FROM ({PAIRS}) WHERE (user_id + movie_id) % 5 <> 0),
