@@ -153,23 +153,19 @@ def _liked_pairs_by_base(likes: DataFrame, pairs: DataFrame) -> DataFrame:
 def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFrame:
     """:func:`similar_movies` from a stored table with one rating per user and movie.
 
-    With each movie's ratings scaled to length 1, a tally is the cosine itself. So the task that
-    tallies a pair also cuts the lists, and pairs that make no list go no further.
+    With each movie's ratings scaled to length 1, a tally is the cosine itself.
     """
-    ratings = rated.toDF("basket", "item", "rating")
-    length = F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length")
-    movies = _frequent_items(ratings, min_common_raters, length).where(F.col("length") > 0)
-    scaled = spread_join(rated, movies.withColumnRenamed("item", "movie_id"), "movie_id")
-    entries = materialize(
-        scaled.selectExpr("user_id AS basket", "movie_id AS item", "rating / length AS weight")
-    )
+    entries = rated.toDF("basket", "item", "weight")
+    length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
+    movies = _frequent_items(entries, min_common_raters, length).where(F.col("length") > 0)
+    lengths = materialize(movies.select("item", "length"))
     cosine = F.col("dot") * _ROUND_UP_TIES
     both_ways = [
         F.struct(F.col(near).alias("movie_id"), F.col(far).alias("similar_movie_id"))
         for near, far in [("item_a", "item_b"), ("item_b", "item_a")]
     ]
     partners = (
-        cooccurrence(entries, None, min_common_raters)
+        cooccurrence(entries, None, min_common_raters, lengths)
         .withColumn("similarity_score", F.round(cosine, _SIMILARITY_DECIMALS))
         .where(F.col("similarity_score") > 0)
         .withColumnRenamed("shared", "common_raters")

@@ -3,6 +3,7 @@
 This is the product of the sparse basket-by-item matrix with itself, computed row by row: the part
 of each basket that follows an item is sent to that item's task, which tallies the item's partners
 and lets out only those that reach the threshold. The many rare pairs are never shuffled or stored.
+The lists of items that are whole numbers travel compressed, by :mod:`.pair_tallies`.
 
 Three kinds of skew get their own treatment, and none loses a pair:
 
@@ -20,18 +21,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
+from reelmetrics.operators.pair_tallies import tally_pairs
 from reelmetrics.operators.relational import union_all
-from reelmetrics.operators.skew import SLICE, Spread
+from reelmetrics.operators.skew import SLICE, Spread, tasks_for
 from reelmetrics.sources.scratch import materialize
 
 
-def cooccurrence(entries: DataFrame, items: DataFrame | None, min_shared: int) -> DataFrame:
+def cooccurrence(
+    entries: DataFrame, items: DataFrame | None, min_shared: int, lengths: DataFrame | None = None
+) -> DataFrame:
     """Every two items that share at least ``min_shared`` baskets, once and in either order.
 
     ``entries`` is a stored table of distinct ``basket, item`` rows, optionally with a ``weight``.
     ``items`` has one row per ``item`` to consider, or is None for all. The result has every column
     of ``items`` twice, ending in ``_a`` and ``_b``, the number of ``shared`` baskets and, given
-    weights, the sum of their products in these baskets as ``dot``.
+    weights, the sum of their products in these baskets as ``dot``. With a stored table of
+    ``item, length`` as ``lengths``, only its items count, their weights divided by their length.
     """
     spark = entries.sparkSession
     max_size = settings.max_list_length(spark)
@@ -41,18 +46,18 @@ def cooccurrence(entries: DataFrame, items: DataFrame | None, min_shared: int) -
         items, described = materialize(items), items.drop("item").columns
         considered = by_item.join(entries, items.select("item"), "left_semi")
 
+    entry_tasks, size = tasks_for(entries), F.col("size")
     sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    size = F.col("size")
     largest, work = sizes.agg(F.max(size), F.sum(size * F.least(size, F.lit(max_size)) / 2)).first()
-    tasks = settings.task_count(spark, work or 0)
+    work = work or 0
 
     if (largest or 0) <= max_size:
-        tallies = _tally(_partner_lists(considered, by_item), by_item, tasks)
-        pairs = _add_slices(tallies, F.lit(min_shared), by_item)
+        needing = considered.withColumn("need", F.lit(min_shared))
+        pairs = _ordinary_pairs(needing, lengths, by_item, entry_tasks, work)
     else:
         huge = sizes.where(size > max_size)
         sized = materialize(by_basket.join(considered, huge, "left"))
-        pairs = _pairs_with_huge_baskets(sized, min_shared, by_item, tasks)
+        pairs = _pairs_with_huge_baskets(sized, lengths, min_shared, by_item, work)
 
     pairs = pairs.where(F.col("shared") >= min_shared)
     if not described:
@@ -63,19 +68,57 @@ def cooccurrence(entries: DataFrame, items: DataFrame | None, min_shared: int) -
     return pairs
 
 
-def _partner_lists(entries: DataFrame, by_item: Spread) -> DataFrame:
-    """Each entry of a distinct ordinary basket, with the list of entries that sort after it."""
+def _ordinary_pairs(
+    entries: DataFrame, lengths: DataFrame | None, by_item: Spread, tasks: int, work: float
+) -> DataFrame:
+    """The pairs that share as many ordinary baskets as their first item's entries ``need``.
+
+    Pairs of two hot items are all kept. Weights are scaled after the tally, as the few values of a
+    rating scale compress far better than their quotients.
+    """
+    if dict(entries.dtypes)["item"] == "bigint":
+        need = F.when(by_item.is_hot(), 0).otherwise(F.greatest("need", F.lit(1)))
+        entries = entries.withColumn("need", need)
+        if "weight" in entries.columns:
+            entries = entries.withColumn("weight", F.zeroifnull("weight"))
+        baskets = _distinct_baskets(entries.where("item IS NOT NULL"), by_item, tasks)
+        salted = baskets.withColumn("salt", F.xxhash64("basket")).drop("basket")
+        pairs = _add_slices(materialize(tally_pairs(salted, work)), F.lit(1), by_item)
+    else:
+        lists = _partner_lists(entries, by_item, tasks)
+        tallies = _tally(lists, by_item, settings.task_count(entries.sparkSession, work))
+        pairs = _add_slices(tallies, F.col("need"), by_item)
+    if lengths is None:
+        return pairs
+    for side in "ab":
+        pairs = _look_up(pairs, side, lengths.toDF("item", f"length_{side}"), by_item)
+    return pairs.withColumn("dot", F.expr("dot / (length_a * length_b)")).drop(
+        "length_a", "length_b"
+    )
+
+
+def _distinct_baskets(entries: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
+    """Each distinct basket with a pair: its ``copies``, and a list per field of its entries."""
     fields = _entry_fields(entries)
     entry = F.struct(by_item.is_hot().alias("is_hot"), *fields)
-    place, size = F.col("place"), F.size("items")
+    lists = [f"{field}s" for field in fields]
     return (
         # Lists gain nothing from partial aggregation, so plain rows are shuffled instead.
-        entries.repartition("basket")
+        entries.repartition(tasks, "basket")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .where(F.size("entries") > 1)
-        .groupBy(*(F.col(f"entries.{field}").alias(f"{field}s") for field in fields))
+        .groupBy(*(F.col(f"entries.{field}").alias(name) for field, name in zip(fields, lists)))
         .agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
+    )
+
+
+def _partner_lists(entries: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
+    """Each entry of a distinct ordinary basket, with the list of entries that sort after it."""
+    fields = _entry_fields(entries)
+    place, size = F.col("place"), F.size("items")
+    return (
+        _distinct_baskets(entries, by_item, tasks)
         .select("*", F.posexplode("items").alias("place", "item"))
         .where(place < size - 1)
         .select(
@@ -112,6 +155,8 @@ def _tally(lists: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
     if "weight" in lists.columns:
         product = F.col("weight") * F.get("weights", "place")
         measures.append(F.sum(product * F.col("copies")).alias("dot"))
+    if "need" in lists.columns:
+        measures.append(F.min("need").alias("need"))
     return (
         lists.withColumn(SLICE, by_item.slice_by("basket"))
         .repartition(tasks, *by_item.join_columns)
@@ -131,27 +176,35 @@ def _add_slices(tallies: DataFrame, threshold: Column, by_item: Spread) -> DataF
 
 
 def _pairs_with_huge_baskets(
-    sized: DataFrame, min_shared: int, by_item: Spread, tasks: int
+    sized: DataFrame, lengths: DataFrame | None, min_shared: int, by_item: Spread, work: float
 ) -> DataFrame:
     """Tally without the baskets set aside, then add those to the pairs that could still qualify.
 
     ``sized`` has the entries, with the ``size`` of their basket where that is huge.
     """
+
+    def scaled(entries: DataFrame) -> DataFrame:
+        if lengths is None:
+            return entries
+        divided = by_item.join(entries, lengths).withColumn("weight", F.expr("weight / length"))
+        return divided.select(entries.columns)
+
+    entry_tasks, tasks = tasks_for(sized), settings.task_count(sized.sparkSession, work)
     ordinary = sized.where(F.isnull("size")).drop("size")
-    huge = sized.where(F.isnotnull("size"))
+    huge = scaled(sized.where(F.isnotnull("size")))
     counts = materialize(huge.groupBy("item").agg(F.count("*").alias("huge_baskets")))
     crowded = counts.where(F.col("huge_baskets") >= min_shared).select("item")
     aside = materialize(by_item.join(huge, crowded, "left_anti").select(ordinary.columns))
     remaining = materialize(by_item.join(huge, crowded, "left_semi"))
 
-    crowded_lists = _partner_lists(by_item.join(ordinary, crowded, "left_semi"), by_item)
+    crowded_entries = scaled(by_item.join(ordinary, crowded, "left_semi"))
+    crowded_lists = _partner_lists(crowded_entries, by_item, entry_tasks)
     lists = union_all([crowded_lists, _chunked_partner_lists(remaining)])
     both_crowded = _add_slices(_tally(lists, by_item, tasks), F.lit(min_shared), by_item)
 
-    tallies = _tally(_partner_lists(ordinary, by_item), by_item, tasks).join(
-        by_item.replicate(counts).hint("shuffle_hash"), by_item.join_columns, "left"
-    )
-    candidates = _add_slices(tallies, min_shared - F.zeroifnull("huge_baskets"), by_item)
+    need = (min_shared - F.zeroifnull("huge_baskets")).alias("need")
+    needing = by_item.join(ordinary, counts, "left").select(*ordinary.columns, need)
+    candidates = _ordinary_pairs(needing, lengths, by_item, entry_tasks, work)
     marked = candidates
     for side in "ab":
         marks = crowded.withColumn(f"crowded_{side}", F.lit(True))
@@ -186,7 +239,7 @@ def _add_up(pairs: DataFrame) -> DataFrame:
 
 
 def _entry_fields(entries: DataFrame) -> list[str]:
-    return [field for field in ("item", "weight") if field in entries.columns]
+    return [field for field in ("item", "weight", "need") if field in entries.columns]
 
 
 def _measures(pairs: DataFrame) -> list[str]:
