@@ -7,8 +7,8 @@ from reelmetrics.functions.scores import HIGH_SCORE
 from reelmetrics.operators.cooccurrence import cooccurrence
 from reelmetrics.operators.movies import MIN_RATINGS
 from reelmetrics.operators.ratings import liked_pairs, pair_ratings
-from reelmetrics.operators.relational import top_per_group, total
-from reelmetrics.operators.skew import Spread, spread_join
+from reelmetrics.operators.relational import top_per_group, total, union_all
+from reelmetrics.operators.skew import Spread, spread_join, tasks_for
 from reelmetrics.operators.tags import MIN_MOVIES, tag_sets
 from reelmetrics.sources.scratch import materialize
 
@@ -57,11 +57,11 @@ def neighbour_recommendations(
         .agg(F.collect_list(F.struct("similar_movie_id", units)).alias("near"))
         .selectExpr("movie_id", "near.similar_movie_id AS near_ids", "near.units AS near_units")
     )
-    is_liked = F.col("rating") >= HIGH_SCORE
-    suggesting = spread_join(rated, materialize(nearest), "movie_id", how="left").select(
-        "user_id",
-        "movie_id",
-        *(F.when(is_liked, F.col(name)).alias(name) for name in ("near_ids", "near_units")),
+    by_user, by_movie = Spread.each(rated, "user_id", "movie_id")
+    is_liked = F.zeroifnull("rating") >= HIGH_SCORE
+    likes, others = (rated.where(each).drop("rating") for each in (is_liked, ~is_liked))
+    suggesting = union_all(
+        [by_movie.join(likes, materialize(nearest), "left", tasks_for(rated)), others]
     )
 
     def best_candidates(rows: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def neighbour_recommendations(
         ranked = top_per_group(_unrated_neighbours(rows), "user_id", order, count, "movie_rank")
         return ranked.select("user_id", "movie_rank", "movie_id", "score", "source_count")
 
-    return Spread.of(rated, "user_id").per_key(suggesting, best_candidates)
+    return by_user.per_key(suggesting, best_candidates, tasks_for(rated, 1 + neighbours / 2))
 
 
 def movies_liked_together(ratings: DataFrame, min_users: int = MIN_RATINGS) -> DataFrame:

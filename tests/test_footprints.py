@@ -53,3 +53,25 @@ def test_movies_are_paired_across_the_whole_range_of_ids(spark, tmp_path):
     expected = sql(data, similarity.SIMILAR_MOVIES_SQL)
     assert expected.num_rows > 20
     assert_same_rows(similarity.similar_movies(spark, data), expected)
+
+
+@pytest.fixture(scope="module")
+def dense_dir(tmp_path_factory) -> str:
+    """40,000 ratings, 200 of them repeated: 400 users rate 100 of 200 movies each."""
+    ratings = random_ratings(400, 200, 100)
+    movies = [(movie, "Title", ["Drama|War", "Noir|Drama"][movie % 2]) for movie in range(200)]
+    tags = [(user, movie, f"word{user % 30}") for user, movie, _ in ratings[::40]]
+    folder = tmp_path_factory.mktemp("dense")
+    return write_tables(folder, ratings=ratings + ratings[:200], movies=movies, movie_tags=tags)
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Let a task hash 8000 rows, so that one pass over the dense ratings takes six tasks."""
+    monkeypatch.setattr(settings, "_MOST_ROWS_PER_TASK", 8000)
+
+
+def test_candidates_are_added_up_in_tasks_of_bounded_size(spark, dense_dir, small_tasks):
+    found = similarity.neighbour_recommendations(spark, dense_dir)
+    assert found.rdd.getNumPartitions() == 30
+    assert_same_rows(found, sql(dense_dir, similarity.NEIGHBOUR_RECOMMENDATIONS_SQL))
