@@ -8,6 +8,7 @@ import pytest
 from reelmetrics import settings
 from reelmetrics.queries import similarity
 from reelmetrics.queries.registry import QUERIES
+from reelmetrics.sources.scratch import tracked_tables
 from tests.support import assert_same_rows, rows_of, sql, write_tables
 
 
@@ -75,3 +76,9 @@ def test_candidates_are_added_up_in_tasks_of_bounded_size(spark, dense_dir, smal
     found = similarity.neighbour_recommendations(spark, dense_dir)
     assert found.rdd.getNumPartitions() == 30
     assert_same_rows(found, sql(dense_dir, similarity.NEIGHBOUR_RECOMMENDATIONS_SQL))
+
+
+def test_embeddings_store_no_vector_for_each_rating(spark, dense_dir):
+    with tracked_tables() as tables:
+        assert QUERIES["movie_embeddings"](spark, dense_dir).count() == 200
+    assert sum({"movie_id", "feature"} <= set(table.columns) for table in tables) == 1
