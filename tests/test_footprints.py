@@ -82,3 +82,8 @@ def test_embeddings_store_no_vector_for_each_rating(spark, dense_dir):
     with tracked_tables() as tables:
         assert QUERIES["movie_embeddings"](spark, dense_dir).count() == 200
     assert sum({"movie_id", "feature"} <= set(table.columns) for table in tables) == 1
+
+
+def test_judging_recommendations_shuffles_a_few_bytes_for_a_pair(spark, busy_dir):
+    rows, shuffled = run_and_weigh(spark, "recommendation_accuracy", busy_dir)
+    assert len(rows) == 2 and shuffled < 3_500_000
