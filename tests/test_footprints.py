@@ -87,3 +87,8 @@ def test_embeddings_store_no_vector_for_each_rating(spark, dense_dir):
 def test_judging_recommendations_shuffles_a_few_bytes_for_a_pair(spark, busy_dir):
     rows, shuffled = run_and_weigh(spark, "recommendation_accuracy", busy_dir)
     assert len(rows) == 2 and shuffled < 3_500_000
+
+
+def test_predictions_shuffle_no_vector_for_each_rating(spark, dense_dir):
+    rows, shuffled = run_and_weigh(spark, "predict_ratings", dense_dir)
+    assert len(rows) > 7000 and shuffled < 60 * 40_000
