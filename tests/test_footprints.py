@@ -92,3 +92,9 @@ def test_judging_recommendations_shuffles_a_few_bytes_for_a_pair(spark, busy_dir
 def test_predictions_shuffle_no_vector_for_each_rating(spark, dense_dir):
     rows, shuffled = run_and_weigh(spark, "predict_ratings", dense_dir)
     assert len(rows) > 7000 and shuffled < 60 * 40_000
+
+
+def test_communities_store_no_vector_for_each_like(spark, dense_dir):
+    with tracked_tables() as tables:
+        assert QUERIES["audience_communities"](spark, dense_dir).count() == 600
+    assert sum({"user_id", "movie_id"} <= set(table.columns) for table in tables) == 1
