@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import consistency_label
 from reelmetrics.operators.catalog import genre_mentions, movie_genres, top_genres
-from reelmetrics.operators.ratings import identified
+from reelmetrics.operators.ratings import identified, per_user
 from reelmetrics.operators.relational import not_null, total
 from reelmetrics.operators.skew import spread_join
 
@@ -55,13 +55,16 @@ def genre_pair_consistency(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     A user is first reduced to one mean per genre. The comparisons per user are therefore bounded by
     the genre vocabulary, not by their ratings, and are counted in place without being shuffled.
     """
-    profiles = (
-        spread_join(identified(ratings), genre_mentions(movies), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(_weighted_mean("mentions").alias("mean"))
-        .groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(F.struct("genre", "mean"))).alias("means"))
-    )
+
+    def genre_means(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("user_id", "genre")
+            .agg(_weighted_mean("mentions").alias("mean"))
+            .groupBy("user_id")
+            .agg(F.sort_array(F.collect_list(F.struct("genre", "mean"))).alias("means"))
+        )
+
+    profiles = per_user(ratings, identified(ratings), genre_mentions(movies), genre_means)
     later_genres = F.slice("means", F.col("place") + 2, F.size("means"))
     label = consistency_label(F.abs(F.col("a.mean") - F.col("b.mean")))
     return (

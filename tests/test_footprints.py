@@ -1,15 +1,16 @@
 """What the large jobs shuffle, store and hold in one task. All ratings are made up."""
 
+import re
 from pathlib import Path
 
 import numpy as np
 import pytest
 
 from reelmetrics import settings
-from reelmetrics.queries import similarity
+from reelmetrics.queries import similarity, users
 from reelmetrics.queries.registry import QUERIES
 from reelmetrics.sources.scratch import tracked_tables
-from tests.support import assert_same_rows, rows_of, sql, write_tables
+from tests.support import assert_same_rows, plan_of, rows_of, sql, write_tables
 
 
 def random_ratings(users: int, movies: int, each: int) -> list[tuple]:
@@ -98,3 +99,9 @@ def test_communities_store_no_vector_for_each_like(spark, dense_dir):
     with tracked_tables() as tables:
         assert QUERIES["audience_communities"](spark, dense_dir).count() == 600
     assert sum({"user_id", "movie_id"} <= set(table.columns) for table in tables) == 1
+
+
+def test_genre_means_are_taken_in_tasks_of_bounded_size(spark, dense_dir, small_tasks):
+    found = users.genre_pair_consistency(spark, dense_dir)
+    assert re.findall(r"hashpartitioning\(user_id#\w+, (\w+)", plan_of(found)) == ["16"]
+    assert_same_rows(found, sql(dense_dir, users.GENRE_PAIR_CONSISTENCY_SQL))
