@@ -105,3 +105,9 @@ def test_genre_means_are_taken_in_tasks_of_bounded_size(spark, dense_dir, small_
     found = users.genre_pair_consistency(spark, dense_dir)
     assert re.findall(r"hashpartitioning\(user_id#\w+, (\w+)", plan_of(found)) == ["16"]
     assert_same_rows(found, sql(dense_dir, users.GENRE_PAIR_CONSISTENCY_SQL))
+
+
+def test_themes_are_learned_without_a_table_for_each_step(spark, dense_dir):
+    with tracked_tables() as tables:
+        mixes = QUERIES["tag_topics"](spark, dense_dir)
+    assert mixes.where("weight >= 0").count() == 200 * 20 and len(tables) < 10
