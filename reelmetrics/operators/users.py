@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.functions.scores import percent
 from reelmetrics.operators.catalog import genre_mentions
-from reelmetrics.operators.skew import spread_join
+from reelmetrics.operators.ratings import per_user
 
 
 def user_activity(ratings: DataFrame) -> DataFrame:
@@ -58,11 +58,11 @@ def activity_deciles(activity: DataFrame) -> DataFrame:
 
 def user_genre_counts(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """How often each user rated each genre. Every mention of the genre for a movie counts."""
-    return (
-        spread_join(ratings.select("user_id", "movie_id"), genre_mentions(movies), "movie_id")
-        .groupBy("user_id", "genre")
-        .agg(F.sum("mentions").alias("rating_count"))
-    )
+
+    def counts(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("user_id", "genre").agg(F.sum("mentions").alias("rating_count"))
+
+    return per_user(ratings, ratings.select("user_id", "movie_id"), genre_mentions(movies), counts)
 
 
 def top_user_genre_preference(

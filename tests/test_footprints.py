@@ -111,3 +111,9 @@ def test_themes_are_learned_without_a_table_for_each_step(spark, dense_dir):
     with tracked_tables() as tables:
         mixes = QUERIES["tag_topics"](spark, dense_dir)
     assert mixes.where("weight >= 0").count() == 200 * 20 and len(tables) < 10
+
+
+def test_genres_are_counted_in_tasks_of_bounded_size(spark, dense_dir, small_tasks):
+    found = users.user_genre_counts(spark, dense_dir)
+    assert found.rdd.getNumPartitions() == 16
+    assert_same_rows(found, sql(dense_dir, users.USER_GENRE_COUNTS_SQL))
