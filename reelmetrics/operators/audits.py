@@ -7,7 +7,7 @@ from reelmetrics.functions.instants import micros_between, utc_day
 from reelmetrics.functions.text import spelling_key, title_key
 from reelmetrics.operators.events import event_fault, is_complete_tag_event, is_late
 from reelmetrics.operators.movies import movie_totals
-from reelmetrics.operators.ratings import identified, rating_distribution
+from reelmetrics.operators.ratings import by_pair, rating_distribution
 from reelmetrics.operators.relational import most_frequent, not_null, union_all
 from reelmetrics.operators.skew import Spread
 
@@ -48,7 +48,8 @@ def catalog_key_audit(movies: DataFrame, ratings: DataFrame, tags: DataFrame) ->
 def repeated_ratings(ratings: DataFrame) -> DataFrame:
     """Users who rated one movie more than once, and how far these ratings differ."""
     return (
-        identified(ratings)
+        # Spark counts distinct values with four aggregations in a row.
+        by_pair(ratings, passes=4)
         .groupBy("user_id", "movie_id")
         .agg(
             F.count("*").alias("rating_count"),

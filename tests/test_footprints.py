@@ -117,3 +117,9 @@ def test_genres_are_counted_in_tasks_of_bounded_size(spark, dense_dir, small_tas
     found = users.user_genre_counts(spark, dense_dir)
     assert found.rdd.getNumPartitions() == 16
     assert_same_rows(found, sql(dense_dir, users.USER_GENRE_COUNTS_SQL))
+
+
+def test_repeats_are_found_without_hashing_a_whole_scan(spark, dense_dir, small_tasks):
+    found = QUERIES["repeated_ratings"](spark, dense_dir)
+    assert "Aggregate" not in plan_of(found).partition("Exchange")[2]
+    assert found.rdd.getNumPartitions() == 21 and found.count() == 200
