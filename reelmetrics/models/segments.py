@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.models.clustering import cluster, sparse_vector
 from reelmetrics.operators.catalog import catalog_entries, movie_genres
-from reelmetrics.operators.ratings import rated_pairs
+from reelmetrics.operators.ratings import per_user, rated_pairs
 from reelmetrics.operators.relational import number_rows
 from reelmetrics.operators.skew import Spread
 from reelmetrics.sources.scratch import materialize, materialize_and_count, release
@@ -32,6 +32,8 @@ def taste_segments(
     )
     shares = _genre_shares(ratings, movies, numbers).where(F.col("movie_count") >= min_movies)
     vector = sparse_vector(genre_count + 1, F.col("shares.number"), F.col("shares.share"))
+    # K-means draws its first centres by position, which must not follow the size of earlier tasks.
+    shares = shares.hint("rebalance", "user_id").sortWithinPartitions("user_id")
     points = materialize(shares.withColumn("vector", vector))
     release(numbers)
     members, _ = cluster(points, F.col("vector"), count, "segment", max_iterations=40)
@@ -59,16 +61,18 @@ def _genre_shares(ratings: DataFrame, movies: DataFrame, numbers: DataFrame) ->
     def share(own: Column) -> Column:
         return own.withField("share", own["movies"] / F.col("mentions")).dropFields("movies")
 
-    return (
-        Spread.of(ratings, "movie_id")
-        .join(rated_pairs(ratings), genres)
-        .groupBy("user_id", "number", "genre")
-        .agg(F.count("*").alias("movies"), F.count_if(F.col("place") == 0).alias("as_first_genre"))
-        .groupBy("user_id")
-        .agg(
-            F.sum("as_first_genre").alias("movie_count"),
-            F.sum("movies").alias("mentions"),
-            F.sort_array(F.collect_list(F.struct("number", "genre", "movies"))).alias("counts"),
+    def shares(rows: DataFrame) -> DataFrame:
+        is_first = F.col("place") == 0
+        return (
+            rows.groupBy("user_id", "number", "genre")
+            .agg(F.count("*").alias("movies"), F.count_if(is_first).alias("as_first_genre"))
+            .groupBy("user_id")
+            .agg(
+                F.sum("as_first_genre").alias("movie_count"),
+                F.sum("movies").alias("mentions"),
+                F.sort_array(F.collect_list(F.struct("number", "genre", "movies"))).alias("counts"),
+            )
+            .select("user_id", "movie_count", F.transform("counts", share).alias("shares"))
         )
-        .select("user_id", "movie_count", F.transform("counts", share).alias("shares"))
-    )
+
+    return per_user(ratings, rated_pairs(ratings), genres, shares)

@@ -7,9 +7,11 @@ import numpy as np
 import pytest
 
 from reelmetrics import settings
+from reelmetrics.models import segments
 from reelmetrics.queries import similarity, users
 from reelmetrics.queries.registry import QUERIES
 from reelmetrics.sources.scratch import tracked_tables
+from reelmetrics.sources.tables import read_tables
 from tests.support import assert_same_rows, plan_of, rows_of, sql, write_tables
 
 
@@ -123,3 +125,10 @@ def test_repeats_are_found_without_hashing_a_whole_scan(spark, dense_dir, small_
     found = QUERIES["repeated_ratings"](spark, dense_dir)
     assert "Aggregate" not in plan_of(found).partition("Exchange")[2]
     assert found.rdd.getNumPartitions() == 21 and found.count() == 200
+
+
+def test_genre_shares_are_taken_in_tasks_of_bounded_size(spark, dense_dir, small_tasks):
+    numbers = spark.sql("VALUES ('Drama', 1L), ('Noir', 2L), ('War', 3L) AS t (genre, number)")
+    shares = segments._genre_shares(*read_tables(spark, dense_dir, "ratings", "movies"), numbers)
+    assert shares.rdd.getNumPartitions() == 16
+    assert rows_of(shares.selectExpr("movie_count", "shares[0].share")) == [(100, 0.5)] * 400
