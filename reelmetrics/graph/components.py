@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelmetrics.operators.ratings import identified
 from reelmetrics.operators.relational import union_all
-from reelmetrics.operators.skew import Spread, spread_join
+from reelmetrics.operators.skew import Spread, tasks_for
 from reelmetrics.sources.scratch import Iterate, materialize, written_rows
 
 # After one step a hub has the smallest hash far and wide. Keeping the hash function for a second
@@ -25,8 +25,9 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
     """
     links = identified(ratings).select("user_id", "movie_id")
     users = materialize(links.groupBy("user_id").agg(F.min("movie_id").alias("root")))
-    movie_edges = spread_join(links, users, "user_id").selectExpr("root AS a", "movie_id AS b")
-    roots = connected_roots(movie_edges)
+    tasks = tasks_for(ratings)
+    rooted = Spread.of(links, "user_id").join(links, users, tasks=tasks)
+    roots = connected_roots(rooted.selectExpr("root AS a", "movie_id AS b"), tasks)
 
     nodes = union_all(
         [
@@ -43,23 +44,25 @@ def rating_graph_components(ratings: DataFrame) -> DataFrame:
         F.count_if(~is_movie).alias("user_count"),
         F.count_if(is_movie).alias("movie_count"),
     )
-    return spread_join(members, components, "root").drop("root")
+    by_root = Spread.of(members, "root")
+    return by_root.join(members, components, tasks=tasks_for(members)).drop("root")
 
 
-def connected_roots(edges: DataFrame) -> DataFrame:
+def connected_roots(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """``node, root`` for undirected edges ``a, b``; connected nodes, and only they, share a root.
 
-    A node linked only to itself gets no row.
+    A node linked only to itself gets no row. Edges that seldom repeat are best given with the
+    number of ``tasks`` that can hash them, which then drop the repeats after the shuffle only.
     """
     state = Iterate()
-    edges = state.advance(_simple(edges))
+    edges = state.advance(_simple(edges, tasks))
     if not written_rows(edges):
         return edges.toDF("node", "root")
     merges = []
     while written_rows(edges):
         seed = len(merges) // _STEPS_PER_HASH
         merges.append(materialize(_smallest_neighbours(edges, seed)))
-        edges = state.advance(_contract(edges, merges[-1]))
+        edges = state.advance(_contract(edges, merges[-1], tasks and tasks_for(edges)))
     roots = merges.pop()
     for earlier in reversed(merges):
         roots = _follow(earlier, roots, Spread.of(earlier, "root"))
@@ -77,17 +80,18 @@ def _smallest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, merge: DataFrame, tasks: int | None) -> DataFrame:
     """The edges that remain between the roots of ``merge``."""
     moved = edges
     for end, spread in zip("ab", Spread.each(edges, "a", "b")):
-        moved = spread.join(moved, merge.toDF(end, f"root_{end}"))
+        moved = spread.join(moved, merge.toDF(end, f"root_{end}"), tasks=tasks)
     return _simple(moved.selectExpr("root_a AS a", "root_b AS b"))
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def _simple(edges: DataFrame, tasks: int | None = None) -> DataFrame:
     """Each edge once, and none from a node to itself."""
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+    ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+    return (ordered.repartition(tasks, "a", "b") if tasks else ordered).distinct()
 
 
 def _follow(nodes: DataFrame, roots: DataFrame, spread: Spread) -> DataFrame:

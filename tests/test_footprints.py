@@ -10,7 +10,7 @@ from reelmetrics import settings
 from reelmetrics.models import segments
 from reelmetrics.queries import similarity, users
 from reelmetrics.queries.registry import QUERIES
-from reelmetrics.sources.scratch import tracked_tables
+from reelmetrics.sources.scratch import Iterate, tracked_tables
 from reelmetrics.sources.tables import read_tables
 from tests.support import assert_same_rows, plan_of, rows_of, sql, write_tables
 
@@ -132,3 +132,18 @@ def test_genre_shares_are_taken_in_tasks_of_bounded_size(spark, dense_dir, small
     shares = segments._genre_shares(*read_tables(spark, dense_dir, "ratings", "movies"), numbers)
     assert shares.rdd.getNumPartitions() == 16
     assert rows_of(shares.selectExpr("movie_count", "shares[0].share")) == [(100, 0.5)] * 400
+
+
+def test_links_are_made_distinct_in_tasks_of_bounded_size(
+    spark, dense_dir, small_tasks, monkeypatch
+):
+    file_counts, advance = [], Iterate.advance
+
+    def recording(state, rows):
+        stored = advance(state, rows)
+        file_counts.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(Iterate, "advance", recording)
+    found = QUERIES["rating_graph_components"](spark, dense_dir)
+    assert file_counts[0] == 6 and {row[2:] for row in rows_of(found)} == {(0, 400, 200)}
