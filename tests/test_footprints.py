@@ -147,3 +147,9 @@ def test_links_are_made_distinct_in_tasks_of_bounded_size(
     monkeypatch.setattr(Iterate, "advance", recording)
     found = QUERIES["rating_graph_components"](spark, dense_dir)
     assert file_counts[0] == 6 and {row[2:] for row in rows_of(found)} == {(0, 400, 200)}
+
+
+def test_a_bias_is_shuffled_without_its_key_and_count(spark, tmp_path):
+    data = write_tables(tmp_path, ratings=random_ratings(20_000, 20_000, 2))
+    rows, shuffled = run_and_weigh(spark, "bias_adjusted_ratings", data)
+    assert sum(row[2] for row in rows) == 2 * 40_000 and shuffled < 130 * 40_000
