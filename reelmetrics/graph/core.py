@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from reelmetrics.graph.bipartite import Bipartite, bipartite
 from reelmetrics.operators.movies import MIN_RATINGS
-from reelmetrics.operators.ratings import identified, rating_totals
-from reelmetrics.operators.skew import spread_join
+from reelmetrics.operators.ratings import by_pair, rating_totals
+from reelmetrics.operators.skew import Spread, tasks_for
 from reelmetrics.sources.scratch import Iterate, materialize, release, written_rows
 
 _MAX_SWEEPS_PER_JOB = 3
@@ -18,14 +18,14 @@ def core_audience_ratings(ratings: DataFrame, min_links: int = MIN_RATINGS) -> D
     The core is the largest set of users and movies in which each has at least ``min_links``
     distinct partners.
     """
-    pairs = materialize(rating_totals(identified(ratings), "user_id", "movie_id"))
+    pairs = materialize(rating_totals(by_pair(ratings), "user_id", "movie_id"))
     core_users = _core_users(pairs.select("user_id", "movie_id"), min_links)
     in_core = F.col("in_core")
     core_stars, core_ratings = (
         F.sum(F.when(in_core, F.col(column))) for column in ("rating_sum", "rating_count")
     )
     return (
-        spread_join(pairs, core_users.withColumn("in_core", F.lit(True)), "user_id", how="left")
+        _beside_users(pairs, core_users.withColumn("in_core", F.lit(True)), "left")
         .groupBy("movie_id")
         .agg(
             F.count(in_core).alias("core_raters"),
@@ -43,7 +43,7 @@ def _core_users(edges: DataFrame, min_links: int) -> DataFrame:
     """
     state = Iterate()
     users = state.advance(_well_linked(edges, "user_id", min_links))
-    edges = materialize(spread_join(edges, users, "user_id", how="left_semi"))
+    edges = materialize(_beside_users(edges, users, "left_semi"))
     with bipartite(edges) as graph:
         done, previous_count = 0, None
         while written_rows(users) not in (0, previous_count):
@@ -56,6 +56,10 @@ def _core_users(edges: DataFrame, min_links: int) -> DataFrame:
     return users
 
 
+def _beside_users(edges: DataFrame, users: DataFrame, how: str) -> DataFrame:
+    return Spread.of(edges, "user_id").join(edges, users, how, tasks_for(edges))
+
+
 def _sweep(graph: Bipartite, users: DataFrame, min_links: int) -> DataFrame:
     movies = _well_linked(graph.along_edges(users, "user_id"), "movie_id", min_links)
     return _well_linked(graph.along_edges(movies, "movie_id"), "user_id", min_links)

@@ -153,3 +153,9 @@ def test_a_bias_is_shuffled_without_its_key_and_count(spark, tmp_path):
     data = write_tables(tmp_path, ratings=random_ratings(20_000, 20_000, 2))
     rows, shuffled = run_and_weigh(spark, "bias_adjusted_ratings", data)
     assert sum(row[2] for row in rows) == 2 * 40_000 and shuffled < 130 * 40_000
+
+
+def test_the_core_starts_from_tasks_of_bounded_size(spark, dense_dir, small_tasks):
+    with tracked_tables() as tables:
+        found = QUERIES["core_audience_ratings"](spark, dense_dir)
+    assert len(tables[0].inputFiles()) == 6 and found.count() == 200
