@@ -9,7 +9,7 @@ from reelmetrics.models.learning import with_unit_length
 from reelmetrics.models.topics import weighted_tags
 from reelmetrics.operators.ratings import pair_ratings
 from reelmetrics.operators.relational import union_all
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import PACKED_IDS, materialize
 
 
 def movie_embeddings(
@@ -27,7 +27,8 @@ def movie_embeddings(
     """
     audiences = pair_ratings(ratings).select(
         "movie_id",
-        F.xxhash64(F.lit("user"), "user_id").alias("feature"),
+        # An id compresses, unlike its hash, and is no likelier to equal the hash of a tag.
+        F.col("user_id").cast("bigint").alias("feature"),
         ((F.col("rating") + 1) / MAX_RATING).alias("weight"),
         F.lit(False).alias("is_tag"),
     )
@@ -37,7 +38,7 @@ def movie_embeddings(
         (F.col("weight") * tag_weight).alias("weight"),
         F.lit(True).alias("is_tag"),
     )
-    cells = materialize(union_all([audiences, descriptions]))
+    cells = materialize(union_all([audiences, descriptions]), PACKED_IDS)
     objective = Objective(rank, confidence=10.0)
     movies, features = factorize(cells.drop("is_tag"), objective, iterations)
     vectors = movies.select("movie_id", comparable_factors(features, objective).alias("embedding"))

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from reelmetrics import settings
+from reelmetrics.graph import alternation, board
 from reelmetrics.models import segments
+from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.queries import similarity, users
 from reelmetrics.queries.registry import QUERIES
-from reelmetrics.sources.scratch import Iterate, tracked_tables
+from reelmetrics.sources.scratch import Iterate, materialize, tracked_tables
 from reelmetrics.sources.tables import read_tables
 from tests.support import assert_same_rows, plan_of, rows_of, sql, write_tables
 
@@ -159,3 +161,59 @@ def test_the_core_starts_from_tasks_of_bounded_size(spark, dense_dir, small_task
     with tracked_tables() as tables:
         found = QUERIES["core_audience_ratings"](spark, dense_dir)
     assert len(tables[0].inputFiles()) == 6 and found.count() == 200
+
+
+@pytest.fixture
+def posts(monkeypatch) -> list[tuple[int, int]]:
+    """Let small matrices use a board, and list the files and the bytes of parcels of each post."""
+    found = []
+
+    def recording(rows, options):
+        stored = materialize(rows, options)
+        found.append((len(stored.inputFiles()), stored.toArrow()["parcel"].nbytes))
+        return stored
+
+    monkeypatch.setattr(alternation, "_LEAST_NUMBERS_FOR_BOARD", 0)
+    monkeypatch.setattr(board, "materialize", recording)
+    return found
+
+
+def test_a_vector_is_written_once_however_many_blocks_need_it(spark, tmp_path, posts, monkeypatch):
+    monkeypatch.setattr(alternation, "_CELLS_PER_BLOCK", 10_000)
+    data = write_tables(tmp_path, ratings=random_ratings(4000, 4000, 40))
+    users, movies = factorize(*read_tables(spark, data, "ratings"), Objective(16), 2)
+    assert users.count() == movies.count() == 4000 and len(posts) == 4
+    assert all(files == 8 and size < 1.1 * 4000 * 16 * 4 for files, size in posts)
+
+
+@pytest.mark.parametrize("hot_key_rows", [200_000, 25])
+def test_a_board_gives_the_factors_of_a_shuffle(spark, tmp_path, posts, monkeypatch, hot_key_rows):
+    ratings = random_ratings(60, 40, 5) + [(user, 99, 4.0) for user in range(63)]
+    ratings += [(62, movie, 2.0) for movie in range(42)]
+    (rows,) = read_tables(spark, write_tables(tmp_path, ratings=ratings), "ratings")
+    cells = materialize(rows.selectExpr("user_id", "string(movie_id) AS name", "rating"))
+
+    def fitted() -> list[list[tuple]]:
+        with settings.session_options(spark, {settings.HOT_KEY_ROWS: hot_key_rows}):
+            return [rows_of(side) for side in factorize(cells, Objective(4, confidence=2.0), 2)]
+
+    with_board = fitted()
+    monkeypatch.setattr(board, "MOST_BLOCKS", 1)
+    assert with_board == fitted() and len(posts) == 4
+    assert [len(side) for side in with_board] == [63, 43]
+
+
+def test_a_block_picks_its_vectors_from_parcels_in_any_order(monkeypatch):
+    monkeypatch.setattr(board, "_NUMBERS_PER_PARCEL", 20)
+    chance = np.random.default_rng(5)
+    vectors = chance.random((2, 500, 1))
+    wanted = [np.flatnonzero(chance.random(500) < 0.03) for _ in range(board.MOST_BLOCKS)]
+    mail = [(at, *row) for at in (0, 1) for row in board.addressed(np.ones(1), vectors[at], wanted)]
+    for place in (0, board.MOST_BLOCKS - 1):
+        pickings = board.Pickings(place)
+        for sender, teams, parcel in reversed(mail):
+            if teams & board._team(place):
+                pickings.add(sender, parcel)
+        background, arrived, order = pickings.result()
+        assert background == 2
+        assert np.array_equal(arrived[order], np.concatenate(vectors[:, wanted[place]]))
