@@ -1,5 +1,7 @@
 """Whether personal recommendations are worth their cost, judged on likes that were held out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from reelmetrics.models.recommendations import most_liked_unrated
 from reelmetrics.operators.associations import neighbour_recommendations
 from reelmetrics.operators.ratings import pair_ratings
 from reelmetrics.operators.relational import total, union_all
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import PACKED_IDS, materialize
 
 
 def recommendation_accuracy(ratings: DataFrame, count: int = 5) -> DataFrame:
@@ -18,11 +20,14 @@ def recommendation_accuracy(ratings: DataFrame, count: int = 5) -> DataFrame:
     Both suggest ``count`` movies per user from four fifths of the rated pairs. A hit is a
     suggestion that the user likes in the other fifth. Only users with such a like are judged.
     """
-    pairs = materialize(pair_ratings(ratings))
+    pairs = materialize(pair_ratings(ratings), PACKED_IDS)
     held_out = is_held_out("user_id", "movie_id")
     training = pairs.where(~held_out)
     likes = pairs.where(held_out & (F.col("rating") >= HIGH_SCORE))
-    recommenders = {"neighbours": neighbour_recommendations, "most_liked": most_liked_unrated}
+    recommenders = {
+        "neighbours": partial(neighbour_recommendations, one_per_pair=True),
+        "most_liked": most_liked_unrated,
+    }
     suggestions = union_all(
         recommend(training, count).select(F.lit(name).alias("recommender"), "user_id", "movie_id")
         for name, recommend in recommenders.items()

@@ -47,9 +47,13 @@ def neighbour_recommendations(
     count: int = 5,
     neighbours: int = NEIGHBOURS,
     min_common_raters: int = MIN_COMMON_RATERS,
+    one_per_pair: bool = False,
 ) -> DataFrame:
-    """For each user, the unrated movies with the largest summed similarity to those they like."""
-    rated = materialize(pair_ratings(ratings))
+    """For each user, the unrated movies with the largest summed similarity to those they like.
+
+    ``one_per_pair`` says that ``ratings`` are stored rows of :func:`pair_ratings` already.
+    """
+    rated = ratings if one_per_pair else materialize(pair_ratings(ratings))
     units = F.rint(F.col("similarity_score") * _SIMILARITY_UNITS).cast("int").alias("units")
     nearest = (
         _neighbours(rated, neighbours, min_common_raters)

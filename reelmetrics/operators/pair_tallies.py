@@ -1,12 +1,14 @@
 """Tallying the pairs of ordinary baskets, with the partner lists shuffled in compressed parcels.
 
-A parcel holds the lists that one task has for one bucket of items. Partners travel as the gaps
-between their sorted ids, which takes a few bytes for a pair together with its weight.
+A parcel holds the lists that one task has for the items of another. The lists of a basket's items
+are tails of one another, so only the longest travels, as the gaps between its sorted ids. The task
+that gets them spells out the pairs, for one bucket of its items at a time.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +21,30 @@ from reelmetrics.shipping import ship_library
 _ENTRIES_AT_ONCE = 2**21
 _PAIRS_AT_ONCE = 2**20
 _PAIRS_PER_BUCKET = 2**23
-_BUCKETS_PER_TASK = 2
+# A task holds its lists throughout, in at most one entry of usually five bytes for each pair.
+_PAIRS_PER_TASK = 100_000_000
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+class _Lists(NamedTuple):
+    """An opened parcel. Each of the ``leaders`` pairs with the ``lengths`` entries after it."""
+
+    least_id: np.int64
+    offsets: np.ndarray
+    leaders: np.ndarray
+    lengths: np.ndarray
+    copies: np.ndarray
+    needs: np.ndarray
+    weight_codes: np.ndarray | None = None
+    weight_values: np.ndarray | None = None
+
+    def items(self, entries: np.ndarray) -> np.ndarray:
+        return self.offsets[entries].astype(np.int64) + self.least_id
+
+    def weights(self, entries: np.ndarray) -> np.ndarray:
+        return self.weight_values[self.weight_codes[entries]]
+
+
 def tally_pairs(baskets: DataFrame, pair_count: float) -> DataFrame:
     """``item, partner, shared``, and ``dot`` given weights, for partners later in a basket.
 
@@ -34,18 +56,24 @@ def tally_pairs(baskets: DataFrame, pair_count: float) -> DataFrame:
     spark, weighted = baskets.sparkSession, "weights" in baskets.columns
     ship_library(spark)
     busy_cores = min(spark.sparkContext.defaultParallelism, settings.task_count(spark, pair_count))
-    tasks = max(busy_cores, math.ceil(pair_count / _PAIRS_PER_BUCKET / _BUCKETS_PER_TASK))
+    tasks = busy_cores * max(1, math.ceil(pair_count / _PAIRS_PER_TASK / busy_cores))
+    buckets = max(1, math.ceil(pair_count / _PAIRS_PER_BUCKET / tasks))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _gathered(batches):
-            yield from _parcels(batch, tasks * _BUCKETS_PER_TASK)
+            yield from _parcels(batch, tasks)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parcels = [_opened(parcel.as_py()) for batch in batches for parcel in batch["parcel"]]
+        dealt = [_buckets(lists, tasks, buckets) for lists in parcels]
+        for bucket in range(buckets if parcels else 0):
+            yield _tally_bucket(parcels, [np.flatnonzero(each == bucket) for each in dealt])
 
     schema = "item bigint, partner bigint, shared bigint" + (", dot double" if weighted else "")
     return (
-        baskets.mapInArrow(send, "bucket bigint, pairs bigint, parcel binary")
-        .repartition(tasks, "bucket")
-        .groupBy("bucket")
-        .applyInArrow(_tally_bucket, schema)
+        baskets.mapInArrow(send, "task int, parcel binary")
+        .repartitionById(tasks, "task")
+        .mapInArrow(tally, schema)
     )
 
 
@@ -62,7 +90,7 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.concat_batches(held)
 
 
-def _parcels(baskets: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
+def _parcels(baskets: pa.RecordBatch, tasks: int) -> Iterator[pa.RecordBatch]:
     items, needs, *weights = (
         baskets[name].flatten().to_numpy(zero_copy_only=False)
         for name in ("items", "needs", "weights")
@@ -72,55 +100,86 @@ def _parcels(baskets: pa.RecordBatch, buckets: int) -> Iterator[pa.RecordBatch]:
     sizes = baskets["items"].value_lengths().to_numpy()
     copies, salts = (np.repeat(baskets[name].to_numpy(), sizes) for name in ("copies", "salt"))
     later = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(items)) - 1
-    gaps = np.diff(items, prepend=0)
-    # With the sign in the lowest bit, a short step back is a small number too.
-    gaps = (gaps << 1) ^ (gaps >> 63)
 
-    bucket_of = _hash(items, np.where(needs == 0, salts, 0), 32) % buckets
+    task_of = _hash(items, np.where(needs == 0, salts, 0), 32) % tasks
     leaders = np.flatnonzero(later)
-    narrow = bucket_of[leaders].astype(np.min_scalar_type(buckets))
-    leaders = leaders[np.argsort(narrow, kind="stable")]
-    for start, end in itertools.pairwise([*run_starts(bucket_of[leaders]), len(leaders)]):
+    leaders = leaders[np.argsort(_narrowed(task_of[leaders]), kind="stable")]
+    for start, end in itertools.pairwise([*run_starts(task_of[leaders]), len(leaders)]):
         for part in portions(later[leaders[start:end]], _PAIRS_AT_ONCE):
             own = leaders[start:end][part]
-            lengths = later[own]
-            partners = np.repeat(own + 1 - (np.cumsum(lengths) - lengths), lengths)
-            partners += np.arange(len(partners))
-            lists = items[own], lengths, gaps[partners].view(np.uint64), copies[own], needs[own]
-            parcel = pack(*lists, *(each[at] for each in weights for at in (own, partners)))
-            yield pa.record_batch(
-                {"bucket": bucket_of[own[:1]], "pairs": [len(partners)], "parcel": [parcel]}
-            )
-
-
-def _tally_bucket(parcels: pa.Table) -> pa.Table:
+            # A leader brings the entries up to the next leader, or to the end of its basket.
+            brought = np.minimum(later[own] + 1, np.diff(own, append=len(items)))
+            sent = _ranges(own, brought)
+            gaps = np.diff(items[sent], prepend=0)
+            # With the sign in the lowest bit, a short step back is a small number too.
+            gaps = ((gaps << 1) ^ (gaps >> 63)).view(np.uint64)
+            lists = [gaps, brought, later[own] + 1 == brought, copies[own], needs[own]]
+            for each in weights:
+                encoded = pa.array(each[sent]).dictionary_encode()
+                lists += [_narrowed(encoded.indices.to_numpy()), encoded.dictionary.to_numpy()]
+            task = task_of[own[:1]].astype(np.int32)
+            yield pa.record_batch({"task": task, "parcel": [pack(*lists)]})
+
+
+def _opened(parcel: bytes) -> _Lists:
+    gaps, brought, ends_basket, copies, needs, *weights = unpack(parcel)
+    items, ends = np.cumsum(((gaps >> 1) ^ -(gaps & 1)).view(np.int64)), np.cumsum(brought)
+    leaders, least_id = ends - brought, items.min()
+    lengths = ends[ends_basket][np.cumsum(ends_basket) - ends_basket] - leaders - 1
+    columns = (items - least_id).view(np.uint64), leaders, lengths, copies, needs
+    return _Lists(least_id, *map(_narrowed, columns), *weights)
+
+
+def _buckets(lists: _Lists, tasks: int, buckets: int) -> np.ndarray:
+    """The bucket of each leader: that of its item, or any if partial tallies will do."""
+    items = lists.items(lists.leaders)
+    by_item = _hash(items, np.zeros_like(items), 32) // tasks
+    return _narrowed(np.where(lists.needs == 0, np.arange(len(items)), by_item) % buckets)
+
+
+def _tally_bucket(parcels: list[_Lists], chosen: list[np.ndarray]) -> pa.RecordBatch:
     """Count pairs by their hash first, which can only count too many, then the rest exactly."""
-    bits = int(min(parcels["pairs"].to_numpy().sum(), _PAIRS_PER_BUCKET - 1)).bit_length()
-    at_most = np.zeros(2**bits, np.int64)
-    for parcel in parcels["parcel"]:
-        items, lengths, gaps, copies = unpack(parcel.as_py(), 4)
-        np.add.at(at_most, _hash(*_pairs(items, lengths, gaps), bits), np.repeat(copies, lengths))
+    pair_count = sum(int(lists.lengths[own].sum()) for lists, own in zip(parcels, chosen))
+    bits = max(1, min(pair_count, _PAIRS_PER_BUCKET - 1).bit_length())
+    at_most, hashes = np.zeros(2**bits, np.int64), []
+    for lists, own in zip(parcels, chosen):
+        leaders, lengths, copies = _widened(own, lists.leaders, lists.lengths, lists.copies)
+        partners = lists.items(_ranges(leaders + 1, lengths))
+        hashed = _hash(np.repeat(lists.items(leaders), lengths), partners, bits)
+        np.add.at(at_most, hashed, np.repeat(copies, lengths))
+        hashes.append(hashed.astype(np.int32))
 
     found, pending = [], 0
-    for parcel in parcels["parcel"]:
-        items, lengths, gaps, copies, needs, *weights = unpack(parcel.as_py())
-        item, partner = _pairs(items, lengths, gaps)
-        kept = np.flatnonzero(at_most[_hash(item, partner, bits)] >= np.repeat(needs, lengths))
-        own = np.searchsorted(np.cumsum(lengths), kept, side="right")
-        dots = [weights[0][own] * weights[1][kept] * copies[own]] if weights else []
-        found.append([item[kept], partner[kept], needs[own], copies[own], *dots])
+    for lists, own, hashed in zip(parcels, chosen, hashes):
+        columns = lists.leaders, lists.lengths, lists.copies, lists.needs
+        leaders, lengths, copies, needs = _widened(own, *columns)
+        kept, ends = np.flatnonzero(at_most[hashed] >= np.repeat(needs, lengths)), lengths.cumsum()
+        at = np.searchsorted(ends, kept, side="right")
+        left, right = leaders[at], (leaders + 1 + lengths - ends)[at] + kept
+        found.append([lists.items(left), lists.items(right), needs[at], copies[at]])
+        if lists.weight_codes is not None:
+            found[-1].append(lists.weights(left) * lists.weights(right) * copies[at])
         pending += len(kept)
         if pending > max(_PAIRS_AT_ONCE, len(found[0][0])):
             found, pending = [_added_up(found)], 0
     item, partner, needs, shared, *dots = _added_up(found)
     columns = [column[shared >= needs] for column in (item, partner, shared, *dots)]
-    return pa.table(dict(zip(["item", "partner", "shared", "dot"], columns)))
+    return pa.record_batch(dict(zip(["item", "partner", "shared", "dot"], columns)))
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions of runs with the given ``starts`` and ``lengths``, one run after the other."""
+    positions = np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+    positions += np.arange(len(positions))
+    return positions
+
+
+def _narrowed(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.min_scalar_type(counts.max(initial=0)))
 
 
-def _pairs(items: np.ndarray, lengths: np.ndarray, gaps: np.ndarray) -> list[np.ndarray]:
-    walked = np.cumsum(((gaps >> 1) ^ -(gaps & 1)).view(np.int64))
-    before = np.append(0, walked[np.cumsum(lengths)[:-1] - 1])
-    return [np.repeat(items, lengths), walked + np.repeat(items - before, lengths)]
+def _widened(rows: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    return [column[rows].astype(np.int64) for column in columns]
 
 
 def _added_up(parts: list[list[np.ndarray]]) -> list[np.ndarray]:

@@ -10,6 +10,7 @@ from reelmetrics import settings
 from reelmetrics.graph import alternation, board
 from reelmetrics.models import segments
 from reelmetrics.models.factorization import Objective, factorize
+from reelmetrics.operators import pair_tallies
 from reelmetrics.queries import similarity, users
 from reelmetrics.queries.registry import QUERIES
 from reelmetrics.sources.scratch import Iterate, materialize, tracked_tables
@@ -217,3 +218,22 @@ def test_a_block_picks_its_vectors_from_parcels_in_any_order(monkeypatch):
         background, arrived, order = pickings.result()
         assert background == 2
         assert np.array_equal(arrived[order], np.concatenate(vectors[:, wanted[place]]))
+
+
+def test_more_buckets_of_pairs_shuffle_no_more_bytes(spark, busy_dir, monkeypatch):
+    (ratings,) = read_tables(spark, busy_dir, "ratings")
+    lists = ratings.groupBy("user_id").agg({"movie_id": "collect_list"}).toDF("salt", "items")
+    columns = "sort_array(items) AS items", "array_repeat(5, size(items)) AS needs", "1L AS copies"
+    baskets = materialize(lists.selectExpr("salt", *columns))
+    # Only the shuffle of a live result is sure to be there still when the files are weighed.
+    monkeypatch.setitem(QUERIES, "tallies", lambda *_: pair_tallies.tally_pairs(baskets, 6e6))
+    rows, few_buckets = run_and_weigh(spark, "tallies", busy_dir)
+    monkeypatch.setattr(pair_tallies, "_PAIRS_PER_BUCKET", 2**16)
+    same_rows, many_buckets = run_and_weigh(spark, "tallies", busy_dir)
+    assert rows and same_rows == rows and many_buckets < 1.05 * few_buckets
+
+
+def test_judging_recommendations_stores_the_rated_pairs_once(spark, dense_dir):
+    with tracked_tables() as tables:
+        assert QUERIES["recommendation_accuracy"](spark, dense_dir).count() == 2
+    assert sum(table.columns == ["user_id", "movie_id", "rating"] for table in tables) == 1
