@@ -1,6 +1,6 @@
 """Passing values back and forth along the edges of a two-sided graph."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
@@ -34,6 +34,20 @@ class Bipartite:
         values = spread.replicate(nodes).repartition(self._tasks, *spread.join_columns)
         return self._copies[key].join(values.hint("shuffle_hash"), spread.join_columns).drop(SLICE)
 
+    def per_node(
+        self, rows: DataFrame, key: str, compute: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply ``compute``, all of whose groupings include ``key``, to a row for each edge.
+
+        The rows of ordinary nodes are shuffled once for all its steps. Those of hot nodes stay
+        apart and are aggregated step by step.
+        """
+        spread = self._spreads[key]
+        ordinary = compute(rows.where(~spread.is_hot()).repartition(self._tasks, key))
+        if not spread.hot_hashes:
+            return ordinary
+        return ordinary.union(compute(rows.where(spread.is_hot())))
+
     def release(self) -> None:
         for copy in self._copies.values():
             copy.unpersist()

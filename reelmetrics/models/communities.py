@@ -72,15 +72,19 @@ def _move(
             option.community_id.alias("community_id"),
         ),
     )
-    return (
-        graph.along_edges(settled.select(settled_key, "community_id"), settled_key)
-        .groupBy(key, "community_id")
-        .agg(F.count("*").alias("likes"))
-        .join(F.broadcast(shares), "community_id")
-        .groupBy(key)
-        .agg(
-            F.sum("likes").alias("like_count"),
-            F.collect_list(F.struct("community_id", "likes", "share")).alias("options"),
+
+    def choose(votes: DataFrame) -> DataFrame:
+        return (
+            votes.groupBy(key, "community_id")
+            .agg(F.count("*").alias("likes"))
+            .join(F.broadcast(shares), "community_id")
+            .groupBy(key)
+            .agg(
+                F.sum("likes").alias("like_count"),
+                F.collect_list(F.struct("community_id", "likes", "share")).alias("options"),
+            )
+            .select(key, "like_count", F.array_max(surpluses).community_id.alias("community_id"))
         )
-        .select(key, "like_count", F.array_max(surpluses).community_id.alias("community_id"))
-    )
+
+    edges = graph.along_edges(settled.select(settled_key, "community_id"), settled_key)
+    return graph.per_node(edges.select(key, "community_id"), key, choose)

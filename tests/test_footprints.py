@@ -8,7 +8,8 @@ import pytest
 
 from reelmetrics import settings
 from reelmetrics.graph import alternation, board
-from reelmetrics.models import segments
+from reelmetrics.graph.bipartite import bipartite
+from reelmetrics.models import communities, segments
 from reelmetrics.models.factorization import Objective, factorize
 from reelmetrics.operators import pair_tallies
 from reelmetrics.queries import similarity, users
@@ -237,3 +238,14 @@ def test_judging_recommendations_stores_the_rated_pairs_once(spark, dense_dir):
     with tracked_tables() as tables:
         assert QUERIES["recommendation_accuracy"](spark, dense_dir).count() == 2
     assert sum(table.columns == ["user_id", "movie_id", "rating"] for table in tables) == 1
+
+
+def test_a_move_between_communities_shuffles_the_likes_once(spark):
+    pairs = "(1L, 7L), (1L, 8L), (2L, 8L), (2L, 9L), (3L, 9L)"
+    likes = materialize(spark.sql(f"VALUES {pairs} AS t (user_id, movie_id)"))
+    settled = "(7L, 1L, 0), (8L, 2L, 0), (9L, 2L, 1)"
+    movies = materialize(spark.sql(f"VALUES {settled} AS t (movie_id, like_count, community_id)"))
+    with bipartite(likes) as graph:
+        moved = communities._move(graph, movies, "movie_id", "user_id", 5)
+        assert plan_of(moved).count("Exchange hashpartitioning(user_id") == 1
+        assert rows_of(moved) == [(1, 2, 0), (2, 2, 1), (3, 1, 1)]
