@@ -14,8 +14,13 @@ from reelmetrics.operators.relational import not_null, total
 from reelmetrics.operators.skew import spread_join
 
 
-def user_genre_consistency(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Every user who rated both of the two leading genres: the two means, their gap and a label."""
+def user_genre_consistency(
+    ratings: DataFrame, movies: DataFrame, movie_counts: DataFrame | None = None
+) -> DataFrame:
+    """Every user who rated both of the two leading genres: the two means, their gap and a label.
+
+    A stored table of ``movie_id, rating_count`` as ``movie_counts`` saves a pass over the ratings.
+    """
     leaders = top_genres(movies, 2)
     is_first, is_second = F.col("genre_rank") == 1, F.col("genre_rank") == 2
     weights = (
@@ -25,7 +30,7 @@ def user_genre_consistency(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .agg(F.count_if(is_first).alias("in_first"), F.count_if(is_second).alias("in_second"))
     )
     means = (
-        spread_join(identified(ratings), weights, "movie_id")
+        spread_join(identified(ratings), weights, "movie_id", counts=movie_counts)
         .groupBy("user_id")
         .agg(
             _weighted_mean("in_first").alias("genre1_avg"),

@@ -2,14 +2,15 @@
 
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmetrics.operators.catalog import genre_distribution
 from reelmetrics.operators.consistency import consistency_distribution, user_genre_consistency
-from reelmetrics.operators.movies import movie_rating_stats, top_rated_movies
-from reelmetrics.operators.ratings import rating_distribution
+from reelmetrics.operators.movies import movie_rating_stats, stats_from_totals, top_rated_movies
+from reelmetrics.operators.ratings import rating_distribution, summed_totals, with_rating_shares
 from reelmetrics.operators.relational import not_null, union_all
 from reelmetrics.operators.tags import (
     tag_pair_counts,
@@ -26,7 +27,7 @@ from reelmetrics.operators.users import (
 )
 from reelmetrics.plans.datasets import DATASETS, control_total, publish_dataset
 from reelmetrics.session import run_concurrently
-from reelmetrics.sources.scratch import materialize, materialize_and_count, materialize_and_measure
+from reelmetrics.sources.scratch import materialize_and_count, materialize_and_measure
 from reelmetrics.sources.tables import read_tables
 
 logger = logging.getLogger(__name__)
@@ -36,6 +37,39 @@ Published = dict[str, DataFrame]
 Store = Callable[[DataFrame, str], DataFrame]
 
 
+class RatingSummary(NamedTuple):
+    """The ratings added up per user and per movie, as stored tables, and per rating value."""
+
+    activity: DataFrame
+    stats: DataFrame
+    distribution: DataFrame
+    rated_movies: int
+
+    @classmethod
+    def of(cls, ratings: DataFrame) -> "RatingSummary":
+        """Add up a table of ratings."""
+        stats = movie_rating_stats(ratings, with_sum=True)
+        return cls._stored(user_activity(ratings), stats, rating_distribution(ratings))
+
+    def plus(self, ratings: DataFrame) -> "RatingSummary":
+        """The summary with further ``ratings``; those that it has counted are not read again."""
+        new = ratings.withColumns({"rating_count": F.lit(1), "rating_sum": F.col("rating")})
+        count = F.sum("rating_count").alias("rating_count")
+        by_user = union_all([self.activity, new]).groupBy("user_id").agg(count)
+        by_movie = union_all([self.stats, new]).groupBy("movie_id").agg(*summed_totals())
+        by_value = union_all([self.distribution, new]).groupBy("rating").agg(count)
+        stats = stats_from_totals(by_movie, with_sum=True)
+        return self._stored(by_user, stats, with_rating_shares(by_value))
+
+    @classmethod
+    def _stored(
+        cls, activity: DataFrame, stats: DataFrame, distribution: DataFrame
+    ) -> "RatingSummary":
+        stored = run_concurrently(stats.sparkSession, materialize_and_count, [activity, stats])
+        (activity, _), (stats, rated_movies) = stored
+        return cls(activity, stats, distribution, rated_movies)
+
+
 def analyze(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame:
     """Publish all eleven datasets, and return each one's row count and control total."""
     tables = read_tables(spark, tables_dir, "ratings", "movies", "movie_tags")
@@ -53,14 +87,19 @@ def analyze(spark: SparkSession, tables_dir: str, reports_dir: str) -> DataFrame
 
 
 def compute_reports(
-    ratings: DataFrame, movies: DataFrame, tags: DataFrame, store: Store
+    ratings: DataFrame,
+    movies: DataFrame,
+    tags: DataFrame,
+    store: Store,
+    summary: RatingSummary | None = None,
 ) -> Published:
     """Compute and ``store`` all eleven datasets.
 
-    The reports fall into four groups that run side by side. Within a group, what they have in
-    common is computed once.
+    The reports fall into four groups that run side by side. All start from the ``summary`` of the
+    ratings, which is made here unless given. Within a group, what they have in common is computed
+    once.
     """
-    job = _Analysis(ratings, movies, tags, store)
+    job = _Analysis(ratings, movies, tags, store, summary or RatingSummary.of(ratings))
     groups = [job.movie_reports, job.user_reports, job.consistency_reports, job.distributions]
     published = {}
     for datasets in run_concurrently(ratings.sparkSession, lambda group: group(), groups):
@@ -71,39 +110,50 @@ def compute_reports(
 class _Analysis:
     """The four groups of reports. Each method publishes one and returns it as published."""
 
-    def __init__(self, ratings: DataFrame, movies: DataFrame, tags: DataFrame, store: Store):
+    def __init__(
+        self,
+        ratings: DataFrame,
+        movies: DataFrame,
+        tags: DataFrame,
+        store: Store,
+        summary: RatingSummary,
+    ):
         self._spark = ratings.sparkSession
         self._ratings, self._movies, self._tags = ratings, movies, tags
         self._store = store
+        self._summary = summary
 
     def distributions(self) -> Published:
         return self._publish(
-            rating_distribution=rating_distribution(self._ratings),
+            rating_distribution=self._summary.distribution,
             genre_distribution=genre_distribution(self._movies),
         )
 
     def user_reports(self) -> Published:
-        activity = materialize(user_activity(self._ratings))
-        preference = top_user_genre_preference(self._ratings, activity, self._movies)
+        activity = self._summary.activity
         published = self._publish(
             top_active_users=top_active_users(activity),
             top_decile_contribution=top_decile_contribution(activity),
-            top_user_genre_preference=preference,
         )
+        # The ten users of the preference report are the first of those just published.
+        most_active = published["top_active_users"]
+        preference = top_user_genre_preference(self._ratings, most_active, self._movies)
+        published |= self._publish(top_user_genre_preference=preference)
         coverage = preference_coverage(published["top_user_genre_preference"]).first()
         logger.info("preference coverage: %d of the most active users", coverage.user_count)
         return published
 
     def consistency_reports(self) -> Published:
+        counts = not_null(self._summary.stats, "movie_id").select("movie_id", "rating_count")
         published = self._publish(
-            user_genre_consistency=user_genre_consistency(self._ratings, self._movies)
+            user_genre_consistency=user_genre_consistency(self._ratings, self._movies, counts)
         )
         return published | self._publish(
             consistency_distribution=consistency_distribution(published["user_genre_consistency"])
         )
 
     def movie_reports(self) -> Published:
-        stats, rated_movies = materialize_and_count(movie_rating_stats(self._ratings))
+        stats, rated_movies = self._summary.stats.drop("rating_sum"), self._summary.rated_movies
         described_tags, pair_counts = materialize_and_measure(
             tags_with_stats(self._tags, stats), **tag_pair_counts()
         )

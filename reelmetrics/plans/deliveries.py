@@ -16,7 +16,7 @@ from reelmetrics.operators.cleaning import clean_ratings, clean_tags
 from reelmetrics.operators.merges import delivered_listings
 from reelmetrics.operators.relational import checksum, union_all
 from reelmetrics.operators.skew import spread_join
-from reelmetrics.plans.analysis import compute_reports
+from reelmetrics.plans.analysis import RatingSummary, compute_reports
 from reelmetrics.plans.datasets import DATASETS, publish_dataset
 from reelmetrics.session import run_concurrently
 from reelmetrics.sources import files
@@ -37,6 +37,7 @@ class DeliveryStore:
         self.states = sorted(posixpath.basename(marker.path) for marker in markers)
         self._spark = spark
         self._path = path
+        self._last_summary: RatingSummary | None = None
 
     def read(self, name: str) -> DataFrame:
         """One of the three tables as of the last committed delivery."""
@@ -53,16 +54,25 @@ class DeliveryStore:
         return labels.index(label) if label in labels else None
 
     def commit(self, label: str, **tables: DataFrame) -> None:
-        """Add ``ratings`` and ``movie_tags`` and replace ``movies``."""
+        """Add ``ratings`` and ``movie_tags`` and replace ``movies``.
+
+        Ratings that an earlier commit through this object has added up are not added up again.
+        """
         state = f"{len(self.states):010d}-{label}"
         folder = files.child(self._path, state)
         run_concurrently(self._spark, lambda name: write_table(tables[name], folder, name), tables)
-        compute_reports(
-            *(self._table(name, [*self.states, state]) for name in STORED_TABLES),
-            lambda rows, name: write_table(rows, files.child(folder, "reports"), name),
+        ratings, movies, tags = (self._table(name, [*self.states, state]) for name in STORED_TABLES)
+        if self._last_summary is None:
+            summary = RatingSummary.of(ratings)
+        else:
+            summary = self._last_summary.plus(self._table("ratings", [state]))
+        reports_dir = files.child(folder, "reports")
+        reports = compute_reports(
+            ratings, movies, tags, lambda rows, name: write_table(rows, reports_dir, name), summary
         )
         files.write_text(self._spark, files.child(self._path, "_commits", state), "")
         self.states.append(state)
+        self._last_summary = summary._replace(distribution=reports["rating_distribution"])
 
     def _table(self, name: str, states: list[str]) -> DataFrame:
         parts = states[-1:] if name == "movies" else states
@@ -144,8 +154,13 @@ def _row_counts() -> list[Column]:
 
 
 def _summary(records: DataFrame, log: DataFrame) -> DataFrame:
+    """Only the old reports are counted: the log has every row that they gained or lost."""
     names = log.sparkSession.range(1).select(F.explode(F.lit(list(DATASETS))).alias("dataset"))
-    keys = log.select("dataset", "key", "change").distinct().drop("key")
+    gained = F.sum(F.col("rows_after") - F.col("rows_before")).alias("gained")
+    keys = log.groupBy("dataset", "key", "change").agg(gained).drop("key")
     changes = [F.count_if(F.col("change") == kind).alias(f"{kind}_keys") for kind in _CHANGES]
-    parts = [names, records.select("dataset", "is_new"), keys]
-    return union_all(parts).groupBy("dataset").agg(*_row_counts(), *changes)
+    parts = [names, records.where("NOT is_new").select("dataset", "is_new"), keys]
+    before = F.count_if(~F.col("is_new"))
+    after = before + F.zeroifnull(F.sum("gained"))
+    sizes = [before.alias("rows_before"), after.alias("rows_after")]
+    return union_all(parts).groupBy("dataset").agg(*sizes, *changes)
