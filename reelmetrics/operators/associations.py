neighbour_recommendations: read the ratings once for the candidates

Symptom: After finding each movie's neighbours, neighbour_recommendations scanned its table of rated pairs three more times.
Evidence: On 6.0 million ratings it read 53,431,199 rows. Renaming the table's columns hid its known hot keys, so it was sampled again, and likes and other ratings were each filtered out of a full scan of 5,537,501 rows.
Fix: Store the rated pairs in the form that their readers need: under the column names of the neighbour search, so that hot keys and row count are reused, and with likes and other ratings in separate Parquet partitions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2192 -> 1490 s, shuffle 8.56 -> 7.19 GB, spill 0.00 -> 0.00 GB, read 4.97 -> 3.15 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9261 -> 7719 s, shuffle 62.32 -> 57.28 GB, spill 0.00 -> 0.00 GB, read 32.88 -> 22.93 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1436 -> 1502 s, shuffle 6.72 -> 5.92 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.52 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -10,7 +10,7 @@ from reelmetrics.operators.ratings import liked_pairs, pair_ratings
 from reelmetrics.operators.relational import top_per_group, total, union_all
 from reelmetrics.operators.skew import Spread, spread_join, tasks_for
 from reelmetrics.operators.tags import MIN_MOVIES, tag_sets
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import materialize, materialize_split
 
 NEIGHBOURS = 10
 MIN_COMMON_RATERS = 5
@@ -39,7 +39,7 @@ def similar_movies(
     ratings: DataFrame, count: int = NEIGHBOURS, min_common_raters: int = MIN_COMMON_RATERS
 ) -> DataFrame:
     """Each movie's nearest movies by the cosine of their rating vectors over all users."""
-    return _neighbours(materialize(pair_ratings(ratings)), count, min_common_raters)
+    return _neighbours(materialize(_as_entries(pair_ratings(ratings))), count, min_common_raters)
 
 
 def neighbour_recommendations(
@@ -53,7 +53,13 @@ def neighbour_recommendations(
 
     ``one_per_pair`` says that ``ratings`` are stored rows of :func:`pair_ratings` already.
     """
-    rated = ratings if one_per_pair else materialize(pair_ratings(ratings))
+    rated = _as_entries(ratings if one_per_pair else pair_ratings(ratings))
+    is_liked = F.zeroifnull("weight") >= HIGH_SCORE
+    if one_per_pair:
+        parts = [rated.where(is_liked), rated.where(~is_liked)]
+    else:
+        rated, *parts = materialize_split(rated, is_liked)
+    likes, others = (part.drop("weight").toDF("user_id", "movie_id") for part in parts)
     units = F.rint(F.col("similarity_score") * _SIMILARITY_UNITS).cast("int").alias("units")
     nearest = (
         _neighbours(rated, neighbours, min_common_raters)
@@ -61,9 +67,9 @@ def neighbour_recommendations(
         .agg(F.collect_list(F.struct("similar_movie_id", units)).alias("near"))
         .selectExpr("movie_id", "near.similar_movie_id AS near_ids", "near.units AS near_units")
     )
-    by_user, by_movie = Spread.each(rated, "user_id", "movie_id")
-    is_liked = F.zeroifnull("rating") >= HIGH_SCORE
-    likes, others = (rated.where(each).drop("rating") for each in (is_liked, ~is_liked))
+    # The search for neighbours has found the hot keys of this table, so it is not read for them.
+    by_basket, by_item = Spread.each(rated, "basket", "item")
+    by_user, by_movie = by_basket.renamed("user_id"), by_item.renamed("movie_id")
     suggesting = union_all(
         [by_movie.join(likes, materialize(nearest), "left", tasks_for(rated)), others]
     )
@@ -154,12 +160,16 @@ def _liked_pairs_by_base(likes: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _neighbours(rated: DataFrame, count: int, min_common_raters: int) -> DataFrame:
-    """:func:`similar_movies` from a stored table with one rating per user and movie.
+def _as_entries(rated: DataFrame) -> DataFrame:
+    """Rows of :func:`pair_ratings`, with each user as a basket of movies."""
+    return rated.toDF("basket", "item", "weight")
+
+
+def _neighbours(entries: DataFrame, count: int, min_common_raters: int) -> DataFrame:
+    """:func:`similar_movies` from a stored table of :func:`_as_entries`.
 
     With each movie's ratings scaled to length 1, a tally is the cosine itself.
     """
-    entries = rated.toDF("basket", "item", "weight")
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
     movies = _frequent_items(entries, min_common_raters, length).where(F.col("length") > 0)
     lengths = materialize(movies.select("item", "length"))

@@ -68,6 +68,10 @@ class Spread:
                 known[keys] = cls({key: dict(rows.dtypes)[key] for key in keys}, hot_hashes)
         return [known[keys] for keys in key_sets]
 
+    def renamed(self, *keys: str) -> "Spread":
+        """The same spread for rows in which the key columns have the given names."""
+        return Spread(dict(zip(keys, self.key_types.values())), self.hot_hashes)
+
     @property
     def join_columns(self) -> list[str]:
         """The columns on which scattered rows meet replicated ones."""

@@ -7,7 +7,7 @@ true size.
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import NamedTuple
@@ -16,6 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelmetrics import settings
 from reelmetrics.sources import files
 
 logger = logging.getLogger(__name__)
@@ -25,6 +26,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 PACKED_IDS = {"parquet.writer.version": "v2"}
 # Nobody but its writer looks at a scratch table, so it needs no mark of success.
 _WRITER_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+# A task that may keep more files open than it needs does not sort its rows by their folder.
+_UNSORTED_SPLIT = {"spark.sql.maxConcurrentOutputFileWriters": 3}
 
 
 class _Written(NamedTuple):
@@ -55,16 +58,18 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, options: dict | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, options: dict | None = None, folders_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` once, into a table that lasts until it is released or the application ends.
 
-    ``options`` go to the Parquet writer.
+    ``options`` go to the Parquet writer, which partitions the table by the columns ``folders_by``.
     """
-    return materialize_and_measure(rows, options)[0]
+    return materialize_and_measure(rows, options, folders_by)[0]
 
 
 def materialize_and_measure(
-    rows: DataFrame, options: dict | None = None, **measures: Column
+    rows: DataFrame, options: dict | None = None, folders_by: Sequence[str] = (), **measures: Column
 ) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, and evaluate aggregates over the rows while they are written."""
     spark = rows.sparkSession
@@ -73,7 +78,8 @@ def materialize_and_measure(
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("_row_count"), *named)
-    observed.write.options(**_WRITER_OPTIONS, **(options or {})).parquet(path)
+    writer = observed.write.options(**_WRITER_OPTIONS, **(options or {}))
+    writer.parquet(path, partitionBy=folders_by or None)
     measured = dict(observation.get)
     table = spark.read.schema(rows.schema).parquet(path)
     _tables[table] = _Written(folder, measured.pop("_row_count"))
@@ -88,6 +94,20 @@ def materialize_and_count(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, _tables[table].row_count
 
 
+def materialize_split(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Like :func:`materialize`: the table, its rows that meet ``condition``, and all others.
+
+    The two parts lie in separate folders, so reading one does not scan the other.
+    """
+    marked = rows.withColumn("meets_condition", condition.eqNullSafe(True))
+    with settings.session_options(rows.sparkSession, _UNSORTED_SPLIT):
+        stored = materialize(marked, folders_by=["meets_condition"])
+    parts = stored, stored.where("meets_condition"), stored.where("NOT meets_condition")
+    table, matching, others = (part.drop("meets_condition") for part in parts)
+    _tables[table] = _tables[stored]
+    return table, matching, others
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions.
 

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from functools import partial
 
 import pytest
 
@@ -9,8 +10,8 @@ from reelmetrics import settings
 from reelmetrics.operators.skew import Spread
 from reelmetrics.plans.datasets import DATASETS
 from reelmetrics.plans.deliveries import STORED_TABLES, DeliveryStore, apply_delivery
-from reelmetrics.queries import jobs
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.queries import jobs, similarity
+from reelmetrics.sources.scratch import materialize, materialize_split, written_rows
 from reelmetrics.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, sql, write_tables
 from tests.test_footprints import random_ratings
@@ -88,3 +89,38 @@ def test_extended_totals_give_the_same_reports_as_a_recount(spark, tmp_path):
         return [summary, *(rows_of(store.report(name, 1)) for name in DATASETS)]
 
     assert outcome(at_once) == outcome(resumed)
+
+
+@pytest.fixture(scope="module")
+def odd_ratings_dir(tmp_path_factory) -> str:
+    """Ratings with null ids and values, and repeats whose mean decides whether a movie is liked."""
+    ratings = random_ratings(70, 30, 8) + [(user, 30, 4.0) for user in range(70)]
+    ratings += [(70, movie, 5.0) for movie in range(28)] + [(user, 31, 0.0) for user in range(70)]
+    ratings += [(None, 1, 5.0), (1, None, 5.0), (71, 2, None), (71, 3, 5.0), (72, 4, None)]
+    ratings += [(73, 5, 5.0), (73, 5, 3.0), (74, 5, 5.0), (74, 5, 2.5), *ratings[:50]]
+    return write_tables(tmp_path_factory.mktemp("odd ratings"), ratings=ratings)
+
+
+@pytest.mark.parametrize("size", [0, 30])
+def test_a_part_of_a_split_table_is_read_without_the_other(spark, size):
+    rows = spark.range(size).selectExpr("id", "nullif(id % 3, 2) AS kind")
+    table, matching, others = materialize_split(rows, rows.kind == 0)
+    assert rows_of(table) == rows_of(rows) and written_rows(table) == size
+    for part, condition in [(matching, "id % 3 = 0"), (others, "id % 3 != 0")]:
+        found, read = run_and_count(spark, partial(rows_of, part))
+        assert found == rows_of(rows.where(condition)) and read == len(found)
+
+
+def test_recommending_takes_one_pass_more_than_finding_neighbours(spark, site_dir, hot_blockbuster):
+    _, searching = run_and_count(spark, lambda: rows_of(similarity.similar_movies(spark, site_dir)))
+    rows, read = run_and_count(
+        spark, lambda: rows_of(similarity.neighbour_recommendations(spark, site_dir))
+    )
+    assert_same_rows(rows, sql(site_dir, similarity.NEIGHBOUR_RECOMMENDATIONS_SQL))
+    assert read - searching < 1.1 * RATINGS
+
+
+def test_recommendations_with_null_and_repeated_ratings(spark, odd_ratings_dir, as_if_huge):
+    found = rows_of(similarity.neighbour_recommendations(spark, odd_ratings_dir))
+    assert_same_rows(found, sql(odd_ratings_dir, similarity.NEIGHBOUR_RECOMMENDATIONS_SQL))
+    assert {user for user, *_ in found if user > 70} == {71, 73}
