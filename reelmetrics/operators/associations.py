@@ -171,15 +171,15 @@ def _neighbours(entries: DataFrame, count: int, min_common_raters: int) -> DataF
     With each movie's ratings scaled to length 1, a tally is the cosine itself.
     """
     length = F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("length")
-    movies = _frequent_items(entries, min_common_raters, length).where(F.col("length") > 0)
-    lengths = materialize(movies.select("item", "length"))
+    movies = materialize(_frequent_items(entries, min_common_raters, length))
+    lengths = movies.where(F.col("length") > 0).select("item", "length")
     cosine = F.col("dot") * _ROUND_UP_TIES
     both_ways = [
         F.struct(F.col(near).alias("movie_id"), F.col(far).alias("similar_movie_id"))
         for near, far in [("item_a", "item_b"), ("item_b", "item_a")]
     ]
     partners = (
-        cooccurrence(entries, None, min_common_raters, lengths)
+        cooccurrence(entries, None, min_common_raters, lengths, movies.select("item", "baskets"))
         .withColumn("similarity_score", F.round(cosine, _SIMILARITY_DECIMALS))
         .where(F.col("similarity_score") > 0)
         .withColumnRenamed("shared", "common_raters")

@@ -17,18 +17,22 @@ Three kinds of skew get their own treatment, and none loses a pair:
   leave their task complete, to be neither stored nor joined.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelmetrics import settings
 from reelmetrics.operators.pair_tallies import tally_pairs
 from reelmetrics.operators.relational import union_all
 from reelmetrics.operators.skew import SLICE, Spread, tasks_for
-from reelmetrics.sources.scratch import materialize
+from reelmetrics.sources.scratch import materialize, materialize_split
 
 
 def cooccurrence(
-    entries: DataFrame, items: DataFrame | None, min_shared: int, lengths: DataFrame | None = None
+    entries: DataFrame,
+    items: DataFrame | None,
+    min_shared: int,
+    lengths: DataFrame | None = None,
+    item_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every two items that share at least ``min_shared`` baskets, once and in either order.
 
@@ -37,26 +41,23 @@ def cooccurrence(
     of ``items`` twice, ending in ``_a`` and ``_b``, the number of ``shared`` baskets and, given
     weights, the sum of their products in these baskets as ``dot``. With a stored table of
     ``item, length`` as ``lengths``, only its items count, their weights divided by their length.
+    A stored table of ``item, baskets`` as ``item_counts`` saves the pass that finds hot items.
     """
     spark = entries.sparkSession
     max_size = settings.max_list_length(spark)
-    by_item, by_basket = Spread.each(entries, "item", "basket")
+    large_baskets, largest, work = _basket_sizes(entries, max_size)
+    counts = None if item_counts is None else [item_counts, large_baskets]
+    by_item, by_basket = Spread.each(entries, "item", "basket", counts=counts)
     considered, described = entries, []
     if items is not None:
         items, described = materialize(items), items.drop("item").columns
         considered = by_item.join(entries, items.select("item"), "left_semi")
 
-    entry_tasks, size = tasks_for(entries), F.col("size")
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    largest, work = sizes.agg(F.max(size), F.sum(size * F.least(size, F.lit(max_size)) / 2)).first()
-    work = work or 0
-
-    if (largest or 0) <= max_size:
+    if largest <= max_size:
         needing = considered.withColumn("need", F.lit(min_shared))
-        pairs = _ordinary_pairs(needing, lengths, by_item, entry_tasks, work)
+        pairs = _ordinary_pairs(needing, lengths, by_item, tasks_for(entries), work)
     else:
-        huge = sizes.where(size > max_size)
-        sized = materialize(by_basket.join(considered, huge, "left"))
+        sized = by_basket.join(considered, large_baskets.where(F.col("size") > max_size), "left")
         pairs = _pairs_with_huge_baskets(sized, lengths, min_shared, by_item, work)
 
     pairs = pairs.where(F.col("shared") >= min_shared)
@@ -68,6 +69,22 @@ def cooccurrence(
     return pairs
 
 
+def _basket_sizes(entries: DataFrame, max_size: int) -> tuple[DataFrame, int, float]:
+    """Count all baskets in one pass, and store the ``size`` of those that are huge or hot.
+
+    Also returns the largest size, and about how many pairs there are to tally.
+    """
+    size, observation = F.col("size"), Observation()
+    work = F.sum(size * F.least(size, F.lit(max_size)) / 2)
+    large = materialize(
+        entries.groupBy("basket")
+        .agg(F.count("*").alias("size"))
+        .observe(observation, F.max(size).alias("largest"), work.alias("work"))
+        .where(size > min(max_size, settings.hot_key_rows(entries.sparkSession)))
+    )
+    return large, observation.get["largest"] or 0, observation.get["work"] or 0
+
+
 def _ordinary_pairs(
     entries: DataFrame, lengths: DataFrame | None, by_item: Spread, tasks: int, work: float
 ) -> DataFrame:
@@ -83,7 +100,7 @@ def _ordinary_pairs(
             entries = entries.withColumn("weight", F.zeroifnull("weight"))
         baskets = _distinct_baskets(entries.where("item IS NOT NULL"), by_item, tasks)
         salted = baskets.withColumn("salt", F.xxhash64("basket")).drop("basket")
-        pairs = _add_slices(materialize(tally_pairs(salted, work)), F.lit(1), by_item)
+        pairs = _add_slices(tally_pairs(salted, work), F.lit(1), by_item, store=True)
     else:
         lists = _partner_lists(entries, by_item, tasks)
         tallies = _tally(lists, by_item, settings.task_count(entries.sparkSession, work))
@@ -167,12 +184,20 @@ def _tally(lists: DataFrame, by_item: Spread, tasks: int) -> DataFrame:
     )
 
 
-def _add_slices(tallies: DataFrame, threshold: Column, by_item: Spread) -> DataFrame:
-    """Keep the complete tallies that reach ``threshold``, and add up the sliced ones."""
+def _add_slices(
+    tallies: DataFrame, threshold: Column, by_item: Spread, store: bool = False
+) -> DataFrame:
+    """Keep the complete tallies that reach ``threshold``, and add up the sliced ones.
+
+    With ``store``, the tallies are first written to a table, each kind apart from the other.
+    """
+    if store:
+        _, sliced, complete = materialize_split(tallies, by_item.is_hot())
+    else:
+        sliced, complete = tallies.where(by_item.is_hot()), tallies.where(~by_item.is_hot())
     columns = [F.col("item").alias("item_a"), F.col("partner").alias("item_b"), *_measures(tallies)]
-    complete = tallies.where(~by_item.is_hot() & (F.col("shared") >= threshold)).select(columns)
-    sliced = tallies.where(by_item.is_hot()).select(columns)
-    return complete.union(_add_up(sliced)) if by_item.hot_hashes else complete
+    complete = complete.where(F.col("shared") >= threshold).select(columns)
+    return complete.union(_add_up(sliced.select(columns))) if by_item.hot_hashes else complete
 
 
 def _pairs_with_huge_baskets(
@@ -189,9 +214,9 @@ def _pairs_with_huge_baskets(
         divided = by_item.join(entries, lengths).withColumn("weight", F.expr("weight / length"))
         return divided.select(entries.columns)
 
+    sized, huge, ordinary = materialize_split(sized, F.isnotnull("size"))
+    huge, ordinary = scaled(huge), ordinary.drop("size")
     entry_tasks, tasks = tasks_for(sized), settings.task_count(sized.sparkSession, work)
-    ordinary = sized.where(F.isnull("size")).drop("size")
-    huge = scaled(sized.where(F.isnotnull("size")))
     counts = materialize(huge.groupBy("item").agg(F.count("*").alias("huge_baskets")))
     crowded = counts.where(F.col("huge_baskets") >= min_shared).select("item")
     aside = materialize(by_item.join(huge, crowded, "left_anti").select(ordinary.columns))

@@ -1,5 +1,6 @@
 """How often the large jobs read their tables. All ratings, tags and listings are made up."""
 
+import math
 import uuid
 from collections.abc import Callable
 from functools import partial
@@ -11,7 +12,7 @@ from reelmetrics.operators.skew import Spread
 from reelmetrics.plans.datasets import DATASETS
 from reelmetrics.plans.deliveries import STORED_TABLES, DeliveryStore, apply_delivery
 from reelmetrics.queries import jobs, similarity
-from reelmetrics.sources.scratch import materialize, materialize_split, written_rows
+from reelmetrics.sources.scratch import materialize, materialize_split, tracked_tables, written_rows
 from reelmetrics.sources.tables import read_table
 from tests.support import assert_same_rows, rows_of, sql, write_tables
 from tests.test_footprints import random_ratings
@@ -124,3 +125,34 @@ def test_recommendations_with_null_and_repeated_ratings(spark, odd_ratings_dir,
     found = rows_of(similarity.neighbour_recommendations(spark, odd_ratings_dir))
     assert_same_rows(found, sql(odd_ratings_dir, similarity.NEIGHBOUR_RECOMMENDATIONS_SQL))
     assert {user for user, *_ in found if user > 70} == {71, 73}
+
+
+def test_similar_movies_neither_sample_nor_read_tallies_twice(spark, site_dir, hot_blockbuster):
+    rows, read = run_and_count(spark, lambda: rows_of(similarity.similar_movies(spark, site_dir)))
+    assert_same_rows(rows, sql(site_dir, similarity.SIMILAR_MOVIES_SQL))
+    assert RATINGS < read < 4 * RATINGS + 1.5 * math.comb(81, 2)
+
+
+def test_a_very_active_user_is_set_aside_without_many_passes(spark, tmp_path):
+    ratings = random_ratings(2000, 12, 10) + [(-1, movie, 3.0) for movie in range(30)]
+    data = write_tables(tmp_path, ratings=ratings)
+    with settings.session_options(spark, {settings.MAX_LIST_LENGTH: 20}):
+        rows, read = run_and_count(spark, lambda: rows_of(similarity.similar_movies(spark, data)))
+    assert_same_rows(rows, sql(data, similarity.SIMILAR_MOVIES_SQL))
+    assert read < 6.5 * len(ratings)
+
+
+def test_similar_movies_with_null_and_repeated_ratings(spark, odd_ratings_dir, as_if_huge):
+    found = rows_of(similarity.similar_movies(spark, odd_ratings_dir))
+    assert_same_rows(found, sql(odd_ratings_dir, similarity.SIMILAR_MOVIES_SQL))
+    assert {movie for movie, *_ in found} == set(range(31))
+
+
+def test_counting_finds_a_hot_user_and_a_hot_movie_rated_zero(spark, tmp_path, as_if_huge):
+    ratings = [(-1, movie, 3.0) for movie in range(70)] + [(user, -2, 0.0) for user in range(70)]
+    with tracked_tables() as tables:
+        similarity.similar_movies(spark, write_tables(tmp_path, ratings=ratings))
+    rated = tables[0]
+    by_user, by_movie = Spread.each(rated, "basket", "item")
+    assert rows_of(rated.where(by_user.is_hot()).select("basket").distinct()) == [(-1,)]
+    assert rows_of(rated.where(by_movie.is_hot()).select("item").distinct()) == [(-2,)]
